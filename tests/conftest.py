@@ -50,6 +50,11 @@ def empty_dir(tmp_path_factory) -> str:
     return str(write_tables(tmp_path_factory.mktemp("empty"), {}))
 
 
+@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def tiny_limits(spark):
     """Make small inputs take the paths that are meant for very large ones."""

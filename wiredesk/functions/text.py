@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD = r"[\p{L}\p{N}]+"
+# A Unicode letter or digit.
+WORD_CHARACTER = r"\p{LD}"
 
 
 def has_text(text: Column) -> Column:
@@ -13,7 +14,13 @@ def has_text(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The maximal runs of Unicode letters or digits, in their original case."""
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    return F.regexp_extract_all(text, F.lit(f"{WORD_CHARACTER}+"), 0)
+
+
+def words_starting_with(text: Column, initials: str) -> Column:
+    """Those of the ``words`` that start with one of these letters or digits."""
+    word = f"[{initials}](?<!{WORD_CHARACTER}.){WORD_CHARACTER}*"
+    return F.regexp_extract_all(text, F.lit(word), 0)
 
 
 def keywords(text: Column) -> Column:

@@ -1,20 +1,21 @@
 """A three-way headline classifier learned from human labels.
 
-It is naive Bayes over hashed words and pairs of neighbouring words, the pairs catching negation.
+It is naive Bayes over hashed words, where a negated word counts as a word of its own.
 Training is one pass over the data, and the model's size is fixed whatever the vocabulary.
 """
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiredesk.functions.text import words
+from wiredesk.functions.text import WORD_CHARACTER
 from wiredesk.schemas import NEUTRAL, SENTIMENTS
 
 _FEATURES = 1 << 17
 _SMOOTHING = 0.5
+_TERM = f"(?:(?:no|not|never) )?{WORD_CHARACTER}+"
 
 
 def train(labelled: DataFrame, path: str, features: int = _FEATURES) -> None:
@@ -73,7 +74,6 @@ def _labels() -> Column:
 
 
 def _with_features(rows: DataFrame, features: int) -> DataFrame:
-    worded = rows.withColumn("_words", words(F.lower(F.nvl("headline", F.lit("")))))
-    paired = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(worded)
+    terms = F.regexp_extract_all(F.lower(F.nvl("headline", F.lit(""))), F.lit(_TERM), 0)
     hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=features, binary=True)
-    return hashing.transform(paired.withColumn("_terms", F.concat("_words", "_pairs")))
+    return hashing.transform(rows.withColumn("_terms", terms))

@@ -14,7 +14,7 @@ def with_fixed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Catalyst copies a plain column's expression into every filter that it pushes down. It doesn't
     look through a generator.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def with_posted(rows: DataFrame, text: Column, fields: tuple[str, ...] = EVENT_FIELDS) -> DataFrame:

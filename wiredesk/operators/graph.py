@@ -6,6 +6,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +27,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels = []
     while True:
         tasks = max(1, math.ceil(edges.count() / task_edges))
-        contract = partial(_contract, level=len(levels))
-        local = edges.repartition(tasks, "a", "b").mapInPandas(contract, "node string, root string")
+        ranked = edges.repartition(tasks, "a", "b").withColumns(
+            {f"rank_{end}": F.xxhash64(F.lit(len(levels)), end) for end in "ab"}
+        )
+        local = ranked.mapInArrow(_contract, "node string, root string")
         if tasks == 1:
             roots = materialise(local, "roots")
             break
@@ -44,27 +47,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return roots
 
 
-def _contract(batches: Iterator[pd.DataFrame], level: int) -> Iterator[pd.DataFrame]:
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Find the components of one task's edges.
 
-    Roots are picked by a hash that changes with the level, so that neighbouring tasks tend to
-    pick the same node and no order of the ids can slow the contraction down.
+    The node of lowest rank becomes the root. Ranks are hashes that change with the level, so that
+    tasks tend to agree on a root and no order of the ids can slow the contraction down.
     """
-    ends = [batch[["a", "b"]].to_numpy().ravel() for batch in batches]
-    if not ends:
+    batches = list(batches)
+    if not batches:
         return
-    codes, nodes = pd.factorize(np.concatenate(ends))
-    by_priority = np.argsort(pd.util.hash_array(nodes, hash_key=f"{level:016}", categorize=False))
-    pairs = np.argsort(by_priority)[codes].reshape(-1, 2)
-    parent = np.arange(len(nodes))
-    while len(pairs):
-        np.minimum.at(parent, pairs.max(axis=1), pairs.min(axis=1))
+    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
+    codes = ends.indices.to_numpy()
+    ranks = np.empty(len(ends.dictionary), np.int64)
+    ranks[codes] = np.concatenate([batch[f"rank_{end}"] for end in "ab" for batch in batches])
+    by_rank = np.argsort(ranks)
+    pairs = np.argsort(by_rank)[codes].reshape(2, -1)
+    parent = np.arange(len(ranks))
+    while pairs.size:
+        np.minimum.at(parent, pairs.max(axis=0), pairs.min(axis=0))
         while not np.array_equal(higher := parent[parent], parent):
             parent = higher
         pairs = parent[pairs]
-        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-    nodes = nodes[by_priority]
-    yield pd.DataFrame({"node": nodes, "root": nodes[parent]})
+        pairs = pairs[:, pairs[0] != pairs[1]]
+    nodes = ends.dictionary.take(by_rank)
+    yield pa.record_batch({"node": nodes, "root": nodes.take(parent)})
 
 
 def page_rank(

@@ -10,6 +10,9 @@ from wiredesk.functions.text import keywords
 from wiredesk.functions.times import utc_hour
 from wiredesk.operators.ranking import top, with_position
 
+_REPORTS = ["source", "hour", "duplicate_ids", "keyword"]
+_ID, _KEYWORD = _REPORTS.index("duplicate_ids"), _REPORTS.index("keyword")
+
 
 def events_per_source(events: DataFrame) -> DataFrame:
     """Each source's number of events and its position, the largest first."""
@@ -79,24 +82,16 @@ def trending_keywords(silver: DataFrame, size: int = 10) -> DataFrame:
 
 def profile(events: DataFrame, top_keywords: int = 10) -> DataFrame:
     """The source, hour, duplicate-id and keyword reports from a single pass over the events."""
-
-    def entry(report: str, item: Column) -> Column:
-        return F.struct(F.lit(report).alias("report"), item.cast("string").alias("item"))
-
-    entries = F.concat(
-        F.array(
-            entry("source", F.col("source")),
-            entry("hour", utc_hour("timestamp")),
-            entry("duplicate_ids", F.col("id")),
-        ),
-        F.transform(
-            F.coalesce(keywords(F.col("headline")), F.array()), lambda k: entry("keyword", k)
-        ),
+    # An item's place in this array tells its report, and keywords fill all the later places.
+    items = F.concat(
+        F.array("source", utc_hour("timestamp").cast("string"), "id"),
+        F.coalesce(keywords(F.col("headline")), F.array()),
     )
-    counted = events.select(F.inline(entries)).groupBy("report", "item").count()
+    listed = events.select(F.posexplode(items).alias("place", "item"))
+    counted = listed.groupBy(F.least("place", F.lit(_KEYWORD)).alias("report"), "item").count()
     # The duplicate count is reported even without any event.
-    floor = events.sparkSession.range(1).select(F.lit("duplicate_ids"), F.lit(None), F.lit(0))
-    is_id, is_keyword = F.col("report") == "duplicate_ids", F.col("report") == "keyword"
+    floor = events.sparkSession.range(1).select(F.lit(_ID), F.lit(None), F.lit(0))
+    is_id, is_keyword = F.col("report") == _ID, F.col("report") == _KEYWORD
     amount = F.when(is_id, (F.col("count") > 1).cast("bigint")).otherwise(F.col("count"))
     totals = (
         counted.union(floor)
@@ -106,4 +101,4 @@ def profile(events: DataFrame, top_keywords: int = 10) -> DataFrame:
     # Only keywords compete for a place: any other item is alone in its group.
     grouped = totals.withColumn("alone", F.when(~is_keyword, F.col("item")))
     leading = top(grouped, top_keywords, [F.desc("count"), F.asc("item")], ["report", "alone"])
-    return leading.select("report", "item", "count")
+    return leading.select(F.lit(_REPORTS)[F.col("report")].alias("report"), "item", "count")

@@ -32,13 +32,9 @@ class OrderedGroups:
         self._keys = list(keys)
         self._order = list(order)
         self._group = _group_hash(keys)
-        place = F.struct(*[part.alias(f"p{n}") for n, part in enumerate([self._group, *order])])
-        cuts = _sample_cuts(rows, self._group, place)
-        self._hot = sorted({group for group, _ in cuts})
-        if cuts:
-            shape = ArrayType(rows.select(place).schema[0].dataType)
-            places = F.from_json(F.lit(f"[{','.join(text for _, text in cuts)}]"), shape)
-            self._slice = _count_up_to(places, len(cuts), place)
+        self._place = F.struct(*[v.alias(f"p{n}") for n, v in enumerate([self._group, *order])])
+        self._cuts = _sample_cuts(rows, self._group, self._place)
+        self._hot = sorted({group for group, _ in self._cuts})
 
     def before(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
         """Add aggregates over the key's earlier rows; null on its first row."""
@@ -58,7 +54,7 @@ class OrderedGroups:
             return rows.withColumns({n: f(v).over(window) for n, (f, v) in aggregates.items()})
 
         is_hot = self._group.isin(self._hot)
-        sliced = rows.withColumn("_slice", F.when(is_hot, self._slice))
+        sliced = self._with_slice(rows, is_hot)
         slice_keys = [*self._keys, "_slice"]
         totals = (
             sliced.where(is_hot)
@@ -78,6 +74,18 @@ class OrderedGroups:
         joined = local.join(F.broadcast(carried), same_slice, "left")
         return joined.withColumns(whole).drop("_slice", *carried.columns)
 
+    def _with_slice(self, rows: DataFrame, is_hot: Column) -> DataFrame:
+        """Give a hot key's rows the number of cuts up to them, found by binary search."""
+        placed = rows.withColumns({"_place": self._place, "_slice": F.when(is_hot, 0)})
+        as_json = f"[{','.join(place for _, place in self._cuts)}]"
+        cuts = F.from_json(F.lit(as_json), ArrayType(placed.schema["_place"].dataType))
+        passed = F.col("_slice")
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            further = passed + (1 << bit)
+            reached = F.get(cuts, further - 1) <= F.col("_place")
+            placed = placed.withColumn("_slice", F.when(reached, further).otherwise(passed))
+        return placed.drop("_place")
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows to a table with one row per key; ``how`` is ``inner`` or ``left``.
@@ -124,16 +132,6 @@ def _sample_cuts(rows: DataFrame, group: Column, place: Column) -> list[tuple[in
     return cuts
 
 
-def _count_up_to(ordered: Column, length: int, value: Column) -> Column:
-    """How many items of a sorted array are at most ``value``, by binary search."""
-    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(length.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda n, step: F.when(F.get(ordered, n + step - 1) <= value, n + step).otherwise(n),
-    )
-
-
 def _merge(aggregate: Callable[[Column], Column], left: Column, right: Column) -> Column:
     """Combine two partial results, either of which may be null."""
     if aggregate is F.sum:

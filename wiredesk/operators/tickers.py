@@ -19,18 +19,18 @@ class Listings:
 
     def __init__(self, table: DataFrame):
         self.table = table
-        self._by_symbol = WordTable(table, "symbol", F.struct("symbol", "sector"))
+        self._symbols = WordTable(table, "symbol")
 
-    def with_mentioned(self, events: DataFrame) -> DataFrame:
-        """Add ``mentioned``: the distinct (symbol, sector) pairs that the headline names."""
-        found = self._by_symbol.with_values(events, F.col("headline"), "mentioned")
-        return found.withColumn("mentioned", F.array_distinct("mentioned"))
+    def with_symbols(self, events: DataFrame) -> DataFrame:
+        """Add ``symbols``: those that the headline mentions, each once, sorted."""
+        found = self._symbols.with_values(events, F.col("headline"), "symbols")
+        several = F.when(F.size("symbols") > 1, F.sort_array(F.array_distinct("symbols")))
+        return found.withColumn("symbols", F.coalesce(several, "symbols"))
 
     def mentions(self, events: DataFrame) -> DataFrame:
         """One row for each event and ``symbol`` that it mentions."""
-        found = self._by_symbol.with_values(events, F.col("headline"), "mentioned")
-        symbols = F.array_distinct("mentioned.symbol")
-        return found.select(*events.columns, F.explode(symbols).alias("symbol"))
+        symbol = F.explode("symbols").alias("symbol")
+        return self.with_symbols(events).select(*events.columns, symbol)
 
 
 def daily_sentiment(labelled: DataFrame, listings: Listings) -> DataFrame:
@@ -51,32 +51,39 @@ def daily_sentiment(labelled: DataFrame, listings: Listings) -> DataFrame:
 
 
 def sector_rollup(labelled: DataFrame, listings: Listings) -> DataFrame:
-    """Headlines and their tone per symbol, per sector and for the market, once in each group."""
+    """Headlines and their tone per symbol, per sector and for the market, once in each group.
 
-    def group(level: str, sector: Column | None = None, symbol: Column | None = None) -> Column:
+    Headlines that name the same symbols are counted together first. In a sector, and in the
+    market, such a line-up is then credited to its first symbol only.
+    """
+    tallies = ["headlines", POSITIVE, NEGATIVE]
+    line_ups = _line_ups(labelled, listings, *sentiment_counts())
+    named = line_ups.select("*", F.explode("symbols").alias("symbol"))
+    first_in_sector = F.min("symbol").over(Window.partitionBy("symbols", "sector"))
+    placed = lookup(named, listings.table, "symbol").withColumn("leader", first_in_sector)
+
+    def group(level: str, sector: Column | None, symbol: Column | None, credited: Column) -> Column:
         return F.struct(
             F.lit(level).alias("level"),
             F.lit(sector).cast("string").alias("sector"),
             F.lit(symbol).cast("string").alias("symbol"),
+            (F.col("symbol") == credited).alias("counts"),
         )
 
-    def groups_of(companies: Column) -> Column:
-        return F.concat(
-            F.transform(companies, lambda one: group("symbol", one["sector"], one["symbol"])),
-            F.transform(F.array_distinct(companies["sector"]), lambda one: group("sector", one)),
-            F.array(group("market")),
-        )
-
-    mentioning = listings.with_mentioned(labelled).where(F.size("mentioned") > 0)
-    counted = mentioning.select(F.inline(groups_of(F.col("mentioned"))), "sentiment")
-    # Groups that nobody mentions still get their row.
-    listed = listings.table.select(F.inline(groups_of(F.array(F.struct("symbol", "sector")))))
-    market = labelled.sparkSession.range(1).select(F.inline(F.array(group("market"))))
+    groups = F.array(
+        group("symbol", F.col("sector"), F.col("symbol"), F.col("symbol")),
+        group("sector", F.col("sector"), None, F.col("leader")),
+        group("market", None, None, F.get("symbols", 0)),
+    )
+    # Rows without tallies give the groups that nobody mentions their zeros.
+    everyone = placed.unionByName(listings.table, allowMissingColumns=True)
+    market = labelled.sparkSession.range(1).select(F.lit("market").alias("level"))
     return (
-        counted.unionByName(listed.union(market), allowMissingColumns=True)
+        everyone.select(F.inline(groups), *tallies)
+        .where("counts IS NOT FALSE")
+        .unionByName(market, allowMissingColumns=True)
         .groupBy("level", "sector", "symbol")
-        .agg(F.count("sentiment").alias("headlines"), *sentiment_counts())
-        .select("level", "sector", "symbol", "headlines", POSITIVE, NEGATIVE)
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in tallies])
     )
 
 
@@ -145,9 +152,9 @@ def merge_episodes(pieces: DataFrame, quiet: timedelta) -> DataFrame:
 def co_mentions(events: DataFrame, listings: Listings) -> DataFrame:
     """The companies that headlines name ``together``, and the ``lift`` of that over chance."""
     line_ups = materialise(_line_ups(events, listings), "line-ups")
-    alone = line_ups.select(F.explode("symbols").alias("symbol"), "count")
-    own = alone.groupBy("symbol").agg(F.sum("count").cast("double"))
-    mentioning = line_ups.agg(F.sum("count").cast("double")).scalar()
+    alone = line_ups.select(F.explode("symbols").alias("symbol"), "headlines")
+    own = alone.groupBy("symbol").agg(F.sum("headlines").cast("double"))
+    mentioning = line_ups.agg(F.sum("headlines").cast("double")).scalar()
     lift = F.col("together") * mentioning / (F.col("own_a") * F.col("own_b"))
     return (
         _joint_counts(line_ups)
@@ -164,15 +171,15 @@ def centrality(events: DataFrame, listings: Listings) -> DataFrame:
     return page_rank(nodes, edges).withColumnRenamed("node", "symbol")
 
 
-def _line_ups(events: DataFrame, listings: Listings) -> DataFrame:
-    """Each distinct sorted set of symbols, with the number of headlines that name just that set."""
-    named = listings.with_mentioned(events).where(F.size("mentioned") > 0)
-    return named.groupBy(F.sort_array("mentioned.symbol").alias("symbols")).count()
+def _line_ups(events: DataFrame, listings: Listings, *tallies: Column) -> DataFrame:
+    """Each distinct set of ``symbols``, with the number of ``headlines`` that name just that set."""
+    named = listings.with_symbols(events).where(F.size("symbols") > 0)
+    return named.groupBy("symbols").agg(F.count("*").alias("headlines"), *tallies)
 
 
 def _joint_counts(line_ups: DataFrame) -> DataFrame:
     """Count the pairs inside each distinct set, which is no larger than the list of companies."""
     firsts = line_ups.select("*", F.posexplode("symbols").alias("at", "symbol_a"))
     later = F.slice("symbols", F.col("at") + 2, F.size("symbols"))
-    pairs = firsts.select("symbol_a", F.explode(later).alias("symbol_b"), "count")
-    return pairs.groupBy("symbol_a", "symbol_b").agg(F.sum("count").alias("together"))
+    pairs = firsts.select("symbol_a", F.explode(later).alias("symbol_b"), "headlines")
+    return pairs.groupBy("symbol_a", "symbol_b").agg(F.sum("headlines").alias("together"))

@@ -18,6 +18,8 @@ from wiredesk.functions.times import (
 from wiredesk.operators.skew import OrderedGroups
 from wiredesk.sources.files import materialise
 
+_TICK = 15 * SECOND
+
 
 def watermark_losses(bronze: DataFrame, minutes: Sequence[int] = (1, 10, 60)) -> DataFrame:
     """Per source, the rows that trail the newest earlier arrival by more than each delay."""
@@ -41,62 +43,59 @@ def dedup_horizons(bronze: DataFrame, minutes: Sequence[int] = (1, 10, 60, 1440)
     traced = arrivals.before(rows, first=(F.min, F.struct("arrival_seq", "at")))
     aged = materialise(traced.select("at", (F.col("at") - F.col("first.at")).alias("age")), "ages")
 
-    def per_horizon(**measures):
-        return F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(n).alias("horizon_minutes"),
-                        *[measure(n).alias(name) for name, measure in measures.items()],
-                    )
-                    for n in minutes
-                ]
-            )
-        )
-
-    repeats = aged.agg(
-        per_horizon(
-            caught=lambda n: F.count_if(F.col("age") < micros(n * MINUTE)),
-            missed=lambda n: F.count_if(F.col("age") >= micros(n * MINUTE)),
+    tallies = [
+        F.struct(
+            F.lit(n).alias("horizon_minutes"),
+            F.count_if(F.col("age") < micros(n * MINUTE)).alias("caught"),
+            F.count_if(F.col("age") >= micros(n * MINUTE)).alias("missed"),
         )
-    )
-    held = _held_ids(aged.where(F.isnull("age")), minutes)
-    peaks = held.agg(per_horizon(peak_ids=lambda n: F.zeroifnull(F.max(f"held_{n}"))))
-    return repeats.join(peaks, "horizon_minutes")
+        for n in minutes
+    ]
+    peaks = _peak_ids(aged.where(F.isnull("age")), minutes)
+    return aged.agg(F.inline(F.array(*tallies))).join(peaks, "horizon_minutes", "left").fillna(0)
 
 
-def _held_ids(firsts: DataFrame, minutes: Sequence[int]) -> DataFrame:
-    """For each minute, the most ids held at one instant under each horizon.
+def _peak_ids(firsts: DataFrame, minutes: Sequence[int]) -> DataFrame:
+    """The most ids held at one instant under each horizon, exactly.
 
-    Holdings are summed in two levels, inside each minute and then over the minutes, so that no
-    task sorts more than the distinct instants of one minute.
+    Counts per tick give the ids held at every tick's end. Only a tick whose arrivals could lift
+    that number to its best value can hold the peak, and only those are replayed instant by instant.
     """
-    edges = firsts.select("at", F.explode(F.array(*map(F.lit, [0, *minutes]))).alias("after"))
-    step = {
-        n: F.when(F.col("after") == 0, 1).when(F.col("after") == n, -1).otherwise(0)
-        for n in minutes
-    }
-    instant = F.col("at") + F.col("after").cast("bigint") * micros(MINUTE)
-    changes = (
-        edges.groupBy(instant.alias("instant"))
-        .agg(*[F.sum(step[n]).alias(f"change_{n}") for n in minutes])
-        .withColumn("minute", floor_div(F.col("instant"), micros(MINUTE)))
-    )
-    so_far = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = so_far.partitionBy("minute").orderBy("instant")
-    per_minute = (
-        changes.withColumns({f"rise_{n}": F.sum(f"change_{n}").over(inside) for n in minutes})
-        .groupBy("minute")
-        .agg(
-            *[F.sum(f"change_{n}").alias(f"change_{n}") for n in minutes],
-            *[F.max(f"rise_{n}").alias(f"rise_{n}") for n in minutes],
+    firsts = firsts.withColumn("arrived", floor_div(F.col("at"), micros(_TICK)))
+    # An id is taken up at once and let go one horizon later.
+    moves = [
+        F.struct(
+            F.lit(n).alias("horizon_minutes"),
+            F.lit(step).alias("step"),
+            F.lit(micros(delay)).cast("bigint").alias("delay"),
         )
+        for n in minutes
+        for step, delay in [(1, timedelta(0)), (-1, n * MINUTE)]
+    ]
+    flows = firsts.groupBy("arrived").count().select("*", F.inline(F.array(*moves)))
+    tick = F.col("arrived") + floor_div(F.col("delay"), micros(_TICK))
+    horizon = Window.partitionBy("horizon_minutes")
+    so_far = horizon.orderBy("tick")
+    flow = F.col("step") * F.col("count")
+    bounded = flows.withColumn("tick", tick).withColumns(
+        {
+            "opening": F.sum(flow).over(so_far.rangeBetween(Window.unboundedPreceding, -1)),
+            "rise": F.max(flow).over(so_far.rangeBetween(0, 0)),
+            "closing": F.sum(flow).over(so_far),
+        }
     )
-    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    at_start = {n: F.zeroifnull(F.sum(f"change_{n}").over(earlier)) for n in minutes}
-    return per_minute.select(
-        *[(at_start[n] + F.col(f"rise_{n}")).alias(f"held_{n}") for n in minutes]
+    ranked = bounded.fillna({"opening": 0}).withColumn("best", F.max("closing").over(horizon))
+    candidates = materialise(ranked.where("rise > 0 AND opening + rise >= best"), "ticks")
+
+    one_tick = ["horizon_minutes", "tick", "opening"]
+    changes = (
+        firsts.join(candidates, "arrived")
+        .groupBy(*one_tick, (F.col("at") + F.col("delay")).alias("instant"))
+        .agg(F.sum("step").alias("change"))
     )
+    held = F.col("opening") + F.sum("change").over(Window.partitionBy(*one_tick).orderBy("instant"))
+    replayed = changes.withColumn("held", held)
+    return replayed.groupBy("horizon_minutes").agg(F.max("held").alias("peak_ids"))
 
 
 def silences(events: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:

@@ -1,20 +1,17 @@
 """Looking up the words of a text in a table, such as a lexicon or a list of symbols."""
 
 import json
-import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
-from wiredesk.functions.text import words
+from wiredesk.functions.text import words, words_starting_with
 from wiredesk.operators.decode import with_fixed
 from wiredesk.operators.skew import lookup
 from wiredesk.session import BROADCAST_ROWS
 from wiredesk.sources.files import materialise
 
-_ASCII_PUNCTUATION = re.compile(r"[^0-9A-Za-z\x80-\U0010ffff]")
-
 
 class WordTable:
     """A table of distinct words, each standing for a value or else for itself.
@@ -28,22 +25,25 @@ class WordTable:
         value = value if self._has_values else F.col(word)
         self._table = table.select(F.col(word).alias("_word"), value.alias("_value"))
         limit = BROADCAST_ROWS.get(table.sparkSession)
-        head = [row.asDict(recursive=True) for row in self._table.take(limit + 1)]
+        head = self._table.take(limit + 1)
         #: The whole table as a dict, or None if it is too large for that.
-        self.entries = {e["_word"]: e["_value"] for e in head} if len(head) <= limit else None
+        self.entries = dict(head) if len(head) <= limit else None
 
     def with_values(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
         """Add an array with the value of each listed word in the text, once per occurrence."""
         if self.entries is None:
             return self._joined(rows, text, name)
         # An entry with punctuation equals no word, and the others need no escaping.
-        listed = [f"'{word}'" for word in self.entries if not _ASCII_PUNCTUATION.search(word)]
-        found = F.expr(f"filter(_words, word -> word IN ({','.join(listed or ['NULL'])}))")
+        listed = [word for word in self.entries if word.isalnum()]
+        initials = "".join(sorted({word[0] for word in listed}))
+        candidates = words_starting_with(text, initials) if listed else words(text)
+        quoted = ",".join(f"'{word}'" for word in listed) or "NULL"
+        found = F.expr(f"filter(_words, word -> word IN ({quoted}))")
         if self._has_values:
             shape = MapType(StringType(), self._table.schema["_value"].dataType)
             value_of = F.from_json(F.lit(json.dumps(self.entries)), shape)
             found = F.transform(found, lambda word: value_of[word])
-        worded = rows.withColumn("_words", words(text))
+        worded = rows.withColumn("_words", candidates)
         return with_fixed(worded, name, F.coalesce(found, F.array())).drop("_words")
 
     def _joined(self, rows: DataFrame, text: Column, name: str) -> DataFrame:

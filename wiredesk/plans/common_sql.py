@@ -30,7 +30,7 @@ def normalised(text: str) -> str:
 
 def words(text: str) -> str:
     """The list of the text's words."""
-    return rf"regexp_extract_all({text}, '[\pL\pN]+')"
+    return rf"regexp_extract_all({text}, '[\pL\p{{Nd}}]+')"
 
 
 def decoded(rows: str) -> str:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from wiredesk import schemas
 from wiredesk.operators.decode import payload_line, with_posted, with_raw_id
+from wiredesk.session import cached
 from wiredesk.sinks.batches import BatchTable
-from wiredesk.streaming.first_seen import first_seen_job
+from wiredesk.streaming.first_seen import Batch, first_seen_job
 from wiredesk.streaming.job import StreamJob
 
 _TOPIC_ORDER = ("broker_time", "partition_id", "record_offset")
@@ -24,16 +25,15 @@ def archive_topic(records: DataFrame, folder: str) -> StreamJob:
     index = BatchTable(spark, f"{folder}/index", f"id string, {position}")
     unreadable = BatchTable(spark, f"{folder}/unreadable", f"{position}, payload binary")
 
-    def store(batch: int, firsts: DataFrame, rows: DataFrame) -> None:
-        lines.write(batch, firsts.select(payload_line()))
-        index.write(batch, firsts)
-        unreadable.write(batch, rows.where(~F.col("readable")))
+    def store(number: int, batch: Batch) -> None:
+        with cached(batch.mixed), cached(batch.firsts(_TOPIC_ORDER)) as firsts:
+            lines.write(number, firsts.select(payload_line()))
+            index.write(number, firsts)
+            unreadable.write(number, batch.rows().where(~F.col("readable")))
 
     def archived() -> DataFrame:
         written = with_posted(lines.read(), F.col("line"), ("id",))
         return index.read().join(written, F.col("id").eqNullSafe(F.col("posted.id"))).drop("posted")
 
     checked = with_raw_id(records.select(*_TOPIC_ORDER, "payload"))
-    return first_seen_job(
-        checked, F.col("readable"), _TOPIC_ORDER, store, f"{folder}/progress", archived
-    )
+    return first_seen_job(checked, F.col("readable"), store, f"{folder}/progress", archived)

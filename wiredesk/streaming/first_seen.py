@@ -7,44 +7,49 @@ costs the same however many ids came before it.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.operators.dedup import ordered_row
-from wiredesk.session import cached
 from wiredesk.streaming.job import STATE_ON_DISK, StreamJob
 
 
+@dataclass(frozen=True)
+class Batch:
+    """One micro-batch of a stream whose ids are remembered."""
+
+    #: The batch's rows, and a row with the total ``_ever`` for each of its ids that has repeated.
+    mixed: DataFrame
+    claims: Column
+
+    def rows(self) -> DataFrame:
+        """All rows of the batch."""
+        return self.mixed.where(F.isnull("_ever")).drop("_ever")
+
+    def firsts(self, order: Sequence[str]) -> DataFrame:
+        """The smallest row by ``order`` of each id that no earlier batch claimed."""
+        is_row = F.isnull("_ever")
+        first = F.min(F.when(is_row, ordered_row(self.rows().columns, ["id"], order)))
+        is_new = F.count_if(is_row) == F.nvl(F.max("_ever"), F.lit(1))
+        per_id = self.mixed.where(~is_row | self.claims).groupBy("id")
+        found = per_id.agg(first.alias("_first"), is_new.alias("_new"))
+        return found.where("_new").select("id", "_first.*")
+
+
 def first_seen_job(
     stream: DataFrame,
     claims: Column,
-    order: Sequence[str],
-    handle: Callable[[int, DataFrame, DataFrame], None],
+    handle: Callable[[int, Batch], None],
     progress: str,
     result: Callable[[], DataFrame],
 ) -> StreamJob:
-    """Call ``handle(batch, firsts, rows)`` with each batch's rows and the first row of new ids.
-
-    Only rows for which ``claims`` holds can take an id; null is one id. Within a batch the first
-    row is the smallest by ``order``.
-    """
-    columns = stream.columns
+    """Hand each batch to ``handle``. Rows for which ``claims`` holds take their id, null too."""
     totals = stream.where(claims).groupBy("id").agg(F.count("*").alias("_ever"))
-    is_row = F.isnull("_ever")
-
-    def split(batch: int, both: DataFrame) -> None:
-        with cached(both):
-            per_id = (
-                both.where(~is_row | claims)
-                .groupBy("id")
-                .agg(
-                    F.min(F.when(is_row, ordered_row(columns, ["id"], order))).alias("_first"),
-                    (F.count_if(is_row) == F.max("_ever")).alias("_new"),
-                )
-            )
-            firsts = per_id.where("_new").select("id", "_first.*")
-            handle(batch, firsts, both.where(is_row).select(*columns))
-
-    both = stream.unionByName(totals, allowMissingColumns=True)
-    return StreamJob(both, split, progress, result, "update", STATE_ON_DISK)
+    mixed = stream.unionByName(totals.where("_ever > 1"), allowMissingColumns=True)
+
+    def unpack(number: int, rows: DataFrame) -> None:
+        handle(number, Batch(rows, claims))
+
+    return StreamJob(mixed, unpack, progress, result, "update", STATE_ON_DISK)

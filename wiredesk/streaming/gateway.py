@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from wiredesk.functions.times import HOUR, period_start
 from wiredesk.operators import admission
+from wiredesk.session import cached
 from wiredesk.sinks.batches import KeyedTable
-from wiredesk.streaming.first_seen import first_seen_job
+from wiredesk.streaming.first_seen import Batch, first_seen_job
 from wiredesk.streaming.job import StreamJob
 
 _KEYS = ("agent", "hour_start")
@@ -23,13 +24,13 @@ def live_counters(requests: DataFrame, folder: str) -> StreamJob:
         F.when(admission.is_valid(), F.col("id")).alias("id"),
     )
 
-    def count(batch: int, firsts: DataFrame, rows: DataFrame) -> None:
-        both = rows.unionByName(firsts.withColumn("won", F.lit(True)), allowMissingColumns=True)
-        counters = admission.counters(
-            F.count_if(F.isnull("won")), F.count("won"), F.count_if(F.isnull("id"))
-        )
-        table.increase(batch, both.groupBy(*_KEYS).agg(*counters))
+    def count(number: int, batch: Batch) -> None:
+        with cached(batch.mixed):
+            winners = batch.firsts(["request_id"]).withColumn("won", F.lit(True))
+            both = batch.rows().unionByName(winners, allowMissingColumns=True)
+            counters = admission.counters(
+                F.count_if(F.isnull("won")), F.count("won"), F.count_if(F.isnull("id"))
+            )
+            table.increase(number, both.groupBy(*_KEYS).agg(*counters))
 
-    return first_seen_job(
-        checked, F.isnotnull("id"), ["request_id"], count, f"{folder}/progress", table.read
-    )
+    return first_seen_job(checked, F.isnotnull("id"), count, f"{folder}/progress", table.read)

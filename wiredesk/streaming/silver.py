@@ -6,8 +6,9 @@ from wiredesk import schemas
 from wiredesk.functions.rules import fit_for_silver
 from wiredesk.functions.times import utc_date
 from wiredesk.jobs.silver import invalid_rows
+from wiredesk.session import cached
 from wiredesk.sinks.batches import BatchTable
-from wiredesk.streaming.first_seen import first_seen_job
+from wiredesk.streaming.first_seen import Batch, first_seen_job
 from wiredesk.streaming.job import StreamJob
 
 _SILVER = (
@@ -22,11 +23,10 @@ def feed_silver(bronze: DataFrame, folder: str) -> StreamJob:
     silver = BatchTable(spark, f"{folder}/silver", _SILVER, ("event_date",))
     quarantine = BatchTable(spark, f"{folder}/quarantine", f"{schemas.BRONZE}, reasons string")
 
-    def store(batch: int, firsts: DataFrame, rows: DataFrame) -> None:
-        quarantine.write(batch, invalid_rows(rows))
-        dated = firsts.withColumn("event_date", utc_date("timestamp"))
-        silver.write(batch, dated.hint("rebalance", "event_date"))
+    def store(number: int, batch: Batch) -> None:
+        with cached(batch.mixed):
+            quarantine.write(number, invalid_rows(batch.rows()))
+            dated = batch.firsts(["arrival_seq"]).withColumn("event_date", utc_date("timestamp"))
+            silver.write(number, dated.hint("rebalance", "event_date"))
 
-    return first_seen_job(
-        bronze, fit_for_silver(), ["arrival_seq"], store, f"{folder}/progress", silver.read
-    )
+    return first_seen_job(bronze, fit_for_silver(), store, f"{folder}/progress", silver.read)

@@ -12,7 +12,7 @@ from wiredesk.operators.sentiment import Scorer, sentiment_counts
 from wiredesk.operators.tickers import Listings, merge_episodes
 from wiredesk.schemas import EVENT_FIELDS
 from wiredesk.sinks.batches import KeyedTable
-from wiredesk.streaming.first_seen import first_seen_job
+from wiredesk.streaming.first_seen import Batch, first_seen_job
 from wiredesk.streaming.job import StreamJob
 
 _HOURLY = "symbol string, window_start timestamp, positive bigint, negative bigint, neutral bigint"
@@ -30,15 +30,13 @@ def hourly_sentiment(
     keys = ["symbol", "window_start"]
     table = KeyedTable(bronze.sparkSession, f"{folder}/hours", _HOURLY, keys)
 
-    def count(batch: int, firsts: DataFrame, _: DataFrame) -> None:
-        hourly = firsts.withColumn("window_start", period_start("timestamp", HOUR))
-        mentions = listings.mentions(scorer.label(hourly))
-        table.increase(batch, mentions.groupBy(*keys).agg(*sentiment_counts()))
+    def count(number: int, batch: Batch) -> None:
+        mentions = listings.mentions(scorer.label(batch.firsts(["arrival_seq"])))
+        hourly = mentions.withColumn("window_start", period_start("timestamp", HOUR))
+        table.increase(number, hourly.groupBy(*keys).agg(*sentiment_counts()))
 
     valid = bronze.where(fit_for_silver()).select("id", "arrival_seq", "headline", "timestamp")
-    return first_seen_job(
-        valid, F.lit(True), ["arrival_seq"], count, f"{folder}/progress", table.read
-    )
+    return first_seen_job(valid, F.lit(True), count, f"{folder}/progress", table.read)
 
 
 def coverage_episodes(
