@@ -22,6 +22,7 @@ SIZE_DEPENDENT = [
     "stream_ticker_sentiment_windows",
     "ticker_co_mentions",
     "ticker_trailing_sentiment",
+    "topic_arrival_order",
     "topic_strict_read",
     "watermark_loss_audit",
 ]

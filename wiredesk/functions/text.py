@@ -30,4 +30,5 @@ def keywords(text: Column) -> Column:
 
 def normalised(text: Column) -> Column:
     """The text in lower case, with single spaces between its pieces and none at its ends."""
-    return F.trim(F.regexp_replace(F.lower(text), r"\p{IsWhite_Space}+", " "))
+    all_but_a_lone_space = r"\p{IsWhite_Space}(?:\p{IsWhite_Space}+|(?<! ))"
+    return F.trim(F.regexp_replace(F.lower(text), all_but_a_lone_space, " "))

@@ -1,14 +1,15 @@
 """Rewriting the many small files that streaming appends leave in bronze."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wiredesk import schemas
 from wiredesk.functions.times import utc_date
+from wiredesk.operators.ranking import with_position
+from wiredesk.session import overridden
 from wiredesk.sinks.batches import BatchTable
-from wiredesk.sinks.table import Table
-from wiredesk.sources import files
+
+FILE_BYTES = 128 << 20
 
 
 def compacted_table(spark: SparkSession, path: str) -> BatchTable:
@@ -16,15 +17,31 @@ def compacted_table(spark: SparkSession, path: str) -> BatchTable:
     return BatchTable(spark, path, f"{schemas.BRONZE}, ingest_date date", ("ingest_date",))
 
 
-def compact(bronze: Table, target: BatchTable, file_bytes: int = 128 << 20) -> DataFrame:
+def in_arrival_order(landed: DataFrame) -> DataFrame:
+    """Merge events from the topic's partitions into ``schemas.BRONZE`` rows, numbered from 1.
+
+    They count as ingested when the broker stored them; ties go by partition and offset.
+    """
+    events = landed.select("broker_time", "partition_id", "record_offset", *schemas.EVENT_FIELDS)
+    order = [F.unix_micros("broker_time"), F.col("partition_id"), F.col("record_offset")]
+    return with_position(events, order).select(
+        F.col("position").alias("arrival_seq"),
+        F.col("broker_time").alias("ingested_at"),
+        *schemas.EVENT_FIELDS,
+    )
+
+
+def compact(bronze: DataFrame, target: BatchTable, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write bronze as a new snapshot in files of up to about ``file_bytes``, and return it.
 
     Bronze and earlier snapshots stay as they are, and readers see the new one only when it is
-    whole. Files cover even ranges of landing time, so a busy date simply gets more of them.
+    whole. Adaptive execution gives each date one file, and splits a date that is too large.
     """
-    spark = bronze.spark
-    ranges = math.ceil(files.size_in_bytes(spark, bronze.path) / file_bytes)
-    order = ["ingest_date", "ingested_at", "arrival_seq"]
-    dated = bronze.read().withColumn("ingest_date", utc_date("ingested_at"))
-    spread = dated.repartitionByRange(max(ranges, 1), *order)
-    return target.add(spread.sortWithinPartitions(*order))
+    sizing = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes),
+    }
+    dated = bronze.withColumn("ingest_date", utc_date("ingested_at"))
+    with overridden(bronze.sparkSession, sizing):
+        gathered = dated.hint("rebalance", "ingest_date")
+        return target.add(gathered.sortWithinPartitions("ingest_date", "arrival_seq"))

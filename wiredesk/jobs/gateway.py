@@ -9,12 +9,12 @@ from wiredesk import schemas
 from wiredesk.functions.ids import canonical_uuid, is_uuid
 from wiredesk.operators import admission
 from wiredesk.operators.dedup import without_keys
-from wiredesk.session import cached
+from wiredesk.session import cached, side_by_side
 from wiredesk.sinks.batches import BatchTable
 from wiredesk.sinks.table import Table
 
-_REJECT = f"{schemas.REQUEST}, reasons string"
-_DECISION = f"{_REJECT}, {schemas.EVENT}, outcome string"
+REJECT = f"{schemas.REQUEST}, reasons string"
+_DECISION = f"{REJECT}, {schemas.EVENT}, outcome string"
 
 
 class Publisher(Protocol):
@@ -35,17 +35,14 @@ class Gateway:
     def __init__(self, spark: SparkSession, folder: str, output: Publisher):
         self._output = output
         self._decisions = BatchTable(spark, f"{folder}/decisions", _DECISION)
-        self._rejects = BatchTable(spark, f"{folder}/rejects", _REJECT)
+        self._rejects = BatchTable(spark, f"{folder}/rejects", REJECT)
         self._counters = BatchTable(spark, f"{folder}/counters", admission.COUNTERS)
 
     def ingest(self, requests: DataFrame) -> "Gateway":
         """Answer the requests that have no reply yet, and publish the accepted events."""
         self._decide(requests)
         for batch in range(self._counters.next_batch(), self._decisions.next_batch()):
-            decided = self._decisions.read_batch(batch)
-            self._output.publish(batch, _having(decided, admission.ACCEPTED))
-            self._rejects.write(batch, _having(decided, admission.INVALID))
-            self._counters.write(batch, admission.count_outcomes(decided))
+            self._carry_out(batch)
         return self
 
     def replies(self) -> DataFrame:
@@ -64,11 +61,20 @@ class Gateway:
     def _decide(self, requests: DataFrame) -> None:
         earlier = self._decisions.read()
         checked = admission.validate(without_keys(requests, earlier, ["request_id"]))
-        slim = checked.withColumn("body", F.when(~admission.is_valid(), F.col("body")))
-        with cached(slim):
+        with cached(admission.without_valid_bodies(checked)) as slim:
             known = _having(earlier, admission.ACCEPTED)
             self._decisions.add(admission.with_outcome(slim, known))
 
+    def _carry_out(self, batch: int) -> None:
+        """Act on stored decisions. The counters come last and mark the batch as done."""
+        decided = self._decisions.read_batch(batch)
+        side_by_side(
+            decided.sparkSession,
+            lambda: self._output.publish(batch, _having(decided, admission.ACCEPTED)),
+            lambda: self._rejects.write(batch, _having(decided, admission.INVALID)),
+        )
+        self._counters.write(batch, admission.count_outcomes(decided))
+
 
 class KnownIds:
     """A stored set of canonical ids, which lets de-duplication outlive any process.
@@ -84,7 +90,7 @@ class KnownIds:
         spelled = F.col("id")
         ids = stored_events.where(is_uuid(spelled)).select(canonical_uuid(spelled).alias("id"))
         known = self._table.read()
-        unknown = without_keys(ids, known, ["id"])
+        unknown = without_keys(ids.distinct(), known, ["id"])
         self._table.add(unknown.unionByName(known.limit(0), allowMissingColumns=True))
 
     def accept(self, requests: DataFrame) -> DataFrame:
@@ -95,10 +101,18 @@ class KnownIds:
 
 def store_rejects(requests: DataFrame, path: str) -> Table:
     """Append the invalid requests, with raw body and reasons, that the table doesn't hold yet."""
-    table = Table(requests.sparkSession, path, _REJECT)
+    table = Table(requests.sparkSession, path, REJECT)
     table.append_missing(admission.validate(requests).where(~admission.is_valid()), ["request_id"])
     return table
 
 
+def lost_events(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """The accepted events that are on no topic record, ready to be published again.
+
+    Their senders can't mend this: a retry is refused as a duplicate.
+    """
+    return without_keys(admission.first_valid(requests), admission.uuid_records(records), ["id"])
+
+
 def _having(decided: DataFrame, outcome: str) -> DataFrame:
     return decided.where(F.col("outcome") == outcome)

@@ -10,6 +10,7 @@ from wiredesk import schemas
 from wiredesk.functions.rules import fit_for_silver, silver_faults
 from wiredesk.functions.times import utc_date
 from wiredesk.operators.dedup import earliest_per_id, latest_per_id, without_keys
+from wiredesk.session import side_by_side
 from wiredesk.sinks.table import Table
 from wiredesk.sources.files import materialise
 
@@ -60,14 +61,18 @@ def transform(
     nothing.
     """
     bronze = spark.read.load(bronze_path, format)
-    invalid = quarantine(bronze, quarantine_path, format)
     silver = silver_table(spark, silver_path, format)
-    silver.append_missing(earliest_per_id(valid_events(bronze)), ["id"])
+    _, invalid = side_by_side(
+        spark,
+        lambda: silver.append_missing(earliest_per_id(valid_events(bronze)), ["id"]),
+        lambda: quarantine(bronze, quarantine_path, format),
+    )
     return silver, invalid
 
 
 def merge_new_events(bronze: DataFrame, silver: Table) -> DataFrame:
     """Append the events whose ids silver holds on no date, and return them."""
+    silver.finish_replacing()
     candidates = earliest_per_id(valid_events(bronze))
     inserted = materialise(without_keys(candidates, silver.read(), ["id"]), "inserted")
     silver.append(inserted)
@@ -86,6 +91,7 @@ def upsert_corrections(bronze: DataFrame, target: Table) -> DataFrame:
     New versions are appended before old ones go, so a stop in between loses nothing and the next
     run clears up. Only the dates that lose a row are rewritten.
     """
+    target.finish_replacing()
     stored = (
         target.read()
         .groupBy("id")
@@ -113,6 +119,7 @@ def upsert_corrections(bronze: DataFrame, target: Table) -> DataFrame:
 
 def backfill(bronze: DataFrame, silver: Table, dates: Collection[date]) -> None:
     """Rebuild these dates from bronze, leaving out ids that are stored under other dates."""
+    silver.finish_replacing()
     rebuilt = F.col("event_date").isin(*dates)
     candidates = earliest_per_id(valid_events(bronze).where(rebuilt))
     silver.replace_dates(without_keys(candidates, silver.read().where(~rebuilt), ["id"]), dates)

@@ -1,6 +1,6 @@
 """The gateway's rules: which posted events are valid, which are repeats, and what senders hear."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiredesk.functions.ids import canonical_uuid
@@ -55,6 +55,11 @@ def is_valid() -> Column:
     return F.col("reasons").isNull()
 
 
+def without_valid_bodies(checked: DataFrame) -> DataFrame:
+    """Blank the raw body where the event columns already say it all."""
+    return checked.withColumn("body", F.when(~is_valid(), F.col("body")))
+
+
 def with_outcome(checked: DataFrame, known: DataFrame) -> DataFrame:
     """Accept the first valid request for each id that isn't among the ``known`` ids.
 
@@ -113,6 +118,16 @@ def counters(total: Column, accepted: Column, rejected: Column) -> list[Column]:
     ]
 
 
+def faults_per_agent(requests: DataFrame) -> DataFrame:
+    """How many of each posting client's ``requests`` have each ``fault``, and their ``share``."""
+    counted = validate(requests).groupBy("agent", "reasons").count()
+    sent = F.sum("count").over(Window.partitionBy("agent"))
+    faults = counted.withColumn("sent", sent).withColumn("fault", F.explode(F.split("reasons", ",")))
+    return faults.groupBy("agent", "fault").agg(
+        F.sum("count").alias("requests"), (F.sum("count") / F.max("sent")).alias("share")
+    )
+
+
 def uuid_records(records: DataFrame) -> DataFrame:
     """The topic records whose payload carries a UUID, with its canonical form as ``id``."""
     text = utf8_text(F.col("payload"))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiredesk.functions.json_text import field_types, utf8_text
-from wiredesk.functions.times import floor_div
+from wiredesk.functions.times import HOUR, SECOND, floor_div, micros, micros_between, period_start
 from wiredesk.operators.admission import is_valid, uuid_records, validate
 from wiredesk.operators.decode import with_fixed
+from wiredesk.operators.dedup import without_keys
 from wiredesk.schemas import EVENT_FIELDS
 
 _OFFSETS_PER_BLOCK = 1 << 16
@@ -28,6 +29,31 @@ def audit_delivery(requests: DataFrame, records: DataFrame) -> DataFrame:
     return per_id.withColumn("status", status).where(F.isnotnull("status"))
 
 
+def hourly_latency(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """Per hour of acceptance: how many events reached the topic, and how long they took.
+
+    An event counts from its first valid request to the earliest record that carries its UUID.
+    """
+    posted = validate(requests).where(is_valid()).select("id", "request_id", "received_at")
+    carried = uuid_records(records).select("id", "broker_time")
+    per_id = (
+        posted.unionByName(carried, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.min_by("received_at", "request_id").alias("sent"), F.min("broker_time").alias("seen"))
+    )
+    seconds = micros_between("sent", "seen") / micros(SECOND)
+    return (
+        per_id.where(F.isnotnull("sent"))
+        .groupBy(period_start("sent", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("accepted"),
+            F.count("seen").alias("delivered"),
+            F.avg(seconds).alias("mean_seconds"),
+            F.max(seconds).alias("max_seconds"),
+        )
+    )
+
+
 def reconcile(topic_events: DataFrame, archived_events: DataFrame) -> DataFrame:
     """The ids that are ``missing``, ``foreign``, ``altered`` or ``doubled`` in the archive."""
     both = topic_events.select(*EVENT_FIELDS, F.lit(True).alias("on_topic")).union(
@@ -52,6 +78,35 @@ def reconcile(topic_events: DataFrame, archived_events: DataFrame) -> DataFrame:
     return per_id.withColumn("status", status).where(F.isnotnull("status")).drop("altered")
 
 
+def replay_offsets(topic_events: DataFrame, archived_events: DataFrame) -> DataFrame:
+    """Per partition with ids that the archive lacks: how many, and the offset to rewind to."""
+    carried = (
+        topic_events.where(F.isnotnull("id"))
+        .groupBy("id", "partition_id")
+        .agg(F.min("record_offset").alias("offset"), F.min("broker_time").alias("time"))
+    )
+    return (
+        without_keys(carried, archived_events, ["id"])
+        .groupBy("partition_id")
+        .agg(
+            F.count("*").alias("missing_ids"),
+            F.min("offset").alias("replay_from"),
+            F.min("time").alias("oldest_missing"),
+        )
+    )
+
+
+def partition_load(records: DataFrame) -> DataFrame:
+    """Each partition's records and bytes per hour, and its ``share`` of that hour's records."""
+    hour = period_start("broker_time", HOUR).alias("hour_start")
+    load = records.groupBy(hour, "partition_id").agg(
+        F.count("*").alias("records"),
+        F.zeroifnull(F.sum(F.length("payload"))).alias("payload_bytes"),
+    )
+    whole_hour = F.sum("records").over(Window.partitionBy("hour_start"))
+    return load.withColumn("share", F.col("records") / whole_hour)
+
+
 def offset_gaps(records: DataFrame) -> DataFrame:
     """The ranges of offsets that are absent from each partition.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiredesk.functions.ids import canonical_uuid
-from wiredesk.functions.text import keywords
+from wiredesk.functions.text import keywords, normalised
 from wiredesk.functions.times import utc_hour
 from wiredesk.operators.ranking import top, with_position
 
@@ -58,6 +58,20 @@ def id_spellings(events: DataFrame) -> DataFrame:
     )
 
 
+def source_spellings(events: DataFrame) -> DataFrame:
+    """The sources that differ only in case or white space, each with the most used spelling."""
+    counted = events.where(F.isnotnull("source")).groupBy("source").count()
+    same_name = Window.partitionBy(normalised(F.col("source")))
+    usual = F.min_by("source", F.struct(-F.col("count"), "source")).over(same_name)
+    compared = counted.select(
+        "source",
+        F.col("count").alias("row_count"),
+        usual.alias("usual_spelling"),
+        F.count("*").over(same_name).alias("spellings"),
+    )
+    return compared.where(F.col("spellings") > 1)
+
+
 def keyword_counts(events: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The occurrences of every headline keyword, overall or per group."""
     occurrences = events.select(*per, F.explode(keywords(F.col("headline"))).alias("keyword"))

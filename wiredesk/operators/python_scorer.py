@@ -11,9 +11,6 @@ from wiredesk.schemas import NEGATIVE, NEUTRAL, POSITIVE, SENTIMENTS
 
 Model = Callable[[list[str | None]], Sequence[str]]
 
-# A public language model tuned on financial text, by its name on the Hugging Face hub.
-FINANCIAL_MODEL = "ProsusAI/finbert"
-
 
 class PythonScorer:
     """Runs a model on batches of headlines, and isolates the headlines on which it fails.
@@ -47,7 +44,8 @@ class PythonScorer:
             if not loaded.value:
                 loaded.value.append(load())
             for headlines in batches:
-                texts = list(dict.fromkeys(headlines))
+                # Copies are scored once, and texts of like length share a batch to spare padding.
+                texts = sorted(dict.fromkeys(headlines), key=lambda text: len(text or ""))
                 labels = []
                 for start in range(0, len(texts), batch_size):
                     labels += _labels_or_none(loaded.value[0], texts[start : start + batch_size])
@@ -73,23 +71,6 @@ def _labels_or_none(model: Model, texts: list[str | None]) -> list[str | None]:
         return _labels_or_none(model, texts[:half]) + _labels_or_none(model, texts[half:])
 
 
-def transformer_scorer(model: str = FINANCIAL_MODEL, batch_size: int = 32) -> PythonScorer:
-    """Score with a pretrained text classifier. Executors need the ``transformers`` package.
-
-    Texts are never cut short: one that is too long for the model counts as failed.
-    """
-
-    def load() -> Model:
-        from transformers import pipeline
-
-        classify = pipeline("text-classification", model=model)
-        return lambda texts: [
-            answer["label"].lower() for answer in classify(texts, batch_size=len(texts))
-        ]
-
-    return PythonScorer(load, batch_size)
-
-
 def word_list_model(weights: Mapping[str, int], max_words: int = 512) -> Callable[[str], str]:
     """A small model with a language model's limits: it refuses null and overlong headlines."""
     word = re.compile(r"[^\W_]+")

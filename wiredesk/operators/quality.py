@@ -10,7 +10,7 @@ from wiredesk.functions.rules import fit_for_silver, silver_checks
 from wiredesk.functions.text import has_text
 from wiredesk.functions.times import MINUTE, micros, micros_between, utc_date
 from wiredesk.operators.dedup import first_per_key
-from wiredesk.operators.skew import OrderedGroups
+from wiredesk.operators.ordered import OrderedGroups, last_before, sum_overall
 
 
 def compare_rules(events: DataFrame) -> DataFrame:
@@ -55,16 +55,15 @@ def daily_scorecard(bronze: DataFrame, late_after: timedelta = 10 * MINUTE) -> D
 def quarantine_resolution(bronze: DataFrame) -> DataFrame:
     """For each invalid row, whether a valid row with its id came later, earlier or never."""
     rows = bronze.select("arrival_seq", "id", fit_for_silver().alias("fit"))
-    with_id = rows.where(F.col("id").isNotNull())
-    arrivals = OrderedGroups(with_id, ["id"], [F.col("arrival_seq")])
-    valid_arrival = (F.min, F.when(F.col("fit"), F.col("arrival_seq")))
-    traced = arrivals.after(
-        arrivals.before(with_id, earlier=valid_arrival), resolved_by=valid_arrival
-    )
+    newest_first = OrderedGroups(rows.where(F.isnotnull("id")), ["id"], [-F.col("arrival_seq")])
+    traced = newest_first.scan(
+        resolved_by=last_before(F.when(F.col("fit"), F.col("arrival_seq"))),
+        valid_rows=sum_overall(F.col("fit").cast("int")),
+    ).rows()
     status = (
         F.when(F.isnull("id"), "no_id")
         .when(F.isnotnull("resolved_by"), "resent")
-        .when(F.isnotnull("earlier"), "already_valid")
+        .when(F.col("valid_rows") > 0, "already_valid")
         .otherwise("open")
     )
     everything = traced.unionByName(rows.where(F.isnull("id")), allowMissingColumns=True)

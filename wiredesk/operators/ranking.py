@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wiredesk.operators.skew import OrderedGroups
+from wiredesk.operators.ordered import OrderedGroups, sum_before
 from wiredesk.sources.files import materialise
 
 
@@ -22,6 +22,6 @@ def top(rows: DataFrame, size: int, order: Sequence[Column], per: Sequence[str]
 
 def with_position(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Number all rows from 1 by ascending ``order``, nulls first, in as many tasks as needed."""
-    rows = materialise(rows, "ranked")
-    counted = OrderedGroups(rows, [], order).before(rows, position=(F.sum, F.lit(1)))
-    return counted.withColumn("position", F.zeroifnull("position") + 1)
+    ranked = OrderedGroups(materialise(rows, "ranked"), [], order)
+    counted = ranked.scan(position=sum_before(F.lit(1))).rows()
+    return counted.withColumn("position", F.col("position") + 1)

@@ -23,7 +23,7 @@ class LexiconScorer:
     """Labels a headline by the sign of the summed weights of its lower-cased words."""
 
     def __init__(self, lexicon: DataFrame):
-        self._weights = WordTable(lexicon, "term", F.col("weight"))
+        self._weights = WordTable(lexicon, "term", "weight")
         self.row_wise = self._weights.entries is not None
 
     def label(self, events: DataFrame) -> DataFrame:

@@ -1,92 +1,21 @@
-"""Windows and joins that stay parallel when one key holds a large share of the rows.
+"""Finding the keys that hold a large share of the rows, and joining in spite of them.
 
 A sample finds the hot keys. It only decides which task handles a row: every row is processed,
 and the results are exact whatever the sample holds.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from wiredesk.session import BROADCAST_ROWS, SLICE_ROWS, parallelism
-
-# An aggregate that can be applied to its own partial results (sum, min or max), and its input.
-Running = tuple[Callable[[Column], Column], Column]
+from wiredesk.session import BROADCAST_BYTES, BROADCAST_ROWS, SLICE_ROWS, parallelism
 
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 20
 
 
-class OrderedGroups:
-    """Running aggregates over the rows of each key, in the ascending order of ``order``.
-
-    An ordinary key is one window partition. A hot key is cut into slices of consecutive rows:
-    each slice has its own window, and starts from the totals of the slices before it. Without
-    keys the whole input is one group. ``order`` must tell the rows of a key apart.
-    """
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]):
-        self._keys = list(keys)
-        self._order = list(order)
-        self._group = _group_hash(keys)
-        self._place = F.struct(*[v.alias(f"p{n}") for n, v in enumerate([self._group, *order])])
-        self._cuts = _sample_cuts(rows, self._group, self._place)
-        self._hot = sorted({group for group, _ in self._cuts})
-
-    def before(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
-        """Add aggregates over the key's earlier rows; null on its first row."""
-        return self._scan(rows, aggregates, F.asc_nulls_first)
-
-    def after(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
-        """Add aggregates over the key's later rows; null on its last row."""
-        return self._scan(rows, aggregates, F.desc_nulls_last)
-
-    def _scan(self, rows: DataFrame, aggregates: dict[str, Running], direction) -> DataFrame:
-        def so_far(partition: list, order: list):
-            window = Window.partitionBy(*partition).orderBy(*map(direction, order))
-            return window.rowsBetween(Window.unboundedPreceding, -1)
-
-        if not self._hot:
-            window = so_far(self._keys, self._order)
-            return rows.withColumns({n: f(v).over(window) for n, (f, v) in aggregates.items()})
-
-        is_hot = self._group.isin(self._hot)
-        sliced = self._with_slice(rows, is_hot)
-        slice_keys = [*self._keys, "_slice"]
-        totals = (
-            sliced.where(is_hot)
-            .groupBy(*slice_keys)
-            .agg(*[f(value).alias(name) for name, (f, value) in aggregates.items()])
-        )
-        across = so_far(self._keys, ["_slice"])
-        # One row per slice, and the number of slices is set by the cluster's size.
-        carried = totals.select(
-            *[F.col(key).alias(f"_of_{key}") for key in slice_keys],
-            *[f(F.col(n)).over(across).alias(f"_carried_{n}") for n, (f, _) in aggregates.items()],
-        )
-        within = so_far(slice_keys, self._order)
-        local = sliced.withColumns({n: f(v).over(within) for n, (f, v) in aggregates.items()})
-        same_slice = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in slice_keys]
-        whole = {n: _merge(f, F.col(n), F.col(f"_carried_{n}")) for n, (f, _) in aggregates.items()}
-        joined = local.join(F.broadcast(carried), same_slice, "left")
-        return joined.withColumns(whole).drop("_slice", *carried.columns)
-
-    def _with_slice(self, rows: DataFrame, is_hot: Column) -> DataFrame:
-        """Give a hot key's rows the number of cuts up to them, found by binary search."""
-        placed = rows.withColumns({"_place": self._place, "_slice": F.when(is_hot, 0)})
-        as_json = f"[{','.join(place for _, place in self._cuts)}]"
-        cuts = F.from_json(F.lit(as_json), ArrayType(placed.schema["_place"].dataType))
-        passed = F.col("_slice")
-        for bit in reversed(range(len(self._cuts).bit_length())):
-            further = passed + (1 << bit)
-            reached = F.get(cuts, further - 1) <= F.col("_place")
-            placed = placed.withColumn("_slice", F.when(reached, further).otherwise(passed))
-        return placed.drop("_place")
-
-
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows to a table with one row per key; ``how`` is ``inner`` or ``left``.
 
@@ -94,29 +23,37 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     the table's row for such a key is repeated once per salt. Both sides are read more than once,
     so they should be cheap to read.
     """
-    spark = rows.sparkSession
-    limit = BROADCAST_ROWS.get(spark)
-    if table.limit(limit + 1).count() <= limit:
+    if fits_in_every_task(table):
         return rows.join(F.broadcast(table), key, how)
 
-    group = _group_hash([key])
-    hot = sorted({value for value, _ in _sample_cuts(rows, group, F.struct(group))})
+    group = group_hash([key])
+    hot = sorted({value for value, _ in sample_cuts(rows, group, F.struct(group))})
     if not hot:
         return rows.join(table, key, how)
-    salts = F.when(group.isin(hot), _SLICES_PER_TASK * parallelism(spark)).otherwise(1)
+    salts = F.when(group.isin(hot), _SLICES_PER_TASK * parallelism(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def _group_hash(keys: Sequence[str]) -> Column:
+def fits_in_every_task(table: DataFrame) -> bool:
+    """Whether the table is within the broadcast limits, both in rows and in bytes."""
+    spark = table.sparkSession
+    max_rows = BROADCAST_ROWS.get(spark)
+    widths = table.select(F.octet_length(F.to_json(F.struct("*")))).take(max_rows + 1)
+    return len(widths) <= max_rows and sum(row[0] for row in widths) <= BROADCAST_BYTES.get(spark)
+
+
+def group_hash(keys: Sequence[str]) -> Column:
+    """One number for all rows with the same keys, and for all rows if there are no keys."""
     return F.xxhash64(F.lit(0), *keys)
 
 
-def _sample_cuts(rows: DataFrame, group: Column, place: Column) -> list[tuple[int, str]]:
+def sample_cuts(rows: DataFrame, group: Column, place: Column) -> list[tuple[int, str]]:
     """The (group, place as JSON) pairs that cut large groups into even slices, in order.
 
-    The size of the sample follows from the number of tasks, not from the number of rows.
+    ``place`` is a struct that starts with the group. The size of the sample follows from the
+    number of tasks, not from the number of rows.
     """
     spark = rows.sparkSession
     total = rows.count()
@@ -125,15 +62,9 @@ def _sample_cuts(rows: DataFrame, group: Column, place: Column) -> list[tuple[in
         return []
     step = min(_SAMPLES_PER_SLICE, slice_rows)
     sample = rows.sample(step / slice_rows, seed=0).select(group.alias("g"), place.alias("place"))
-    ordered = sample.repartition(1).sortWithinPartitions("place").select("g", F.to_json("place"))
+    # A sort reads its input twice; after the shuffle, that input is the sample and not the table.
+    ordered = sample.repartition("place").orderBy("place").select("g", F.to_json("place"))
     cuts = []
     for _, members in groupby(ordered.collect(), key=lambda row: row.g):
         cuts.extend(tuple(row) for row in list(members)[step::step])
     return cuts
-
-
-def _merge(aggregate: Callable[[Column], Column], left: Column, right: Column) -> Column:
-    """Combine two partial results, either of which may be null."""
-    if aggregate is F.sum:
-        return F.coalesce(left + right, left, right)
-    return {F.min: F.least, F.max: F.greatest}[aggregate](left, right)

@@ -9,7 +9,8 @@ from wiredesk.functions.rules import fit_for_silver
 from wiredesk.functions.text import has_text, normalised
 from wiredesk.functions.times import MINUTE, micros
 from wiredesk.operators.graph import connected_components
-from wiredesk.operators.skew import OrderedGroups, lookup
+from wiredesk.operators.ordered import OrderedGroups, last_before, max_before
+from wiredesk.operators.skew import lookup
 from wiredesk.sources.files import materialise
 
 
@@ -41,9 +42,11 @@ def _copy_links(rows: DataFrame, within: timedelta) -> DataFrame:
         "arrival_seq",
         "id",
     )
-    timeline = OrderedGroups(copies, ["text"], [F.col("at"), F.col("arrival_seq")])
-    spaced = timeline.before(copies, previous=(F.max, F.col("at")))
     follows = F.isnotnull("previous") & (F.col("at") - F.col("previous") <= micros(within))
-    opening = F.when(~follows, F.struct("at", "id"))
-    opened = timeline.before(spaced, opener=(F.max, opening))
-    return opened.where(follows).select(F.col("id").alias("a"), F.col("opener.id").alias("b"))
+    opened = (
+        OrderedGroups(materialise(copies, "copies"), ["text"], [F.col("at"), F.col("arrival_seq")])
+        .scan(previous=max_before("at"))
+        .scan(opener=last_before(F.when(~follows, F.col("id"))))
+        .rows()
+    )
+    return opened.where(follows).select(F.col("id").alias("a"), F.col("opener").alias("b"))

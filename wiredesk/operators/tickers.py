@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from wiredesk.functions.times import DAY, HOUR, micros, micros_between, period_index, period_start
 from wiredesk.operators.graph import page_rank
+from wiredesk.operators.ordered import OrderedGroups, sum_before
 from wiredesk.operators.sentiment import net_share, sentiment_counts, tone
-from wiredesk.operators.skew import OrderedGroups, lookup
+from wiredesk.operators.skew import lookup
 from wiredesk.operators.word_table import WordTable
 from wiredesk.schemas import NEGATIVE, POSITIVE, SENTIMENTS
 from wiredesk.sources.files import materialise
@@ -104,14 +105,14 @@ def trailing_sentiment(mentions: DataFrame, span: timedelta = DAY) -> DataFrame:
         (-F.col("net")).alias("net"),
     )
     changes = materialise(moments, "moments").select("symbol", F.inline(F.array(enters, leaves)))
-    summed = OrderedGroups(changes, ["symbol"], [F.col("at"), F.col("enters")]).before(
-        changes, mentions_before=(F.sum, F.col("mentions")), net_before=(F.sum, F.col("net"))
-    )
-    return summed.where("enters").select(
+    timeline = OrderedGroups(changes, ["symbol"], [F.col("at"), F.col("enters")])
+    summed = timeline.scan(mentions_before=sum_before("mentions"), net_before=sum_before("net"))
+    entering = summed.rows().where("enters")
+    return entering.select(
         "symbol",
         F.timestamp_micros("at").alias("timestamp"),
-        (F.col("mentions") + F.zeroifnull("mentions_before")).alias("mentions"),
-        (F.col("net") + F.zeroifnull("net_before")).alias("net"),
+        (F.col("mentions") + F.col("mentions_before")).alias("mentions"),
+        (F.col("net") + F.col("net_before")).alias("net"),
     )
 
 

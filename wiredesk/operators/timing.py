@@ -15,7 +15,7 @@ from wiredesk.functions.times import (
     micros_between,
     period_index,
 )
-from wiredesk.operators.skew import OrderedGroups
+from wiredesk.operators.ordered import OrderedGroups, first_before, max_before
 from wiredesk.sources.files import materialise
 
 _TICK = 15 * SECOND
@@ -25,7 +25,7 @@ def watermark_losses(bronze: DataFrame, minutes: Sequence[int] = (1, 10, 60)) ->
     """Per source, the rows that trail the newest earlier arrival by more than each delay."""
     timed = bronze.where(F.isnotnull("timestamp")).select("arrival_seq", "source", "timestamp")
     arrivals = OrderedGroups(timed, [], [F.col("arrival_seq")])
-    seen = arrivals.before(timed, newest=(F.max, F.col("timestamp")))
+    seen = arrivals.scan(newest=max_before("timestamp")).rows()
     lateness = F.greatest(micros_between("timestamp", "newest"), F.lit(0))
     return seen.groupBy("source").agg(
         F.count("*").alias("total"),
@@ -40,8 +40,8 @@ def dedup_horizons(bronze: DataFrame, minutes: Sequence[int] = (1, 10, 60, 1440)
         "id", "arrival_seq", F.unix_micros("ingested_at").alias("at")
     )
     arrivals = OrderedGroups(rows, ["id"], [F.col("arrival_seq")])
-    traced = arrivals.before(rows, first=(F.min, F.struct("arrival_seq", "at")))
-    aged = materialise(traced.select("at", (F.col("at") - F.col("first.at")).alias("age")), "ages")
+    traced = arrivals.scan(first=first_before("at")).rows()
+    aged = materialise(traced.select("at", (F.col("at") - F.col("first")).alias("age")), "ages")
 
     tallies = [
         F.struct(

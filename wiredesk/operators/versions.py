@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.functions.rules import fit_for_silver
-from wiredesk.operators.skew import OrderedGroups
+from wiredesk.operators import ordered
 from wiredesk.schemas import EVENT_FIELDS
 
 
@@ -14,27 +14,27 @@ def version_history(bronze: DataFrame) -> DataFrame:
     Rows count in order of timestamp, then arrival. A return to an earlier wording is a new version.
     """
     rows = bronze.where(fit_for_silver() & F.isnotnull("id")).select("arrival_seq", *EVENT_FIELDS)
-    timeline = OrderedGroups(rows, ["id"], [F.unix_micros("timestamp"), F.col("arrival_seq")])
-    placed = timeline.before(
-        rows, previous=(F.max, F.struct("timestamp", "arrival_seq", "headline"))
-    )
-    starts = ~F.col("headline").eqNullSafe(F.col("previous.headline"))
-    flagged = placed.withColumn("starts", starts.cast("bigint")).drop("previous")
-    counted = timeline.before(flagged, started=(F.sum, F.col("starts")))
-    versions = (
-        counted.groupBy("id", (F.zeroifnull("started") + F.col("starts")).alias("version"))
-        .agg(
-            F.min(F.struct("timestamp", "arrival_seq", "headline", "source")).alias("start"),
-            F.count("*").alias("row_count"),
+    starts = (
+        ordered.OrderedGroups(rows, ["id"], [F.unix_micros("timestamp"), F.col("arrival_seq")])
+        .scan(
+            previous=ordered.last_before("headline"),
+            rows_before=ordered.sum_before(F.lit(1)),
+            rows_of_id=ordered.sum_overall(F.lit(1)),
+        )
+        .where(~F.col("headline").eqNullSafe(F.col("previous")))
+        .scan(
+            versions_before=ordered.sum_before(F.lit(1)),
+            successor=ordered.on_next_row(F.struct("timestamp", "rows_before")),
         )
-        .select("id", "version", "start.*", "row_count")
+        .rows()
     )
-    return timeline.after(versions, valid_to=(F.min, F.col("timestamp"))).select(
+    rows_up_to_successor = F.coalesce("successor.rows_before", "rows_of_id")
+    return starts.select(
         "id",
-        "version",
+        (F.col("versions_before") + 1).alias("version"),
         "headline",
         "source",
         F.col("timestamp").alias("valid_from"),
-        "valid_to",
-        "row_count",
+        F.col("successor.timestamp").alias("valid_to"),
+        (rows_up_to_successor - F.col("rows_before")).alias("row_count"),
     )

@@ -1,50 +1,44 @@
 """Looking up the words of a text in a table, such as a lexicon or a list of symbols."""
 
-import json
+from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
 
 from wiredesk.functions.text import words, words_starting_with
 from wiredesk.operators.decode import with_fixed
 from wiredesk.operators.skew import lookup
-from wiredesk.session import BROADCAST_ROWS
+from wiredesk.session import BROADCAST_BYTES, BROADCAST_ROWS
 from wiredesk.sources.files import materialise
 
 
 class WordTable:
-    """A table of distinct words, each standing for a value or else for itself.
+    """A table of distinct words, each standing for an integer ``value`` or else for itself.
 
-    A table of checked, small size becomes a constant of the plan: the look-up then needs no
+    A table of checked, small size becomes hash sets in the plan: the look-up then needs no
     shuffle and works on streams. A larger one is joined.
     """
 
-    def __init__(self, table: DataFrame, word: str, value: Column | None = None):
+    def __init__(self, table: DataFrame, word: str, value: str | None = None):
         self._has_values = value is not None
-        value = value if self._has_values else F.col(word)
-        self._table = table.select(F.col(word).alias("_word"), value.alias("_value"))
-        limit = BROADCAST_ROWS.get(table.sparkSession)
-        head = self._table.take(limit + 1)
+        self._table = table.select(F.col(word).alias("_word"), F.col(value or word).alias("_value"))
         #: The whole table as a dict, or None if it is too large for that.
-        self.entries = dict(head) if len(head) <= limit else None
+        self.entries = _entries_if_small(self._table)
 
     def with_values(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
         """Add an array with the value of each listed word in the text, once per occurrence."""
         if self.entries is None:
             return self._joined(rows, text, name)
         # An entry with punctuation equals no word, and the others need no escaping.
-        listed = [word for word in self.entries if word.isalnum()]
+        listed = {word: value for word, value in self.entries.items() if word.isalnum()}
         initials = "".join(sorted({word[0] for word in listed}))
         candidates = words_starting_with(text, initials) if listed else words(text)
-        quoted = ",".join(f"'{word}'" for word in listed) or "NULL"
-        found = F.expr(f"filter(_words, word -> word IN ({quoted}))")
+        found = f"filter(_words, word -> {_is_among(listed)})"
         if self._has_values:
-            shape = MapType(StringType(), self._table.schema["_value"].dataType)
-            value_of = F.from_json(F.lit(json.dumps(self.entries)), shape)
-            found = F.transform(found, lambda word: value_of[word])
+            found = f"transform({found}, word -> {_value_of_word(listed)})"
         worded = rows.withColumn("_words", candidates)
-        return with_fixed(worded, name, F.coalesce(found, F.array())).drop("_words")
+        return with_fixed(worded, name, F.coalesce(F.expr(found), F.array())).drop("_words")
 
     def _joined(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
         # Row numbers are stable once written, and joining back on them can't be skewed.
@@ -54,3 +48,26 @@ class WordTable:
         values = matched.groupBy("_row").agg(F.collect_list("_value").alias(name))
         joined = numbered.join(values, "_row", "left")
         return joined.withColumn(name, F.coalesce(name, F.array())).drop("_row")
+
+
+def _entries_if_small(table: DataFrame) -> dict | None:
+    """Fetch the table if it is within the broadcast limits; never more than that is fetched."""
+    max_rows = BROADCAST_ROWS.get(table.sparkSession)
+    max_width = BROADCAST_BYTES.get(table.sparkSession) // (max_rows + 1)
+    narrow_word = F.when(F.octet_length("_word") <= max_width, F.col("_word"))
+    head = table.select(narrow_word, "_value").take(max_rows + 1)
+    entries = dict(head)
+    return entries if len(head) <= max_rows and None not in entries else None
+
+
+def _is_among(listed: Iterable[str]) -> str:
+    """SQL text rather than Columns, each of which would be a call to the JVM."""
+    return f"word IN ({', '.join(map(repr, listed)) or 'NULL'})"
+
+
+def _value_of_word(values: dict[str, int]) -> str:
+    sharing = defaultdict(list)
+    for word, value in values.items():
+        sharing[value].append(word)
+    cases = " ".join(f"WHEN {_is_among(listed)} THEN {value}" for value, listed in sharing.items())
+    return f"CASE {cases} END" if cases else "0"

@@ -32,6 +32,13 @@ def gateway_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delivery_latency_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure hour by hour how long accepted events take from the gateway to the topic."""
+    return delivery.hourly_latency(
+        read_table(spark, data_dir, "ingest_requests"), read_table(spark, data_dir, "topic_records")
+    )
+
+
 def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match both streams, flagging requests whose event isn't on the topic within ten minutes."""
     match = DeliveryMatch(
@@ -50,6 +57,19 @@ def topic_archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def archive_replay_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how far each partition must be rewound to fill the archive's holes."""
+    return delivery.replay_offsets(
+        decode_records(read_table(spark, data_dir, "topic_records")),
+        decode_events(read_table(spark, data_dir, "archive_lines"), F.col("line")),
+    )
+
+
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show hour by hour how evenly records and bytes are spread over the topic's partitions."""
+    return delivery.partition_load(read_table(spark, data_dir, "topic_records"))
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ranges of offsets that are missing from the topic."""
     return delivery.offset_gaps(read_table(spark, data_dir, "topic_records"))

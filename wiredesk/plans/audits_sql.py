@@ -46,6 +46,17 @@ FULL JOIN (SELECT uuid, count(*) AS copies FROM records WHERE uuid IS NOT NULL G
     USING (uuid)
 WHERE status IS NOT NULL"""
 
+DELIVERY_LATENCY_HOURLY = f"""
+WITH {REQUESTS}, {RECORDS},
+timed AS (
+    SELECT received_at, (epoch_us(seen) - epoch_us(received_at)) / 1e6 AS seconds
+    FROM requests LEFT JOIN (SELECT uuid, min(broker_time) AS seen FROM records GROUP BY uuid)
+        USING (uuid)
+    WHERE outcome = 'accepted')
+SELECT date_trunc('hour', received_at) AS hour_start, count(*) AS accepted,
+    count(seconds) AS delivered, avg(seconds) AS mean_seconds, max(seconds) AS max_seconds
+FROM timed GROUP BY ALL"""
+
 STREAM_DELIVERY_MATCH = f"""
 WITH {REQUESTS}, {RECORDS}
 SELECT request_id, q.uuid AS id, min(broker_time) AS delivered_at,
@@ -67,6 +78,19 @@ FULL JOIN (SELECT id, count(*) AS n FROM lines GROUP BY id) a USING (id)
 LEFT JOIN (SELECT id, count(*) AS n FROM altered GROUP BY id) x USING (id)
 WHERE id IS NOT NULL AND status IS NOT NULL"""
 
+ARCHIVE_REPLAY_OFFSETS = f"""
+WITH {RECORDS}, {LINES}
+SELECT partition_id, count(DISTINCT id) AS missing_ids, min(record_offset) AS replay_from,
+    min(broker_time) AS oldest_missing
+FROM records ANTI JOIN lines USING (id) WHERE id IS NOT NULL GROUP BY ALL"""
+
+TOPIC_PARTITION_LOAD = f"""
+WITH {RECORDS}
+SELECT date_trunc('hour', broker_time) AS hour_start, partition_id, count(*) AS records,
+    coalesce(sum(octet_length(payload)), 0)::BIGINT AS payload_bytes,
+    count(*) / sum(count(*)) OVER (PARTITION BY hour_start) AS share
+FROM records GROUP BY hour_start, partition_id"""
+
 TOPIC_OFFSET_GAPS = f"""
 WITH {RECORDS}
 SELECT partition_id, lag(record_offset) OVER w + 1 AS first_missing,

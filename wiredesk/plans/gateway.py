@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wiredesk.jobs.gateway import Gateway, KnownIds, store_rejects
+from wiredesk.jobs.gateway import Gateway, KnownIds, lost_events, store_rejects
 from wiredesk.operators import admission
+from wiredesk.operators.decode import decode_records
 from wiredesk.operators.sentiment import LexiconScorer
+from wiredesk.schemas import EVENT_FIELDS
 from wiredesk.sources.files import new_workspace
 from wiredesk.sources.inputs import read_table, stream_table
 from wiredesk.sources.json_lines import EventFolder
 from wiredesk.sources.topic import FolderTopic
-from wiredesk.streaming.gateway import live_counters
+from wiredesk.streaming.gateway import live_counters, publish_accepted
 from wiredesk.streaming.sentiment import sentiment_by_source
 
 
@@ -35,6 +37,11 @@ def request_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.read().select("request_id", "agent", "reasons")
 
 
+def agent_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which posting clients send which faults, and in what share of their requests."""
+    return admission.faults_per_agent(read_table(spark, data_dir, "ingest_requests"))
+
+
 def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all requests, and the accepted, invalid and duplicate ones among them."""
     return admission.count_requests(read_table(spark, data_dir, "ingest_requests"))
@@ -48,6 +55,16 @@ def ingest_drop_known(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted.select("id", "request_id", "headline", "source", "timestamp")
 
 
+def lost_event_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the accepted events that never reached the topic, and return them as published."""
+    lost = lost_events(
+        read_table(spark, data_dir, "ingest_requests"), read_table(spark, data_dir, "topic_records")
+    )
+    topic = FolderTopic(spark, new_workspace(spark, "topic"))
+    topic.publish(0, lost)
+    return decode_records(topic.read()).select(*EVENT_FIELDS)
+
+
 def requests_to_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain: raw requests, over the topic, to running sentiment counts per source."""
     folder = new_workspace(spark, "chain")
@@ -58,6 +75,14 @@ def requests_to_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment_by_source(topic.stream(), scorer, f"{folder}/sentiment").catch_up().result()
 
 
+def stream_gateway_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the gateway over the request stream, and return the events that it published."""
+    folder = new_workspace(spark, "gateway")
+    topic = FolderTopic(spark, f"{folder}/topic")
+    publish_accepted(stream_table(spark, data_dir, "ingest_requests"), topic, folder).catch_up()
+    return decode_records(topic.read()).select(*EVENT_FIELDS)
+
+
 def stream_gateway_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the gateway's counters per agent and hour from the request stream."""
     requests = stream_table(spark, data_dir, "ingest_requests")

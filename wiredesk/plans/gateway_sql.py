@@ -1,6 +1,6 @@
 """The results of the gateway plans in DuckDB SQL."""
 
-from wiredesk.plans.common_sql import REQUESTS, scored, uuid
+from wiredesk.plans.common_sql import RECORDS, REQUESTS, scored, uuid
 
 _COUNTERS = """count(*) AS total_requests,
     count(*) FILTER (outcome = 'accepted') AS accepted_events,
@@ -23,6 +23,13 @@ SELECT uuid AS id, headline, source, timestamp FROM requests WHERE outcome = 'ac
 REQUEST_REJECT_REASONS = f"""
 WITH {REQUESTS} SELECT request_id, agent, reasons FROM requests WHERE outcome = 'invalid'"""
 
+AGENT_FAULT_REPORT = f"""
+WITH {REQUESTS},
+sized AS (SELECT *, count(*) OVER (PARTITION BY agent) AS sent FROM requests)
+SELECT agent, fault, count(*) AS requests, count(*) / sent AS share
+FROM (SELECT *, unnest(string_split(reasons, ',')) AS fault FROM sized WHERE outcome = 'invalid')
+GROUP BY agent, fault, sent"""
+
 INGEST_COUNTERS = f"WITH {REQUESTS} SELECT {_COUNTERS} FROM requests"
 
 INGEST_DROP_KNOWN = f"""
@@ -31,10 +38,17 @@ SELECT uuid AS id, request_id, headline, source, timestamp
 FROM requests ANTI JOIN (SELECT {uuid("id")} AS uuid FROM silver_history) USING (uuid)
 WHERE outcome = 'accepted'"""
 
+LOST_EVENT_REPUBLISH = f"""
+WITH {REQUESTS}, {RECORDS}
+SELECT uuid AS id, headline, source, timestamp
+FROM requests ANTI JOIN records USING (uuid) WHERE outcome = 'accepted'"""
+
 REQUESTS_TO_SENTIMENT = f"""
 WITH {REQUESTS}, published AS (SELECT * FROM requests WHERE outcome = 'accepted')
 SELECT source, sentiment, count(*) AS count FROM ({scored("published")}) GROUP BY ALL"""
 
+STREAM_GATEWAY_PUBLISH = GATEWAY_FILE_INGEST
+
 STREAM_GATEWAY_COUNTERS = f"""
 WITH {REQUESTS}
 SELECT agent, date_trunc('hour', received_at) AS hour_start, {_COUNTERS}

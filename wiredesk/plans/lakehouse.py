@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wiredesk import schemas
 from wiredesk.jobs import silver
-from wiredesk.jobs.compaction import compact, compacted_table
+from wiredesk.jobs.compaction import FILE_BYTES, compact, compacted_table
 from wiredesk.operators.quality import account_for_rows
 from wiredesk.operators.versions import version_history
 from wiredesk.session import parallelism
@@ -98,14 +98,13 @@ def silver_range_export(
     return silver.export_range(table, f"{folder}/export", first, last).read()
 
 
-def bronze_compaction(spark: SparkSession, data_dir: str, file_bytes: int = 128 << 20) -> DataFrame:
+def bronze_compaction(spark: SparkSession, data_dir: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Store bronze in many small files, as a stream leaves it, and compact it by landing date."""
     folder = new_workspace(spark, "compaction")
-    scattered = Table(spark, f"{folder}/bronze", schemas.BRONZE)
-    small_files = _SMALL_FILES_PER_TASK * parallelism(spark)
-    scattered.create(
-        read_table(spark, data_dir, "bronze_news").repartition(small_files, "arrival_seq")
-    )
+    bronze = read_table(spark, data_dir, "bronze_news")
+    rows_per_file = bronze.count() // (_SMALL_FILES_PER_TASK * parallelism(spark)) + 1
+    bronze.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/bronze")
+    scattered = Table(spark, f"{folder}/bronze", schemas.BRONZE).read()
     return compact(scattered, compacted_table(spark, f"{folder}/compacted"), file_bytes)
 
 

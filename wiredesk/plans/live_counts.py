@@ -6,7 +6,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiredesk import schemas
 from wiredesk.operators.decode import decode_records
 from wiredesk.sources.files import new_workspace
 from wiredesk.sources.inputs import read_table, stream_table
@@ -22,10 +21,8 @@ RESEND_ENDS = datetime(2025, 3, 10, 15, 0, tzinfo=UTC)
 
 def stream_source_and_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run two outputs over the topic at once: counts per source, and per closed hour."""
-    folder = new_workspace(spark, "counts")
     events = decode_records(stream_table(spark, data_dir, "topic_records"))
-    sources = counts.running_counts(events, ["source"], f"{folder}/sources")
-    windows = counts.closed_windows(events, f"{folder}/windows")
+    sources, windows = counts.source_and_window_counts(events, new_workspace(spark, "counts"))
     run_together(sources, windows, availableNow=True)
     per_hour = windows.result().select(F.lit("windows").alias("report"), "*").drop("window_end")
     per_source = sources.result().withColumn("report", F.lit("sources"))
@@ -46,34 +43,33 @@ def stream_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_update_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the running counts per source that each of three deliveries changed."""
-    log = _play_bronze(
-        spark,
-        data_dir,
+    log = _play(
+        read_table(spark, data_dir, "bronze_news").select("ingested_at", "source"),
         [RESEND_BEGINS, RESEND_ENDS],
-        lambda bronze, folder: counts.count_changelog(bronze, ["source"], folder),
+        lambda events, folder: counts.count_changelog(events, ["source"], folder),
     )
     return log.select((F.col("batch") + 1).alias("delivery"), "source", "count")
 
 
 def stream_late_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append final hourly counts over two deliveries, dropping rows for hours already closed."""
-    return _play_bronze(spark, data_dir, [RESEND_BEGINS], counts.closed_windows)
+    bronze = read_table(spark, data_dir, "bronze_news").select("ingested_at", "source", "timestamp")
+    return _play(bronze, [RESEND_BEGINS], counts.closed_windows)
 
 
 def stream_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """De-duplicate two deliveries, remembering ids for ten minutes of event time."""
-    emitted = _play_bronze(spark, data_dir, [RESEND_BEGINS], dedup_within)
+    emitted = _play(read_table(spark, data_dir, "bronze_news"), [RESEND_BEGINS], dedup_within)
     delivery = (F.col("batch") + 1).alias("delivery")
     return emitted.select(delivery, "id", "arrival_seq", "headline", "source", "timestamp")
 
 
-def _play_bronze(
-    spark: SparkSession,
-    data_dir: str,
-    cuts: Sequence[datetime],
-    make_job: Callable[[DataFrame, str], StreamJob],
+def _play(
+    bronze: DataFrame, cuts: Sequence[datetime], make_job: Callable[[DataFrame, str], StreamJob]
 ) -> DataFrame:
+    """Deliver bronze to a job by landing time, restarting the job for each delivery."""
+    spark = bronze.sparkSession
     folder = new_workspace(spark, "replay")
-    inbox = Inbox(spark, f"{folder}/inbox", schemas.BRONZE)
-    deliveries = cut_at(read_table(spark, data_dir, "bronze_news"), "ingested_at", cuts)
+    deliveries = [rows.drop("ingested_at") for rows in cut_at(bronze, "ingested_at", cuts)]
+    inbox = Inbox(spark, f"{folder}/inbox", deliveries[0].schema)
     return inbox.play(deliveries, make_job(inbox.stream, folder))

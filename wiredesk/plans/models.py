@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wiredesk.learning import sentiment_model
 from wiredesk.learning.forecast import forecast_volume
+from wiredesk.learning.language_model import language_model_scorer
 from wiredesk.learning.topics import find_topics
-from wiredesk.operators.python_scorer import transformer_scorer
 from wiredesk.sinks.table import stored
 from wiredesk.sources.files import new_workspace
 from wiredesk.sources.inputs import read_table, stream_table
@@ -45,7 +45,7 @@ def pretrained_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     name = spark.conf.get(LANGUAGE_MODEL_SETTING, None)
     if name:
-        scorer = transformer_scorer(name)
+        scorer = language_model_scorer(name)
     else:
         name, scorer = "naive-bayes", _trained(spark, data_dir, new_workspace(spark, "training"))
     return scorer.label(read_table(spark, data_dir, "bronze_news")).select(

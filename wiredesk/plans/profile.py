@@ -41,6 +41,11 @@ def canonical_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.id_spellings(read_table(spark, data_dir, "bronze_news"))
 
 
+def source_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the outlets whose counts are split because their name is spelled in several ways."""
+    return profile.source_spellings(read_table(spark, data_dir, "bronze_news"))
+
+
 def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten most frequent headline keywords in bronze."""
     counts = profile.keyword_counts(read_table(spark, data_dir, "bronze_news"))

@@ -1,6 +1,6 @@
 """The results of the exact profile plans in DuckDB SQL."""
 
-from wiredesk.plans.common_sql import BRONZE, KEYWORD, LINES, SILVER, uuid
+from wiredesk.plans.common_sql import BRONZE, KEYWORD, LINES, SILVER, normalised, uuid
 
 ARCHIVE_PROFILE = f"""
 WITH {LINES}
@@ -36,6 +36,13 @@ WITH ids AS (
     FROM bronze_news WHERE id IS NOT NULL GROUP BY id)
 SELECT *, nullif(count(canonical_id) OVER (PARTITION BY canonical_id), 0) AS spellings FROM ids"""
 
+SOURCE_NAME_VARIANTS = f"""
+SELECT source, count(*) AS row_count,
+    first(source) OVER (same_name ORDER BY count(*) DESC, source) AS usual_spelling,
+    count(*) OVER same_name AS spellings
+FROM bronze_news WHERE source IS NOT NULL GROUP BY source
+WINDOW same_name AS (PARTITION BY {normalised("source")}) QUALIFY spellings > 1"""
+
 TOP_KEYWORDS = f"""
 SELECT keyword, count(*) AS count,
     (row_number() OVER (ORDER BY count(*) DESC, keyword))::INT AS position

@@ -1,7 +1,6 @@
 """The tone of headlines, and of the sources that publish them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wiredesk.jobs.daily_sentiment import DailySentiment
 from wiredesk.learning import lexicon
@@ -11,9 +10,9 @@ from wiredesk.operators.sentiment import LexiconScorer
 from wiredesk.operators.word_table import WordTable
 from wiredesk.sinks.table import stored
 from wiredesk.sources.files import new_workspace
-from wiredesk.sources.inputs import read_table, table_path
+from wiredesk.sources.inputs import read_table, stream_table, table_path
 from wiredesk.sources.topic import open_topic
-from wiredesk.streaming.sentiment import sentiment_by_source
+from wiredesk.streaming.sentiment import sentiment_by_source, sentiment_with_failures
 
 
 def stream_sentiment_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,14 +31,17 @@ def headline_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pluggable_scorer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label bronze with a Python model that fails on some rows, which become neutral."""
-    table = WordTable(read_table(spark, data_dir, "sentiment_lexicon"), "term", F.col("weight"))
-    if table.entries is None:
-        raise ValueError("The lexicon is too large for a Python model; use LexiconScorer.")
-    scorer = PythonScorer.of(word_list_model(table.entries))
-    labelled = scorer.label(read_table(spark, data_dir, "bronze_news"))
+    labelled = _python_scorer(spark, data_dir).label(read_table(spark, data_dir, "bronze_news"))
     return labelled.select("arrival_seq", "sentiment", "failed")
 
 
+def stream_model_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a Python model on the topic, counting its labels and its failures per source."""
+    records = stream_table(spark, data_dir, "topic_records")
+    scorer, folder = _python_scorer(spark, data_dir), new_workspace(spark, "sentiment")
+    return sentiment_with_failures(records, scorer, folder).catch_up().result()
+
+
 def source_bullishness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the sources in silver from most bullish to most bearish."""
     events = read_table(spark, data_dir, "silver_history").distinct()
@@ -69,3 +71,10 @@ def lexicon_induction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scorer(spark: SparkSession, data_dir: str) -> LexiconScorer:
     return LexiconScorer(read_table(spark, data_dir, "sentiment_lexicon"))
+
+
+def _python_scorer(spark: SparkSession, data_dir: str) -> PythonScorer:
+    table = WordTable(read_table(spark, data_dir, "sentiment_lexicon"), "term", "weight")
+    if table.entries is None:
+        raise ValueError("The lexicon is too large for a Python model; use LexiconScorer.")
+    return PythonScorer.of(word_list_model(table.entries))

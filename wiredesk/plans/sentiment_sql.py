@@ -17,12 +17,18 @@ SELECT source, sentiment, count(*) AS count FROM ({scored("records")}) GROUP BY
 HEADLINE_SENTIMENT = f"""
 SELECT arrival_seq, matched_words, score, sentiment FROM ({scored("bronze_news")})"""
 
+_FAILED = f"coalesce(len({words('lower(headline)')}) > 512, true) AS failed"
+
 PLUGGABLE_SCORER_LABELS = f"""
-WITH tried AS (
-    SELECT *, coalesce(len({words("lower(headline)")}) > 512, true) AS failed
-    FROM ({scored("bronze_news")}))
+WITH tried AS (SELECT *, {_FAILED} FROM ({scored("bronze_news")}))
 SELECT arrival_seq, if(failed, 'neutral', sentiment) AS sentiment, failed FROM tried"""
 
+STREAM_MODEL_SENTIMENT = f"""
+WITH {RECORDS}, tried AS (SELECT *, {_FAILED} FROM ({scored("records")}))
+SELECT source, if(failed, 'neutral', sentiment) AS sentiment, count(*) AS count,
+    count(*) FILTER (failed) AS failures
+FROM tried GROUP BY 1, 2"""
+
 SOURCE_BULLISHNESS = f"""
 WITH {SILVER},
 counted AS (

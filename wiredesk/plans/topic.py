@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiredesk import schemas
+from wiredesk.jobs.compaction import in_arrival_order
 from wiredesk.jobs.strict_read import read_strictly
-from wiredesk.operators.decode import decode_with_status, with_posted
+from wiredesk.operators.decode import decode_records, decode_with_status, with_posted
 from wiredesk.sources.files import new_workspace
 from wiredesk.sources.inputs import read_table, stream_table
 from wiredesk.sources.json_lines import lay_out_archive, stream_archive
@@ -16,9 +17,10 @@ from wiredesk.streaming.archive import archive_topic
 from wiredesk.streaming.bronze import land_topic, load_archive, skip_backlog
 from wiredesk.streaming.replay import Inbox, cut_at
 
-# When the late-joining reader first starts, and when it is stopped for a while.
+# When the late-joining reader first starts, when it is stopped, and when it starts again.
 READER_JOINS = datetime(2025, 3, 18, tzinfo=UTC)
 READER_STOPS = datetime(2025, 3, 20, tzinfo=UTC)
+READER_RESUMES = datetime(2025, 3, 22, tzinfo=UTC)
 
 
 def payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +28,11 @@ def payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_with_status(read_table(spark, data_dir, "topic_records"))
 
 
+def topic_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the events of all partitions by arrival, as the reports on bronze need them."""
+    return in_arrival_order(decode_records(read_table(spark, data_dir, "topic_records")))
+
+
 def topic_strict_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver each partition up to its first unreadable record, and report where it halted."""
     records = read_table(spark, data_dir, "topic_records")
@@ -65,6 +72,7 @@ def stream_start_from_latest(
     data_dir: str,
     joins: datetime = READER_JOINS,
     stops: datetime = READER_STOPS,
+    resumes: datetime = READER_RESUMES,
 ) -> DataFrame:
     """Attach a bronze reader at the end of the topic, stop it and resume it.
 
@@ -74,7 +82,7 @@ def stream_start_from_latest(
     records = read_table(spark, data_dir, "topic_records")
     topic = Inbox(spark, f"{folder}/topic", schemas.TOPIC_RECORD)
     job = land_topic(topic.stream, f"{folder}/bronze", f"{folder}/progress")
-    backlog, *later = cut_at(records, "broker_time", [joins, stops])
+    backlog, *later = cut_at(records, "broker_time", [joins, stops, resumes])
     topic.deliver(backlog)
     landed = topic.play(later, skip_backlog(job)).select("partition_id", "record_offset")
     both = landed.unionByName(records.select("partition_id"), allowMissingColumns=True)

@@ -12,6 +12,12 @@ SELECT partition_id, record_offset,
     id, headline, source, timestamp
 FROM records"""
 
+TOPIC_ARRIVAL_ORDER = f"""
+WITH {RECORDS}
+SELECT row_number() OVER (ORDER BY broker_time, partition_id, record_offset) AS arrival_seq,
+    broker_time AS ingested_at, id, headline, source, timestamp
+FROM records"""
+
 TOPIC_STRICT_READ = f"""
 WITH {RECORDS},
 walked AS (

@@ -1,9 +1,11 @@
 """A session builder, and the size limits that choose between execution strategies."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
@@ -26,8 +28,9 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The most rows of a lookup table that are sent to every task.
+# The largest lookup table that is sent to every task.
 BROADCAST_ROWS = Limit("spark.wiredesk.maxBroadcastRows", 20_000)
+BROADCAST_BYTES = Limit("spark.wiredesk.maxBroadcastBytes", 16 << 20)
 # A group with fewer rows than this is never split between tasks.
 SLICE_ROWS = Limit("spark.wiredesk.minSliceRows", 100_000)
 # The most graph edges that one task holds in memory.
@@ -67,7 +70,19 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several uses inside the block. Lost blocks are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    # Compressing rows that are read once or twice costs more than computing them again.
+    with overridden(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        try:
+            yield rows.persist()
+        finally:
+            rows.unpersist()
+
+
+def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions at once and return their results.
+
+    All of them have ended by the time a failure is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -1,9 +1,11 @@
 """Tables written one numbered batch at a time, so that a repeated batch changes nothing.
 
-Batch N lies in the folder ``batch=N`` and counts once Spark has put its ``_SUCCESS`` file there.
-Numbers run from 0 without gaps, like those of micro-batches. Finished batches are never changed.
+A batch is written to a hidden folder and then renamed to ``batch=N``, so any Spark reader of the
+table's path sees all of it or none. Like Spark's own stream checkpoints, this relies on a file
+system whose renames are atomic. Numbers run from 0 without gaps, like those of micro-batches.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -15,8 +17,6 @@ from wiredesk.operators.dedup import first_per_key, without_keys
 from wiredesk.sinks.table import as_struct, format_options, no_rows
 from wiredesk.sources import files
 
-_PREFIX = "batch="
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # Every so many batches a keyed table is written whole, which bounds what a reader must merge.
 FULL_COPY_EVERY = 16
 
@@ -32,25 +32,27 @@ class BatchTable:
     format: str = "parquet"
 
     def has(self, batch: int) -> bool:
-        """Whether the batch was written to its end."""
-        return files.exists(self.spark, f"{self._folder(batch)}/_SUCCESS")
+        """Whether the batch is stored."""
+        return files.exists(self.spark, self._folder(batch))
 
     def next_batch(self) -> int:
-        """The number of finished batches, which is also the number of the next one."""
-        names = files.names_in(self.spark, self.path)
-        begun = [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
-        newest = max(begun, default=0)
-        return newest + 1 if self.has(newest) else newest
+        """The number of stored batches, which is also the number of the next one."""
+        beyond = 0
+        while self.has(beyond):
+            beyond = 2 * beyond + 1
+        return bisect_left(range(beyond), True, lo=(beyond + 1) // 2, key=lambda n: not self.has(n))
 
     def write(self, batch: int, rows: DataFrame) -> None:
-        """Store a batch unless it is there already. An unfinished attempt is written over."""
-        writer = rows.select(*as_struct(self.schema).names).write.mode("overwrite")
+        """Store a batch unless it is there already."""
+        writer = rows.select(*as_struct(self.schema).names).write
         if self.has(batch):
             # A stream commits its state only when the batch is computed.
-            writer.format("noop").save()
-        else:
-            options = {**format_options(self.format), **_MARK_SUCCESS}
-            writer.partitionBy(*self.partition_by).save(self._folder(batch), self.format, **options)
+            writer.format("noop").mode("append").save()
+            return
+        staged = files.unused_path(self.path, "_staged")
+        writer = writer.format(self.format).options(**format_options(self.format))
+        writer.partitionBy(*self.partition_by).save(staged)
+        files.move(self.spark, staged, self._folder(batch))
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Store rows as the next batch and return them as stored."""
@@ -59,7 +61,7 @@ class BatchTable:
         return self.read_batch(batch)
 
     def read(self) -> DataFrame:
-        """The rows of all finished batches."""
+        """The rows of all batches."""
         return self.read_numbered(range(self.next_batch())).drop("batch")
 
     def read_batch(self, batch: int) -> DataFrame:
@@ -67,7 +69,7 @@ class BatchTable:
         return self.read_numbered([batch] if batch >= 0 else []).drop("batch")
 
     def read_latest(self) -> DataFrame:
-        """The newest finished batch: the current content of a table of snapshots."""
+        """The newest batch: the current content of a table of snapshots."""
         return self.read_batch(self.next_batch() - 1)
 
     def read_numbered(self, batches: Iterable[int]) -> DataFrame:
@@ -80,7 +82,7 @@ class BatchTable:
         return self.spark.read.load(folders, self.format, schema, **options)
 
     def _folder(self, batch: int) -> str:
-        return f"{self.path}/{_PREFIX}{batch}"
+        return f"{self.path}/batch={batch}"
 
 
 class KeyedTable:

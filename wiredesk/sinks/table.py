@@ -1,10 +1,11 @@
 """A plain table in a folder, readable by any Spark job."""
 
+import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,7 +62,10 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored files."""
-        self._writer(self._arranged(rows)).mode("append").save(self.path)
+        # Under Hadoop's default attempt number, the task output that a killed job left behind
+        # would be committed along with this job's.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(30) + 1}
+        self._writer(self._arranged(rows)).mode("append").save(self.path, **attempt)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str] | None) -> None:
         """Add the rows whose keys aren't stored yet, so that a repeated call adds nothing.
@@ -69,6 +73,7 @@ class Table:
         Without keys, whole rows are compared and their copies are counted.
         """
         if self.exists():
+            self.finish_replacing()
             stored = self.read()
             rows = without_keys(rows, stored, keys) if keys else without_rows(rows, stored)
         self.append(rows)
@@ -76,26 +81,34 @@ class Table:
     def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Make ``rows`` the whole content of these dates and leave the other dates' files alone.
 
-        The rows may be read from this table: Spark swaps partitions only after all tasks finish.
+        The new partitions are written in full before any is swapped in, so the rows may be read
+        from this table. The old partitions are kept in a hidden ``_replaced-*`` folder.
         """
-        chosen = rows.where(F.col(self.date_column).isin(*dates))
-        written = Observation()
-        observed = self._arranged(chosen).observe(
-            written, F.collect_set(self.date_column).alias("dates")
-        )
-        self._writer(observed).mode("overwrite").save(self.path, partitionOverwriteMode="dynamic")
-        for emptied in set(dates) - set(written.get["dates"]):
-            self._empty_date(emptied)
-
-    def _empty_date(self, day: date) -> None:
-        """A dynamic overwrite passes over a date without new rows, so it is written by name."""
-        nothing = no_rows(self.spark, self.schema)
-        partition = f"{self.path}/{self.date_column}={day}"
+        writer = self._writer(self._arranged(rows.where(F.col(self.date_column).isin(*dates))))
         if self.format == "delta":
-            writer = self._writer(nothing).mode("overwrite")
-            writer.save(self.path, replaceWhere=f"{self.date_column} = '{day}'")
-        elif files.exists(self.spark, partition):
-            nothing.drop(self.date_column).write.save(partition, self.format, "overwrite")
+            listed = ", ".join(f"'{day}'" for day in dates)
+            writer.save(self.path, mode="overwrite", replaceWhere=f"{self.date_column} IN ({listed})")
+            return
+        staged = files.unused_path(self.path, "_staged")
+        writer.save(staged)
+        for day in dates:
+            files.make_folder(self.spark, f"{staged}/{self.date_column}={day}")
+        files.move(self.spark, staged, f"{self.path}/_ready")
+        self.finish_replacing()
+
+    def finish_replacing(self) -> None:
+        """Swap in the partitions that ``replace_dates`` has ready, also those of a stopped run."""
+        ready = f"{self.path}/_ready"
+        if not files.exists(self.spark, ready):
+            return
+        kept = files.unused_path(self.path, "_replaced")
+        files.make_folder(self.spark, kept)
+        for name in files.names_in(self.spark, ready):
+            if name.startswith(f"{self.date_column}="):
+                if files.exists(self.spark, f"{self.path}/{name}"):
+                    files.move(self.spark, f"{self.path}/{name}", f"{kept}/{name}")
+                files.move(self.spark, f"{ready}/{name}", f"{self.path}/{name}")
+        files.move(self.spark, ready, f"{kept}/_ready")
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each date into few files. Rebalancing splits a date that is too big for a task."""

@@ -1,4 +1,7 @@
-"""Folder look-ups on any Hadoop file system, and working space shared by all executors."""
+"""Folders on any Hadoop file system, and working space shared by all executors.
+
+Nothing here, or anywhere else in the package, deletes a file.
+"""
 
 import tempfile
 import uuid
@@ -45,12 +48,25 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a folder. The new name must be free, and its parent must exist."""
+    system, location = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"Could not move {path} to {new_path}; is another writer at work?")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of everything under the path."""
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
+def unused_path(folder: str, label: str) -> str:
+    """A new name in the folder. Spark's readers skip it if the label starts with an underscore."""
+    return f"{folder.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
 def new_workspace(spark: SparkSession, label: str) -> str:
     """Name an unused folder under ``spark.checkpoint.dir``.
 
@@ -58,11 +74,11 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     """
     root = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"Set {_SHARED_FOLDER} to a folder that every executor can reach.")
         root = tempfile.mkdtemp(prefix="wiredesk-")
         spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return unused_path(root, label)
 
 
 def materialise(rows: DataFrame, label: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """A folder of input tables, each stored as ``NAME.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wiredesk import schemas
 from wiredesk.sources import files
@@ -32,7 +33,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str | StructType, **options: str
+) -> DataFrame:
     """Stream a Parquet file, or a folder with the files that are added to it later."""
     if files.is_file(spark, path):
         # Spark's file stream takes a folder or a pattern, but not the plain name of a file.

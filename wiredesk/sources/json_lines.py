@@ -67,11 +67,12 @@ def _decode_lines(text: DataFrame) -> DataFrame:
 
 def _file_name(uri: Column) -> Column:
     """The name in the enclosing ``file_name=NAME`` folder, or else the file's own name."""
-    folder = F.split_part(uri, F.lit("/"), F.lit(-2))
-    laid_out = _unescape(F.split_part(folder, F.lit("="), F.lit(2)))
-    own = F.split_part(uri, F.lit("/"), F.lit(-1))
-    return _unescape(F.when(folder.startswith("file_name="), laid_out).otherwise(own))
+    folder = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
+    laid_out = _unescape(_unescape(F.substring_index(folder, "=", -1)))
+    own = _unescape(F.substring_index(uri, "/", -1))
+    return F.when(folder.startswith("file_name="), laid_out).otherwise(own)
 
 
 def _unescape(name: Column) -> Column:
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)

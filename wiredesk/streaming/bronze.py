@@ -9,17 +9,17 @@ from wiredesk import schemas
 from wiredesk.operators.decode import decode_records
 from wiredesk.session import cached
 from wiredesk.sinks.batches import BatchTable
-from wiredesk.sinks.table import Table
+from wiredesk.sinks.table import Table, as_struct
 from wiredesk.sources import files
-from wiredesk.streaming.job import StreamJob, run_together
+from wiredesk.streaming.job import StreamJob
 
-LANDED = f"{schemas.TOPIC_POSITION}, {schemas.EVENT}"
+LANDED = f"{schemas.TOPIC_POSITION}, broker_time timestamp, {schemas.EVENT}"
 
 
 def land_topic(records: DataFrame, path: str, progress: str, format: str = "parquet") -> StreamJob:
     """Append every record's decoded event, with its position on the topic, exactly once."""
     table = Table(records.sparkSession, path, LANDED, format=format)
-    events = decode_records(records).select("partition_id", "record_offset", *schemas.EVENT_FIELDS)
+    events = decode_records(records).select(*as_struct(LANDED).names)
     return StreamJob(events, table, progress, table.read)
 
 
@@ -28,8 +28,11 @@ def skip_backlog(job: StreamJob) -> StreamJob:
 
     Later starts resume from the saved progress, so nothing that comes during a stop is missed.
     """
-    if not files.names_in(job.stream.sparkSession, f"{job.progress}/commits"):
-        run_together(replace(job, stream=job.stream.where(F.lit(False))), once=True)
+    spark, attached = job.stream.sparkSession, f"{job.progress}/attached"
+    if not files.exists(spark, attached) and not files.names_in(spark, f"{job.progress}/commits"):
+        replace(job, stream=job.stream.where(F.lit(False))).catch_up()
+        # An empty backlog commits no batch, so the first start needs a mark of its own.
+        files.make_folder(spark, attached)
     return job
 
 

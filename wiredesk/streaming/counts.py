@@ -56,6 +56,12 @@ def closed_windows(
     return StreamJob(counts, table, f"{folder}/progress", table.read)
 
 
+def source_and_window_counts(events: DataFrame, folder: str) -> tuple[StreamJob, StreamJob]:
+    """Counts per source and per closed hour: two jobs, each with its own progress."""
+    sources = running_counts(events, ["source"], f"{folder}/sources")
+    return sources, closed_windows(events, f"{folder}/windows")
+
+
 def sliding_windows(
     events: DataFrame,
     folder: str,

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from wiredesk.functions.times import MINUTE, micros
 from wiredesk.operators.admission import is_valid, uuid_records, validate
-from wiredesk.operators.skew import OrderedGroups
+from wiredesk.operators.ordered import OrderedGroups, last_before
 from wiredesk.sinks.batches import BatchTable
+from wiredesk.sinks.table import no_rows
 from wiredesk.streaming.job import StreamJob
 
 # A valid request, or else a topic record, with its time in microseconds.
@@ -75,16 +76,27 @@ class DeliveryMatch:
         self._waiting.write(batch, unsettled.where(~is_due))
 
     def _judge(self, requests: DataFrame) -> DataFrame:
-        """Find each request's next record by one ordered pass over the arrivals of its id."""
+        """Find each request's next record by one pass, back in time, over its id's arrivals."""
         first, last = requests.agg(F.min("at"), F.max("at") + self._wait).first()
-        records = self._arrivals.read().where(F.isnull("request_id"))
-        both = requests.union(records.where(F.col("at").between(F.lit(first), F.lit(last))))
-        # Requests have no partition, so at equal times they come before the records.
-        order = map(F.col, ["at", "partition_id", "record_offset", "request_id"])
-        traced = OrderedGroups(both, ["id"], list(order)).after(
-            both, seen=(F.min, F.when(F.isnull("request_id"), F.col("at")))
-        )
+        if first is None:
+            return no_rows(requests.sparkSession, _VERDICT)
+        both = requests.union(self._records_between(first, last))
+        # Records have no request_id, so at equal times they are passed before the requests.
+        order = [-F.col("at"), *map(F.col, ["request_id", "partition_id", "record_offset"])]
+        next_record = last_before(F.when(F.isnull("request_id"), F.col("at")))
+        traced = OrderedGroups(both, ["id"], order).scan(seen=next_record).rows()
         in_time = F.when(F.col("seen") - F.col("at") <= self._wait, F.timestamp_micros("seen"))
         return traced.where(F.isnotnull("request_id")).select(
             "request_id", "id", in_time.alias("delivered_at"), in_time.isNull().alias("overdue")
         )
+
+    def _records_between(self, first: int, last: int) -> DataFrame:
+        """The logged records of a period, without opening the batches that ended long before it."""
+        logged, back = self._arrivals.next_batch(), 1
+        while back < logged and self._had_reached(logged - back - 1, first):
+            back *= 4
+        recent = self._arrivals.read_numbered(range(max(logged - back, 0), logged)).drop("batch")
+        return recent.where(F.isnull("request_id") & F.col("at").between(first, last))
+
+    def _had_reached(self, batch: int, instant: int) -> bool:
+        return not self._clocks.read_batch(batch).where(F.col("at") >= instant).isEmpty()

@@ -1,18 +1,33 @@
-"""The gateway's counters, kept live."""
+"""The gateway over a stream of requests. Accepted ids are remembered in Spark's state."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.functions.times import HOUR, period_start
+from wiredesk.jobs.gateway import REJECT, Publisher
 from wiredesk.operators import admission
 from wiredesk.session import cached
-from wiredesk.sinks.batches import KeyedTable
+from wiredesk.sinks.batches import BatchTable, KeyedTable
 from wiredesk.streaming.first_seen import Batch, first_seen_job
 from wiredesk.streaming.job import StreamJob
 
 _KEYS = ("agent", "hour_start")
 
 
+def publish_accepted(requests: DataFrame, output: Publisher, folder: str) -> StreamJob:
+    """Publish each UUID's first valid request. Invalid ones go to ``rejects``, the job's result."""
+    rejects = BatchTable(requests.sparkSession, f"{folder}/rejects", REJECT)
+
+    def hand_on(number: int, batch: Batch) -> None:
+        with cached(batch.mixed):
+            output.publish(number, batch.firsts(["request_id"]))
+            rejects.write(number, batch.rows().where(~admission.is_valid()))
+
+    checked = admission.without_valid_bodies(admission.validate(requests))
+    progress = f"{folder}/progress"
+    return first_seen_job(checked, admission.is_valid(), hand_on, progress, rejects.read)
+
+
 def live_counters(requests: DataFrame, folder: str) -> StreamJob:
     """Keep the four counters per agent and hour. An id is accepted once, whoever posts it."""
     schema = f"agent string, hour_start timestamp, {admission.COUNTERS}"

@@ -6,6 +6,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wiredesk.sinks.table import Table
 from wiredesk.sources import files
@@ -16,7 +17,7 @@ from wiredesk.streaming.job import StreamJob
 class Inbox:
     """A folder that a stream reads and that deliveries are added to."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
         files.make_folder(spark, path)
         self._table = Table(spark, path, schema)
         self.stream = stream_parquet(spark, path, schema)

@@ -1,19 +1,21 @@
 """Labelling live headlines, to show which outlets are bullish or bearish."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wiredesk import schemas
 from wiredesk.operators.decode import decode_records
+from wiredesk.operators.python_scorer import PythonScorer
 from wiredesk.operators.sentiment import Scorer
 from wiredesk.sinks.batches import BatchTable, KeyedTable
-from wiredesk.streaming.counts import running_counts
+from wiredesk.streaming.counts import running_counts, upsert_job
 from wiredesk.streaming.job import StreamJob
 
 _KEYS = ("source", "sentiment")
 
 
 def sentiment_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The running counts that either job below keeps in its folder."""
+    """The running counts that each job below keeps in its folder."""
     schema = "source string, sentiment string, count bigint"
     return KeyedTable(spark, f"{folder}/counts", schema, _KEYS)
 
@@ -32,6 +34,15 @@ def sentiment_by_source(records: DataFrame, scorer: Scorer, folder: str) -> Stre
     return StreamJob(events, count, f"{folder}/progress", counts.read)
 
 
+def sentiment_with_failures(records: DataFrame, scorer: PythonScorer, folder: str) -> StreamJob:
+    """The same counts from a Python model, with the ``failures`` that hide among the neutral."""
+    labelled = scorer.label(decode_records(records).select("source", "headline"))
+    counts = labelled.groupBy(*_KEYS).agg(
+        F.count("*").alias("count"), F.count_if("failed").alias("failures")
+    )
+    return upsert_job(counts, _KEYS, folder)
+
+
 def label_events(records: DataFrame, scorer: Scorer, folder: str) -> StreamJob:
     """Append every record's event with its label to ``events``, and keep the running counts too.
 
