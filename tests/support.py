@@ -1,11 +1,16 @@
 """Helpers for building rows and comparing results."""
 
+import itertools
 import json
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from importlib import import_module
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
 
 from wiredesk.sources.inputs import SCHEMAS, table_path
 
@@ -85,3 +90,27 @@ def assert_matches_sql(frame, sql: str, data_dir) -> None:
         expected = connection.sql(sql)
         assert frame.columns == expected.columns
         assert_same_rows(frame.collect(), expected.fetchall())
+
+
+class Crash(Exception):
+    """Stands for the death of the process."""
+
+
+@contextmanager
+def crashing(owner, method: str, call: int = 1):
+    """Expect the block to die just before its n-th call of a function or method."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def dying(*args, **options):
+        if next(calls) == call:
+            raise Crash("made-up crash")
+        return original(*args, **options)
+
+    with patch.object(owner, method, dying), pytest.raises(Exception, match="made-up crash"):
+        yield
+
+
+def data_files(folder) -> set[Path]:
+    """The files under a folder that Spark's readers see."""
+    found = (path.relative_to(folder) for path in Path(folder).rglob("part-*"))
+    return {path for path in found if not any(part.startswith("_") for part in path.parts)}

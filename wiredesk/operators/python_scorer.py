@@ -23,7 +23,7 @@ class PythonScorer:
     row_wise = True
 
     def __init__(self, load: Callable[[], Model], batch_size: int = 64):
-        self._load = load
+        self.load = load
         self._batch_size = batch_size
         self._loaded = None
 
@@ -37,7 +37,7 @@ class PythonScorer:
         if self._loaded is None:
             # A worker keeps its own copy of a broadcast value between tasks and micro-batches.
             self._loaded = events.sparkSession.sparkContext.broadcast([])
-        load, loaded, batch_size = self._load, self._loaded, self._batch_size
+        load, loaded, batch_size = self.load, self._loaded, self._batch_size
 
         @F.pandas_udf("string")
         def predict(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
