@@ -1,9 +1,10 @@
 """Helpers for building rows and comparing results."""
 
+import io
 import itertools
 import json
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from importlib import import_module
 from pathlib import Path
@@ -92,6 +93,13 @@ def assert_matches_sql(frame, sql: str, data_dir) -> None:
         assert_same_rows(frame.collect(), expected.fetchall())
 
 
+def explained(frame) -> str:
+    """The frame's physical plan, formatted."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 class Crash(Exception):
     """Stands for the death of the process."""
 

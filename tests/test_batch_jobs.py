@@ -49,7 +49,8 @@ def target(spark, tmp_path):
 
 def test_gateway_publishes_what_a_stopped_run_had_accepted(spark, tmp_path):
     bodies = [body(1, extra=1), "{}", body(1), body(2)]
-    requests = spark.createDataFrame([(n, NOON, "a", b) for n, b in enumerate(bodies)], schemas.REQUEST)
+    posted = [(n, NOON, "a", text) for n, text in enumerate(bodies)]
+    requests = spark.createDataFrame(posted, schemas.REQUEST)
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     with crashing(FolderTopic, "publish"):
         Gateway(spark, str(tmp_path), topic).ingest(requests.where("request_id < 2"))
@@ -70,20 +71,20 @@ def test_known_ids_accept_the_same_requests_only_once(spark, odd_dir, history, t
     requests = read_table(spark, odd_dir, "ingest_requests")
     KnownIds(spark, str(tmp_path)).learn(history)
     accepted = KnownIds(spark, str(tmp_path)).accept(requests)
-    assert_matches_sql(accepted.select("id", "request_id", *schemas.EVENT_FIELDS[1:]),
-                       gateway_sql.INGEST_DROP_KNOWN, odd_dir)
+    accepted = accepted.select("id", "request_id", "headline", "source", "timestamp")
+    assert_matches_sql(accepted, gateway_sql.INGEST_DROP_KNOWN, odd_dir)
     assert KnownIds(spark, str(tmp_path)).accept(requests).isEmpty()
 
 
 def test_rejects_are_stored_once(spark, odd_dir, tmp_path):
     requests = read_table(spark, odd_dir, "ingest_requests")
     store_rejects(requests.where("agent = 'a'"), str(tmp_path / "rejects"))
-    rejects = store_rejects(requests, str(tmp_path / "rejects")).read()
-    assert_matches_sql(rejects.drop("received_at", "body"), gateway_sql.REQUEST_REJECT_REASONS, odd_dir)
+    rejects = store_rejects(requests, str(tmp_path / "rejects")).read().drop("received_at", "body")
+    assert_matches_sql(rejects, gateway_sql.REQUEST_REJECT_REASONS, odd_dir)
 
 
 @pytest.mark.parametrize("lost_write", ["quarantine", "earliest_per_id"])
-def test_silver_doubles_nothing_after_a_stop_between_its_writes(spark, odd_dir, tmp_path, lost_write):
+def test_silver_doubles_nothing_after_losing_one_write(spark, odd_dir, tmp_path, lost_write):
     paths = table_path(odd_dir, "bronze_news"), f"{tmp_path}/silver", f"{tmp_path}/quarantine"
     with crashing(silver, lost_write):
         silver.transform(spark, *paths)

@@ -48,7 +48,8 @@ def test_from_requests_to_the_archive_and_live_counts(spark, tmp_path, wiredesk)
     wiredesk("load-archive --archive ~/archive/lines --out ~/loaded --once")
     assert rows_of(spark.read.parquet(f"{tmp_path}/loaded/bronze"), "id") == ACCEPTED
     assert ["Wire", "2"] in wiredesk("counts --topic ~/topic --out ~/counts --once")
-    tone = wiredesk("sentiment --topic ~/topic --out ~/t --lexicon ~/sentiment_lexicon.parquet --once")
+    scorer = "--lexicon ~/sentiment_lexicon.parquet"
+    tone = wiredesk(f"sentiment --topic ~/topic --out ~/tone {scorer} --once")
     assert ["Wire", "negative", "1"] in tone
 
 

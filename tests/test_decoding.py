@@ -20,7 +20,8 @@ NOTHING = (None, None, None, None)
 
 
 def topic(spark, payloads):
-    return spark.createDataFrame([record(*each) for each in enumerate(payloads)], schemas.TOPIC_RECORD)
+    records = [record(offset, payload) for offset, payload in enumerate(payloads)]
+    return spark.createDataFrame(records, schemas.TOPIC_RECORD)
 
 
 def posted(spark, bodies):
@@ -98,7 +99,7 @@ def test_gateway_names_every_fault(spark):
         "{}": "id:missing,headline:missing,source:missing,timestamp:missing",
         body(id=int("1" * 32)): "id:invalid",
         body(id=None, without=("source",)): "id:invalid,source:missing",
-        body(headline="  \n"): "headline:invalid",
+        body(headline="\u00a0\u2003\n"): "headline:invalid",
         body(headline=[1], source=True): "headline:invalid,source:invalid",
         body(source=-1.5e300, timestamp="soon"): "source:invalid,timestamp:invalid",
     }

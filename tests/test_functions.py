@@ -39,7 +39,7 @@ def test_words_by_initial_never_start_inside_a_word(spark):
 
 
 def test_normalising_folds_case_and_all_white_space(spark):
-    cases = {" A  b\tC d 　e\n": "a b c d e", " ": "", "a b": "a b", None: None}
+    cases = {" A  b\tC\u00a0d \u3000e\n": "a b c d e", "\u2003": "", "a b": "a b", None: None}
     assert applied(spark, text.normalised, cases) == list(cases.values())
 
 

@@ -1,8 +1,10 @@
 """Every plan whose result SQL can state, compared with DuckDB row by row."""
 
+import re
+
 import pytest
 
-from tests.support import assert_matches_sql, sql_of
+from tests.support import assert_matches_sql, explained, sql_of
 from wiredesk.plans.catalog import all_plans
 
 PLANS = {name: plan for name, plan in all_plans().items() if sql_of(plan)}
@@ -29,7 +31,9 @@ SIZE_DEPENDENT = [
 
 
 def check(spark, name, data_dir):
-    assert_matches_sql(PLANS[name](spark, data_dir), sql_of(PLANS[name]), data_dir)
+    result = PLANS[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", explained(result))
+    assert_matches_sql(result, sql_of(PLANS[name]), data_dir)
 
 
 @pytest.mark.parametrize("name", PLANS)

@@ -74,7 +74,8 @@ def test_lag_percentiles_are_real_lags_at_the_right_rank(spark, any_dir):
         assert count == len(lags)
         assert estimates == sorted(estimates)
         for share, lag in zip([0.5, 0.9, 0.99], estimates):
-            first, last, slack = bisect_left(lags, lag) + 1, bisect_right(lags, lag), count / 1000 + 1
+            first, last = bisect_left(lags, lag) + 1, bisect_right(lags, lag)
+            slack = count / 1000 + 1
             assert first <= last
             assert first - slack <= share * count <= last + slack
 

@@ -14,6 +14,7 @@ from wiredesk.operators.sentiment import LexiconScorer
 from wiredesk.operators.tickers import Listings
 from wiredesk.plans import gateway_sql, lakehouse_sql, sentiment_sql, topic_sql
 from wiredesk.plans.catalog import all_plans
+from wiredesk.plans.common_sql import RECORDS
 from wiredesk.sources.inputs import SCHEMAS, read_table
 from wiredesk.sources.json_lines import EventFolder, stream_archive
 from wiredesk.streaming import archive, bronze, counts, gateway, sentiment, silver, tickers
@@ -81,7 +82,7 @@ def test_bronze(run):
 def test_archive(run):
     archived = run.play("topic_records", archive.archive_topic)
     assert_matches_sql(archived, topic_sql.TOPIC_ARCHIVE, run.data_dir)
-    set_aside = f"""WITH {topic_sql.RECORDS}
+    set_aside = f"""WITH {RECORDS}
         SELECT partition_id, record_offset, payload FROM records WHERE NOT readable"""
     assert_matches_sql(run.read("unreadable"), set_aside, run.data_dir)
 
@@ -157,6 +158,13 @@ def test_a_late_row_joins_two_episodes(spark, run):
     assert rows_of(found) == [("ACME", at(0), at(60), 3), ("ACME", at(91), at(91), 1)]
 
 
+def test_an_empty_delivery_keeps_its_number_in_the_change_log(spark, tmp_path):
+    inbox = Inbox(spark, f"{tmp_path}/inbox", schemas.BRONZE)
+    job = counts.count_changelog(inbox.stream, ["id"], str(tmp_path))
+    log = inbox.play(deliveries(spark, [("a", 0), (None, 0)], [], [(None, -999)]), job)
+    assert rows_of(log, "batch", "id", "count") == [(0, None, 1), (0, "a", 1), (2, None, 2)]
+
+
 def test_closed_windows_leave_the_state(spark, tmp_path):
     inbox = Inbox(spark, f"{tmp_path}/inbox", schemas.BRONZE)
     job = counts.closed_windows(inbox.stream, str(tmp_path))
@@ -203,7 +211,8 @@ def test_archive_files_are_loaded_once(spark, tmp_path):
     crash_after_writing(job)
     loaded = rows_of(job.catch_up().result(), "file_name", "id")
     assert loaded == [("day 1.jsonl", uuid(1)), ("day+2.jsonl", uuid(2))]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/bad_lines")) == [("day 1.jsonl", '{"id": "cut', 0)]
+    bad_lines = spark.read.parquet(f"{tmp_path}/bad_lines")
+    assert rows_of(bad_lines) == [("day 1.jsonl", '{"id": "cut', 0)]
 
 
 def test_requests_are_judged_once_the_topic_has_passed_their_deadline(spark, tmp_path):

@@ -43,7 +43,8 @@ def _node(operator: str, inputs: list[str], output: str) -> bytes:
 
 
 def _constant(name: str, values: np.ndarray, kind: int) -> bytes:
-    return _message(*[(1, size) for size in values.shape], (2, kind), (8, name), (9, values.tobytes()))
+    shape = [(1, size) for size in values.shape]
+    return _message(*shape, (2, kind), (8, name), (9, values.tobytes()))
 
 
 def _variable(name: str, kind: int) -> bytes:

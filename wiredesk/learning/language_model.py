@@ -61,7 +61,7 @@ class _OnnxClassifier:
 
     def __call__(self, texts: list[str]) -> list[str]:
         encoded = enumerate(map(self._tokenizer.encode, texts))
-        windows = [(row, window) for row, first in encoded for window in (first, *first.overflowing)]
+        windows = [(row, part) for row, first in encoded for part in (first, *first.overflowing)]
         scores = np.zeros((len(texts), len(self._labels)))
         for batch in batched(windows, self._batch_size):
             rows, encodings = zip(*batch)

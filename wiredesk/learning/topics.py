@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from wiredesk.functions.text import words
 from wiredesk.operators.ranking import top
 from wiredesk.operators.word_table import WordTable
+from wiredesk.session import parallelism
 from wiredesk.sources.files import materialise
 
 _SLOTS_PER_WORD = 16
 # The centres are dense and go to every task, so their length is bounded.
-_MAX_DIMENSIONS = 1 << 20
+_MAX_DIMENSIONS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,8 @@ def find_topics(
     headlines = materialise(distinct, "headlines")
     spread = F.col("count").between(min_headlines, headlines.count() // max_one_in)
     each_word = F.explode(F.array_distinct(words(F.lower("headline")))).alias("word")
-    vocabulary = materialise(headlines.select(each_word).groupBy("word").count().where(spread), "words")
+    counted = headlines.select(each_word).groupBy("word").count()
+    vocabulary = materialise(counted.where(spread), "words")
     size = vocabulary.count()
 
     listed = WordTable(vocabulary, "word").with_values(headlines, F.lower("headline"), "terms")
@@ -61,5 +63,7 @@ def find_topics(
     hashing = HashingTF(inputCol="terms", outputCol="marks", numFeatures=dimensions, binary=True)
     marked = hashing.transform(worded.where(F.size("terms") > 0))
     vectors = Normalizer(inputCol="marks", outputCol="features").transform(marked)
-    model = KMeans(k=count, predictionCol="topic", maxIter=30, tol=1e-3, seed=1).fit(vectors)
+    clustering = KMeans(k=count, predictionCol="topic", maxIter=30, tol=1e-3, seed=1)
+    # Every task sends dense sums in every iteration, so tasks follow the cluster and not the data.
+    model = clustering.fit(vectors.coalesce(parallelism(events.sparkSession)))
     return Topics(model.transform(vectors).select(*wordless.columns).union(wordless))

@@ -121,8 +121,8 @@ def counters(total: Column, accepted: Column, rejected: Column) -> list[Column]:
 def faults_per_agent(requests: DataFrame) -> DataFrame:
     """How many of each posting client's ``requests`` have each ``fault``, and their ``share``."""
     counted = validate(requests).groupBy("agent", "reasons").count()
-    sent = F.sum("count").over(Window.partitionBy("agent"))
-    faults = counted.withColumn("sent", sent).withColumn("fault", F.explode(F.split("reasons", ",")))
+    sized = counted.withColumn("sent", F.sum("count").over(Window.partitionBy("agent")))
+    faults = sized.withColumn("fault", F.explode(F.split("reasons", ",")))
     return faults.groupBy("agent", "fault").agg(
         F.sum("count").alias("requests"), (F.sum("count") / F.max("sent")).alias("share")
     )

@@ -36,10 +36,9 @@ def hourly_latency(requests: DataFrame, records: DataFrame) -> DataFrame:
     """
     posted = validate(requests).where(is_valid()).select("id", "request_id", "received_at")
     carried = uuid_records(records).select("id", "broker_time")
-    per_id = (
-        posted.unionByName(carried, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(F.min_by("received_at", "request_id").alias("sent"), F.min("broker_time").alias("seen"))
+    both = posted.unionByName(carried, allowMissingColumns=True)
+    per_id = both.groupBy("id").agg(
+        F.min_by("received_at", "request_id").alias("sent"), F.min("broker_time").alias("seen")
     )
     seconds = micros_between("sent", "seen") / micros(SECOND)
     return (

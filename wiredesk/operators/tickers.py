@@ -173,7 +173,7 @@ def centrality(events: DataFrame, listings: Listings) -> DataFrame:
 
 
 def _line_ups(events: DataFrame, listings: Listings, *tallies: Column) -> DataFrame:
-    """Each distinct set of ``symbols``, with the number of ``headlines`` that name just that set."""
+    """Each distinct set of ``symbols``, with the number of ``headlines`` that name just these."""
     named = listings.with_symbols(events).where(F.size("symbols") > 0)
     return named.groupBy("symbols").agg(F.count("*").alias("headlines"), *tallies)
 

@@ -106,7 +106,8 @@ fields AS (
     FROM (SELECT broker_time, doc, unnest(json_keys(doc)) AS field FROM records))
 SELECT field,
     CASE WHEN kind = 'VARCHAR' THEN 'string'
-        WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(kind) END AS json_type,
+        WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        ELSE lower(kind) END AS json_type,
     count(*) AS records, min(broker_time) AS first_seen, max(broker_time) AS last_seen,
     field IN ('id', 'headline', 'source', 'timestamp') AS in_schema
 FROM fields GROUP BY ALL"""
@@ -141,7 +142,8 @@ FROM (SELECT unnest([1, 10, 60, 1440]) AS m)"""
 SOURCE_SILENCES = f"""
 WITH {BRONZE},
 moments AS (
-    SELECT DISTINCT source, timestamp FROM bronze WHERE source IS NOT NULL AND timestamp IS NOT NULL),
+    SELECT DISTINCT source, timestamp
+    FROM bronze WHERE source IS NOT NULL AND timestamp IS NOT NULL),
 pauses AS (
     SELECT source, timestamp AS silent_from,
         lead(timestamp) OVER (PARTITION BY source ORDER BY timestamp) AS resumed,

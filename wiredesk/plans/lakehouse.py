@@ -98,7 +98,9 @@ def silver_range_export(
     return silver.export_range(table, f"{folder}/export", first, last).read()
 
 
-def bronze_compaction(spark: SparkSession, data_dir: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+def bronze_compaction(
+    spark: SparkSession, data_dir: str, file_bytes: int = FILE_BYTES
+) -> DataFrame:
     """Store bronze in many small files, as a stream leaves it, and compact it by landing date."""
     folder = new_workspace(spark, "compaction")
     bronze = read_table(spark, data_dir, "bronze_news")

@@ -87,7 +87,8 @@ class Table:
         writer = self._writer(self._arranged(rows.where(F.col(self.date_column).isin(*dates))))
         if self.format == "delta":
             listed = ", ".join(f"'{day}'" for day in dates)
-            writer.save(self.path, mode="overwrite", replaceWhere=f"{self.date_column} IN ({listed})")
+            writer = writer.option("replaceWhere", f"{self.date_column} IN ({listed})")
+            writer.mode("overwrite").save(self.path)
             return
         staged = files.unused_path(self.path, "_staged")
         writer.save(staged)

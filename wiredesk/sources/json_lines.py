@@ -2,16 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from wiredesk import schemas
 from wiredesk.functions.times import floor_div
 from wiredesk.operators.decode import decode_events
 from wiredesk.sinks.batches import BatchTable
+from wiredesk.sources import files
 
 _LINES_PER_PART = 100_000
-_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
 @dataclass(frozen=True)
@@ -50,29 +51,23 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     The files are read as text and then decoded with the event schema, because Spark's JSON
     reader turns a line holding an array into several rows and guesses at odd timestamps.
     """
-    return _decode_lines(spark.read.options(**_TEXT_OPTIONS).text(folder))
+    return _decode_lines(spark, spark.read, folder)
 
 
 def stream_archive(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The same rows as ``read_archive``, as files appear in the folder."""
-    return _decode_lines(spark.readStream.options(**_TEXT_OPTIONS, **options).text(folder))
-
-
-def _decode_lines(text: DataFrame) -> DataFrame:
-    lines = text.select(
-        _file_name(F.col("_metadata.file_path")).alias("file_name"), F.col("value").alias("line")
-    )
+    return _decode_lines(spark, spark.readStream.options(**options), folder)
+
+
+def _decode_lines(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
+) -> DataFrame:
+    if files.any_match(spark, f"{folder}/file_name=*"):
+        text = reader.schema("value string, file_name string").text(folder, lineSep="\n")
+        # Spark reads the folder of an empty name back as null.
+        name = F.nvl("file_name", F.lit(""))
+    else:
+        text = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    lines = text.select(name.alias("file_name"), F.col("value").alias("line"))
     return decode_events(lines.where(F.trim("line") != ""), F.col("line"))
-
-
-def _file_name(uri: Column) -> Column:
-    """The name in the enclosing ``file_name=NAME`` folder, or else the file's own name."""
-    folder = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
-    laid_out = _unescape(_unescape(F.substring_index(folder, "=", -1)))
-    own = _unescape(F.substring_index(uri, "/", -1))
-    return F.when(folder.startswith("file_name="), laid_out).otherwise(own)
-
-
-def _unescape(name: Column) -> Column:
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(name.contains("%"), decoded).otherwise(name)
