@@ -104,9 +104,9 @@ def test_quarantine_counts_copies_when_bronze_has_no_row_key(spark, tmp_path):
 def test_merge_rewrites_no_file_and_adds_nothing_the_second_time(bronze, history, target):
     target.create(history)
     before = data_files(target.path)
-    assert not silver.merge_new_events(bronze, target).isEmpty()
+    silver.append_new_events(bronze, target)
     merged = data_files(target.path)
-    assert silver.merge_new_events(bronze, target).isEmpty()
+    silver.append_new_events(bronze, target)
     assert before < merged == data_files(target.path)
 
 

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import explained
@@ -10,7 +11,7 @@ from wiredesk.operators import admission
 from wiredesk.operators.dedup import earliest_per_id
 from wiredesk.operators.sentiment import LexiconScorer
 from wiredesk.plans.catalog import all_plans
-from wiredesk.sources.inputs import read_table
+from wiredesk.sources.inputs import read_spread, read_table, table_path
 
 
 def shuffles(plan: str) -> int:
@@ -61,3 +62,15 @@ def test_word_list_scoring_needs_no_shuffle_and_no_python(spark, odd_dir):
 def test_each_task_keeps_only_its_leaders_before_a_ranking_shuffle(spark, odd_dir):
     plan = explained(all_plans()["top_keywords_per_source"](spark, odd_dir))
     assert re.search(r"row_number\(\), 10, Partial", plan)
+
+
+@pytest.mark.parametrize(("row_groups", "shuffle_count"), [(1, 1), (8, 0)])
+def test_only_a_file_that_tasks_cannot_share_is_spread(
+    spark, data_root, tmp_path, row_groups, shuffle_count
+):
+    requests = pq.read_table(table_path(data_root / "sf0.1", "ingest_requests"))
+    path = table_path(tmp_path, "ingest_requests")
+    pq.write_table(requests, path, row_group_size=len(requests) // row_groups)
+    spread = read_spread(spark, str(tmp_path), "ingest_requests")
+    assert shuffles(explained(spread)) == shuffle_count
+    assert spread.count() == len(requests)

@@ -11,7 +11,7 @@ from tests.support import rows_of
 from tests.tiny_model import write_model
 from wiredesk import schemas
 from wiredesk.learning.language_model import onnx_scorer, transformer_scorer
-from wiredesk.operators.python_scorer import PythonScorer
+from wiredesk.operators.python_scorer import PythonScorer, word_list_model
 from wiredesk.operators.sentiment import LexiconScorer
 from wiredesk.plans.models import LANGUAGE_MODEL_SETTING, pretrained_sentiment
 from wiredesk.session import BROADCAST_BYTES, BROADCAST_ROWS, overridden
@@ -38,6 +38,14 @@ def test_word_list_scores_whole_words_of_whole_texts(spark, limits):
     assert found == list(cases.values())
 
 
+def test_python_word_list_cuts_words_like_the_native_one(spark):
+    headlines = ["gains²", "½sinks", "x_soars", "soars٣", "DÉBÂCLE📰", ""]
+    native = LexiconScorer(spark.createDataFrame(LEXICON, schemas.LEXICON))
+    in_python = PythonScorer.of(word_list_model(dict(LEXICON)))
+    expected = labelled(spark, native, headlines, "sentiment")
+    assert labelled(spark, in_python, headlines, "sentiment") == expected
+
+
 def test_a_failure_touches_only_its_own_row(spark):
     def model(texts):
         return [{"up": "positive", "down": "negative", "odd": "mixed"}[text] for text in texts]

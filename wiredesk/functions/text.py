@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 WORD_CHARACTER = r"\p{LD}"
 
 
+def is_word_character(character: str) -> bool:
+    """``WORD_CHARACTER`` for Python, whose ``isalnum`` also takes fractions and superscripts."""
+    return character.isalpha() or character.isdecimal()
+
+
 def has_text(text: Column) -> Column:
     """Whether the text holds anything but Unicode white space; false for null."""
     return text.isNotNull() & text.rlike(r"\P{IsWhite_Space}")

@@ -64,19 +64,15 @@ def transform(
     silver = silver_table(spark, silver_path, format)
     _, invalid = side_by_side(
         spark,
-        lambda: silver.append_missing(earliest_per_id(valid_events(bronze)), ["id"]),
+        lambda: append_new_events(bronze, silver),
         lambda: quarantine(bronze, quarantine_path, format),
     )
     return silver, invalid
 
 
-def merge_new_events(bronze: DataFrame, silver: Table) -> DataFrame:
-    """Append the events whose ids silver holds on no date, and return them."""
-    silver.finish_replacing()
-    candidates = earliest_per_id(valid_events(bronze))
-    inserted = materialise(without_keys(candidates, silver.read(), ["id"]), "inserted")
-    silver.append(inserted)
-    return inserted
+def append_new_events(bronze: DataFrame, silver: Table) -> None:
+    """Append the earliest valid row of each id that silver holds on no date."""
+    silver.append_missing(earliest_per_id(valid_events(bronze)), ["id"])
 
 
 def current_versions(events: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wiredesk.functions.text import is_word_character
 from wiredesk.schemas import NEGATIVE, NEUTRAL, POSITIVE, SENTIMENTS
 
 Model = Callable[[list[str | None]], Sequence[str]]
@@ -76,7 +77,10 @@ def word_list_model(weights: Mapping[str, int], max_words: int = 512) -> Callabl
     word = re.compile(r"[^\W_]+")
 
     def score(headline: str) -> str:
-        found = word.findall(headline.lower())
+        text = headline.lower()
+        if not text.isascii():
+            text = "".join(each if is_word_character(each) else " " for each in text)
+        found = word.findall(text)
         if len(found) > max_words:
             raise ValueError(f"{len(found)} words are more than {max_words}")
         total = sum(filter(None, map(weights.get, found)))

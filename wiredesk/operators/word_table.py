@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiredesk.functions.text import words, words_starting_with
+from wiredesk.functions.text import is_word_character, words, words_starting_with
 from wiredesk.operators.decode import with_fixed
 from wiredesk.operators.skew import lookup
 from wiredesk.session import BROADCAST_BYTES, BROADCAST_ROWS
@@ -31,7 +31,7 @@ class WordTable:
         if self.entries is None:
             return self._joined(rows, text, name)
         # An entry with punctuation equals no word, and the others need no escaping.
-        listed = {word: value for word, value in self.entries.items() if word.isalnum()}
+        listed = {word: value for word, value in self.entries.items() if _is_word(word)}
         initials = "".join(sorted({word[0] for word in listed}))
         candidates = words_starting_with(text, initials) if listed else words(text)
         found = f"filter(_words, word -> {_is_among(listed)})"
@@ -54,10 +54,13 @@ def _entries_if_small(table: DataFrame) -> dict | None:
     """Fetch the table if it is within the broadcast limits; never more than that is fetched."""
     max_rows = BROADCAST_ROWS.get(table.sparkSession)
     max_width = BROADCAST_BYTES.get(table.sparkSession) // (max_rows + 1)
-    narrow_word = F.when(F.octet_length("_word") <= max_width, F.col("_word"))
-    head = table.select(narrow_word, "_value").take(max_rows + 1)
-    entries = dict(head)
-    return entries if len(head) <= max_rows and None not in entries else None
+    if_narrow = F.when(F.octet_length("_word") <= max_width, F.struct("_word", "_value"))
+    head = [row[0] for row in table.select(if_narrow).take(max_rows + 1)]
+    return dict(head) if len(head) <= max_rows and None not in head else None
+
+
+def _is_word(text: str) -> bool:
+    return text != "" and all(map(is_word_character, text))
 
 
 def _is_among(listed: Iterable[str]) -> str:

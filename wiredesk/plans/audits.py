@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wiredesk.operators import delivery, quality, timing
 from wiredesk.operators.decode import decode_events, decode_records
 from wiredesk.sources.files import new_workspace
-from wiredesk.sources.inputs import read_table, stream_table
+from wiredesk.sources.inputs import read_spread, read_table, stream_spread
 from wiredesk.streaming.delivery import DeliveryMatch
 
 
@@ -28,22 +28,24 @@ def quarantine_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def gateway_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the events lost or repeated between gateway and topic, or that bypassed the gateway."""
     return delivery.audit_delivery(
-        read_table(spark, data_dir, "ingest_requests"), read_table(spark, data_dir, "topic_records")
+        read_spread(spark, data_dir, "ingest_requests"),
+        read_spread(spark, data_dir, "topic_records"),
     )
 
 
 def delivery_latency_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure hour by hour how long accepted events take from the gateway to the topic."""
     return delivery.hourly_latency(
-        read_table(spark, data_dir, "ingest_requests"), read_table(spark, data_dir, "topic_records")
+        read_spread(spark, data_dir, "ingest_requests"),
+        read_spread(spark, data_dir, "topic_records"),
     )
 
 
 def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match both streams, flagging requests whose event isn't on the topic within ten minutes."""
     match = DeliveryMatch(
-        stream_table(spark, data_dir, "ingest_requests"),
-        stream_table(spark, data_dir, "topic_records"),
+        stream_spread(spark, data_dir, "ingest_requests"),
+        stream_spread(spark, data_dir, "topic_records"),
         new_workspace(spark, "delivery"),
     )
     return match.close().verdicts()
@@ -52,16 +54,16 @@ def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the archive against the topic for missing, foreign, altered and doubled events."""
     return delivery.reconcile(
-        decode_records(read_table(spark, data_dir, "topic_records")),
-        decode_events(read_table(spark, data_dir, "archive_lines"), F.col("line")),
+        decode_records(read_spread(spark, data_dir, "topic_records")),
+        decode_events(read_spread(spark, data_dir, "archive_lines"), F.col("line")),
     )
 
 
 def archive_replay_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how far each partition must be rewound to fill the archive's holes."""
     return delivery.replay_offsets(
-        decode_records(read_table(spark, data_dir, "topic_records")),
-        decode_events(read_table(spark, data_dir, "archive_lines"), F.col("line")),
+        decode_records(read_spread(spark, data_dir, "topic_records")),
+        decode_events(read_spread(spark, data_dir, "archive_lines"), F.col("line")),
     )
 
 
@@ -77,7 +79,7 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields and JSON types that producers really send."""
-    return delivery.schema_drift(read_table(spark, data_dir, "topic_records"))
+    return delivery.schema_drift(read_spread(spark, data_dir, "topic_records"))
 
 
 def watermark_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:

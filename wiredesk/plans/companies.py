@@ -6,7 +6,7 @@ from wiredesk.operators import outlets, tickers
 from wiredesk.operators.sentiment import LexiconScorer
 from wiredesk.sinks.table import stored
 from wiredesk.sources.files import new_workspace
-from wiredesk.sources.inputs import read_table, stream_table
+from wiredesk.sources.inputs import read_table, stream_spread, stream_table
 from wiredesk.streaming.tickers import coverage_episodes, hourly_sentiment, latest_headlines
 
 
@@ -61,7 +61,7 @@ def stream_ticker_sentiment_windows(spark: SparkSession, data_dir: str) -> DataF
 
 def stream_ticker_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each company's coverage into episodes that end after 30 quiet minutes."""
-    bronze = stream_table(spark, data_dir, "bronze_news")
+    bronze = stream_spread(spark, data_dir, "bronze_news")
     job = coverage_episodes(bronze, _listings(spark, data_dir), new_workspace(spark, "episodes"))
     return job.catch_up().result()
 
@@ -69,7 +69,7 @@ def stream_ticker_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each company's newest headline and its sentiment."""
     job = latest_headlines(
-        stream_table(spark, data_dir, "bronze_news"),
+        stream_spread(spark, data_dir, "bronze_news"),
         _scorer(spark, data_dir),
         _listings(spark, data_dir),
         new_workspace(spark, "latest"),

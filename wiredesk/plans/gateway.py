@@ -8,7 +8,7 @@ from wiredesk.operators.decode import decode_records
 from wiredesk.operators.sentiment import LexiconScorer
 from wiredesk.schemas import EVENT_FIELDS
 from wiredesk.sources.files import new_workspace
-from wiredesk.sources.inputs import read_table, stream_table
+from wiredesk.sources.inputs import read_spread, read_table, stream_spread
 from wiredesk.sources.json_lines import EventFolder
 from wiredesk.sources.topic import FolderTopic
 from wiredesk.streaming.gateway import live_counters, publish_accepted
@@ -19,46 +19,47 @@ def gateway_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the requests, publish each new event to a topic, and return every reply."""
     folder = new_workspace(spark, "gateway")
     gateway = Gateway(spark, folder, FolderTopic(spark, f"{folder}/topic"))
-    return gateway.ingest(read_table(spark, data_dir, "ingest_requests")).replies()
+    return gateway.ingest(read_spread(spark, data_dir, "ingest_requests")).replies()
 
 
 def gateway_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the accepted events to a JSON Lines folder, and return that folder read back."""
     folder = new_workspace(spark, "gateway")
     events = EventFolder(spark, f"{folder}/events")
-    Gateway(spark, folder, events).ingest(read_table(spark, data_dir, "ingest_requests"))
+    Gateway(spark, folder, events).ingest(read_spread(spark, data_dir, "ingest_requests"))
     return events.read()
 
 
 def request_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the invalid requests, and tell each sender all that is wrong with them."""
-    requests = read_table(spark, data_dir, "ingest_requests")
+    requests = read_spread(spark, data_dir, "ingest_requests")
     rejects = store_rejects(requests, new_workspace(spark, "rejects"))
     return rejects.read().select("request_id", "agent", "reasons")
 
 
 def agent_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which posting clients send which faults, and in what share of their requests."""
-    return admission.faults_per_agent(read_table(spark, data_dir, "ingest_requests"))
+    return admission.faults_per_agent(read_spread(spark, data_dir, "ingest_requests"))
 
 
 def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all requests, and the accepted, invalid and duplicate ones among them."""
-    return admission.count_requests(read_table(spark, data_dir, "ingest_requests"))
+    return admission.count_requests(read_spread(spark, data_dir, "ingest_requests"))
 
 
 def ingest_drop_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept only the events whose UUIDs silver doesn't hold in any spelling."""
     known = KnownIds(spark, new_workspace(spark, "known-ids"))
     known.learn(read_table(spark, data_dir, "silver_history"))
-    accepted = known.accept(read_table(spark, data_dir, "ingest_requests"))
+    accepted = known.accept(read_spread(spark, data_dir, "ingest_requests"))
     return accepted.select("id", "request_id", "headline", "source", "timestamp")
 
 
 def lost_event_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the accepted events that never reached the topic, and return them as published."""
     lost = lost_events(
-        read_table(spark, data_dir, "ingest_requests"), read_table(spark, data_dir, "topic_records")
+        read_spread(spark, data_dir, "ingest_requests"),
+        read_spread(spark, data_dir, "topic_records"),
     )
     topic = FolderTopic(spark, new_workspace(spark, "topic"))
     topic.publish(0, lost)
@@ -69,7 +70,7 @@ def requests_to_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain: raw requests, over the topic, to running sentiment counts per source."""
     folder = new_workspace(spark, "chain")
     topic = FolderTopic(spark, f"{folder}/topic")
-    requests = read_table(spark, data_dir, "ingest_requests")
+    requests = read_spread(spark, data_dir, "ingest_requests")
     Gateway(spark, f"{folder}/gateway", topic).ingest(requests)
     scorer = LexiconScorer(read_table(spark, data_dir, "sentiment_lexicon"))
     return sentiment_by_source(topic.stream(), scorer, f"{folder}/sentiment").catch_up().result()
@@ -79,11 +80,11 @@ def stream_gateway_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gateway over the request stream, and return the events that it published."""
     folder = new_workspace(spark, "gateway")
     topic = FolderTopic(spark, f"{folder}/topic")
-    publish_accepted(stream_table(spark, data_dir, "ingest_requests"), topic, folder).catch_up()
+    publish_accepted(stream_spread(spark, data_dir, "ingest_requests"), topic, folder).catch_up()
     return decode_records(topic.read()).select(*EVENT_FIELDS)
 
 
 def stream_gateway_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the gateway's counters per agent and hour from the request stream."""
-    requests = stream_table(spark, data_dir, "ingest_requests")
+    requests = stream_spread(spark, data_dir, "ingest_requests")
     return live_counters(requests, new_workspace(spark, "counters")).catch_up().result()

@@ -14,7 +14,7 @@ from wiredesk.operators.versions import version_history
 from wiredesk.session import parallelism
 from wiredesk.sinks.table import Table, stored
 from wiredesk.sources.files import new_workspace
-from wiredesk.sources.inputs import read_table, stream_table, table_path
+from wiredesk.sources.inputs import read_table, stream_spread, stream_table, table_path
 from wiredesk.streaming.bronze import land_topic
 from wiredesk.streaming.silver import feed_silver
 
@@ -40,7 +40,7 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the lakehouse from the topic to silver, and account for every record by date."""
     folder = new_workspace(spark, "lakehouse")
-    records = stream_table(spark, data_dir, "topic_records")
+    records = stream_spread(spark, data_dir, "topic_records")
     bronze = land_topic(records, f"{folder}/bronze", f"{folder}/progress").catch_up()
     valid, invalid = silver.transform(
         spark, f"{folder}/bronze", f"{folder}/silver", f"{folder}/quarantine"
@@ -60,9 +60,11 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = read_table(spark, data_dir, "bronze_news")
     target = _store_silver(read_table(spark, data_dir, "silver_history"), folder)
     silver.quarantine(bronze, f"{folder}/quarantine")
-    before = target.read()
-    inserted = silver.merge_new_events(bronze, target)
-    return before.withColumn("inserted", F.lit(False)).union(inserted.select("*", F.lit(True)))
+    file = F.col("_metadata.file_path").alias("file")
+    old_files = target.read().select(file, F.lit(False).alias("inserted")).distinct()
+    silver.append_new_events(bronze, target)
+    merged = target.read().select("*", file).join(old_files, "file", "left")
+    return merged.fillna({"inserted": True}).drop("file")
 
 
 def silver_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wiredesk.operators.decode import decode_records
 from wiredesk.sources.files import new_workspace
-from wiredesk.sources.inputs import read_table, stream_table
+from wiredesk.sources.inputs import read_table, stream_spread, stream_table
 from wiredesk.streaming import counts
 from wiredesk.streaming.bounded_dedup import dedup_within
 from wiredesk.streaming.job import StreamJob, run_together
@@ -21,7 +21,7 @@ RESEND_ENDS = datetime(2025, 3, 10, 15, 0, tzinfo=UTC)
 
 def stream_source_and_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run two outputs over the topic at once: counts per source, and per closed hour."""
-    events = decode_records(stream_table(spark, data_dir, "topic_records"))
+    events = decode_records(stream_spread(spark, data_dir, "topic_records"))
     sources, windows = counts.source_and_window_counts(events, new_workspace(spark, "counts"))
     run_together(sources, windows, availableNow=True)
     per_hour = windows.result().select(F.lit("windows").alias("report"), "*").drop("window_end")
@@ -37,7 +37,7 @@ def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live board of the ten most frequent keywords on the topic."""
-    events = decode_records(stream_table(spark, data_dir, "topic_records"))
+    events = decode_records(stream_spread(spark, data_dir, "topic_records"))
     return counts.keyword_board(events, new_workspace(spark, "keywords")).catch_up().result()
 
 

@@ -11,7 +11,7 @@ from wiredesk.learning.language_model import language_model_scorer
 from wiredesk.learning.topics import find_topics
 from wiredesk.sinks.table import stored
 from wiredesk.sources.files import new_workspace
-from wiredesk.sources.inputs import read_table, stream_table
+from wiredesk.sources.inputs import read_spread, read_table, stream_spread
 from wiredesk.streaming.sentiment import label_events
 
 FORECAST_FROM = datetime(2025, 3, 14, tzinfo=UTC)
@@ -31,7 +31,7 @@ def sentiment_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_learned_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a sentiment model, then label every event on the topic with it as a stream."""
     folder = new_workspace(spark, "learned")
-    records = stream_table(spark, data_dir, "topic_records")
+    records = stream_spread(spark, data_dir, "topic_records")
     labelled = label_events(records, _trained(spark, data_dir, folder), folder).catch_up().result()
     return labelled.select("partition_id", "record_offset", "source", "headline", "sentiment")
 
@@ -48,7 +48,7 @@ def pretrained_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
         scorer = language_model_scorer(name)
     else:
         name, scorer = "naive-bayes", _trained(spark, data_dir, new_workspace(spark, "training"))
-    return scorer.label(read_table(spark, data_dir, "bronze_news")).select(
+    return scorer.label(read_spread(spark, data_dir, "bronze_news")).select(
         "arrival_seq", "headline", "sentiment", F.lit(name).alias("model")
     )
 

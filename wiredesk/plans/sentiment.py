@@ -10,34 +10,33 @@ from wiredesk.operators.sentiment import LexiconScorer
 from wiredesk.operators.word_table import WordTable
 from wiredesk.sinks.table import stored
 from wiredesk.sources.files import new_workspace
-from wiredesk.sources.inputs import read_table, stream_table, table_path
-from wiredesk.sources.topic import open_topic
+from wiredesk.sources.inputs import read_spread, read_table, stream_spread
 from wiredesk.streaming.sentiment import sentiment_by_source, sentiment_with_failures
 
 
 def stream_sentiment_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the topic's headlines as they stream, counting them per source and sentiment."""
-    records = open_topic(spark, table_path(data_dir, "topic_records")).stream()
+    records = stream_spread(spark, data_dir, "topic_records")
     folder = new_workspace(spark, "sentiment")
     return sentiment_by_source(records, _scorer(spark, data_dir), folder).catch_up().result()
 
 
 def headline_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store bronze with each headline's word-list score and label, and return these."""
-    enriched = _scorer(spark, data_dir).label(read_table(spark, data_dir, "bronze_news"))
+    enriched = _scorer(spark, data_dir).label(read_spread(spark, data_dir, "bronze_news"))
     table = stored(enriched, new_workspace(spark, "enriched"))
     return table.select("arrival_seq", "matched_words", "score", "sentiment")
 
 
 def pluggable_scorer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label bronze with a Python model that fails on some rows, which become neutral."""
-    labelled = _python_scorer(spark, data_dir).label(read_table(spark, data_dir, "bronze_news"))
+    labelled = _python_scorer(spark, data_dir).label(read_spread(spark, data_dir, "bronze_news"))
     return labelled.select("arrival_seq", "sentiment", "failed")
 
 
 def stream_model_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a Python model on the topic, counting its labels and its failures per source."""
-    records = stream_table(spark, data_dir, "topic_records")
+    records = stream_spread(spark, data_dir, "topic_records")
     scorer, folder = _python_scorer(spark, data_dir), new_workspace(spark, "sentiment")
     return sentiment_with_failures(records, scorer, folder).catch_up().result()
 

@@ -10,7 +10,7 @@ from wiredesk.jobs.compaction import in_arrival_order
 from wiredesk.jobs.strict_read import read_strictly
 from wiredesk.operators.decode import decode_records, decode_with_status, with_posted
 from wiredesk.sources.files import new_workspace
-from wiredesk.sources.inputs import read_table, stream_table
+from wiredesk.sources.inputs import read_spread, read_table, stream_spread
 from wiredesk.sources.json_lines import lay_out_archive, stream_archive
 from wiredesk.sources.topic import FolderTopic
 from wiredesk.streaming.archive import archive_topic
@@ -25,12 +25,12 @@ READER_RESUMES = datetime(2025, 3, 22, tzinfo=UTC)
 
 def payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every record, telling empty, malformed, incomplete and complete payloads apart."""
-    return decode_with_status(read_table(spark, data_dir, "topic_records"))
+    return decode_with_status(read_spread(spark, data_dir, "topic_records"))
 
 
 def topic_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the events of all partitions by arrival, as the reports on bronze need them."""
-    return in_arrival_order(decode_records(read_table(spark, data_dir, "topic_records")))
+    return in_arrival_order(decode_records(read_spread(spark, data_dir, "topic_records")))
 
 
 def topic_strict_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,14 +55,14 @@ def publish_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a JSON Lines archive that holds each id once."""
-    records = stream_table(spark, data_dir, "topic_records")
+    records = stream_spread(spark, data_dir, "topic_records")
     return archive_topic(records, new_workspace(spark, "archive")).catch_up().result()
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a bronze table, and return the events in it."""
     folder = new_workspace(spark, "bronze")
-    records = stream_table(spark, data_dir, "topic_records")
+    records = stream_spread(spark, data_dir, "topic_records")
     job = land_topic(records, f"{folder}/bronze", f"{folder}/progress")
     return job.catch_up().result().select(*schemas.EVENT_FIELDS)
 

@@ -5,6 +5,7 @@ Nothing here, or anywhere else in the package, deletes a file.
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ _SHARED_FOLDER = "spark.checkpoint.dir"
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -68,6 +69,15 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def row_groups(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file, which is the most tasks that can share it."""
+    _, location = _locate(spark, path)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRowGroups().size()
+
+
 def unused_path(folder: str, label: str) -> str:
     """A new name in the folder. Spark's readers skip it if the label starts with an underscore."""
     return f"{folder.rstrip('/')}/{label}-{uuid.uuid4().hex}"

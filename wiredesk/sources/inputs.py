@@ -16,6 +16,7 @@ SCHEMAS = {
     "sentiment_lexicon": schemas.LEXICON,
     "ticker_symbols": schemas.LISTING,
 }
+_MIN_TASK_BYTES = 400_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,6 +34,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` for rows that are parsed or scored next, which should use every core."""
+    return _spread(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
+def stream_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``stream_table`` for rows that are parsed or scored next."""
+    return _spread(stream_table(spark, data_dir, name), table_path(data_dir, name))
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str | StructType, **options: str
 ) -> DataFrame:
@@ -42,3 +53,14 @@ def stream_parquet(
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
     return reader.parquet(path)
+
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    """Shuffle only a single file whose few row groups would leave half of the cores idle."""
+    spark = rows.sparkSession
+    if not files.is_file(spark, path):
+        return rows
+    useful_tasks = files.size_in_bytes(spark, path) // _MIN_TASK_BYTES
+    tasks = min(useful_tasks, spark.sparkContext.defaultParallelism)
+    is_cramped = tasks > 1 and 2 * files.row_groups(spark, path) <= tasks
+    return rows.repartition(tasks) if is_cramped else rows
