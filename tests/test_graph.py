@@ -35,6 +35,7 @@ GRAPHS = {
     "chain": [(n, n + 1) for n in range(300)],
     "stars": [(0, n) for n in range(200)] + [(n, 999) for n in range(500, 700)],
     "scattered": [(_chance.randrange(400), _chance.randrange(400)) for _ in range(220)] * 2,
+    "dense": [(a, b) for a in range(20) for b in range(a)],
     "empty": [],
 }
 

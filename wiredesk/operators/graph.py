@@ -34,15 +34,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if tasks == 1:
             roots = materialise(local, "roots")
             break
-        # A node has at most one row per task.
-        chosen = F.min("root").over(Window.partitionBy("node"))
-        level = materialise(local.withColumn("chosen", chosen), "level")
-        levels.append(level.where("root = chosen").select("node", F.col("root").alias("via")))
+        # A node has at most one row per task, and several tasks may have given it the same root.
+        offers = Window.partitionBy("node").orderBy("root")
+        choice = {"chosen": F.first("root").over(offers), "offer": F.row_number().over(offers)}
+        level = materialise(local.withColumns(choice), "level")
+        levels.append(level.where("offer = 1").select("node", F.col("root").alias("via")))
         links = level.where("root != chosen").select("chosen", "root").toDF("a", "b")
         edges = materialise(links.distinct(), "edges")
 
     for level in reversed(levels):
-        followed = level.join(roots.toDF("via", "root"), "via", "left")
+        followed = lookup(level, roots.toDF("via", "root"), "via", "left")
         roots = materialise(followed.select("node", F.nvl("root", "via").alias("root")), "roots")
     return roots
 
