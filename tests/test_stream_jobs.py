@@ -120,6 +120,12 @@ def test_sliding_windows(run):
     run.check(run.play("bronze_news", counts.sliding_windows), "stream_sliding_counts")
 
 
+def test_state_and_table_agree_after_a_full_copy(run, monkeypatch):
+    monkeypatch.setattr("wiredesk.sinks.batches.FULL_COPY_EVERY", 1)
+    run.check(run.play("bronze_news", counts.sliding_windows), "stream_sliding_counts")
+    run.check(run.read("counts/batch=1"), "stream_sliding_counts")
+
+
 def test_keyword_board(run):
     def board(records, folder):
         return counts.keyword_board(decode_records(records), folder)

@@ -41,7 +41,7 @@ def one_object(text: Column, shape: str) -> Column:
     at the first closing brace and ignores what follows, so the text is parsed as the head of an
     array and accepted only if a marker object comes straight after it.
     """
-    # A failed parse costs as much as fifty good ones, so cut-off text is kept from the parser.
+    # A failed parse costs far more than a good one, so cut-off text is kept from the parser.
     may_be_whole = reduce(or_, [text.endswith(last) for last in "} \t\r\n"])
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"id":"{_END_MARK}"}}]'))
     parsed = F.array(F.from_json(F.when(may_be_whole, wrapped), f"array<{shape}>", _STRICT))

@@ -61,9 +61,7 @@ class Gateway:
     def _decide(self, requests: DataFrame) -> None:
         earlier = self._decisions.read()
         checked = admission.validate(without_keys(requests, earlier, ["request_id"]))
-        with cached(admission.without_valid_bodies(checked)) as slim:
-            # The cache is filled first, or both sides of the join would race to compute it.
-            slim.count()
+        with cached(admission.without_valid_bodies(checked), fill=True) as slim:
             known = _having(earlier, admission.ACCEPTED)
             self._decisions.add(admission.with_outcome(slim, known))
 

@@ -62,7 +62,8 @@ def frequent_keywords(events: DataFrame, one_in: int = 1000, error: float = 0.00
         F.expr(f"approx_top_k_accumulate(keyword, {tracked})").alias("sketch"),
         F.count("*").alias("total"),
     )
-    merged = branches.agg(
+    # Spark fails on merging no sketches at all. With a grouping key it never tries to.
+    merged = branches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("total").alias("total"),
     )

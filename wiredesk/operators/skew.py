@@ -50,21 +50,22 @@ def group_hash(keys: Sequence[str]) -> Column:
 
 
 def sample_cuts(rows: DataFrame, group: Column, place: Column) -> list[tuple[int, str]]:
-    """The (group, place as JSON) pairs that cut large groups into even slices, in order.
+    """The (group, place as JSON) pairs that cut hot groups into even slices, in order.
 
-    ``place`` is a struct that starts with the group. The size of the sample follows from the
-    number of tasks, not from the number of rows.
+    A group is hot if it holds more than one task's share of the rows. ``place`` is a struct that
+    starts with the group. The sample's size follows from the number of tasks, not of rows.
     """
     spark = rows.sparkSession
-    total = rows.count()
-    slice_rows = max(SLICE_ROWS.get(spark), total // (_SLICES_PER_TASK * parallelism(spark)))
-    if total <= slice_rows:
+    total, least = rows.count(), SLICE_ROWS.get(spark)
+    if total <= least:
         return []
+    task_rows = total // parallelism(spark)
+    slice_rows = max(least, task_rows // _SLICES_PER_TASK)
     step = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.sample(step / slice_rows, seed=0).select(group.alias("g"), place.alias("place"))
+    fraction = step / slice_rows
+    sample = rows.sample(fraction=fraction, seed=0).select(group.alias("g"), place.alias("place"))
     # A sort reads its input twice; after the shuffle, that input is the sample and not the table.
     ordered = sample.repartition("place").orderBy("place").select("g", F.to_json("place"))
-    cuts = []
-    for _, members in groupby(ordered.collect(), key=lambda row: row.g):
-        cuts.extend(tuple(row) for row in list(members)[step::step])
-    return cuts
+    groups = [list(members) for _, members in groupby(ordered.collect(), key=lambda row: row.g)]
+    hot = [members for members in groups if len(members) > task_rows * fraction]
+    return [tuple(row) for members in hot for row in members[step::step]]

@@ -11,12 +11,21 @@ from wiredesk.operators.word_table import WordTable
 from wiredesk.sinks.table import stored
 from wiredesk.sources.files import new_workspace
 from wiredesk.sources.inputs import read_spread, read_table, stream_spread
+from wiredesk.sources.topic import open_topic
 from wiredesk.streaming.sentiment import sentiment_by_source, sentiment_with_failures
 
 
-def stream_sentiment_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label the topic's headlines as they stream, counting them per source and sentiment."""
-    records = stream_spread(spark, data_dir, "topic_records")
+def stream_sentiment_by_source(
+    spark: SparkSession, data_dir: str, address: str | None = None
+) -> DataFrame:
+    """Label the topic's headlines as they stream, counting them per source and sentiment.
+
+    The topic is the one at ``address``, or by default the folder's table of records.
+    """
+    if address:
+        records = open_topic(spark, address).stream()
+    else:
+        records = stream_spread(spark, data_dir, "topic_records")
     folder = new_workspace(spark, "sentiment")
     return sentiment_by_source(records, _scorer(spark, data_dir), folder).catch_up().result()
 

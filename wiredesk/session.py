@@ -68,12 +68,18 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several uses inside the block. Lost blocks are computed again."""
-    # Compressing rows that are read once or twice costs more than computing them again.
+def cached(rows: DataFrame, fill: bool = False) -> Iterator[DataFrame]:
+    """Keep rows for several uses inside the block. Lost blocks are computed again.
+
+    ``fill`` computes them at once. Without it, two branches of one query would race to do so.
+    """
+    # The rows are read only once or twice, so compressing them isn't worth its cost.
     with overridden(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
         try:
-            yield rows.persist()
+            rows.persist()
+            if fill:
+                rows.count()
+            yield rows
         finally:
             rows.unpersist()
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wiredesk.operators.dedup import first_per_key, without_keys
+from wiredesk.operators.dedup import first_per_key
 from wiredesk.sinks.table import as_struct, format_options, no_rows
 from wiredesk.sources import files
 
@@ -62,7 +62,7 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self.read_numbered(range(self.next_batch())).drop("batch")
+        return self.read_numbered().drop("batch")
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows of one batch; none for a number before the first."""
@@ -72,10 +72,13 @@ class BatchTable:
         """The newest batch: the current content of a table of snapshots."""
         return self.read_batch(self.next_batch() - 1)
 
-    def read_numbered(self, batches: Iterable[int]) -> DataFrame:
-        """The rows of these batches, each with its ``batch`` number."""
+    def read_numbered(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """The rows of these batches, or of all, each with its ``batch`` number."""
         schema = StructType(list(as_struct(self.schema))).add("batch", "integer")
-        folders = [self._folder(batch) for batch in batches]
+        if batches is None:
+            folders = [self.path] if self.has(0) else []
+        else:
+            folders = [self._folder(batch) for batch in batches]
         if not folders:
             return no_rows(self.spark, schema)
         options = {**format_options(self.format), "basePath": self.path}
@@ -108,18 +111,16 @@ class KeyedTable:
 
     def read_before(self, batch: int) -> DataFrame:
         """The rows as they were before this batch."""
-        full_copy = max(batch - 1, 0) // FULL_COPY_EVERY * FULL_COPY_EVERY
-        versions = self._batches.read_numbered(range(full_copy, batch))
-        if batch - full_copy > 1:
-            versions = first_per_key(versions, self._keys, [-F.col("batch")])
-        return versions.drop("batch")
+        batches = _since_full_copy(batch)
+        versions = self._batches.read_numbered(batches)
+        return self._newest(versions) if len(batches) > 1 else versions.drop("batch")
 
     def upsert(self, batch: int, changed: DataFrame) -> None:
-        """Insert or replace the given rows, one per key."""
+        """Insert or replace the given rows, one per key. They are computed only once."""
         if batch and batch % FULL_COPY_EVERY == 0:
-            changed = changed.select(*self._keys, *self._values)
-            unchanged = without_keys(self.read_before(batch), changed, self._keys)
-            changed = changed.unionByName(unchanged)
+            stored = self._batches.read_numbered(_since_full_copy(batch))
+            new = changed.withColumn("batch", F.lit(batch)).select(*stored.columns)
+            changed = self._newest(stored.union(new))
         self._batches.write(batch, changed)
 
     def increase(self, batch: int, amounts: DataFrame) -> None:
@@ -133,3 +134,11 @@ class KeyedTable:
             .agg(*totals, F.bool_or("changed").alias("changed"))
         )
         self.upsert(batch, summed.where("changed"))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, self._keys, [-F.col("batch")]).drop("batch")
+
+
+def _since_full_copy(batch: int) -> range:
+    """The batches that together hold a keyed table as it was before this one."""
+    return range(max(batch - 1, 0) // FULL_COPY_EVERY * FULL_COPY_EVERY, batch)

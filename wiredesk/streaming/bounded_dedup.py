@@ -43,9 +43,5 @@ def dedup_within(bronze: DataFrame, folder: str, horizon: timedelta = LATENESS)
         memory.write(batch, held.where(F.col("until") > advanced).union(new_mark))
 
     usable = bronze.where(F.isnotnull("id") & F.isnotnull("timestamp"))
-    return StreamJob(
-        usable.select("arrival_seq", *schemas.EVENT_FIELDS),
-        emit,
-        f"{folder}/progress",
-        lambda: emitted.read_numbered(range(emitted.next_batch())),
-    )
+    events = usable.select("arrival_seq", *schemas.EVENT_FIELDS)
+    return StreamJob(events, emit, f"{folder}/progress", emitted.read_numbered)

@@ -37,11 +37,7 @@ def count_changelog(events: DataFrame, keys: Sequence[str], folder: str) -> Stre
     """Append the running counts that each ``batch`` changed to a log."""
     counts = events.groupBy(*keys).count()
     log = BatchTable(events.sparkSession, f"{folder}/changes", counts.schema)
-
-    def entries() -> DataFrame:
-        return log.read_numbered(range(log.next_batch()))
-
-    return StreamJob(counts, log.write, f"{folder}/progress", entries, "update")
+    return StreamJob(counts, log.write, f"{folder}/progress", log.read_numbered, "update")
 
 
 def closed_windows(

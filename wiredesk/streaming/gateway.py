@@ -40,7 +40,7 @@ def live_counters(requests: DataFrame, folder: str) -> StreamJob:
     )
 
     def count(number: int, batch: Batch) -> None:
-        with cached(batch.mixed):
+        with cached(batch.mixed, fill=True):
             winners = batch.firsts(["request_id"]).withColumn("won", F.lit(True))
             both = batch.rows().unionByName(winners, allowMissingColumns=True)
             counters = admission.counters(
