@@ -1 +1 @@
-"""Batch jobs that keep stored tables. Each can be run again after a stop at any point."""
+"""Batch jobs. Those that keep a table can be run again after a stop at any point."""
