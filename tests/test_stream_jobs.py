@@ -1,5 +1,6 @@
 """Streaming jobs over several batches, with a crash and restarts in between."""
 
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import timedelta
 
@@ -93,6 +94,11 @@ def test_silver_and_quarantine(run):
     assert_matches_sql(quarantine, lakehouse_sql.SILVER_QUARANTINE, run.data_dir)
 
 
+def test_ids_count_once_when_a_lost_cache_makes_spark_compute_a_batch_again(run, monkeypatch):
+    monkeypatch.setattr(archive, "cached", nullcontext)
+    run.check(run.play("topic_records", archive.archive_topic), "topic_archive")
+
+
 def test_gateway_publishing(run):
     output = EventFolder(run.spark, f"{run.folder}/events")
     rejects = run.play("ingest_requests", gateway.publish_accepted, output)

@@ -2,6 +2,7 @@
 
 from tests.support import NOON, rows_of
 from wiredesk import schemas
+from wiredesk.plans.sentiment import stream_sentiment_by_source
 from wiredesk.sinks.table import as_struct
 from wiredesk.sources.topic import SERVERS_VARIABLE, FolderTopic, from_kafka, open_topic
 
@@ -22,6 +23,13 @@ def test_an_address_names_the_topic_and_reader_options(spark):
     assert folder == FolderTopic(spark, "hdfs://lake/topic", {"maxFilesPerTrigger": "5"})
 
 
+def test_sentiment_plan_reads_the_topic_at_a_given_address(spark, empty_dir, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path))
+    topic.publish(0, spark.createDataFrame([("a", "ACME", "Wire", NOON)], schemas.EVENT))
+    counts = stream_sentiment_by_source(spark, empty_dir, topic.path)
+    assert rows_of(counts) == [("Wire", "neutral", 1)]
+
+
 def test_connector_rows_become_topic_records(spark):
     connector = (
         "key binary, value binary, topic string, partition int, offset bigint, "
