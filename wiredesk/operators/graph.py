@@ -24,13 +24,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     task_edges = TASK_EDGES.get(edges.sparkSession)
     edges = materialise(edges.where(F.col("a") != F.col("b")).distinct(), "edges")
+    node_type = edges.schema["a"].dataType.simpleString()
     levels = []
     while True:
         tasks = max(1, math.ceil(edges.count() / task_edges))
         ranked = edges.repartition(tasks, "a", "b").withColumns(
             {f"rank_{end}": F.xxhash64(F.lit(len(levels)), end) for end in "ab"}
         )
-        local = ranked.mapInArrow(_contract, "node string, root string")
+        local = ranked.mapInArrow(_contract, f"node {node_type}, root {node_type}")
         if tasks == 1:
             roots = materialise(local, "roots")
             break
@@ -63,15 +64,22 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ranks[codes] = np.concatenate([batch[f"rank_{end}"] for end in "ab" for batch in batches])
     by_rank = np.argsort(ranks)
     pairs = np.argsort(by_rank)[codes].reshape(2, -1)
-    parent = np.arange(len(ranks))
-    while pairs.size:
-        np.minimum.at(parent, pairs.max(axis=0), pairs.min(axis=0))
-        while not np.array_equal(higher := parent[parent], parent):
-            parent = higher
-        pairs = parent[pairs]
-        pairs = pairs[:, pairs[0] != pairs[1]]
+    roots = merge_roots(np.arange(len(ranks)), pairs)
     nodes = ends.dictionary.take(by_rank)
-    yield pa.record_batch({"node": nodes, "root": nodes.take(parent)})
+    yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})
+
+
+def merge_roots(roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Given each node's lowest linked node, return the same after adding the 2 x n ``pairs``."""
+    roots = roots.copy()
+    while True:
+        pairs = roots[pairs]
+        pairs = pairs[:, pairs[0] != pairs[1]]
+        if not pairs.size:
+            return roots
+        np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
 
 
 def page_rank(

@@ -36,12 +36,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``read_table`` for rows that are parsed or scored next, which should use every core."""
-    return _spread(read_table(spark, data_dir, name), table_path(data_dir, name))
+    return spread(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
 def stream_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``stream_table`` for rows that are parsed or scored next."""
-    return _spread(stream_table(spark, data_dir, name), table_path(data_dir, name))
+    return spread(stream_table(spark, data_dir, name), table_path(data_dir, name))
 
 
 def stream_parquet(
@@ -55,7 +55,7 @@ def stream_parquet(
     return reader.parquet(path)
 
 
-def _spread(rows: DataFrame, path: str) -> DataFrame:
+def spread(rows: DataFrame, path: str) -> DataFrame:
     """Shuffle only a single file whose few row groups would leave half of the cores idle."""
     spark = rows.sparkSession
     if not files.is_file(spark, path):
