@@ -6,10 +6,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiredesk.llm.bpe import Tokenizer
+from wiredesk.llm.chat import format_reply_trees, masked_texts, parse_turns
+from wiredesk.llm.embedding_dedup import EmbeddingDedup
+from wiredesk.llm.html_extraction import StyleTrees
+from wiredesk.llm.license_rules import RULES
+from wiredesk.llm.licenses import scan_licenses
+from wiredesk.llm.lm_scoring import LanguageModel
+from wiredesk.llm.mixing import Mixer
+from wiredesk.llm.pii import PiiTagger
 from wiredesk.llm.quality import QualityRules
+from wiredesk.llm.reply_trees import turns_as_messages
 from wiredesk.llm.simhash import SimHash
+from wiredesk.operators.ranking import with_position
 from wiredesk.sources.inputs import spread, table_path
 
+# Rules whose matches are counted on their own, whether or not another detection suppresses them.
+_TRACKED_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
+_WEIGHT_CYCLE = (5.0, 2.0, 1.0)
+_FOLDS, _HELD_OUT_FOLD = 7, 2
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """The named columns of a table, or all of them, spread over the cores."""
@@ -22,12 +37,66 @@ def default_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokeniz
     return Tokenizer.load(spark, f"{folder or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
 
 
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence labels, and the places of three tracked phrases."""
+    scanned = scan_licenses(read_corpus(spark, data_dir, "documents", "doc_id", "text"))
+    tracked = [number for number, rule in enumerate(RULES) if rule.pattern in _TRACKED_PHRASES]
+    base = F.filter("detections", lambda found: found.rule.isin(tracked))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base.start).alias("first_word"),
+        F.array_max(base.start).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base.label)), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union(base.label, "licenses")), ",").alias("labels"),
+        "score",
+    )
+
+
+def chat_audit(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and the loss mask read back from the output."""
+    chats = format_reply_trees(turns_as_messages(turns)).withColumns(
+        {
+            "turns": parse_turns(F.col("formatted")),
+            "trained": F.array_join(masked_texts(F.col("formatted"), F.col("loss_spans")), ""),
+        }
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return chats.select(
+        F.col("tree_id").alias("conv_id"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's main text."""
+    pages = StyleTrees().extract(read_corpus(spark, data_dir, "pages", "page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and its group of near duplicates."""
     groups = SimHash().groups(read_corpus(spark, data_dir, "documents", "doc_id", "text"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models learned from six sevenths of them."""
+    docs = read_corpus(spark, data_dir, "documents", "doc_id", "text")
+    fold = F.crc32(F.col("doc_id").cast("string")) % _FOLDS
+    held_out = fold.eqNullSafe(_HELD_OUT_FOLD)
+    model = LanguageModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
+    counts = ["n_tokens", "n_known", train_tokens]
+    scored = model.score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition, distances from its language and whether to keep it."""
     docs = read_corpus(spark, data_dir, "documents", "doc_id", "text", "lang")
@@ -48,3 +117,42 @@ def token_digests() -> list[Column]:
         F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix by ``cycled_weights`` takes from each document."""
+    docs = read_corpus(spark, data_dir, "documents", "doc_id", "source", "text")
+    return Mixer().plan(docs, cycled_weights(docs)).report().withColumnRenamed("id", "doc_id")
+
+
+def cycled_weights(docs: DataFrame) -> DataFrame:
+    """The weights 5, 2 and 1 in turn, for the sources in code point order with null last."""
+    ranked = with_position(docs.select("source").distinct(), [F.isnull("source"), F.col("source")])
+    weight = F.lit(list(_WEIGHT_CYCLE))[((F.col("position") - 1) % len(_WEIGHT_CYCLE)).cast("int")]
+    return ranked.select("source", weight.alias("weight"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates, its group and whether it stands for the group."""
+    vectors = read_corpus(spark, data_dir, "embeddings", "vec_id", "embedding")
+    return EmbeddingDedup().groups(vectors)
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the pattern matches."""
+    docs = read_corpus(spark, data_dir, "documents", "doc_id", "text")
+    base = F.filter("pii", lambda span: span.by_pattern)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long")
+
+    found = PiiTagger.for_corpus(docs).find(docs)
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("pii")).alias("spans"),
+    )
