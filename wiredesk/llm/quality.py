@@ -5,6 +5,7 @@ Everything is a Spark SQL expression. Texts are never shuffled; only word counts
 
 import math
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -217,25 +218,40 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_words(words: Column, width: int) -> Column:
-    """The number of words inside windows that occur more than once."""
+    """The number of words inside windows that occur more than once.
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return entry.window.isin(F.get(ordered, i - 1).window, F.get(ordered, i + 1).window)
+    Hashes single out the windows that may repeat, and only those are spelled out and compared.
+    """
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def window_hashes(hashes: Column) -> Column:
+        shifted = [F.slice(hashes, step + 1, F.size(hashes) - width + 1) for step in range(width)]
+        return reduce(partial(F.zip_with, f=lambda a, b: F.shiftleft(a, 5).bitwiseXOR(b)), shifted)
+
+    def spelled(start: Column) -> Column:
+        text = F.concat_ws(" ", *(words[start + step] for step in range(width)))
+        return record(window=text, start=start)
 
     def covered(starts: Column) -> Column:
         steps = F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(width)))
         return _total(steps)
 
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda text, i: record(window=text, start=i)))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(ordered, repeated_starts), covered))
+    def count(hashes: Column) -> Column:
+        suspects = _starts_of_twins(F.transform(hashes, lambda h, i: record(window=h, start=i)))
+        repeated = F.sort_array(_starts_of_twins(F.transform(suspects, spelled)))
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(repeated, covered))
 
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size(words) - width),
-        lambda start: F.concat_ws(" ", *(words[start + step] for step in range(width))),
-    )
-    return F.when(F.size(words) > width, let(windows, count)).otherwise(0)
+    hashes = let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
+    return F.when(F.size(words) > width, let(hashes, count)).otherwise(0)
+
+
+def _starts_of_twins(entries: Column) -> Column:
+    """The ``start`` of each entry whose ``window`` another entry has too."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(entry: Column, i: Column) -> Column:
+            return entry.window.isin(F.get(ordered, i - 1).window, F.get(ordered, i + 1).window)
+
+        return F.filter(ordered, has_twin).start
+
+    return let(F.sort_array(entries), twins)
