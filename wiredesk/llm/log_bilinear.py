@@ -66,10 +66,10 @@ class LogBilinear:
         return np.stack(before, axis=1)
 
     def train(self, tokens: np.ndarray, histories: np.ndarray, random: np.random.Generator) -> None:
-        """Learn from every token once, in batches that each stride across all the texts."""
+        """Learn from every token once, in shuffled batches."""
         batches = math.ceil(len(tokens) / self.settings.batch_tokens)
-        for first in range(batches):
-            self._step(tokens[first::batches], histories[first::batches], random)
+        for chosen in np.array_split(random.permutation(len(tokens)), batches):
+            self._step(tokens.take(chosen), histories.take(chosen, axis=0), random)
 
     def log_probabilities(self, tokens: np.ndarray, histories: np.ndarray) -> np.ndarray:
         """The natural log of each token's probability, normalised over the whole vocabulary."""
