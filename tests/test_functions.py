@@ -33,9 +33,8 @@ def test_words_are_runs_of_letters_or_digits(spark):
     assert applied(spark, text.words, cases) == list(cases.values())
 
 
-def test_words_by_initial_never_start_inside_a_word(spark):
-    found = applied(spark, lambda value: text.words_starting_with(value, "aé"), ["ab ba éa\na 計a"])
-    assert found == [["ab", "éa", "a"]]
+def test_words_never_start_inside_a_word(spark):
+    assert applied(spark, text.words, ["éa\na 計a 𠮷a"]) == [["éa", "a", "計a", "𠮷a"]]
 
 
 def test_normalising_folds_case_and_all_white_space(spark):

@@ -22,12 +22,6 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(f"{WORD_CHARACTER}+"), 0)
 
 
-def words_starting_with(text: Column, initials: str) -> Column:
-    """Those of the ``words`` that start with one of these letters or digits."""
-    word = f"[{initials}](?<!{WORD_CHARACTER}.){WORD_CHARACTER}*"
-    return F.regexp_extract_all(text, F.lit(word), 0)
-
-
 def keywords(text: Column) -> Column:
     """The lower-cased text split at each single space; punctuation and empty pieces stay."""
     return F.split(F.lower(text), " ")

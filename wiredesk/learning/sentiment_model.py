@@ -31,8 +31,6 @@ def train(labelled: DataFrame, path: str, features: int = _FEATURES) -> None:
 class LearnedScorer:
     """Labels headlines with a model saved by ``train``, in the JVM."""
 
-    row_wise = True
-
     def __init__(self, path: str):
         self._model = NaiveBayesModel.load(path).setRawPredictionCol("").setPredictionCol("")
 

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +13,6 @@ from wiredesk.operators.word_table import WordTable
 from wiredesk.session import parallelism
 from wiredesk.sources.files import materialise
 
-_SLOTS_PER_WORD = 16
-# The centres are dense and go to every task, so their length is bounded.
-_MAX_DIMENSIONS = 1 << 18
-
 
 @dataclass(frozen=True)
 class Topics:
@@ -43,7 +39,7 @@ def find_topics(
     """Cluster the distinct headlines as unit vectors that mark their vocabulary words equally.
 
     The vocabulary holds the words found in at least ``min_headlines`` of them and in at most one
-    in ``max_one_in``.
+    in ``max_one_in``. Each has a dimension of its own, so the model grows with the vocabulary.
     """
     distinct = events.groupBy("headline").agg(F.count("*").alias("row_count"))
     headlines = materialise(distinct, "headlines")
@@ -59,9 +55,9 @@ def find_topics(
     if size == 0:
         return Topics(wordless)
 
-    dimensions = min(size * _SLOTS_PER_WORD, _MAX_DIMENSIONS)
-    hashing = HashingTF(inputCol="terms", outputCol="marks", numFeatures=dimensions, binary=True)
-    marked = hashing.transform(worded.where(F.size("terms") > 0))
+    with_words = worded.where(F.size("terms") > 0)
+    marker = CountVectorizer(inputCol="terms", outputCol="marks", vocabSize=size, binary=True)
+    marked = marker.fit(with_words).transform(with_words)
     vectors = Normalizer(inputCol="marks", outputCol="features").transform(marked)
     clustering = KMeans(k=count, predictionCol="topic", maxIter=30, tol=1e-3, seed=1)
     # Every task sends dense sums in every iteration, so tasks follow the cluster and not the data.

@@ -4,11 +4,14 @@ import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pandas as pd
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.functions.text import is_word_character
 from wiredesk.schemas import NEGATIVE, NEUTRAL, POSITIVE, SENTIMENTS
+from wiredesk.sources.files import materialise
 
 Model = Callable[[list[str | None]], Sequence[str]]
 
@@ -21,8 +24,6 @@ class PythonScorer:
     loaded fails the job; that would otherwise pass for a feed of neutral news.
     """
 
-    row_wise = True
-
     def __init__(self, load: Callable[[], Model], batch_size: int = 64):
         self.load = load
         self._batch_size = batch_size
@@ -72,6 +73,19 @@ def _labels_or_none(model: Model, texts: list[str | None]) -> list[str | None]:
         return _labels_or_none(model, texts[:half]) + _labels_or_none(model, texts[half:])
 
 
+def word_list_scorer(lexicon: DataFrame) -> PythonScorer:
+    """``word_list_model`` with weights that each worker loads from a file, as any model's would."""
+    (path,) = materialise(lexicon.select("term", "weight").repartition(1), "weights").inputFiles()
+    lexicon.sparkSession.sparkContext.addFile(path)
+
+    def load() -> Model:
+        weights = pq.read_table(SparkFiles.get(path.rpartition("/")[2])).to_pydict()
+        score = word_list_model(dict(zip(weights["term"], weights["weight"])))
+        return lambda texts: [score(text) for text in texts]
+
+    return PythonScorer(load, batch_size=1)
+
+
 def word_list_model(weights: Mapping[str, int], max_words: int = 512) -> Callable[[str], str]:
     """A small model with a language model's limits: it refuses null and overlong headlines."""
     word = re.compile(r"[^\W_]+")

@@ -12,9 +12,6 @@ from wiredesk.schemas import NEGATIVE, NEUTRAL, POSITIVE, SENTIMENTS
 class Scorer(Protocol):
     """Anything that can add a ``sentiment`` to rows with a ``headline``."""
 
-    #: Whether ``label`` treats each row alone, which lets it run ahead of a stateful stream.
-    row_wise: bool
-
     def label(self, events: DataFrame) -> DataFrame:
         """Add the label. A headline that can't be judged is neutral."""
 
@@ -24,7 +21,6 @@ class LexiconScorer:
 
     def __init__(self, lexicon: DataFrame):
         self._weights = WordTable(lexicon, "term", "weight")
-        self.row_wise = self._weights.entries is not None
 
     def label(self, events: DataFrame) -> DataFrame:
         """Add ``matched_words``, their summed ``score`` and the ``sentiment``."""

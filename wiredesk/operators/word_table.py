@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiredesk.functions.text import is_word_character, words, words_starting_with
+from wiredesk.functions.text import is_word_character, words
 from wiredesk.operators.decode import with_fixed
 from wiredesk.operators.skew import lookup
 from wiredesk.session import BROADCAST_BYTES, BROADCAST_ROWS
@@ -32,12 +32,10 @@ class WordTable:
             return self._joined(rows, text, name)
         # An entry with punctuation equals no word, and the others need no escaping.
         listed = {word: value for word, value in self.entries.items() if _is_word(word)}
-        initials = "".join(sorted({word[0] for word in listed}))
-        candidates = words_starting_with(text, initials) if listed else words(text)
         found = f"filter(_words, word -> {_is_among(listed)})"
         if self._has_values:
             found = f"transform({found}, word -> {_value_of_word(listed)})"
-        worded = rows.withColumn("_words", candidates)
+        worded = rows.withColumn("_words", words(text))
         return with_fixed(worded, name, F.coalesce(F.expr(found), F.array())).drop("_words")
 
     def _joined(self, rows: DataFrame, text: Column, name: str) -> DataFrame:

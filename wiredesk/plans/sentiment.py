@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wiredesk.jobs.daily_sentiment import DailySentiment
 from wiredesk.learning import lexicon
 from wiredesk.operators import outlets
-from wiredesk.operators.python_scorer import PythonScorer, word_list_model
+from wiredesk.operators.python_scorer import PythonScorer, word_list_scorer
 from wiredesk.operators.sentiment import LexiconScorer
-from wiredesk.operators.word_table import WordTable
 from wiredesk.sinks.table import stored
 from wiredesk.sources.files import new_workspace
 from wiredesk.sources.inputs import read_spread, read_table, stream_spread
@@ -82,7 +81,4 @@ def _scorer(spark: SparkSession, data_dir: str) -> LexiconScorer:
 
 
 def _python_scorer(spark: SparkSession, data_dir: str) -> PythonScorer:
-    table = WordTable(read_table(spark, data_dir, "sentiment_lexicon"), "term", "weight")
-    if table.entries is None:
-        raise ValueError("The lexicon is too large for a Python model; use LexiconScorer.")
-    return PythonScorer.of(word_list_model(table.entries))
+    return word_list_scorer(read_table(spark, data_dir, "sentiment_lexicon"))

@@ -8,7 +8,7 @@ from wiredesk.operators.decode import decode_records
 from wiredesk.operators.python_scorer import PythonScorer
 from wiredesk.operators.sentiment import Scorer
 from wiredesk.sinks.batches import BatchTable, KeyedTable
-from wiredesk.streaming.counts import running_counts, upsert_job
+from wiredesk.streaming.counts import upsert_job
 from wiredesk.streaming.job import StreamJob
 
 _KEYS = ("source", "sentiment")
@@ -21,11 +21,11 @@ def sentiment_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def sentiment_by_source(records: DataFrame, scorer: Scorer, folder: str) -> StreamJob:
-    """Keep running counts per source and sentiment. Every record counts, however late or broken."""
-    events = decode_records(records).select("source", "headline")
-    if scorer.row_wise:
-        return running_counts(scorer.label(events), _KEYS, folder)
+    """Keep running counts per source and sentiment. Every record counts, however late or broken.
 
+    The counts live in the table and not in Spark's state, so the scorer may change at any restart.
+    """
+    events = decode_records(records).select("source", "headline")
     counts = sentiment_counts_table(records.sparkSession, folder)
 
     def count(batch: int, rows: DataFrame) -> None:
