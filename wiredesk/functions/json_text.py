@@ -1,5 +1,6 @@
 """Strict reading and lossless writing of JSON text with Spark's own parser."""
 
+import secrets
 from functools import reduce
 from operator import or_
 
@@ -17,9 +18,13 @@ LOSSLESS = {
     "ignoreNullFields": "false",
 }
 
-_END_MARK = "wiredesk:end-of-text"
+# Marks are drawn anew by each process, so that no sender can put one into a payload.
+_END_MARK = secrets.token_hex(8)
+_NUMBER_MARK = secrets.token_hex(8)
 _LOOKS_LIKE_JSON = r'\A(?:[\[{"]|(?:true|false|[-+0-9.E]+)\z)'
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_MAY_BE_ROUNDED = r'\A(?:-?\d++\.\d|"-?Infinity|[\[{])'
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^-"\d]++)*+)(-?\d[-+.\deE]*+)'
 _TYPE_BY_FIRST_CHARACTER = {
     "s": "string",
     "{": "object",
@@ -67,6 +72,18 @@ def was_string(text: Column, name: str, value: Column) -> Column:
     ).otherwise(value.isNotNull())
 
 
+def with_exact_numbers(text: Column, name: str, value: Column) -> Column:
+    """A field that was read from ``text`` as ``value``, with its numbers spelled as they were sent.
+
+    Spark passes fractions through a double. Where a value may hold one, the text is parsed again
+    with its numbers disguised as strings.
+    """
+    disguised = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    again = F.from_json(disguised, f"{name} string", _STRICT)[name]
+    exact = F.regexp_replace(again, f'"?{_NUMBER_MARK}([^"]*)"?', "$1")
+    return F.when(value.rlike(_MAY_BE_ROUNDED), exact).otherwise(value)
+
+
 def field_types(text: Column) -> Column:
     """The (field, json_type) pairs of one JSON object in their order; null for other text."""
     # Every string gets a leading "s", so the first character of a value tells its type.

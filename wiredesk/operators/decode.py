@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from wiredesk.functions import json_text
 from wiredesk.functions.times import from_epoch_seconds, from_iso
@@ -26,6 +27,11 @@ def with_posted(rows: DataFrame, text: Column, fields: tuple[str, ...] = EVENT_F
     return with_fixed(rows, "posted", json_text.one_object(text, shape))
 
 
+def posted_text(text: Column, name: str) -> Column:
+    """A field of ``posted`` as text, without the loss of any digit."""
+    return json_text.with_exact_numbers(text, name, F.col("posted")[name])
+
+
 def posted_instant(text: Column) -> Column:
     """The instant in ``posted.timestamp``: an ISO-8601 string or integer epoch seconds."""
     value = F.col("posted.timestamp")
@@ -37,9 +43,7 @@ def decode_events(rows: DataFrame, text: Column) -> DataFrame:
     """Add the four event columns and ``is_object``. What can't be read is null; no row is lost."""
     return with_posted(rows, text).select(
         *rows.columns,
-        "posted.id",
-        "posted.headline",
-        "posted.source",
+        *[posted_text(text, name).alias(name) for name in ("id", "headline", "source")],
         posted_instant(text).alias("timestamp"),
         F.col("posted").isNotNull().alias("is_object"),
     )
@@ -50,6 +54,26 @@ def decode_records(records: DataFrame) -> DataFrame:
     return decode_events(records, json_text.utf8_text(F.col("payload")))
 
 
+def with_fields(rows: DataFrame, text: Column, fields: StructType, prefix: str = "") -> DataFrame:
+    """Add further fields of the JSON object: strings, bigints, and objects of such fields.
+
+    An object's fields become columns such as ``origin_hops``. A string field takes any value, as
+    compact JSON text if need be. Any other field is null unless the value has its type.
+    """
+    for field in fields:
+        name, value = prefix + field.name, posted_text(text, field.name)
+        if field.dataType != StringType():
+            value = F.when(~json_text.was_string(text, field.name, F.col("posted")[field.name]), value)
+        rows = with_posted(rows, text, ("id", *{field.name} - {"id"})).withColumn(name, value)
+        if isinstance(field.dataType, StructType):
+            rows = with_fields(rows, F.col(name), field.dataType, f"{name}_").drop(name)
+        elif field.dataType == LongType():
+            rows = rows.withColumn(name, F.col(name).try_cast("bigint"))
+        elif field.dataType != StringType():
+            raise ValueError(f"The field {name} must be a string, a bigint or a struct.")
+    return rows.drop("posted")
+
+
 def decode_with_status(records: DataFrame) -> DataFrame:
     """Decode topic records and tell empty, malformed, incomplete and complete payloads apart."""
     lacks_a_field = F.greatest(*[F.isnull(name) for name in EVENT_FIELDS])
@@ -76,7 +100,7 @@ def with_raw_id(records: DataFrame) -> DataFrame:
         .otherwise(json_text.has_field(text, "id"))
     )
     return with_posted(records, text, ("id",)).select(
-        *records.columns, "posted.id", readable.alias("readable")
+        *records.columns, posted_text(text, "id").alias("id"), readable.alias("readable")
     )
 
 

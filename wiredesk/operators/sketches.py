@@ -78,14 +78,18 @@ def lag_percentiles(
     """Per source, the delay from publication to landing, within ``1 / accuracy`` in rank."""
     lag = micros_between("timestamp", "ingested_at")
     lags = F.percentile_approx(lag, [percent / 100 for percent in percents], accuracy)
-    return (
-        bronze.where(F.isnotnull("timestamp"))
-        .groupBy("source")
-        .agg(
-            F.count("*").alias("row_count"),
-            *[lags[at].alias(f"p{percent}_us") for at, percent in enumerate(percents)],
-        )
+    names = [f"p{percent}_us" for percent in percents]
+    timed = bronze.where(F.isnotnull("timestamp"))
+    estimates = timed.groupBy("source").agg(
+        F.count("*").alias("row_count"), *[lags[at].alias(name) for at, name in enumerate(names)]
     )
+    # The sketch holds doubles, which round a lag of centuries. Such a lag is looked up again.
+    huge = timed.where(F.abs(lag) >= 2**53).groupBy("source", lag.cast("double")).agg(F.min(lag))
+    for name in names:
+        same = F.col("source").eqNullSafe(F.col("owner")) & (F.col(name) == F.col("rounded"))
+        matched = estimates.join(huge.toDF("owner", "rounded", "real"), same, "left")
+        estimates = matched.withColumn(name, F.nvl("real", name)).select(*estimates.columns)
+    return estimates
 
 
 def id_filter(stored: DataFrame) -> DataFrame:

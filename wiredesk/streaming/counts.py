@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiredesk.functions.times import HOUR, MINUTE, interval
+from wiredesk.functions.times import HOUR, MINUTE, interval, micros
 from wiredesk.operators.profile import keyword_counts, most_frequent
 from wiredesk.sinks.batches import BatchTable, KeyedTable
 from wiredesk.sinks.table import Table
@@ -14,6 +14,7 @@ from wiredesk.streaming.job import STATE_ON_DISK, StreamJob
 
 # How long an event may trail the newest one before it counts as late.
 LATENESS = 10 * MINUTE
+_BEFORE_ALL_EVENTS = timedelta(days=2000 * 365)
 
 
 def upsert_job(
@@ -47,7 +48,10 @@ def closed_windows(
 
     The window's state is then dropped, and so are rows that still arrive for it.
     """
-    counts = _window_counts(events.withWatermark("timestamp", interval(lateness)), size, size)
+    # Spark's first watermark is 1970 and would drop all that is older, so time is moved past it.
+    shift = micros(_BEFORE_ALL_EVENTS // size * size)
+    moved = _shifted(events, shift, "timestamp").withWatermark("timestamp", interval(lateness))
+    counts = _shifted(_window_counts(moved, size, size), -shift, "window_start", "window_end")
     table = Table(events.sparkSession, f"{folder}/windows", counts.schema)
     return StreamJob(counts, table, f"{folder}/progress", table.read)
 
@@ -92,6 +96,10 @@ def keyword_board(events: DataFrame, folder: str, size: int = 10) -> StreamJob:
     return StreamJob(counts, replace_board, progress, boards.read_latest, "update", STATE_ON_DISK)
 
 
+def _shifted(rows: DataFrame, shift: int, *names: str) -> DataFrame:
+    return rows.withColumns({n: F.timestamp_micros(F.unix_micros(n) + shift) for n in names})
+
+
 def _window_counts(events: DataFrame, size: timedelta, slide: timedelta) -> DataFrame:
     window = F.window("timestamp", interval(size), interval(slide))
     return (
