@@ -8,7 +8,9 @@ from wiredesk.functions.times import HOUR, SECOND, floor_div, micros, micros_bet
 from wiredesk.operators.admission import is_valid, uuid_records, validate
 from wiredesk.operators.decode import with_fixed
 from wiredesk.operators.dedup import without_keys
+from wiredesk.operators.skew import lookup
 from wiredesk.schemas import EVENT_FIELDS
+from wiredesk.sources.files import materialise
 
 _OFFSETS_PER_BLOCK = 1 << 16
 
@@ -32,21 +34,26 @@ def audit_delivery(requests: DataFrame, records: DataFrame) -> DataFrame:
 def hourly_latency(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Per hour of acceptance: how many events reached the topic, and how long they took.
 
-    An event counts from its first valid request to the earliest record that carries its UUID.
+    An event counts from its first valid request to the earliest record of its UUID from then on.
+    A record from before the request wasn't sent by the gateway, and counts as ``seen_earlier``.
     """
-    posted = validate(requests).where(is_valid()).select("id", "request_id", "received_at")
-    carried = uuid_records(records).select("id", "broker_time")
-    both = posted.unionByName(carried, allowMissingColumns=True)
-    per_id = both.groupBy("id").agg(
-        F.min_by("received_at", "request_id").alias("sent"), F.min("broker_time").alias("seen")
+    posted = validate(requests).where(is_valid())
+    accepted = posted.groupBy("id").agg(F.min_by("received_at", "request_id").alias("sent"))
+    accepted = materialise(accepted, "accepted")
+    carried = materialise(uuid_records(records).select("id", "broker_time"), "carried")
+    both = lookup(carried, accepted, "id").unionByName(accepted, allowMissingColumns=True)
+    follows = F.col("broker_time") >= F.col("sent")
+    per_id = both.groupBy("id", "sent").agg(
+        F.min(F.when(follows, F.col("broker_time"))).alias("seen"),
+        F.bool_or(~follows).alias("earlier"),
     )
     seconds = micros_between("sent", "seen") / micros(SECOND)
     return (
-        per_id.where(F.isnotnull("sent"))
-        .groupBy(period_start("sent", HOUR).alias("hour_start"))
+        per_id.groupBy(period_start("sent", HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("accepted"),
             F.count("seen").alias("delivered"),
+            F.count_if("earlier").alias("seen_earlier"),
             F.avg(seconds).alias("mean_seconds"),
             F.max(seconds).alias("max_seconds"),
         )

@@ -49,12 +49,14 @@ WHERE status IS NOT NULL"""
 DELIVERY_LATENCY_HOURLY = f"""
 WITH {REQUESTS}, {RECORDS},
 timed AS (
-    SELECT received_at, (epoch_us(seen) - epoch_us(received_at)) / 1e6 AS seconds
-    FROM requests LEFT JOIN (SELECT uuid, min(broker_time) AS seen FROM records GROUP BY uuid)
-        USING (uuid)
-    WHERE outcome = 'accepted')
+    SELECT received_at, bool_or(broker_time < received_at) AS earlier,
+        min(epoch_us(broker_time) - epoch_us(received_at)) FILTER (broker_time >= received_at) / 1e6
+            AS seconds
+    FROM requests LEFT JOIN records USING (uuid)
+    WHERE outcome = 'accepted' GROUP BY request_id, received_at)
 SELECT date_trunc('hour', received_at) AS hour_start, count(*) AS accepted,
-    count(seconds) AS delivered, avg(seconds) AS mean_seconds, max(seconds) AS max_seconds
+    count(seconds) AS delivered, count(*) FILTER (earlier) AS seen_earlier,
+    avg(seconds) AS mean_seconds, max(seconds) AS max_seconds
 FROM timed GROUP BY ALL"""
 
 STREAM_DELIVERY_MATCH = f"""
