@@ -44,9 +44,14 @@ def period_start(instant: Column | str, span: timedelta) -> Column:
     return F.timestamp_micros(period_index(instant, span) * micros(span))
 
 
+def day_number(instant: Column | str) -> Column:
+    """The UTC date as days since 1970."""
+    return period_index(instant, DAY)
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC calendar date."""
-    return F.date_from_unix_date(period_index(instant, DAY).cast("int"))
+    return F.date_from_unix_date(day_number(instant).cast("int"))
 
 
 def utc_hour(instant: Column | str) -> Column:

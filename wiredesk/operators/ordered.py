@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wiredesk.operators.skew import group_hash, sample_cuts
+from wiredesk.sources.files import materialise
 
 _EARLIER = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -109,9 +110,12 @@ class OrderedGroups:
         group = group_hash(keys)
         place = F.struct(group.alias("group"), *self._order)
         cuts = sample_cuts(self._rows, group, place)
-        self._is_hot = group.isin(sorted({hot for hot, _ in cuts})) if cuts else None
+        self._is_sliced = bool(cuts)
         if cuts:
-            self._rows = _with_slice(self._rows, self._is_hot, place, [cut for _, cut in cuts])
+            # Hot rows are stored, so that the slices' summaries don't read the whole input again.
+            is_hot = group.isin(sorted({hot for hot, _ in cuts}))
+            sliced = _with_slice(self._rows.where(is_hot), place, [cut for _, cut in cuts])
+            self._rows = self._rows.where(~is_hot).unionByName(materialise(sliced, "hot-rows"), True)
 
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""
@@ -123,10 +127,10 @@ class OrderedGroups:
 
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """Add a column for each window function."""
-        slice_keys = self._keys if self._is_hot is None else [*self._keys, "_slice"]
+        slice_keys = [*self._keys, "_slice"] if self._is_sliced else self._keys
         inside = Window.partitionBy(*slice_keys).orderBy(*self._order)
         local = self._rows.withColumns({n: s.over(s.value, inside) for n, s in scans.items()})
-        if self._is_hot is None:
+        if not self._is_sliced:
             return self._holding(local)
 
         across = self._across_slices(scans)
@@ -139,7 +143,7 @@ class OrderedGroups:
     def _across_slices(self, scans: dict[str, Scan]) -> DataFrame:
         slice_keys = [*self._keys, "_slice"]
         summaries = [s.summary(F.struct(*self._order)).alias(name) for name, s in scans.items()]
-        slices = self._rows.where(self._is_hot).groupBy(*slice_keys).agg(*summaries)
+        slices = self._rows.where(F.isnotnull("_slice")).groupBy(*slice_keys).agg(*summaries)
         in_order = Window.partitionBy(*self._keys).orderBy("_slice")
         return slices.select(
             *[F.col(key).alias(f"_of_{key}") for key in slice_keys],
@@ -152,9 +156,9 @@ class OrderedGroups:
         return same_slices
 
 
-def _with_slice(rows: DataFrame, is_hot: Column, place: Column, cuts: list[str]) -> DataFrame:
+def _with_slice(rows: DataFrame, place: Column, cuts: list[str]) -> DataFrame:
     """Give a hot key's rows the number of cuts up to their place, found by binary search."""
-    placed = rows.withColumns({"_place": place, "_slice": F.when(is_hot, 0)})
+    placed = rows.withColumns({"_place": place, "_slice": F.lit(0)})
     places = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(placed.schema["_place"].dataType))
     passed = F.col("_slice")
     for bit in reversed(range(len(cuts).bit_length())):

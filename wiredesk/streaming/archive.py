@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk import schemas
-from wiredesk.operators.decode import payload_line, with_posted, with_raw_id
+from wiredesk.operators.decode import payload_line, with_raw_id
 from wiredesk.session import cached
 from wiredesk.sinks.batches import BatchTable
 from wiredesk.streaming.first_seen import Batch, first_seen_job
@@ -16,24 +16,20 @@ _TOPIC_ORDER = ("broker_time", "partition_id", "record_offset")
 def archive_topic(records: DataFrame, folder: str) -> StreamJob:
     """Append the first readable record of each id, as spelled, to ``lines``, with all its fields.
 
-    ``index`` notes where on the topic each line came from, and ``unreadable`` keeps the records
-    that aren't an object with an id. The result is the lines joined with their index.
+    ``index``, the result, holds each line with its id and its place on the topic. ``unreadable``
+    keeps the records that aren't an object with an id.
     """
     spark = records.sparkSession
     position = schemas.TOPIC_POSITION
     lines = BatchTable(spark, f"{folder}/lines", "line string", format="text")
-    index = BatchTable(spark, f"{folder}/index", f"id string, {position}")
+    index = BatchTable(spark, f"{folder}/index", f"id string, {position}, line string")
     unreadable = BatchTable(spark, f"{folder}/unreadable", f"{position}, payload binary")
 
     def store(number: int, batch: Batch) -> None:
-        with cached(batch.mixed), cached(batch.firsts(_TOPIC_ORDER)) as firsts:
-            lines.write(number, firsts.select(payload_line()))
-            index.write(number, firsts)
+        with cached(batch.mixed):
+            index.write(number, batch.firsts(_TOPIC_ORDER).select("*", payload_line()))
             unreadable.write(number, batch.rows().where(~F.col("readable")))
-
-    def archived() -> DataFrame:
-        written = with_posted(lines.read(), F.col("line"), ("id",))
-        return index.read().join(written, F.col("id").eqNullSafe(F.col("posted.id"))).drop("posted")
+        lines.write(number, index.read_batch(number))
 
     checked = with_raw_id(records.select(*_TOPIC_ORDER, "payload"))
-    return first_seen_job(checked, F.col("readable"), store, f"{folder}/progress", archived)
+    return first_seen_job(checked, F.col("readable"), store, f"{folder}/progress", index.read)

@@ -22,25 +22,28 @@ def dedup_within(bronze: DataFrame, folder: str, horizon: timedelta = LATENESS)
     horizon. Rows at or before it are dropped, and so are rows without id or timestamp. That is the
     rule of ``dropDuplicatesWithinWatermark``, but the row that wins is fixed and the copies of a
     hot id are folded before the shuffle.
+
+    No ids are kept as state. They are read from the emitted batches that are still within the
+    horizon, and only those batches' numbers and the watermark are stored.
     """
-    spark = bronze.sparkSession
+    spark, span = bronze.sparkSession, micros(horizon)
     emitted = BatchTable(spark, f"{folder}/events", f"arrival_seq bigint, {schemas.EVENT}")
-    # Each id with the time until which it is remembered. The row without id holds the watermark.
-    memory = BatchTable(spark, f"{folder}/memory", "id string, until bigint")
+    # The time until which each batch is remembered. The row without a number holds the watermark.
+    memory = BatchTable(spark, f"{folder}/memory", "number int, until bigint")
     at = F.unix_micros("timestamp")
 
     def emit(batch: int, rows: DataFrame) -> None:
-        remembered = memory.read_batch(batch - 1)
-        mark = remembered.where(F.isnull("id")).select("until")
-        watermark = mark.agg(F.nvl(F.max("until"), F.lit(_NO_WATERMARK))).scalar()
+        stored = memory.read_batch(batch - 1)
+        until = dict(stored.collect())
+        watermark = until.pop(None, _NO_WATERMARK)
+        recent = emitted.read_numbered(number for number in until if until[number] > watermark)
         firsts = first_per_key(rows.where(at > watermark), ["id"], ["arrival_seq"])
-        emitted.write(batch, firsts.join(remembered, "id", "left_anti"))
+        emitted.write(batch, firsts.join(recent.where(at > watermark - span), "id", "left_anti"))
 
-        marks = mark.union(rows.select(F.unix_millis("timestamp") * 1000 - micros(horizon)))
-        advanced = marks.agg(F.nvl(F.max("until"), F.lit(_NO_WATERMARK))).first()[0]
-        held = remembered.union(emitted.read_batch(batch).select("id", at + micros(horizon)))
-        new_mark = spark.range(1).select(F.lit(None), F.lit(advanced))
-        memory.write(batch, held.where(F.col("until") > advanced).union(new_mark))
+        mark = rows.select(F.lit(None), F.unix_millis("timestamp") * 1000 - span)
+        own = emitted.read_batch(batch).select(F.lit(batch), at + span)
+        held = stored.where(F.col("until") >= watermark).union(mark).union(own)
+        memory.write(batch, held.groupBy("number").agg(F.max("until").alias("until")))
 
     usable = bronze.where(F.isnotnull("id") & F.isnotnull("timestamp"))
     events = usable.select("arrival_seq", *schemas.EVENT_FIELDS)

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.functions.rules import fit_for_silver
-from wiredesk.functions.times import HOUR, MINUTE, period_start
+from wiredesk.functions.times import DAY, HOUR, MINUTE, floor_div, micros, period_start
 from wiredesk.operators.dedup import first_per_key
 from wiredesk.operators.sentiment import Scorer, sentiment_counts
 from wiredesk.operators.tickers import Listings, merge_episodes
 from wiredesk.schemas import EVENT_FIELDS
+from wiredesk.session import cached
 from wiredesk.sinks.batches import KeyedTable
+from wiredesk.sinks.daily import DailyTable
+from wiredesk.sinks.table import as_struct
 from wiredesk.streaming.first_seen import Batch, first_seen_job
 from wiredesk.streaming.job import StreamJob
 
@@ -28,12 +31,12 @@ def hourly_sentiment(
 ) -> StreamJob:
     """Keep sentiment counts per company and hour over each id's first valid arrival."""
     keys = ["symbol", "window_start"]
-    table = KeyedTable(bronze.sparkSession, f"{folder}/hours", _HOURLY, keys)
+    table = DailyTable(bronze.sparkSession, f"{folder}/hours", _HOURLY, "window_start")
 
     def count(number: int, batch: Batch) -> None:
         mentions = listings.mentions(scorer.label(batch.firsts(["arrival_seq"])))
         hourly = mentions.withColumn("window_start", period_start("timestamp", HOUR))
-        table.increase(number, hourly.groupBy(*keys).agg(*sentiment_counts()))
+        table.increase(number, hourly.groupBy(*keys).agg(*sentiment_counts()), keys)
 
     valid = bronze.where(fit_for_silver()).select("id", "arrival_seq", "headline", "timestamp")
     return first_seen_job(valid, F.lit(True), count, f"{folder}/progress", table.read)
@@ -44,23 +47,23 @@ def coverage_episodes(
 ) -> StreamJob:
     """Keep each company's episodes of coverage, which end after more than ``quiet`` without news.
 
-    A late row may join stored episodes. The pieces are then upserted with zero mentions, which
-    hides them.
+    A late row may join stored episodes, which the merged one then replaces. A batch opens only the
+    dates with episodes that come within ``quiet`` of its own dates.
     """
-    keys = ["symbol", "first_time"]
-    table = KeyedTable(events.sparkSession, f"{folder}/episodes", _EPISODE, keys)
-    is_live = F.col("mentions") > 0
+    table = DailyTable(events.sparkSession, f"{folder}/episodes", _EPISODE, "last_time", "first_time")
+    reach = F.sequence(
+        floor_div(F.unix_micros("first_time") - micros(quiet), micros(DAY)),
+        floor_div(F.unix_micros("last_time") + micros(quiet), micros(DAY)),
+    )
 
     def merge(batch: int, rows: DataFrame) -> None:
-        stored = table.read_before(batch).where(is_live)
         singles = listings.mentions(rows).select("symbol", "timestamp", "timestamp", F.lit(1))
-        merged = merge_episodes(stored.union(singles), quiet)
-        before = stored.select(*keys, F.col("mentions").alias("before"))
-        compared = merged.join(before, keys, "full").fillna(0, ["mentions", "before"])
-        table.upsert(batch, compared.where(F.col("mentions") != F.col("before")))
+        with cached(merge_episodes(singles.toDF(*as_struct(_EPISODE).names), quiet)) as new:
+            days = new.select(F.explode(reach).alias("day")).agg(F.collect_set("day")).first()[0]
+            table.update(batch, days, lambda stored: merge_episodes(stored.union(new), quiet))
 
     usable = events.select("headline", "timestamp").dropna()
-    return StreamJob(usable, merge, f"{folder}/progress", lambda: table.read().where(is_live))
+    return StreamJob(usable, merge, f"{folder}/progress", table.read)
 
 
 def latest_headlines(
