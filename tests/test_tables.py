@@ -7,9 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import crashing, data_files, rows_of
+from tests.support import at, crashing, data_files, rows_of
 from wiredesk.sinks import batches
 from wiredesk.sinks.batches import BatchTable, KeyedTable
+from wiredesk.sinks.daily import DailyTable
 from wiredesk.sinks.table import Table
 from wiredesk.sources import files
 
@@ -55,6 +56,22 @@ def test_counters_add_up_across_full_copies_and_repeats(spark, tmp_path, monkeyp
     assert rows_of(spark.read.parquet(f"{tmp_path}/batch=3")) == [("a", 2)]
 
 
+def test_a_daily_table_opens_only_the_dates_of_a_batch(spark, tmp_path):
+    schema = "hour timestamp, n bigint"
+    table = DailyTable(spark, str(tmp_path), schema, "hour")
+    history = [(at(days=day), 1) for day in range(3)]
+    table.increase(0, spark.createDataFrame(history, schema), ["hour"])
+    # Made-up damage, which would fail any read of the two older dates.
+    older = {path: path.read_bytes() for path in sorted(tmp_path.glob("rows/*/day=*/part-*"))[:2]}
+    for path in older:
+        path.write_text("not Parquet")
+    for _ in range(2):
+        table.increase(1, spark.createDataFrame(history[2:], schema), ["hour"])
+    for path, content in older.items():
+        path.write_bytes(content)
+    assert rows_of(table.read()) == [*history[:2], (at(days=2), 2)]
+
+
 def test_replacing_dates_touches_no_other_and_keeps_the_old_files(spark, week, tmp_path):
     monday = data_files(f"{week.path}/day={MONDAY}")
     moved = week.read().withColumns({"id": F.col("id") * 10, "day": F.date_add("day", 2)})
@@ -68,6 +85,7 @@ def test_replacing_dates_touches_no_other_and_keeps_the_old_files(spark, week, t
 def test_a_stopped_swap_is_finished_later(spark, week, move):
     with crashing(files, "move", move):
         week.replace_dates(spark.createDataFrame([(7, MONDAY)], DATED), [MONDAY, TUESDAY])
+    assert rows_of(week.read()) == [(3, WEDNESDAY), (7, MONDAY)]
     week.finish_replacing()
     assert rows_of(week.read()) == [(3, WEDNESDAY), (7, MONDAY)]
 

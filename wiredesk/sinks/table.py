@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from wiredesk.functions.json_text import LOSSLESS
 from wiredesk.operators.dedup import without_keys, without_rows
+from wiredesk.sinks import swap
 from wiredesk.sources import files
 
 
@@ -49,12 +50,19 @@ class Table:
         return files.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """The stored rows; none before the first write."""
+        """The stored rows; none before the first write. A stopped swap reads as if finished."""
         if not self.exists():
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.format(self.format).options(**format_options(self.format))
         # Delta keeps its own schema and refuses a declared one.
-        return (reader if self.format == "delta" else reader.schema(self.schema)).load(self.path)
+        rows = (reader if self.format == "delta" else reader.schema(self.schema)).load(self.path)
+        waiting = swap.waiting_partitions(self.spark, self.path)
+        if not waiting:
+            return rows
+        ready = swap.ready_folder(self.path)
+        is_replaced = F.col(self.date_column).isin([name.partition("=")[2] for name in waiting])
+        new = reader.load([f"{ready}/{name}" for name in waiting], basePath=ready)
+        return rows.where(~is_replaced).unionByName(new)
 
     def create(self, rows: DataFrame) -> None:
         """Write the first rows; fails if the folder already exists."""
@@ -90,26 +98,12 @@ class Table:
             writer = writer.option("replaceWhere", f"{self.date_column} IN ({listed})")
             writer.mode("overwrite").save(self.path)
             return
-        staged = files.unused_path(self.path, "_staged")
-        writer.save(staged)
-        for day in dates:
-            files.make_folder(self.spark, f"{staged}/{self.date_column}={day}")
-        files.move(self.spark, staged, f"{self.path}/_ready")
-        self.finish_replacing()
+        names = [f"{self.date_column}={day}" for day in dates]
+        swap.replace_partitions(self.spark, self.path, names, writer.save)
 
     def finish_replacing(self) -> None:
         """Swap in the partitions that ``replace_dates`` has ready, also those of a stopped run."""
-        ready = f"{self.path}/_ready"
-        if not files.exists(self.spark, ready):
-            return
-        kept = files.unused_path(self.path, "_replaced")
-        files.make_folder(self.spark, kept)
-        for name in files.names_in(self.spark, ready):
-            if name.startswith(f"{self.date_column}="):
-                if files.exists(self.spark, f"{self.path}/{name}"):
-                    files.move(self.spark, f"{self.path}/{name}", f"{kept}/{name}")
-                files.move(self.spark, f"{ready}/{name}", f"{self.path}/{name}")
-        files.move(self.spark, ready, f"{kept}/_ready")
+        swap.finish_replacing(self.spark, self.path)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each date into few files. Rebalancing splits a date that is too big for a task."""
