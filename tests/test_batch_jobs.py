@@ -18,10 +18,13 @@ from tests.support import (
     uuid,
 )
 from wiredesk import schemas
-from wiredesk.jobs import compaction, silver
+from wiredesk.functions.times import utc_date
+from wiredesk.jobs import compaction, retention, silver, takedown
 from wiredesk.jobs.daily_sentiment import DailySentiment
-from wiredesk.jobs.gateway import Gateway, KnownIds, store_rejects
+from wiredesk.jobs.gateway import Gateway, KnownIds, republish_lost, store_rejects
 from wiredesk.jobs.strict_read import read_strictly
+from wiredesk.operators import admission
+from wiredesk.operators.decode import decode_records
 from wiredesk.operators.sentiment import LexiconScorer
 from wiredesk.plans import gateway_sql, lakehouse_sql, sentiment_sql
 from wiredesk.plans.lakehouse import BACKFILL_DATES
@@ -29,6 +32,7 @@ from wiredesk.sinks.batches import KeyedTable
 from wiredesk.sinks.table import Table
 from wiredesk.sources import files
 from wiredesk.sources.inputs import read_table, table_path
+from wiredesk.sources.json_lines import EventFolder, lay_out_archive, read_laid_out
 from wiredesk.sources.topic import FolderTopic
 
 
@@ -49,8 +53,8 @@ def target(spark, tmp_path):
 
 def test_gateway_publishes_what_a_stopped_run_had_accepted(spark, tmp_path):
     bodies = [body(1, extra=1), "{}", body(1), body(2)]
-    posted = [(n, NOON, "a", text) for n, text in enumerate(bodies)]
-    requests = spark.createDataFrame(posted, schemas.REQUEST)
+    rows = [(n, NOON, "a", text) for n, text in enumerate(bodies)]
+    requests = spark.createDataFrame(rows, schemas.REQUEST)
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     with crashing(FolderTopic, "publish"):
         Gateway(spark, str(tmp_path), topic).ingest(requests.where("request_id < 2"))
@@ -67,6 +71,29 @@ def test_gateway_publishes_what_a_stopped_run_had_accepted(spark, tmp_path):
     ]
 
 
+def posted(spark, *numbers):
+    return spark.createDataFrame([(n, NOON, "a", body(n)) for n in numbers], schemas.REQUEST)
+
+
+@pytest.mark.parametrize("kind", [FolderTopic, EventFolder])
+def test_gateways_that_take_turns_lose_nothing_and_a_retry_adds_nothing(spark, tmp_path, kind):
+    output = kind(spark, f"{tmp_path}/output")
+    with crashing(admission, "count_outcomes"):
+        Gateway(spark, f"{tmp_path}/first", output).ingest(posted(spark, 1, 2))
+    Gateway(spark, f"{tmp_path}/second", output).ingest(posted(spark, 3))
+    Gateway(spark, f"{tmp_path}/first", output).ingest(posted(spark, 1, 2))
+    events = decode_records(output.read()) if kind is FolderTopic else output.read()
+    assert rows_of(events, "id") == [(uuid(n),) for n in (1, 2, 3)]
+
+
+def test_lost_events_are_added_to_a_topic_that_holds_records(spark, tmp_path):
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    spark.createDataFrame([record(0, body(1))], schemas.TOPIC_RECORD).write.parquet(topic.path)
+    assert rows_of(republish_lost(posted(spark, 1, 2), topic), "id") == [(uuid(2),)]
+    assert republish_lost(posted(spark, 1, 2), topic).isEmpty()
+    assert rows_of(decode_records(topic.read()), "record_offset", "id") == [(0, uuid(1)), (1, uuid(2))]
+
+
 def test_known_ids_accept_the_same_requests_only_once(spark, odd_dir, history, tmp_path):
     requests = read_table(spark, odd_dir, "ingest_requests")
     KnownIds(spark, str(tmp_path)).learn(history)
@@ -156,14 +183,65 @@ def test_refresh_counts_each_event_once_across_a_stop(spark, odd_dir, bronze, hi
 
 def test_compaction_follows_the_target_size_and_survives_a_stop(spark, sample_dir, tmp_path):
     bronze = read_table(spark, sample_dir, "bronze_news").repartition(16)
-    table = compaction.compacted_table(spark, str(tmp_path))
-    dates = compaction.compact(bronze, table).select("ingest_date").distinct().count()
-    assert len(data_files(tmp_path / "batch=0")) == dates
+    large, small = str(tmp_path / "large"), str(tmp_path / "small")
+    dates = compaction.compact(bronze, large).select("ingest_date").distinct().count()
+    assert len(data_files(large)) == dates
     with crashing(files, "move"):
-        compaction.compact(bronze.limit(1), table)
-    assert rows_of(table.read_latest().drop("ingest_date")) == rows_of(bronze)
-    compaction.compact(bronze, table, file_bytes=10_000)
-    assert len(data_files(tmp_path / "batch=1")) > 2 * dates
+        compaction.compact(bronze.withColumn("arrival_seq", -1 - F.col("arrival_seq")), large)
+    compaction.compact(bronze, large)
+    assert rows_of(spark.read.parquet(large), *bronze.columns) == rows_of(bronze)
+    compaction.compact(bronze, small, file_bytes=10_000)
+    assert len(data_files(small)) > 2 * dates
+
+
+def test_silver_finds_nothing_new_in_a_table_compacted_twice(spark, tmp_path):
+    records = [record(n, payload) for n, payload in enumerate([body(1), "{}", "{}", body(2)])]
+    landed = decode_records(spark.createDataFrame(records, schemas.TOPIC_RECORD))
+    landed.write.parquet(f"{tmp_path}/bronze")
+    compaction.compact(landed.where("record_offset > 1"), f"{tmp_path}/compacted")
+    compacted = compaction.compact(landed, f"{tmp_path}/compacted")
+    assert rows_of(compacted, "arrival_seq", "record_offset") == [(1, 2), (2, 3), (3, 0), (4, 1)]
+    for name in ("bronze", "compacted"):
+        tables = silver.transform(spark, f"{tmp_path}/{name}", f"{tmp_path}/s", f"{tmp_path}/q")
+        assert [table.read().count() for table in tables] == [2, 2]
+
+
+def test_expiry_holds_back_what_silver_lacks_across_a_stop(spark, tmp_path):
+    rows = [
+        (1, at(days=-1), "known", "h", "s", NOON),
+        (2, at(-1), None, "h", "s", NOON),
+        (3, at(-1), "unknown", "h", "s", NOON),
+        (4, at(-1), "unknown", "", "s", NOON),
+        (5, at(0), "known", None, None, None),
+    ]
+    table = retention.dated_bronze(spark, f"{tmp_path}/bronze")
+    landed = spark.createDataFrame(rows, schemas.BRONZE)
+    table.create(landed.withColumn("ingest_date", utc_date("ingested_at")))
+    stored = spark.createDataFrame([("known",), ("known",), (None,)], "id string")
+    arguments = (table, stored, f"{tmp_path}/quarantine", NOON)
+    with crashing(files, "move", 3):
+        retention.expire(*arguments)
+    assert rows_of(table.read(), "arrival_seq") == [(3,), (5,)]
+    retention.expire(*arguments)
+    assert rows_of(spark.read.parquet(table.path), "arrival_seq") == [(3,), (5,)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "arrival_seq") == [(4,)]
+
+
+def test_takedown_keeps_all_other_lines_in_order_across_a_stop(spark, tmp_path):
+    others = [body(1), "", body(source="Borse"), body(source="Börse")[:-1], body(extra="Börse")]
+    mixed = [body(source="\u3000BÖRSE\t"), *others[:2], body(source="Börse"), *others[2:]]
+    lines = [("a b%=é", n, line) for n, line in enumerate(mixed)]
+    lines += [("emptied:1", 0, mixed[0]), ("", 0, mixed[0]), ("clean", 0, body())]
+    folder = f"{tmp_path}/archive"
+    lay_out_archive(spark.createDataFrame(lines, schemas.ARCHIVE_LINE), folder)
+    untouched = data_files(f"{folder}/file_name=clean")
+    with crashing(files, "move", 3):
+        takedown.withdraw_from_archive(spark, folder, "börse ")
+    again = takedown.withdraw_from_archive(spark, folder, "börse ")
+    assert rows_of(again) == [("a b%=é", 0, 5), ("clean", 0, 1)]
+    left = read_laid_out(spark, folder).orderBy("file_name", "line_no").collect()
+    assert [row.line for row in left] == [*others, body()]
+    assert data_files(f"{folder}/file_name=clean") == untouched
 
 
 def test_strict_read_delivers_whole_objects_up_to_each_halt(spark, tmp_path):

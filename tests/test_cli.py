@@ -39,18 +39,24 @@ def test_from_requests_over_the_lakehouse_to_an_export(spark, tmp_path, wiredesk
     assert rows_of(spark.read.json(f"{tmp_path}/export"), "id") == ACCEPTED
     wiredesk("compact --bronze ~/bronze --out ~/compacted")
     assert rows_of(spark.read.parquet(f"{tmp_path}/compacted"), "arrival_seq") == [(1,), (2,)]
+    assert ["2025-03-11", "1", "0"] in wiredesk("takedown --path ~/clean silver wire")
 
 
 def test_from_requests_to_the_archive_and_live_counts(spark, tmp_path, wiredesk):
     wiredesk("live-gateway --requests ~/ingest_requests.parquet --state ~/s --topic ~/topic --once")
     wiredesk("archive --topic ~/topic --out ~/archive --once")
-    assert ["keyword", "acme", "2"] in wiredesk("profile --archive ~/archive/lines")
+    profile = wiredesk("profile --archive ~/archive/lines")
+    assert ["keyword", "acme", "2"] in profile
+    assert [row[1] for row in profile if row[:1] == ["hour"]] == ["9", "12"]
     wiredesk("load-archive --archive ~/archive/lines --out ~/loaded --once")
     assert rows_of(spark.read.parquet(f"{tmp_path}/loaded/bronze"), "id") == ACCEPTED
     assert ["Wire", "2"] in wiredesk("counts --topic ~/topic --out ~/counts --once")
     scorer = "--lexicon ~/sentiment_lexicon.parquet"
     tone = wiredesk(f"sentiment --topic ~/topic --out ~/tone {scorer} --once")
     assert ["Wire", "negative", "1"] in tone
+    for command in ("counts --out ~/late", f"sentiment --out ~/late-tone {scorer}"):
+        printed = wiredesk(f"{command} --topic ~/topic --once --from-latest")
+        assert not any("Wire" in row for row in printed)
 
 
 def test_training_prints_the_holdout_accuracy(wiredesk):

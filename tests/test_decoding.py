@@ -15,6 +15,8 @@ from wiredesk import schemas
 from wiredesk.functions.json_text import event_json
 from wiredesk.operators import admission, decode
 from wiredesk.operators.delivery import schema_drift
+from wiredesk.plans.topic import NEW_FIELDS
+from wiredesk.sinks.table import as_struct
 
 NOTHING = (None, None, None, None)
 
@@ -46,6 +48,7 @@ def test_only_one_whole_object_is_an_event(spark):
         body() + "]",
         body() + "] ",
         body() + "}",
+        body() + ',{"id":"wiredesk:end-of-text"}] junk }',
         "{'id': 'single quotes'}",
         '{"id": "a",}',
         '{"id": NaN}',
@@ -73,6 +76,33 @@ def test_fields_are_read_one_by_one(spark):
     assert decoded(spark, cases) == list(cases.values())
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    cases = {
+        "12345678901234567890.123": "12345678901234567890.123",
+        "1e400": "1e400",
+        "-1.50": "-1.50",
+        '[ 1E3, {"a \\" 2.0": 0.10} ]': '[1E3,{"a \\" 2.0":0.10}]',
+        '"2.5 \\"million\\""': '2.5 "million"',
+    }
+    found = decoded(spark, [f'{{"x": -7.0, "headline": {sent}}}' for sent in cases])
+    assert [row[2] for row in found] == list(cases.values())
+
+
+def test_added_fields_are_null_unless_they_have_their_type(spark):
+    cases = {
+        body(lang="en", origin={"id": "inner", "hops": 2}): ("en", "inner", 2),
+        body(lang=[1], origin={"id": 1.5, "hops": "2"}): ("[1]", "1.5", None),
+        body(origin={"hops": 2**63}): (None, None, None),
+        body(origin={"hops": 2.0}): (None, None, None),
+        body(lang="de", origin='{"id": "text", "hops": 2}'): ("de", None, None),
+        body(origin=[{"hops": 2}]): (None, None, None),
+        body(lang="en")[:-1]: (None, None, None),
+    }
+    texts = spark.createDataFrame(enumerate(cases), "n int, text string")
+    found = decode.with_fields(texts, F.col("text"), as_struct(NEW_FIELDS))
+    assert [row[2:] for row in rows_of(found)] == list(cases.values())
+
+
 def test_timestamps_are_iso_text_or_whole_epoch_seconds(spark):
     cases = {
         "2025-03-10T12:00:00": NOON,
@@ -110,8 +140,11 @@ def test_gateway_names_every_fault(spark):
 def test_first_valid_request_claims_an_id_in_any_spelling(spark):
     bodies = [body(1, headline=""), body(1, id=uuid(1).upper()), body(1), body(2)]
     known = spark.createDataFrame([(uuid(2),)], "id string")
-    decided = admission.with_outcome(admission.validate(posted(spark, bodies)), known)
-    assert rows_of(admission.replies(decided)) == [
+    checked = admission.validate(posted(spark, bodies))
+    duplicates = admission.duplicate_requests(checked, admission.winning_requests(checked, known))
+    replies = admission.replies(admission.with_outcome(checked, duplicates))
+    assert rows_of(replies, "status_code", "details") == [(200, None)] * 3 + [(422, "headline:invalid")]
+    assert rows_of(replies.drop("status_code", "details")) == [
         (0, None, "invalid", "rejected", "Validation error"),
         (1, uuid(1), "accepted", "accepted", f"Event with id {uuid(1)} accepted and stored."),
         (2, uuid(1), "duplicate", "rejected", f"Duplicate event with id {uuid(1)} rejected."),

@@ -65,7 +65,7 @@ def test_learned_stream_labels_every_record_much_like_the_word_list(spark, sampl
 
 
 def test_stand_in_model_labels_all_of_bronze_and_says_what_it_is(spark, any_dir):
-    found = models.pretrained_sentiment(spark, any_dir).collect()
+    found = models.model_headline_labels(spark, any_dir).collect()
     bronze = read_table(spark, any_dir, "bronze_news")
     assert_same_rows([row[:2] for row in found], rows_of(bronze, "arrival_seq", "headline"))
     assert all(row.sentiment in schemas.SENTIMENTS and row.model == "naive-bayes" for row in found)

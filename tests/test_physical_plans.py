@@ -10,6 +10,7 @@ from wiredesk.jobs.silver import valid_events
 from wiredesk.operators import admission
 from wiredesk.operators.dedup import earliest_per_id
 from wiredesk.operators.sentiment import LexiconScorer
+from wiredesk.operators.versions import version_history
 from wiredesk.plans.catalog import all_plans
 from wiredesk.sources.inputs import read_spread, read_table, table_path
 
@@ -52,6 +53,22 @@ def test_a_body_is_parsed_once_even_under_a_filter(spark, odd_dir):
     assert plan.count("from_json(ArrayType") == 1
 
 
+def test_a_hot_id_costs_the_history_no_second_scan_of_bronze(spark, odd_dir, tiny_limits):
+    plan = explained(version_history(read_table(spark, odd_dir, "bronze_news")))
+    scans = re.findall("ReadSchema: (.*)", plan)
+    assert len(scans) > 1
+    assert sum("_order_0" not in scan for scan in scans) == 1
+
+
+def test_the_gateway_caches_nothing_and_shuffles_no_reply(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "persist", None)
+    assert shuffles(explained(all_plans()["gateway_ingest"](spark, odd_dir))) == 0
+
+
+def test_the_archive_is_read_without_a_join(spark, odd_dir):
+    assert "Join" not in explained(all_plans()["topic_archive"](spark, odd_dir))
+
+
 def test_word_list_scoring_needs_no_shuffle_and_no_python(spark, odd_dir):
     scorer = LexiconScorer(read_table(spark, odd_dir, "sentiment_lexicon"))
     plan = explained(scorer.label(read_table(spark, odd_dir, "bronze_news")))

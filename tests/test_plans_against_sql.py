@@ -11,21 +11,26 @@ PLANS = {name: plan for name, plan in all_plans().items() if sql_of(plan)}
 
 # The plans that change their strategy with the size of a group or of a lookup table.
 SIZE_DEPENDENT = [
+    "bronze_retention",
     "dedup_horizon_audit",
+    "delivery_latency_hourly",
     "event_version_history",
     "events_per_source",
     "headline_sentiment",
+    "pluggable_scorer_labels",
     "quarantine_resolution",
     "sector_sentiment_rollup",
     "source_bullishness",
     "story_clusters",
     "stream_delivery_match",
+    "stream_model_sentiment",
     "stream_sentiment_by_source",
     "stream_ticker_sentiment_windows",
     "ticker_co_mentions",
     "ticker_trailing_sentiment",
     "topic_arrival_order",
     "topic_strict_read",
+    "topic_to_profile",
     "watermark_loss_audit",
 ]
 

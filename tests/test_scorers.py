@@ -6,14 +6,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PythonException
 
-from tests.odd_tables import LEXICON
+from tests.odd_tables import LEXICON, LISTINGS
 from tests.support import rows_of
 from tests.tiny_model import write_model
 from wiredesk import schemas
 from wiredesk.learning.language_model import onnx_scorer, transformer_scorer
 from wiredesk.operators.python_scorer import PythonScorer, word_list_model
 from wiredesk.operators.sentiment import LexiconScorer
-from wiredesk.plans.models import LANGUAGE_MODEL_SETTING, pretrained_sentiment
+from wiredesk.operators.tickers import Listings
+from wiredesk.plans.models import LANGUAGE_MODEL_SETTING, model_headline_labels
 from wiredesk.session import BROADCAST_BYTES, BROADCAST_ROWS, overridden
 
 
@@ -26,7 +27,7 @@ def labelled(spark, scorer, headlines, *columns):
 def test_word_list_scores_whole_words_of_whole_texts(spark, limits):
     cases = {
         "GAINS, gains; sinks": (3, -1, "negative"),
-        "regains gainsay can't": (0, 0, "neutral"),
+        "regains gainsay can't 𠮷gains": (0, 0, "neutral"),
         "flat Débâcle": (2, -2, "negative"),
         "filler " * 20_000 + "soars": (1, 3, "positive"),
         None: (0, 0, "neutral"),
@@ -34,7 +35,9 @@ def test_word_list_scores_whole_words_of_whole_texts(spark, limits):
     with overridden(spark, limits):
         scorer = LexiconScorer(spark.createDataFrame(LEXICON, schemas.LEXICON))
         found = labelled(spark, scorer, cases, "matched_words", "score", "sentiment")
-    assert scorer.row_wise == (not limits)
+        listings = Listings(spark.createDataFrame(LISTINGS, schemas.LISTING))
+        named = listings.mentions(spark.createDataFrame([("𠮷ACME BOLT",)], "headline string"))
+    assert rows_of(named, "symbol") == [("BOLT",)]
     assert found == list(cases.values())
 
 
@@ -76,7 +79,7 @@ def test_onnx_model_reads_long_texts_to_their_end(spark, tmp_path):
 def test_plan_uses_the_language_model_that_the_session_names(spark, odd_dir, tmp_path):
     path = write_model(tmp_path)
     with overridden(spark, {LANGUAGE_MODEL_SETTING: path}):
-        found = pretrained_sentiment(spark, odd_dir).where("headline = 'ACME gains'")
+        found = model_headline_labels(spark, odd_dir).where("headline = 'ACME gains'")
     assert set(rows_of(found, "sentiment", "model")) == {("positive", path)}
 
 

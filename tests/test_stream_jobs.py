@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests.odd_tables import LEXICON
 from tests.support import Crash, assert_matches_sql, at, body, record, rows_of, sql_of, uuid
 from wiredesk import schemas
 from wiredesk.operators.decode import decode_records
@@ -16,12 +17,13 @@ from wiredesk.operators.tickers import Listings
 from wiredesk.plans import gateway_sql, lakehouse_sql, sentiment_sql, topic_sql
 from wiredesk.plans.catalog import all_plans
 from wiredesk.plans.common_sql import RECORDS
+from wiredesk.session import BROADCAST_ROWS, overridden
 from wiredesk.sources.inputs import SCHEMAS, read_table
 from wiredesk.sources.json_lines import EventFolder, stream_archive
 from wiredesk.streaming import archive, bronze, counts, gateway, sentiment, silver, tickers
 from wiredesk.streaming.bounded_dedup import dedup_within
 from wiredesk.streaming.delivery import DeliveryMatch
-from wiredesk.streaming.job import run_together
+from wiredesk.streaming.job import attach_jobs, run_together
 from wiredesk.streaming.replay import Inbox
 
 # What the first of two deliveries holds, in the order in which each table arrives.
@@ -99,11 +101,17 @@ def test_ids_count_once_when_a_lost_cache_makes_spark_compute_a_batch_again(run,
     run.check(run.play("topic_records", archive.archive_topic), "topic_archive")
 
 
-def test_gateway_publishing(run):
-    output = EventFolder(run.spark, f"{run.folder}/events")
-    rejects = run.play("ingest_requests", gateway.publish_accepted, output)
+def test_live_gateway_replies_counters_and_topic_agree(run):
+    output, started = EventFolder(run.spark, f"{run.folder}/events"), []
+
+    def start(requests, folder):
+        started.append(gateway.LiveGateway(requests, output, folder))
+        return started[-1].job
+
+    run.check(run.play("ingest_requests", start).drop("status_code", "details"), "gateway_ingest")
     assert_matches_sql(output.read(), gateway_sql.STREAM_GATEWAY_PUBLISH, run.data_dir)
-    run.check(rejects.drop("received_at", "body"), "request_reject_reasons")
+    run.check(started[-1].rejects().drop("received_at", "body"), "request_reject_reasons")
+    run.check(started[-1].counters(), "ingest_counters")
 
 
 def test_gateway_counters(run):
@@ -115,6 +123,16 @@ def test_sentiment_counts(run):
     run.check(found, "stream_sentiment_by_source")
 
 
+def test_sentiment_counts_resume_when_the_lexicon_crosses_the_broadcast_limit(spark, tmp_path):
+    topic = Inbox(spark, f"{tmp_path}/topic", schemas.TOPIC_RECORD)
+    delivery = spark.createDataFrame([record(0, body())], schemas.TOPIC_RECORD)
+    for count, limit in enumerate(["100", "2", "100"], 1):
+        with overridden(spark, {BROADCAST_ROWS.key: limit}):
+            scorer = LexiconScorer(spark.createDataFrame(LEXICON, schemas.LEXICON))
+            job = sentiment.sentiment_by_source(topic.stream, scorer, str(tmp_path))
+            assert rows_of(topic.play([delivery], job)) == [("Wire", "positive", count)]
+
+
 def test_labelled_events_and_their_counts(run):
     events = run.play("topic_records", sentiment.label_events, run.scorer)
     run.check(events.select(*schemas.EVENT_FIELDS), "bronze_ingest")
@@ -170,6 +188,21 @@ def test_a_late_row_joins_two_episodes(spark, run):
     assert rows_of(found) == [("ACME", at(0), at(60), 3), ("ACME", at(91), at(91), 1)]
 
 
+def test_an_episode_grows_across_midnight_in_both_directions(spark, run):
+    inbox = Inbox(spark, f"{run.folder}/inbox", schemas.BRONZE)
+    job = tickers.coverage_episodes(inbox.stream, run.listings, run.folder)
+    found = inbox.play(deliveries(spark, [("a", 680), ("b", 705)], [("c", 730)], [("d", 655)]), job)
+    assert rows_of(found) == [("ACME", at(655), at(730), 4)]
+
+
+def test_an_event_from_before_1970_is_not_late(spark, tmp_path):
+    inbox = Inbox(spark, f"{tmp_path}/inbox", schemas.TOPIC_RECORD)
+    records = [record(0, body(timestamp=-1)), record(1, body())]
+    job = counts.closed_windows(decode_records(inbox.stream), str(tmp_path))
+    found = inbox.play([spark.createDataFrame(records, schemas.TOPIC_RECORD)], job)
+    assert rows_of(found, F.unix_seconds("window_start"), "count") == [(-3600, 1)]
+
+
 def test_an_empty_delivery_keeps_its_number_in_the_change_log(spark, tmp_path):
     inbox = Inbox(spark, f"{tmp_path}/inbox", schemas.BRONZE)
     job = counts.count_changelog(inbox.stream, ["id"], str(tmp_path))
@@ -194,22 +227,30 @@ def test_bounded_dedup_forgets_old_ids(spark, tmp_path):
         [("old", 55), ("held", 61), ("late", 50)],
     )
     inbox.play([first], job)
-    assert rows_of(spark.read.parquet(f"{tmp_path}/memory").dropna(), "id") == [("held",)]
     inbox.deliver(second)
     crash_after_writing(job)
     found = rows_of(job.catch_up().result(), "batch", "id", "arrival_seq")
     assert found == [(0, "held", 2), (0, "old", 0), (1, "old", 100)]
+    again = inbox.play(deliveries(spark, [("new", 200)], [("held", 201), ("new", 202)]), job)
+    assert rows_of(again.where("batch > 1"), "batch", "id") == [(2, "new"), (3, "held")]
+    memory = spark.read.parquet(f"{tmp_path}/memory")
+    assert "id" not in memory.columns
+    assert rows_of(memory.where("batch = 3"), "number") == [(None,), (2,), (3,)]
 
 
 @pytest.mark.parametrize("backlog", [0, 2])
 def test_only_the_first_start_skips_the_backlog(spark, tmp_path, backlog):
     topic = Inbox(spark, f"{tmp_path}/topic", schemas.TOPIC_RECORD)
-    job = bronze.land_topic(topic.stream, f"{tmp_path}/bronze", f"{tmp_path}/progress")
+
+    def make_jobs(records):
+        return [bronze.land_topic(records, f"{tmp_path}/bronze", f"{tmp_path}/progress")]
+
     for offset in range(backlog):
         topic.deliver(spark.createDataFrame([record(offset, body())], schemas.TOPIC_RECORD))
-    bronze.skip_backlog(job)
+    attach_jobs(topic.stream, make_jobs, from_latest=True)
     topic.deliver(spark.createDataFrame([record(7, body())], schemas.TOPIC_RECORD))
-    assert rows_of(bronze.skip_backlog(job).catch_up().result(), "record_offset") == [(7,)]
+    (job,) = attach_jobs(topic.stream, make_jobs, from_latest=True)
+    assert rows_of(job.catch_up().result(), "record_offset") == [(7,)]
 
 
 def test_archive_files_are_loaded_once(spark, tmp_path):
@@ -230,7 +271,7 @@ def test_archive_files_are_loaded_once(spark, tmp_path):
 def test_requests_are_judged_once_the_topic_has_passed_their_deadline(spark, tmp_path):
     requests = Inbox(spark, f"{tmp_path}/requests", schemas.REQUEST)
     records = Inbox(spark, f"{tmp_path}/records", schemas.TOPIC_RECORD)
-    match = DeliveryMatch(requests.stream, records.stream, str(tmp_path), timedelta(minutes=10))
+    match = DeliveryMatch(requests.stream, records.stream, [0], str(tmp_path), timedelta(minutes=10))
 
     def arrive(posted, carried):
         sent = [(n, at(minutes), "a", body(n)) for n, minutes in posted]
@@ -252,6 +293,31 @@ def test_requests_are_judged_once_the_topic_has_passed_their_deadline(spark, tmp
     assert settled == [(1, False), (2, True), (3, False), (4, True)]
 
 
+def test_a_partition_that_has_not_spoken_yet_holds_verdicts_back(spark, tmp_path):
+    requests = Inbox(spark, f"{tmp_path}/requests", schemas.REQUEST)
+    records = Inbox(spark, f"{tmp_path}/records", schemas.TOPIC_RECORD)
+    job = DeliveryMatch(requests.stream, records.stream, [0, 1], str(tmp_path)).job
+    requests.deliver(spark.createDataFrame([(1, at(0), "a", body(1))], schemas.REQUEST))
+    heartbeat = record(1, None, 30, partition=1)
+    batches = [[record(0, body(9), 30)], [record(0, body(1), 1, partition=1), heartbeat]]
+    found = records.play([spark.createDataFrame(b, schemas.TOPIC_RECORD) for b in batches], job)
+    assert rows_of(found) == [(1, uuid(1), at(1), False)]
+
+
+def test_verdicts_do_not_depend_on_how_the_streams_are_cut(spark, run):
+    requests = Inbox(spark, f"{run.folder}/requests", schemas.REQUEST)
+    records = Inbox(spark, f"{run.folder}/records", schemas.TOPIC_RECORD)
+    match = DeliveryMatch(requests.stream, records.stream, [0, 1, 5], run.folder)
+    # Requests come in any order. Each partition keeps its own, but at a pace of its own.
+    pace = f"int(NOT {FIRST_DELIVERY['topic_records']}) + partition_id % 2"
+    for step in range(3):
+        posted = read_table(spark, run.data_dir, "ingest_requests")
+        requests.deliver(posted.where(f"pmod(hash(request_id), 3) = {step}"))
+        records.deliver(read_table(spark, run.data_dir, "topic_records").where(f"{pace} = {step}"))
+        match.job.catch_up()
+    run.check(match.close().verdicts(), "stream_delivery_match")
+
+
 def test_one_failing_output_ends_the_others(spark, tmp_path):
     def fail(batch, rows):
         raise Crash("made-up crash")

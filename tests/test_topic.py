@@ -25,7 +25,7 @@ def test_an_address_names_the_topic_and_reader_options(spark):
 
 def test_sentiment_plan_reads_the_topic_at_a_given_address(spark, empty_dir, tmp_path):
     topic = FolderTopic(spark, str(tmp_path))
-    topic.publish(0, spark.createDataFrame([("a", "ACME", "Wire", NOON)], schemas.EVENT))
+    topic.publish(spark.createDataFrame([("a", "ACME", "Wire", NOON)], schemas.EVENT))
     counts = stream_sentiment_by_source(spark, empty_dir, topic.path)
     assert rows_of(counts) == [("Wire", "neutral", 1)]
 

@@ -4,17 +4,19 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wiredesk import schemas
 from wiredesk.jobs import compaction, silver
 from wiredesk.jobs.gateway import Gateway, Publisher
+from wiredesk.jobs.retention import dated_bronze, expire
+from wiredesk.jobs.takedown import withdraw_from_archive, withdraw_from_table
 from wiredesk.learning import sentiment_model
 from wiredesk.learning.language_model import FINANCIAL_MODEL, language_model_scorer
 from wiredesk.operators.decode import decode_records
-from wiredesk.operators.profile import profile
+from wiredesk.operators.profile import ordered_profile, separate_reports
 from wiredesk.operators.sentiment import LexiconScorer, Scorer
 from wiredesk.plans.catalog import all_plans
 from wiredesk.session import build_session
@@ -24,8 +26,8 @@ from wiredesk.sources.json_lines import EventFolder, read_archive, stream_archiv
 from wiredesk.sources.topic import SERVERS_VARIABLE, open_topic
 from wiredesk.streaming import bronze, counts
 from wiredesk.streaming.archive import archive_topic
-from wiredesk.streaming.gateway import publish_accepted
-from wiredesk.streaming.job import StreamJob, run_together
+from wiredesk.streaming.gateway import LiveGateway
+from wiredesk.streaming.job import StreamJob, attach_jobs, run_together
 from wiredesk.streaming.sentiment import sentiment_by_source
 
 # A command returns the report to print, if it has one.
@@ -47,13 +49,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _gateway(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer stored requests, publish the accepted events and print the counters."""
     requests = spark.read.schema(schemas.REQUEST).parquet(args.requests)
-    return Gateway(spark, args.state, _output(spark, args)).ingest(requests).counters()
+    gateway = Gateway(spark, args.state, _output(spark, args)).ingest(requests)
+    return gateway.replies().orderBy("request_id") if args.replies else gateway.counters()
 
 
-def _live_gateway(spark: SparkSession, args: Namespace) -> None:
-    """Publish the accepted events of request files as these appear."""
+def _live_gateway(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer request files as they appear, publish the accepted events and keep the counters."""
     requests = stream_parquet(spark, args.requests, schemas.REQUEST)
-    _stream(args, publish_accepted(requests, _output(spark, args), args.state))
+    gateway = LiveGateway(requests, _output(spark, args), args.state)
+    _stream(args, gateway.job)
+    return gateway.replies().orderBy("request_id") if args.replies else gateway.counters()
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
@@ -63,9 +68,8 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 
 def _bronze(spark: SparkSession, args: Namespace) -> None:
     """Land every record of the topic in a bronze table."""
-    records = open_topic(spark, args.topic).stream()
-    job = bronze.land_topic(records, args.bronze, args.progress, args.format)
-    _stream(args, bronze.skip_backlog(job) if args.from_latest else job)
+    table = (args.bronze, args.progress, args.format, args.added_fields)
+    _follow_topic(spark, args, lambda records: [bronze.land_topic(records, *table)])
 
 
 def _load_archive(spark: SparkSession, args: Namespace) -> None:
@@ -75,15 +79,22 @@ def _load_archive(spark: SparkSession, args: Namespace) -> None:
 
 def _sentiment(spark: SparkSession, args: Namespace) -> None:
     """Label the topic's headlines, and keep and print counts per source and sentiment."""
-    records = open_topic(spark, args.topic).stream()
-    _stream(args, _printing(sentiment_by_source(records, _scorer(spark, args), args.out), args))
+    scorer = _scorer(spark, args)
+
+    def make_jobs(records: DataFrame) -> list[StreamJob]:
+        return [_printing(sentiment_by_source(records, scorer, args.out), args)]
+
+    _follow_topic(spark, args, make_jobs)
 
 
 def _counts(spark: SparkSession, args: Namespace) -> None:
     """Keep counts per source in OUT/sources, and per closed hour in OUT/windows."""
-    events = decode_records(open_topic(spark, args.topic).stream())
-    sources, windows = counts.source_and_window_counts(events, args.out)
-    _stream(args, _printing(sources, args), windows)
+
+    def make_jobs(records: DataFrame) -> list[StreamJob]:
+        sources, windows = counts.source_and_window_counts(decode_records(records), args.out)
+        return [_printing(sources, args), windows]
+
+    _follow_topic(spark, args, make_jobs)
 
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
@@ -111,16 +122,29 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite bronze by landing date into few files, as a new snapshot in OUT."""
-    rows = spark.read.load(args.bronze, args.format)
-    numbered = rows if "arrival_seq" in rows.columns else compaction.in_arrival_order(rows)
-    compaction.compact(numbered, compaction.compacted_table(spark, args.out), args.file_mb << 20)
+    """Add what is new in bronze to the table OUT, by landing date and in few files."""
+    compaction.compact(spark.read.load(args.bronze, args.format), args.out, args.file_mb << 20)
+
+
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Remove rows older than DAYS from a dated bronze table, unless silver still lacks them."""
+    cutoff = datetime.now(UTC) - timedelta(days=args.days)
+    held = silver.silver_table(spark, args.silver, args.format).read()
+    expire(dated_bronze(spark, args.bronze, args.format), held, args.quarantine, cutoff)
+
 
+def _takedown(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Withdraw an outlet's events from one store, and print what each date or file lost."""
+    if args.store == "archive":
+        return withdraw_from_archive(spark, args.path, args.outlet).orderBy("unit")
+    open_table = dated_bronze if args.store == "bronze" else silver.silver_table
+    return withdraw_from_table(open_table(spark, args.path, args.format), args.outlet).orderBy("unit")
 
-def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
+
+def _profile(spark: SparkSession, args: Namespace) -> None:
     """Print the sources, hours, duplicated ids and top keywords of a JSON Lines archive."""
-    reports = profile(read_archive(spark, args.archive))
-    return reports.orderBy("report", reports["count"].desc(), "item")
+    for report in separate_reports(ordered_profile(read_archive(spark, args.archive))).values():
+        report.drop("position").show(args.show, truncate=False)
 
 
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -149,6 +173,12 @@ def _scorer(spark: SparkSession, args: Namespace) -> Scorer:
     return language_model_scorer(args.language_model)
 
 
+def _follow_topic(
+    spark: SparkSession, args: Namespace, make_jobs: Callable[[DataFrame], list[StreamJob]]
+) -> None:
+    _stream(args, *attach_jobs(open_topic(spark, args.topic).stream(), make_jobs, args.from_latest))
+
+
 def _stream(args: Namespace, *jobs: StreamJob) -> None:
     trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.every} seconds"}
     run_together(*jobs, **trigger)
@@ -181,11 +211,15 @@ def _parser() -> ArgumentParser:
             command.add_argument(f"--{path}", required=True)
         return command
 
-    topic, output, stream, table = (ArgumentParser(add_help=False) for _ in range(4))
+    topic, output, stream, start, table = (ArgumentParser(add_help=False) for _ in range(5))
     topic.add_argument(
         "--topic", help=f"kafka://SERVERS/NAME or a folder; by default on ${SERVERS_VARIABLE}"
     )
     output.add_argument("--json-lines", metavar="FOLDER", help="publish here, not to the topic")
+    output.add_argument("--replies", action="store_true", help="print replies, not counters")
+    start.add_argument(
+        "--from-latest", action="store_true", help="skip what is on the topic at the first start"
+    )
     stream.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     stream.add_argument("--every", type=int, default=0, metavar="SECONDS", help="batch interval")
     table.add_argument("--format", default="parquet", help="table format, such as parquet or delta")
@@ -193,15 +227,16 @@ def _parser() -> ArgumentParser:
     add("gateway", _gateway, "requests state", topic, output)
     add("live-gateway", _live_gateway, "requests state", topic, output, stream)
     add("archive", _archive, "out", topic, stream)
-    add("bronze", _bronze, "bronze progress", topic, stream, table).add_argument(
-        "--from-latest", action="store_true", help="skip what is on the topic at the first start"
+    add("bronze", _bronze, "bronze progress", topic, stream, start, table).add_argument(
+        "--added-fields", metavar="DDL", help="further payload fields to land, such as 'lang string'"
     )
     add("load-archive", _load_archive, "archive out", stream)
-    scorers = add("sentiment", _sentiment, "out", topic, stream).add_mutually_exclusive_group()
+    sentiment = add("sentiment", _sentiment, "out", topic, stream, start)
+    scorers = sentiment.add_mutually_exclusive_group()
     scorers.add_argument("--lexicon", help="a table of terms and weights")
     scorers.add_argument("--trained-model", help="a model saved by the train command")
     scorers.add_argument("--language-model", default=FINANCIAL_MODEL, help="a name or .onnx file")
-    add("counts", _counts, "out", topic, stream)
+    add("counts", _counts, "out", topic, stream, start)
     add("silver", _silver, "bronze silver quarantine", table)
     add("backfill", _backfill, "bronze silver", table).add_argument(
         "dates", nargs="+", type=date.fromisoformat
@@ -213,6 +248,10 @@ def _parser() -> ArgumentParser:
     add("compact", _compact, "bronze out", table).add_argument(
         "--file-mb", type=int, default=compaction.FILE_BYTES >> 20, help="target size of a file"
     )
+    add("expire", _expire, "bronze silver quarantine", table).add_argument("days", type=int)
+    takedown = add("takedown", _takedown, "path", table)
+    takedown.add_argument("store", choices=["bronze", "silver", "archive"])
+    takedown.add_argument("outlet")
     add("profile", _profile, "archive")
     add("train", _train, "labels out")
     run = add("run", _run, "data")

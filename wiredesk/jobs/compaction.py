@@ -1,47 +1,54 @@
 """Rewriting the many small files that streaming appends leave in bronze."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiredesk import schemas
 from wiredesk.functions.times import utc_date
+from wiredesk.jobs.silver import row_keys
+from wiredesk.operators.dedup import without_keys
 from wiredesk.operators.ranking import with_position
+from wiredesk.schemas import BRONZE, EVENT_FIELDS, TOPIC_POSITION
 from wiredesk.session import overridden
 from wiredesk.sinks.batches import BatchTable
 
 FILE_BYTES = 128 << 20
 
 
-def compacted_table(spark: SparkSession, path: str) -> BatchTable:
-    """Snapshots of bronze by landing date; ``read_latest`` gives the current one."""
-    return BatchTable(spark, path, f"{schemas.BRONZE}, ingest_date date", ("ingest_date",))
-
-
-def in_arrival_order(landed: DataFrame) -> DataFrame:
-    """Merge events from the topic's partitions into ``schemas.BRONZE`` rows, numbered from 1.
+def in_arrival_order(landed: DataFrame, after: int = 0) -> DataFrame:
+    """Merge events from the topic's partitions into ``schemas.BRONZE`` rows with their positions.
 
     They count as ingested when the broker stored them; ties go by partition and offset.
     """
-    events = landed.select("broker_time", "partition_id", "record_offset", *schemas.EVENT_FIELDS)
+    events = landed.select("broker_time", "partition_id", "record_offset", *EVENT_FIELDS)
     order = [F.unix_micros("broker_time"), F.col("partition_id"), F.col("record_offset")]
     return with_position(events, order).select(
-        F.col("position").alias("arrival_seq"),
+        (F.col("position") + after).alias("arrival_seq"),
         F.col("broker_time").alias("ingested_at"),
-        *schemas.EVENT_FIELDS,
+        *EVENT_FIELDS,
+        "partition_id",
+        "record_offset",
     )
 
 
-def compact(bronze: DataFrame, target: BatchTable, file_bytes: int = FILE_BYTES) -> DataFrame:
-    """Write bronze as a new snapshot in files of up to about ``file_bytes``, and return it.
+def compact(bronze: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Add the rows that the compacted table lacks, in files of up to about ``file_bytes``.
 
-    Bronze and earlier snapshots stay as they are, and readers see the new one only when it is
-    whole. Adaptive execution gives each date one file, and splits a date that is too large.
+    A run's files appear all at once, so any reader of the path finds each row once, also after a
+    stop or a second run. Rows keep the key that they had in bronze. Adaptive execution gives each
+    landing date one file per run, and splits a date that is too large. Returns the whole table.
     """
+    is_numbered = "arrival_seq" in bronze.columns
+    schema = f"{BRONZE}, {TOPIC_POSITION}" if "record_offset" in bronze.columns else BRONZE
+    target = BatchTable(bronze.sparkSession, path, f"{schema}, ingest_date date", ("ingest_date",))
+    new = without_keys(bronze, target.read(), row_keys(bronze))
+    if not is_numbered:
+        new = in_arrival_order(new, after=target.read().agg(F.max("arrival_seq")).first()[0] or 0)
     sizing = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes),
     }
-    dated = bronze.withColumn("ingest_date", utc_date("ingested_at"))
+    dated = new.withColumn("ingest_date", utc_date("ingested_at"))
     with overridden(bronze.sparkSession, sizing):
         gathered = dated.hint("rebalance", "ingest_date")
-        return target.add(gathered.sortWithinPartitions("ingest_date", "arrival_seq"))
+        target.add(gathered.sortWithinPartitions("ingest_date", "arrival_seq"))
+    return target.read()

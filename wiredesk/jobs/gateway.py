@@ -1,5 +1,6 @@
 """The gateway as a batch job: decide on posted requests, then hand the accepted events on."""
 
+import uuid
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,71 +10,77 @@ from wiredesk import schemas
 from wiredesk.functions.ids import canonical_uuid, is_uuid
 from wiredesk.operators import admission
 from wiredesk.operators.dedup import without_keys
-from wiredesk.session import cached, side_by_side
 from wiredesk.sinks.batches import BatchTable
 from wiredesk.sinks.table import Table
+from wiredesk.sources import files
+from wiredesk.sources.topic import FolderTopic, KafkaTopic
 
 REJECT = f"{schemas.REQUEST}, reasons string"
-_DECISION = f"{REJECT}, {schemas.EVENT}, outcome string"
+_CHECKED = f"{REJECT}, {schemas.EVENT}"
 
 
 class Publisher(Protocol):
     """Where accepted events go: a topic or a JSON Lines folder."""
 
-    def publish(self, batch: int, events: DataFrame) -> None:
-        """Take one numbered batch of events."""
+    def publish(self, events: DataFrame, name: str | None = None) -> None:
+        """Take one batch of events. A batch that comes again under the same name is a retry."""
 
 
-class Gateway:
-    """Validates requests and accepts each UUID once, over all runs that share the folder.
+class Ledger:
+    """A gateway's decisions, batch by batch, and all that follows from them.
 
-    A run first stores its decisions, and everything else is derived from them. So a request that
-    is offered again keeps its reply, and a run that stopped before publishing is finished by the
-    next one: an id is never taken without its event going out.
+    Checked requests are written once, and the duplicates among them are listed apart. Replies,
+    counters and published events are derived from the two, so they agree after any stop.
     """
 
     def __init__(self, spark: SparkSession, folder: str, output: Publisher):
         self._output = output
-        self._decisions = BatchTable(spark, f"{folder}/decisions", _DECISION)
-        self._rejects = BatchTable(spark, f"{folder}/rejects", REJECT)
+        self._producer = files.remembered(spark, f"{folder}/producer", uuid.uuid4)
+        self._checked = BatchTable(spark, f"{folder}/checked", _CHECKED)
+        self._duplicates = BatchTable(spark, f"{folder}/duplicates", "request_id bigint")
         self._counters = BatchTable(spark, f"{folder}/counters", admission.COUNTERS)
 
-    def ingest(self, requests: DataFrame) -> "Gateway":
-        """Answer the requests that have no reply yet, and publish the accepted events."""
-        self._decide(requests)
-        for batch in range(self._counters.next_batch(), self._decisions.next_batch()):
-            self._carry_out(batch)
-        return self
-
     def replies(self) -> DataFrame:
         """The reply to every request so far."""
-        return admission.replies(self._decisions.read())
+        decided = self._checked.read_numbered().where(F.col("batch") < self._duplicates.next_batch())
+        return admission.replies(admission.with_outcome(decided, self._duplicates.read()))
 
     def rejects(self) -> DataFrame:
         """Every invalid request with its raw body and reasons."""
-        return self._rejects.read()
+        return self._checked.read().where(~admission.is_valid()).drop(*schemas.EVENT_FIELDS)
 
     def counters(self) -> DataFrame:
         """One row with the total, accepted, rejected and duplicate requests so far."""
-        runs = self._counters.read()
-        return runs.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in runs.columns])
-
-    def _decide(self, requests: DataFrame) -> None:
-        earlier = self._decisions.read()
-        checked = admission.validate(without_keys(requests, earlier, ["request_id"]))
-        with cached(admission.without_valid_bodies(checked), fill=True) as slim:
-            known = _having(earlier, admission.ACCEPTED)
-            self._decisions.add(admission.with_outcome(slim, known))
+        return _summed(self._counters.read_latest())
 
     def _carry_out(self, batch: int) -> None:
-        """Act on stored decisions. The counters come last and mark the batch as done."""
-        decided = self._decisions.read_batch(batch)
-        side_by_side(
-            decided.sparkSession,
-            lambda: self._output.publish(batch, _having(decided, admission.ACCEPTED)),
-            lambda: self._rejects.write(batch, _having(decided, admission.INVALID)),
-        )
-        self._counters.write(batch, admission.count_outcomes(decided))
+        """Act on a batch's stored decisions. The counters come last and mark it as done."""
+        duplicates = self._duplicates.read_batch(batch)
+        decided = admission.with_outcome(self._checked.read_batch(batch), duplicates)
+        accepted = decided.where(F.col("outcome") == admission.ACCEPTED)
+        self._output.publish(accepted, f"{self._producer}-{batch}")
+        counted = admission.count_outcomes(decided).union(self._counters.read_batch(batch - 1))
+        self._counters.write(batch, _summed(counted))
+
+
+class Gateway(Ledger):
+    """Validates requests and accepts each UUID once, over all runs that share the folder.
+
+    A request that is offered again keeps its reply, and a run that stopped before publishing is
+    finished by the next one: an id is never taken without its event going out.
+    """
+
+    def ingest(self, requests: DataFrame) -> "Gateway":
+        """Answer the requests that have no reply yet, and publish the accepted events."""
+        unanswered = without_keys(requests, self._checked.read(), ["request_id"])
+        self._checked.add(admission.without_valid_bodies(admission.validate(unanswered)))
+        for batch in range(self._counters.next_batch(), self._checked.next_batch()):
+            checked = self._checked.read_batch(batch)
+            known = self._checked.read_numbered(range(batch)).where(admission.is_valid())
+            winners = admission.winning_requests(checked, known)
+            self._duplicates.write(batch, admission.duplicate_requests(checked, winners))
+            self._carry_out(batch)
+        return self
 
 
 class KnownIds:
@@ -106,13 +113,16 @@ def store_rejects(requests: DataFrame, path: str) -> Table:
     return table
 
 
-def lost_events(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """The accepted events that are on no topic record, ready to be published again.
+def republish_lost(requests: DataFrame, topic: FolderTopic | KafkaTopic) -> DataFrame:
+    """Publish the accepted events that are on no record of the topic, and return them.
 
     Their senders can't mend this: a retry is refused as a duplicate.
     """
-    return without_keys(admission.first_valid(requests), admission.uuid_records(records), ["id"])
+    carried = admission.uuid_records(topic.read())
+    lost = files.materialise(without_keys(admission.first_valid(requests), carried, ["id"]), "lost")
+    topic.publish(lost)
+    return lost.select(*schemas.EVENT_FIELDS)
 
 
-def _having(decided: DataFrame, outcome: str) -> DataFrame:
-    return decided.where(F.col("outcome") == outcome)
+def _summed(counters: DataFrame) -> DataFrame:
+    return counters.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counters.columns])

@@ -14,8 +14,9 @@ from wiredesk.session import side_by_side
 from wiredesk.sinks.table import Table
 from wiredesk.sources.files import materialise
 
-# The columns that can identify a bronze row, by the way it was landed.
-_ROW_KEYS = (["arrival_seq"], ["partition_id", "record_offset"])
+# The columns that can identify a bronze row, by the way it was landed. Compaction adds the second
+# to the first, which must therefore take precedence.
+_ROW_KEYS = (["partition_id", "record_offset"], ["arrival_seq"])
 
 
 def silver_table(spark: SparkSession, path: str, format: str = "parquet") -> Table:

@@ -18,6 +18,7 @@ MESSAGES = {
     DUPLICATE: "Duplicate event with id %s rejected.",
     INVALID: "Validation error",
 }
+OK, UNPROCESSABLE = 200, 422
 
 COUNTERS = (
     "total_requests bigint, accepted_events bigint, rejected_events bigint, duplicate_events bigint"
@@ -60,15 +61,23 @@ def without_valid_bodies(checked: DataFrame) -> DataFrame:
     return checked.withColumn("body", F.when(~is_valid(), F.col("body")))
 
 
-def with_outcome(checked: DataFrame, known: DataFrame) -> DataFrame:
-    """Accept the first valid request for each id that isn't among the ``known`` ids.
+def duplicate_requests(checked: DataFrame, winners: DataFrame) -> DataFrame:
+    """The ``request_id`` of each valid request that didn't win. It is unique, so nothing is hot."""
+    valid = checked.where(is_valid()).select("request_id")
+    return valid.join(winners.select("request_id"), "request_id", "left_anti")
 
-    The winners are joined back by their unique request_id, so a hot id skews nothing.
-    """
+
+def winning_requests(checked: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``request_id`` of the first valid request for each id that isn't among the ``known``."""
     firsts = checked.where(is_valid()).groupBy("id").agg(F.min("request_id").alias("request_id"))
-    winners = without_keys(firsts, known, ["id"]).select("request_id", F.lit(True).alias("_won"))
-    outcome = F.when(F.col("_won"), ACCEPTED).when(is_valid(), DUPLICATE).otherwise(INVALID)
-    return checked.join(winners, "request_id", "left").withColumn("outcome", outcome).drop("_won")
+    return without_keys(firsts, known, ["id"])
+
+
+def with_outcome(checked: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """Add each request's ``outcome``. Only the duplicates, the smaller side, are joined back."""
+    marked = checked.join(duplicates.withColumn("_lost", F.lit(True)), "request_id", "left")
+    outcome = F.when(F.col("_lost"), DUPLICATE).when(is_valid(), ACCEPTED).otherwise(INVALID)
+    return marked.withColumn("outcome", outcome).drop("_lost")
 
 
 def first_valid(requests: DataFrame) -> DataFrame:
@@ -89,8 +98,10 @@ def replies(decided: DataFrame) -> DataFrame:
         "request_id",
         F.when(outcome != INVALID, F.col("id")).alias("id"),
         "outcome",
+        F.when(outcome == INVALID, UNPROCESSABLE).otherwise(OK).alias("status_code"),
         F.when(outcome == ACCEPTED, "accepted").otherwise("rejected").alias("status"),
         message.alias("message"),
+        F.col("reasons").alias("details"),
     )
 
 
@@ -130,9 +141,13 @@ def faults_per_agent(requests: DataFrame) -> DataFrame:
 
 def uuid_records(records: DataFrame) -> DataFrame:
     """The topic records whose payload carries a UUID, with its canonical form as ``id``."""
+    return with_uuid(records).where(F.col("id").isNotNull())
+
+
+def with_uuid(records: DataFrame) -> DataFrame:
+    """Add ``id``, the canonical UUID in each record's payload, or null."""
     text = utf8_text(F.col("payload"))
-    carried = with_fixed(with_posted(records, text, ("id",)), "id", _posted_uuid(text))
-    return carried.where(F.col("id").isNotNull()).drop("posted")
+    return with_fixed(with_posted(records, text, ("id",)), "id", _posted_uuid(text)).drop("posted")
 
 
 def _posted_string(text: Column, name: str) -> Column:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from wiredesk.functions.ids import canonical_uuid
 from wiredesk.functions.text import keywords, normalised
 from wiredesk.functions.times import utc_hour
+from wiredesk.operators.ordered import OrderedGroups, sum_before
 from wiredesk.operators.ranking import top, with_position
+from wiredesk.sources.files import materialise
 
 _REPORTS = ["source", "hour", "duplicate_ids", "keyword"]
 _ID, _KEYWORD = _REPORTS.index("duplicate_ids"), _REPORTS.index("keyword")
@@ -116,3 +118,16 @@ def profile(events: DataFrame, top_keywords: int = 10) -> DataFrame:
     grouped = totals.withColumn("alone", F.when(~is_keyword, F.col("item")))
     leading = top(grouped, top_keywords, [F.desc("count"), F.asc("item")], ["report", "alone"])
     return leading.select(F.lit(_REPORTS)[F.col("report")].alias("report"), "item", "count")
+
+
+def ordered_profile(events: DataFrame) -> DataFrame:
+    """``profile`` with each row's ``position`` in its report: hours ascend, and counts descend."""
+    rank = F.when(F.col("report") == "hour", F.col("item").cast("int")).otherwise(-F.col("count"))
+    reports = OrderedGroups(materialise(profile(events), "profile"), ["report"], [rank, F.col("item")])
+    numbered = reports.scan(position=sum_before(F.lit(1))).rows()
+    return numbered.withColumn("position", F.col("position") + 1)
+
+
+def separate_reports(ordered: DataFrame) -> dict[str, DataFrame]:
+    """The four reports of an ``ordered_profile`` by name, each in reading order."""
+    return {name: ordered.where(F.col("report") == name).orderBy("position") for name in _REPORTS}

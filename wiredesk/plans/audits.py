@@ -46,6 +46,7 @@ def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     match = DeliveryMatch(
         stream_spread(spark, data_dir, "ingest_requests"),
         stream_spread(spark, data_dir, "topic_records"),
+        read_table(spark, data_dir, "topic_records").agg(F.collect_set("partition_id")).first()[0],
         new_workspace(spark, "delivery"),
     )
     return match.close().verdicts()

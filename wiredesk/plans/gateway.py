@@ -1,8 +1,9 @@
 """Requests at the gateway: replies, rejects, counters and the events that get through."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wiredesk.jobs.gateway import Gateway, KnownIds, lost_events, store_rejects
+from wiredesk.jobs.gateway import Gateway, KnownIds, republish_lost, store_rejects
 from wiredesk.operators import admission
 from wiredesk.operators.decode import decode_records
 from wiredesk.operators.sentiment import LexiconScorer
@@ -11,7 +12,7 @@ from wiredesk.sources.files import new_workspace
 from wiredesk.sources.inputs import read_spread, read_table, stream_spread
 from wiredesk.sources.json_lines import EventFolder
 from wiredesk.sources.topic import FolderTopic
-from wiredesk.streaming.gateway import live_counters, publish_accepted
+from wiredesk.streaming.gateway import LiveGateway, live_counters
 from wiredesk.streaming.sentiment import sentiment_by_source
 
 
@@ -19,7 +20,8 @@ def gateway_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the requests, publish each new event to a topic, and return every reply."""
     folder = new_workspace(spark, "gateway")
     gateway = Gateway(spark, folder, FolderTopic(spark, f"{folder}/topic"))
-    return gateway.ingest(read_spread(spark, data_dir, "ingest_requests")).replies()
+    replies = gateway.ingest(read_spread(spark, data_dir, "ingest_requests")).replies()
+    return replies.drop("status_code", "details")
 
 
 def gateway_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,14 +58,10 @@ def ingest_drop_known(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lost_event_republish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the accepted events that never reached the topic, and return them as published."""
-    lost = lost_events(
-        read_spread(spark, data_dir, "ingest_requests"),
-        read_spread(spark, data_dir, "topic_records"),
-    )
+    """Repair a copy of the topic with the accepted events that never reached it; return those."""
     topic = FolderTopic(spark, new_workspace(spark, "topic"))
-    topic.publish(0, lost)
-    return decode_records(topic.read()).select(*EVENT_FIELDS)
+    read_spread(spark, data_dir, "topic_records").write.parquet(topic.path)
+    return republish_lost(read_spread(spark, data_dir, "ingest_requests"), topic)
 
 
 def requests_to_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +78,20 @@ def stream_gateway_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gateway over the request stream, and return the events that it published."""
     folder = new_workspace(spark, "gateway")
     topic = FolderTopic(spark, f"{folder}/topic")
-    publish_accepted(stream_spread(spark, data_dir, "ingest_requests"), topic, folder).catch_up()
+    LiveGateway(stream_spread(spark, data_dir, "ingest_requests"), topic, folder).job.catch_up()
     return decode_records(topic.read()).select(*EVENT_FIELDS)
 
 
+def stream_gateway_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live gateway, and return its stored replies together with its four counters."""
+    folder = new_workspace(spark, "gateway")
+    requests = stream_spread(spark, data_dir, "ingest_requests")
+    gateway = LiveGateway(requests, FolderTopic(spark, f"{folder}/topic"), folder)
+    replies = gateway.job.catch_up().result().drop("outcome")
+    metrics = gateway.counters().withColumn("report", F.lit("metrics"))
+    return replies.select(F.lit("reply").alias("report"), "*").unionByName(metrics, True)
+
+
 def stream_gateway_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the gateway's counters per agent and hour from the request stream."""
     requests = stream_spread(spark, data_dir, "ingest_requests")

@@ -53,3 +53,10 @@ STREAM_GATEWAY_COUNTERS = f"""
 WITH {REQUESTS}
 SELECT agent, date_trunc('hour', received_at) AS hour_start, {_COUNTERS}
 FROM requests GROUP BY ALL"""
+
+STREAM_GATEWAY_REPLIES = f"""
+SELECT 'reply' AS report, request_id, id, if(outcome = 'invalid', 422, 200) AS status_code, status,
+    message, reasons AS details
+FROM ({GATEWAY_INGEST}) LEFT JOIN ({REQUEST_REJECT_REASONS}) USING (request_id)
+UNION ALL BY NAME
+SELECT 'metrics' AS report, * FROM ({INGEST_COUNTERS})"""

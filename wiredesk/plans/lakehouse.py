@@ -1,25 +1,32 @@
 """From bronze to silver, and the upkeep of both tables."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import UTC, date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiredesk import schemas
+from wiredesk.functions.times import utc_date
 from wiredesk.jobs import silver
-from wiredesk.jobs.compaction import FILE_BYTES, compact, compacted_table
+from wiredesk.jobs.compaction import FILE_BYTES, compact
+from wiredesk.jobs.retention import dated_bronze, expire
+from wiredesk.jobs.takedown import withdraw_from_archive, withdraw_from_table
 from wiredesk.operators.quality import account_for_rows
 from wiredesk.operators.versions import version_history
-from wiredesk.session import parallelism
+from wiredesk.session import parallelism, side_by_side
 from wiredesk.sinks.table import Table, stored
 from wiredesk.sources.files import new_workspace
 from wiredesk.sources.inputs import read_table, stream_spread, stream_table, table_path
+from wiredesk.sources.json_lines import lay_out_archive
 from wiredesk.streaming.bronze import land_topic
 from wiredesk.streaming.silver import feed_silver
 
 EXPORT_FROM, EXPORT_TO = date(2025, 2, 25), date(2025, 3, 3)
 BACKFILL_DATES = (date(2025, 3, 4), date(2025, 3, 5))
+RETENTION_CUTOFF = datetime(2025, 3, 6, tzinfo=UTC)
+WITHDRAWN_OUTLET = "Zezezonth Börsenblick"
 _SMALL_FILES_PER_TASK = 8
 
 
@@ -109,7 +116,39 @@ def bronze_compaction(
     rows_per_file = bronze.count() // (_SMALL_FILES_PER_TASK * parallelism(spark)) + 1
     bronze.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/bronze")
     scattered = Table(spark, f"{folder}/bronze", schemas.BRONZE).read()
-    return compact(scattered, compacted_table(spark, f"{folder}/compacted"), file_bytes)
+    return compact(scattered, f"{folder}/compacted", file_bytes)
+
+
+def bronze_retention(
+    spark: SparkSession, data_dir: str, cutoff: datetime = RETENTION_CUTOFF
+) -> DataFrame:
+    """Expire old bronze rows; return the table, with the old rows ``held`` until silver has them."""
+    folder = new_workspace(spark, "retention")
+    bronze = _store_bronze(read_table(spark, data_dir, "bronze_news"), folder)
+    expire(bronze, read_table(spark, data_dir, "silver_history"), f"{folder}/quarantine", cutoff)
+    return bronze.read().drop("ingest_date").withColumn("held", F.col("ingested_at") < cutoff)
+
+
+def source_takedown(
+    spark: SparkSession, data_dir: str, outlet: str = WITHDRAWN_OUTLET
+) -> DataFrame:
+    """Withdraw an outlet from bronze, silver and the archive, and account for what was removed."""
+    folder = new_workspace(spark, "takedown")
+    bronze, history, _ = side_by_side(
+        spark,
+        lambda: _store_bronze(read_table(spark, data_dir, "bronze_news"), folder),
+        lambda: _store_silver(read_table(spark, data_dir, "silver_history"), folder),
+        lambda: lay_out_archive(read_table(spark, data_dir, "archive_lines"), f"{folder}/archive"),
+    )
+    accounts = side_by_side(
+        spark,
+        lambda: withdraw_from_table(bronze, outlet),
+        lambda: withdraw_from_table(history, outlet),
+        lambda: withdraw_from_archive(spark, f"{folder}/archive", outlet),
+    )
+    stores = zip(("bronze", "silver", "archive"), accounts)
+    named = [account.select(F.lit(store).alias("store"), "*") for store, account in stores]
+    return reduce(DataFrame.union, named)
 
 
 def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +157,12 @@ def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(history, new_workspace(spark, "history"))
 
 
+def _store_bronze(rows: DataFrame, folder: str) -> Table:
+    table = dated_bronze(rows.sparkSession, f"{folder}/bronze")
+    table.create(rows.withColumn("ingest_date", utc_date("ingested_at")))
+    return table
+
+
 def _store_silver(events: DataFrame, folder: str) -> Table:
     table = silver.silver_table(events.sparkSession, f"{folder}/silver")
     table.create(events)

@@ -1,6 +1,6 @@
 """The results of the lakehouse plans in DuckDB SQL."""
 
-from wiredesk.plans.common_sql import BRONZE, EARLIEST, FIT, RECORDS, SILVER
+from wiredesk.plans.common_sql import BRONZE, EARLIEST, FIT, RECORDS, SILVER, decoded
 
 _COLUMNS = "id, headline, source, timestamp, event_date"
 
@@ -72,6 +72,25 @@ SELECT {_COLUMNS} FROM silver WHERE event_date BETWEEN '2025-02-25' AND '2025-03
 
 BRONZE_COMPACTION = f"WITH {BRONZE} SELECT *, ingested_at::DATE AS ingest_date FROM bronze"
 
+BRONZE_RETENTION = f"""
+WITH {BRONZE}
+SELECT *, ingested_at < '2025-03-06' AS held FROM bronze b
+WHERE NOT held
+    OR ({FIT} AND NOT EXISTS (FROM silver_history s WHERE s.id IS NOT DISTINCT FROM b.id))"""
+
+SOURCE_TAKEDOWN = rf"""
+WITH {BRONZE},
+stored AS (
+    SELECT 'bronze' AS store, ingested_at::DATE::VARCHAR AS unit, source FROM bronze
+    UNION ALL SELECT 'silver', event_date::VARCHAR, source FROM silver_history
+    UNION ALL SELECT 'archive', file_name, source
+    FROM ({decoded("SELECT file_name, line AS text FROM archive_lines")}))
+SELECT store, unit,
+    count(*) FILTER (regexp_full_match(lower(source), '[\s\pZ]*zezezonth börsenblick[\s\pZ]*'))
+        AS removed,
+    count(*) - removed AS remaining
+FROM stored GROUP BY store, unit"""
+
 EVENT_VERSION_HISTORY = f"""
 WITH {BRONZE},
 starts AS (

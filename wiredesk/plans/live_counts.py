@@ -2,17 +2,22 @@
 
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wiredesk import schemas
 from wiredesk.operators.decode import decode_records
+from wiredesk.operators.sentiment import LexiconScorer
+from wiredesk.plans.topic import READER_JOINS, READER_STOPS
 from wiredesk.sources.files import new_workspace
 from wiredesk.sources.inputs import read_table, stream_spread, stream_table
 from wiredesk.streaming import counts
 from wiredesk.streaming.bounded_dedup import dedup_within
-from wiredesk.streaming.job import StreamJob, run_together
+from wiredesk.streaming.job import StreamJob, attach_jobs, run_together
 from wiredesk.streaming.replay import Inbox, cut_at
+from wiredesk.streaming.sentiment import sentiment_by_source
 
 # The half hour in which senders posted earlier events again. Deliveries are cut around it.
 RESEND_BEGINS = datetime(2025, 3, 10, 14, 30, tzinfo=UTC)
@@ -24,9 +29,30 @@ def stream_source_and_window_counts(spark: SparkSession, data_dir: str) -> DataF
     events = decode_records(stream_spread(spark, data_dir, "topic_records"))
     sources, windows = counts.source_and_window_counts(events, new_workspace(spark, "counts"))
     run_together(sources, windows, availableNow=True)
-    per_hour = windows.result().select(F.lit("windows").alias("report"), "*").drop("window_end")
-    per_source = sources.result().withColumn("report", F.lit("sources"))
-    return per_hour.unionByName(per_source, allowMissingColumns=True)
+    return _reports(windows=windows, sources=sources)
+
+
+def stream_counts_from_latest(
+    spark: SparkSession,
+    data_dir: str,
+    joins: datetime = READER_JOINS,
+    stops: datetime = READER_STOPS,
+) -> DataFrame:
+    """Attach the sentiment, source and window counts at the topic's end, stop and resume them."""
+    folder = new_workspace(spark, "from-latest")
+    scorer = LexiconScorer(read_table(spark, data_dir, "sentiment_lexicon"))
+    topic = Inbox(spark, f"{folder}/topic", schemas.TOPIC_RECORD)
+
+    def make_jobs(records: DataFrame) -> list[StreamJob]:
+        by_tone = sentiment_by_source(records, scorer, f"{folder}/sentiment")
+        return [*counts.source_and_window_counts(decode_records(records), folder), by_tone]
+
+    for arrived in cut_at(read_table(spark, data_dir, "topic_records"), "broker_time", [joins, stops]):
+        topic.deliver(arrived)
+        sources, windows, sentiment = attach_jobs(topic.stream, make_jobs, from_latest=True)
+        run_together(sources, windows, sentiment, availableNow=True)
+    reports = _reports(windows=windows, sources=sources, sentiment=sentiment)
+    return reports.select("report", "window_start", "source", "sentiment", "count")
 
 
 def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,29 +67,41 @@ def stream_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.keyword_board(events, new_workspace(spark, "keywords")).catch_up().result()
 
 
-def stream_update_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_update_changelog(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = (RESEND_BEGINS, RESEND_ENDS)
+) -> DataFrame:
     """Log the running counts per source that each of three deliveries changed."""
     log = _play(
         read_table(spark, data_dir, "bronze_news").select("ingested_at", "source"),
-        [RESEND_BEGINS, RESEND_ENDS],
+        cuts,
         lambda events, folder: counts.count_changelog(events, ["source"], folder),
     )
     return log.select((F.col("batch") + 1).alias("delivery"), "source", "count")
 
 
-def stream_late_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_window_counts(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = (RESEND_BEGINS,)
+) -> DataFrame:
     """Append final hourly counts over two deliveries, dropping rows for hours already closed."""
     bronze = read_table(spark, data_dir, "bronze_news").select("ingested_at", "source", "timestamp")
-    return _play(bronze, [RESEND_BEGINS], counts.closed_windows)
+    return _play(bronze, cuts, counts.closed_windows)
 
 
-def stream_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_bounded(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = (RESEND_BEGINS,)
+) -> DataFrame:
     """De-duplicate two deliveries, remembering ids for ten minutes of event time."""
-    emitted = _play(read_table(spark, data_dir, "bronze_news"), [RESEND_BEGINS], dedup_within)
+    emitted = _play(read_table(spark, data_dir, "bronze_news"), cuts, dedup_within)
     delivery = (F.col("batch") + 1).alias("delivery")
     return emitted.select(delivery, "id", "arrival_seq", "headline", "source", "timestamp")
 
 
+def _reports(**jobs: StreamJob) -> DataFrame:
+    """The jobs' results in one table, with each job's name as ``report``."""
+    named = [job.result().select(F.lit(name).alias("report"), "*") for name, job in jobs.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named).drop("window_end")
+
+
 def _play(
     bronze: DataFrame, cuts: Sequence[datetime], make_job: Callable[[DataFrame, str], StreamJob]
 ) -> DataFrame:

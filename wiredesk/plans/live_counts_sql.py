@@ -1,6 +1,6 @@
 """The results of the streaming count plans in DuckDB SQL."""
 
-from wiredesk.plans.common_sql import BRONZE, KEYWORD, RECORDS
+from wiredesk.plans.common_sql import BRONZE, KEYWORD, RECORDS, scored
 
 _EARLY = "ingested_at < '2025-03-10 14:30:00'"
 _WATERMARK = "date_trunc('millisecond', max(timestamp)) - INTERVAL 10 MINUTE"
@@ -13,6 +13,24 @@ GROUP BY ALL
 UNION ALL
 SELECT 'sources', NULL, source, count(*) FROM records GROUP BY source"""
 
+STREAM_COUNTS_FROM_LATEST = f"""
+WITH {RECORDS},
+seen AS (
+    SELECT *, broker_time < '2025-03-20' AS early, date_trunc('hour', timestamp) AS hour_start
+    FROM records WHERE broker_time >= '2025-03-18')
+SELECT 'windows' AS report, hour_start AS window_start, source, NULL::VARCHAR AS sentiment,
+    count(*) AS count
+FROM seen
+WHERE hour_start + INTERVAL 1 HOUR <= (SELECT {_WATERMARK} FROM seen)
+    AND (early
+        OR (hour_start + INTERVAL 1 HOUR <= (SELECT {_WATERMARK} FROM seen WHERE early)) IS NOT TRUE)
+GROUP BY hour_start, source
+UNION ALL
+SELECT 'sources', NULL, source, NULL, count(*) FROM seen GROUP BY source
+UNION ALL
+SELECT 'sentiment', NULL, source, sentiment, count(*) FROM ({scored("seen")})
+GROUP BY source, sentiment"""
+
 STREAM_SLIDING_COUNTS = f"""
 WITH {BRONZE}
 SELECT time_bucket(INTERVAL 15 MINUTE, timestamp) - to_minutes(back) AS window_start,

@@ -36,12 +36,11 @@ def stream_learned_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("partition_id", "record_offset", "source", "headline", "sentiment")
 
 
-def pretrained_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every bronze headline with a model trained beforehand; a failure gives neutral.
+def model_headline_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every bronze headline with a learned model, and say which model that was.
 
-    ``spark.wiredesk.languageModel`` names the language model. No weights ship with this package:
-    without that setting the naive Bayes model, trained on the human labels, stands in. The
-    ``model`` column says which one gave the labels.
+    It is naive Bayes, trained on the human labels, unless ``spark.wiredesk.languageModel`` names a
+    language model of your own. A failure on a headline gives neutral.
     """
     name = spark.conf.get(LANGUAGE_MODEL_SETTING, None)
     if name:

@@ -1,12 +1,15 @@
 """Profiles of the archive, bronze and silver: exact ones, and ones from sketches."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wiredesk.operators import profile, sketches
 from wiredesk.sinks.table import stored
 from wiredesk.sources.files import new_workspace
-from wiredesk.sources.inputs import read_table
+from wiredesk.sources.inputs import read_table, stream_spread
 from wiredesk.sources.json_lines import lay_out_archive, read_archive
+from wiredesk.streaming.archive import archive_topic
 
 
 def archive_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +19,15 @@ def archive_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile(read_archive(spark, folder))
 
 
+def topic_to_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the topic, each id once, and store the archive's four reports in reading order."""
+    folder = new_workspace(spark, "archive")
+    archive_topic(stream_spread(spark, data_dir, "topic_records"), folder).catch_up()
+    ordered = profile.ordered_profile(read_archive(spark, f"{folder}/lines"))
+    reports = profile.separate_reports(ordered).items()
+    return reduce(DataFrame.union, [stored(rows, f"{folder}/{name}") for name, rows in reports])
+
+
 def events_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the sources in bronze by their number of events."""
     return profile.events_per_source(read_table(spark, data_dir, "bronze_news"))

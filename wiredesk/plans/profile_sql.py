@@ -1,9 +1,8 @@
 """The results of the exact profile plans in DuckDB SQL."""
 
-from wiredesk.plans.common_sql import BRONZE, KEYWORD, LINES, SILVER, normalised, uuid
+from wiredesk.plans.common_sql import BRONZE, KEYWORD, LINES, RECORDS, SILVER, normalised, uuid
 
-ARCHIVE_PROFILE = f"""
-WITH {LINES}
+_REPORTS = f"""
 SELECT 'source' AS report, source AS item, count(*) AS count FROM lines GROUP BY source
 UNION ALL
 SELECT 'hour', hour(timestamp)::VARCHAR AS item, count(*) FROM lines GROUP BY item
@@ -13,6 +12,19 @@ UNION ALL
 (SELECT 'keyword', keyword, count(*) AS count FROM (SELECT {KEYWORD} FROM lines)
  GROUP BY keyword ORDER BY count DESC, keyword LIMIT 10)"""
 
+ARCHIVE_PROFILE = f"WITH {LINES} {_REPORTS}"
+
+TOPIC_TO_PROFILE = f"""
+WITH {RECORDS},
+lines AS (
+    SELECT * FROM records WHERE readable
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY broker_time, partition_id, record_offset) = 1)
+SELECT *, row_number() OVER (
+    PARTITION BY report
+    ORDER BY if(report = 'hour', TRY_CAST(item AS INT), -count) NULLS FIRST, item NULLS FIRST
+) AS position
+FROM ({_REPORTS})"""
+
 EVENTS_PER_SOURCE = """
 SELECT source, count(*) AS count,
     row_number() OVER (ORDER BY count(*) DESC, source NULLS FIRST) AS position

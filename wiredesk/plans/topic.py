@@ -14,7 +14,8 @@ from wiredesk.sources.inputs import read_spread, read_table, stream_spread
 from wiredesk.sources.json_lines import lay_out_archive, stream_archive
 from wiredesk.sources.topic import FolderTopic
 from wiredesk.streaming.archive import archive_topic
-from wiredesk.streaming.bronze import land_topic, load_archive, skip_backlog
+from wiredesk.streaming.bronze import land_topic, load_archive
+from wiredesk.streaming.job import attach_jobs
 from wiredesk.streaming.replay import Inbox, cut_at
 
 # When the late-joining reader first starts, when it is stopped, and when it starts again.
@@ -22,6 +23,10 @@ READER_JOINS = datetime(2025, 3, 18, tzinfo=UTC)
 READER_STOPS = datetime(2025, 3, 20, tzinfo=UTC)
 READER_RESUMES = datetime(2025, 3, 22, tzinfo=UTC)
 
+# The fields that producers have begun to send, and when bronze starts to take them.
+NEW_FIELDS = "lang string, origin struct<id string, hops bigint>"
+BRONZE_WIDENS = datetime(2025, 3, 21, tzinfo=UTC)
+
 
 def payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every record, telling empty, malformed, incomplete and complete payloads apart."""
@@ -30,7 +35,8 @@ def payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the events of all partitions by arrival, as the reports on bronze need them."""
-    return in_arrival_order(decode_records(read_spread(spark, data_dir, "topic_records")))
+    numbered = in_arrival_order(decode_records(read_spread(spark, data_dir, "topic_records")))
+    return numbered.drop("partition_id", "record_offset")
 
 
 def topic_strict_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +48,7 @@ def topic_strict_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay silver onto a topic, and return the written payloads with the values in them."""
     topic = FolderTopic(spark, new_workspace(spark, "topic"))
-    topic.publish(0, read_table(spark, data_dir, "silver_history"))
+    topic.publish(read_table(spark, data_dir, "silver_history"))
     written = topic.read().select(F.col("payload").cast("string"))
     return with_posted(written, F.col("payload")).select(
         "posted.id",
@@ -67,6 +73,18 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up().result().select(*schemas.EVENT_FIELDS)
 
 
+def bronze_schema_evolution(
+    spark: SparkSession, data_dir: str, added: str = NEW_FIELDS, widens: datetime = BRONZE_WIDENS
+) -> DataFrame:
+    """Restart a running bronze job with more fields, and return old and new rows as one table."""
+    folder = new_workspace(spark, "widening")
+    topic = Inbox(spark, f"{folder}/topic", schemas.TOPIC_RECORD)
+    paths = f"{folder}/bronze", f"{folder}/progress"
+    earlier, later = cut_at(read_spread(spark, data_dir, "topic_records"), "broker_time", [widens])
+    topic.play([earlier], land_topic(topic.stream, *paths))
+    return topic.play([later], land_topic(topic.stream, *paths, added=added)).drop("broker_time")
+
+
 def stream_start_from_latest(
     spark: SparkSession,
     data_dir: str,
@@ -81,10 +99,11 @@ def stream_start_from_latest(
     folder = new_workspace(spark, "from-latest")
     records = read_table(spark, data_dir, "topic_records")
     topic = Inbox(spark, f"{folder}/topic", schemas.TOPIC_RECORD)
-    job = land_topic(topic.stream, f"{folder}/bronze", f"{folder}/progress")
+    paths = f"{folder}/bronze", f"{folder}/progress"
     backlog, *later = cut_at(records, "broker_time", [joins, stops, resumes])
     topic.deliver(backlog)
-    landed = topic.play(later, skip_backlog(job)).select("partition_id", "record_offset")
+    (job,) = attach_jobs(topic.stream, lambda stream: [land_topic(stream, *paths)], from_latest=True)
+    landed = topic.play(later, job).select("partition_id", "record_offset")
     both = landed.unionByName(records.select("partition_id"), allowMissingColumns=True)
     return both.groupBy("partition_id").agg(
         (F.count_if(F.isnull("record_offset")) - F.count("record_offset")).alias("skipped"),

@@ -43,6 +43,14 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY broker_time, partition_id, r
 
 BRONZE_INGEST = f"WITH {RECORDS} SELECT id, headline, source, timestamp FROM records"
 
+BRONZE_SCHEMA_EVOLUTION = f"""
+WITH {RECORDS}
+SELECT partition_id, record_offset, id, headline, source, timestamp,
+    wide->>'$.lang' AS lang, wide->>'$.origin.id' AS origin_id,
+    CASE WHEN json_type(wide, '$.origin.hops') IN ('BIGINT', 'UBIGINT')
+        THEN TRY_CAST(wide->>'$.origin.hops' AS BIGINT) END AS origin_hops
+FROM (SELECT *, if(broker_time >= '2025-03-21', doc, NULL) AS wide FROM records)"""
+
 STREAM_START_FROM_LATEST = f"""
 WITH {RECORDS},
 marked AS (

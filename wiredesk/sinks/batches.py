@@ -5,8 +5,9 @@ table's path sees all of it or none. Like Spark's own stream checkpoints, this r
 system whose renames are atomic. Numbers run from 0 without gaps, like those of micro-batches.
 """
 
+import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,23 +44,37 @@ class BatchTable:
         return bisect_left(range(beyond), True, lo=(beyond + 1) // 2, key=lambda n: not self.has(n))
 
     def write(self, batch: int, rows: DataFrame) -> None:
-        """Store a batch unless it is there already."""
-        writer = rows.select(*as_struct(self.schema).names).write
+        """Store a batch unless it is there already. One writer must own all the numbers."""
         if self.has(batch):
             # A stream commits its state only when the batch is computed.
-            writer.format("noop").mode("append").save()
-            return
-        staged = files.unused_path(self.path, "_staged")
-        writer = writer.format(self.format).options(**format_options(self.format))
-        writer.partitionBy(*self.partition_by).save(staged)
-        files.move(self.spark, staged, self._folder(batch))
+            rows.write.format("noop").mode("append").save()
+        else:
+            files.move(self.spark, self._staged(rows), self._folder(batch))
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Store rows as the next batch and return them as stored."""
         batch = self.next_batch()
-        self.write(batch, rows)
+        files.move(self.spark, self._staged(rows), self._folder(batch))
         return self.read_batch(batch)
 
+    def add_once(self, name: str | None, rows_of: Callable[[int], DataFrame]) -> None:
+        """Store the next batch, made from its number, unless one of this name is stored already.
+
+        This is for writers that take turns and don't know each other's numbers. A batch without a
+        name is always new.
+        """
+        name = name or uuid.uuid4().hex
+        # The name inside a batch is the proof. The numbers tried only say where to look for it.
+        tried, proof = f"{self.path}/_tried/{name}", f"_named-{name}"
+        earlier = (self._folder(int(batch)) for batch in files.names_in(self.spark, tried))
+        if any(files.exists(self.spark, f"{folder}/{proof}") for folder in earlier):
+            return
+        batch = self.next_batch()
+        staged = self._staged(rows_of(batch))
+        files.make_folder(self.spark, f"{staged}/{proof}")
+        files.make_folder(self.spark, f"{tried}/{batch}")
+        files.move(self.spark, staged, self._folder(batch))
+
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return self.read_numbered().drop("batch")
@@ -84,6 +99,12 @@ class BatchTable:
         options = {**format_options(self.format), "basePath": self.path}
         return self.spark.read.load(folders, self.format, schema, **options)
 
+    def _staged(self, rows: DataFrame) -> str:
+        staged = files.unused_path(self.path, "_staged")
+        writer = rows.select(*as_struct(self.schema).names).write.format(self.format)
+        writer.options(**format_options(self.format)).partitionBy(*self.partition_by).save(staged)
+        return staged
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
@@ -125,14 +146,14 @@ class KeyedTable:
 
     def increase(self, batch: int, amounts: DataFrame) -> None:
         """Add amounts, in any number of rows per key, to the stored counters."""
-        stored = self.read_before(batch).withColumn("changed", F.lit(False))
-        added = amounts.select(*self._keys, *self._values, F.lit(True).alias("changed"))
-        totals = [F.sum(name).alias(name) for name in self._values]
-        summed = (
-            stored.unionByName(added)
-            .groupBy(*self._keys)
-            .agg(*totals, F.bool_or("changed").alias("changed"))
-        )
+        stored = self._batches.read_numbered(_since_full_copy(batch))
+        both = stored.unionByName(amounts.select(*self._keys, *self._values), True)
+        is_added = F.isnull("batch")
+        totals = [
+            (F.zeroifnull(F.max_by(name, "batch")) + F.sum(F.when(is_added, F.col(name)))).alias(name)
+            for name in self._values
+        ]
+        summed = both.groupBy(*self._keys).agg(*totals, F.bool_or(is_added).alias("changed"))
         self.upsert(batch, summed.where("changed"))
 
     def _newest(self, versions: DataFrame) -> DataFrame:

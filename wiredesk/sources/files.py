@@ -5,6 +5,7 @@ Nothing here, or anywhere else in the package, deletes a file.
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def remembered(spark: SparkSession, folder: str, choose: Callable[[], object]) -> str:
+    """A short value that is chosen on the first call for this folder, and kept in it as a name."""
+    if not names_in(spark, folder):
+        make_folder(spark, f"{folder}/{choose()}")
+    return min(names_in(spark, folder))
+
+
 def move(spark: SparkSession, path: str, new_path: str) -> None:
     """Rename a folder. The new name must be free, and its parent must exist."""
     system, location = _locate(spark, path)

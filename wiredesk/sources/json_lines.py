@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wiredesk import schemas
-from wiredesk.functions.times import floor_div
 from wiredesk.operators.decode import decode_events
 from wiredesk.sinks.batches import BatchTable
 from wiredesk.sources import files
 
-_LINES_PER_PART = 100_000
-
 
 @dataclass(frozen=True)
 class EventFolder:
@@ -26,9 +23,9 @@ class EventFolder:
         """Every event published so far."""
         return self._table().read()
 
-    def publish(self, batch: int, events: DataFrame) -> None:
-        """Append events, once per batch number."""
-        self._table().write(batch, events)
+    def publish(self, events: DataFrame, name: str | None = None) -> None:
+        """Append events, once per batch name."""
+        self._table().add_once(name, lambda batch: events)
 
     def _table(self) -> BatchTable:
         return BatchTable(self.spark, self.path, schemas.EVENT, format="json")
@@ -40,11 +37,23 @@ def lay_out_archive(lines: DataFrame, folder: str) -> None:
     Each file becomes a folder ``file_name=NAME`` of ordered parts, so that several tasks can
     share a large one.
     """
-    parts = lines.repartition("file_name", floor_div(F.col("line_no"), _LINES_PER_PART))
+    parts = lines.repartitionByRange("file_name", "line_no")
     ordered = parts.sortWithinPartitions("file_name", "line_no").select("file_name", "line")
     ordered.write.partitionBy("file_name").text(folder)
 
 
+def read_laid_out(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line that ``lay_out_archive`` wrote, with a ``line_no`` that sorts them as stored."""
+    text = spark.read.schema("value string, file_name string").text(folder, lineSep="\n")
+    place = F.struct(
+        F.col("_metadata.file_path").alias("part"),
+        F.col("_metadata.file_block_start"),
+        F.monotonically_increasing_id(),
+    )
+    lines = text.select(F.nvl("file_name", F.lit("")), place, "value")
+    return lines.toDF("file_name", "line_no", "line")
+
+
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Decode each non-blank line under a folder, keeping its ``file_name`` and ``line``.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wiredesk import schemas
 from wiredesk.functions.json_text import event_json
 from wiredesk.sinks.batches import BatchTable
+from wiredesk.sources import files
 from wiredesk.sources.inputs import stream_parquet
 
 # Where the feed is published unless told otherwise.
@@ -48,7 +49,7 @@ class KafkaTopic:
         """The records as a stream."""
         return from_kafka(self.spark.readStream.format("kafka").load(**self.reader_options()))
 
-    def publish(self, batch: int, events: DataFrame) -> None:
+    def publish(self, events: DataFrame, name: str | None = None) -> None:
         """Send events as keyless JSON. A batch that is sent again arrives again."""
         client = {k: v for k, v in self.reader_options().items() if k.startswith("kafka.")}
         writer = events.select(event_json().alias("value")).write.format("kafka")
@@ -72,18 +73,27 @@ class FolderTopic:
         """The records as a stream."""
         return stream_parquet(self.spark, self.path, schemas.TOPIC_RECORD, **self.options)
 
-    def publish(self, batch: int, events: DataFrame) -> None:
-        """Store events as keyless JSON, once per batch number. Each task writes one partition."""
+    def publish(self, events: DataFrame, name: str | None = None) -> None:
+        """Store events as keyless JSON, once per batch name. Each task writes one partition."""
+        first = int(files.remembered(self.spark, f"{self.path}/_first-offset", self._next_offset))
         row_in_task = F.monotonically_increasing_id().bitwiseAND(_OFFSETS_PER_BATCH - 1)
-        records = events.select(
-            F.spark_partition_id().cast("bigint").alias("partition_id"),
-            (row_in_task + batch * _OFFSETS_PER_BATCH).alias("record_offset"),
-            F.lit(TOPIC_NAME).alias("topic"),
-            F.current_timestamp().alias("broker_time"),
-            F.lit(None).cast("binary").alias("record_key"),
-            event_json().cast("binary").alias("payload"),
-        )
-        BatchTable(self.spark, self.path, schemas.TOPIC_RECORD).write(batch, records)
+
+        def records(batch: int) -> DataFrame:
+            return events.select(
+                F.spark_partition_id().cast("bigint").alias("partition_id"),
+                (row_in_task + first + batch * _OFFSETS_PER_BATCH).alias("record_offset"),
+                F.lit(TOPIC_NAME).alias("topic"),
+                F.current_timestamp().alias("broker_time"),
+                F.lit(None).cast("binary").alias("record_key"),
+                event_json().cast("binary").alias("payload"),
+            )
+
+        BatchTable(self.spark, self.path, schemas.TOPIC_RECORD).add_once(name, records)
+
+    def _next_offset(self) -> int:
+        if not files.names_in(self.spark, self.path):
+            return 0
+        return self.read().agg(F.zeroifnull(F.max("record_offset") + 1)).first()[0]
 
 
 def open_topic(spark: SparkSession, address: str | None = None) -> KafkaTopic | FolderTopic:

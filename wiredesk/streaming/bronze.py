@@ -1,39 +1,33 @@
 """Landing events in bronze unchecked, from the topic or from archive files."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wiredesk import schemas
-from wiredesk.operators.decode import decode_records
+from wiredesk.functions.json_text import utf8_text
+from wiredesk.operators.decode import decode_records, with_fields
 from wiredesk.session import cached
 from wiredesk.sinks.batches import BatchTable
 from wiredesk.sinks.table import Table, as_struct
-from wiredesk.sources import files
 from wiredesk.streaming.job import StreamJob
 
 LANDED = f"{schemas.TOPIC_POSITION}, broker_time timestamp, {schemas.EVENT}"
 
 
-def land_topic(records: DataFrame, path: str, progress: str, format: str = "parquet") -> StreamJob:
-    """Append every record's decoded event, with its position on the topic, exactly once."""
-    table = Table(records.sparkSession, path, LANDED, format=format)
-    events = decode_records(records).select(*as_struct(LANDED).names)
-    return StreamJob(events, table, progress, table.read)
-
+def land_topic(
+    records: DataFrame, path: str, progress: str, format: str = "parquet", added: str | None = None
+) -> StreamJob:
+    """Append every record's decoded event, with its position on the topic, exactly once.
 
-def skip_backlog(job: StreamJob) -> StreamJob:
-    """On a stateless job's first start, mark all that has arrived as done without reading it.
-
-    Later starts resume from the saved progress, so nothing that comes during a stop is missed.
+    ``added`` declares further fields, such as ``lang string, origin struct<hops bigint>``. It may
+    grow at a restart: no stored row is rewritten, and earlier rows read as null in the new columns.
     """
-    spark, attached = job.stream.sparkSession, f"{job.progress}/attached"
-    if not files.exists(spark, attached) and not files.names_in(spark, f"{job.progress}/commits"):
-        replace(job, stream=job.stream.where(F.lit(False))).catch_up()
-        # An empty backlog commits no batch, so the first start needs a mark of its own.
-        files.make_folder(spark, attached)
-    return job
+    more = as_struct(added) if added else StructType()
+    decoded = decode_records(records).select(*as_struct(LANDED).names, "payload")
+    events = with_fields(decoded, utf8_text(F.col("payload")), more).drop("payload")
+    table = Table(records.sparkSession, path, events.schema, format=format)
+    return StreamJob(events, table, progress, table.read)
 
 
 def load_archive(lines: DataFrame, folder: str) -> StreamJob:

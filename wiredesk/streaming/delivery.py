@@ -1,12 +1,13 @@
 """Matching the request stream with the topic stream, to alert on events that don't come through."""
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.functions.times import MINUTE, micros
-from wiredesk.operators.admission import is_valid, uuid_records, validate
+from wiredesk.operators.admission import is_valid, validate, with_uuid
 from wiredesk.operators.ordered import OrderedGroups, last_before
 from wiredesk.sinks.batches import BatchTable
 from wiredesk.sinks.table import no_rows
@@ -21,17 +22,26 @@ _END_OF_TIME = 1 << 62
 class DeliveryMatch:
     """Gives each valid request one verdict: when its UUID reached the topic, or that it's overdue.
 
-    A request waits until every partition of the topic has moved past its deadline, or until
-    ``close`` is called. Arrivals are logged, so a request is judged rightly however late it comes.
+    A request waits until each of the topic's ``partitions`` has moved past its deadline, or until
+    ``close`` is called. A partition's records must come in the order of their broker times, and any
+    record moves it on, so a heartbeat keeps an idle one from holding verdicts back.
+
+    Arrivals are logged, so a request is judged rightly however late it comes.
     Spark's stream-stream join would drop such a request, and would pair every request with every
     record of a hot id.
     """
 
     def __init__(
-        self, requests: DataFrame, records: DataFrame, folder: str, wait: timedelta = 10 * MINUTE
+        self,
+        requests: DataFrame,
+        records: DataFrame,
+        partitions: Collection[int],
+        folder: str,
+        wait: timedelta = 10 * MINUTE,
     ):
         spark = requests.sparkSession
         self._wait = micros(wait)
+        self._partitions = set(partitions)
         self._arrivals = BatchTable(spark, f"{folder}/arrivals", _ARRIVAL)
         self._clocks = BatchTable(spark, f"{folder}/clocks", "partition_id bigint, at bigint")
         self._waiting = BatchTable(spark, f"{folder}/waiting", _ARRIVAL)
@@ -41,7 +51,7 @@ class DeliveryMatch:
         posted = validate(requests).where(is_valid())
         both = posted.select("id", F.unix_micros("received_at").alias("at"), "request_id")
         both = both.unionByName(
-            uuid_records(records).select(
+            with_uuid(records).select(
                 "id", F.unix_micros("broker_time").alias("at"), "partition_id", "record_offset"
             ),
             allowMissingColumns=True,
@@ -66,8 +76,9 @@ class DeliveryMatch:
         records = arrived.where(F.isnull("request_id")).select("partition_id", "at")
         newest = records.union(self._clocks.read_batch(batch - 1)).groupBy("partition_id")
         self._clocks.write(batch, newest.agg(F.max("at").alias("at")))
-        slowest = F.nvl(F.min("at"), F.lit(-_END_OF_TIME))
-        clock = self._clocks.read_batch(batch).agg(slowest).first()[0]
+        clocks = dict.fromkeys(self._partitions, -_END_OF_TIME)
+        clocks.update(self._clocks.read_batch(batch).collect())
+        clock = min(clocks.values(), default=-_END_OF_TIME)
 
         waiting = self._waiting.read_batch(batch - 1)
         unsettled = arrived.where(F.isnotnull("request_id")).union(waiting)
@@ -96,7 +107,8 @@ class DeliveryMatch:
         while back < logged and self._had_reached(logged - back - 1, first):
             back *= 4
         recent = self._arrivals.read_numbered(range(max(logged - back, 0), logged)).drop("batch")
-        return recent.where(F.isnull("request_id") & F.col("at").between(first, last))
+        is_record = F.isnull("request_id") & F.isnotnull("id")
+        return recent.where(is_record & F.col("at").between(first, last))
 
     def _had_reached(self, batch: int, instant: int) -> bool:
         return not self._clocks.read_batch(batch).where(F.col("at") >= instant).isEmpty()

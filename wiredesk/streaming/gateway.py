@@ -1,37 +1,46 @@
 """The gateway over a stream of requests. Accepted ids are remembered in Spark's state."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiredesk.functions.times import HOUR, period_start
-from wiredesk.jobs.gateway import REJECT, Publisher
+from wiredesk.jobs.gateway import Ledger, Publisher
 from wiredesk.operators import admission
 from wiredesk.session import cached
-from wiredesk.sinks.batches import BatchTable, KeyedTable
+from wiredesk.sinks.daily import DailyTable
 from wiredesk.streaming.first_seen import Batch, first_seen_job
 from wiredesk.streaming.job import StreamJob
 
 _KEYS = ("agent", "hour_start")
 
 
-def publish_accepted(requests: DataFrame, output: Publisher, folder: str) -> StreamJob:
-    """Publish each UUID's first valid request. Invalid ones go to ``rejects``, the job's result."""
-    rejects = BatchTable(requests.sparkSession, f"{folder}/rejects", REJECT)
+class LiveGateway(Ledger):
+    """One ``job`` that answers every request, publishes the accepted events and keeps the counters.
 
-    def hand_on(number: int, batch: Batch) -> None:
-        with cached(batch.mixed):
-            output.publish(number, batch.firsts(["request_id"]))
-            rejects.write(number, batch.rows().where(~admission.is_valid()))
+    Its batches are numbered by the stream, so it keeps them apart from a batch gateway's.
+    """
 
-    checked = admission.without_valid_bodies(admission.validate(requests))
-    progress = f"{folder}/progress"
-    return first_seen_job(checked, admission.is_valid(), hand_on, progress, rejects.read)
+    def __init__(self, requests: DataFrame, output: Publisher, folder: str):
+        super().__init__(requests.sparkSession, f"{folder}/live", output)
+        checked = admission.without_valid_bodies(admission.validate(requests))
+        progress = f"{folder}/live/progress"
+        self.job = first_seen_job(checked, admission.is_valid(), self._answer, progress, self.replies)
+
+    def _answer(self, number: int, batch: Batch) -> None:
+        with cached(batch.mixed):
+            self._checked.write(number, batch.rows())
+            narrow = replace(batch, mixed=batch.mixed.drop("body", "headline", "source", "agent"))
+            winners = narrow.firsts(["request_id"])
+            self._duplicates.write(number, admission.duplicate_requests(batch.rows(), winners))
+        self._carry_out(number)
 
 
 def live_counters(requests: DataFrame, folder: str) -> StreamJob:
     """Keep the four counters per agent and hour. An id is accepted once, whoever posts it."""
     schema = f"agent string, hour_start timestamp, {admission.COUNTERS}"
-    table = KeyedTable(requests.sparkSession, f"{folder}/counters", schema, _KEYS)
+    table = DailyTable(requests.sparkSession, f"{folder}/counters", schema, "hour_start")
     checked = admission.validate(requests).select(
         "request_id",
         "agent",
@@ -46,6 +55,6 @@ def live_counters(requests: DataFrame, folder: str) -> StreamJob:
             counters = admission.counters(
                 F.count_if(F.isnull("won")), F.count("won"), F.count_if(F.isnull("id"))
             )
-            table.increase(number, both.groupBy(*_KEYS).agg(*counters))
+            table.increase(number, both.groupBy(*_KEYS).agg(*counters), _KEYS)
 
     return first_seen_job(checked, F.isnotnull("id"), count, f"{folder}/progress", table.read)

@@ -1,9 +1,10 @@
 """Starting, draining and supervising streaming queries."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wiredesk.session import overridden
@@ -62,6 +63,12 @@ class StreamJob:
         run_together(self, availableNow=True)
         return self
 
+    def has_begun(self) -> bool:
+        """Whether an earlier start has fixed where in the stream the job stands."""
+        spark = self.stream.sparkSession
+        is_attached = files.exists(spark, f"{self.progress}/attached")
+        return is_attached or bool(files.names_in(spark, f"{self.progress}/commits"))
+
     def _writer(self) -> DataStreamWriter:
         writer = self.stream.writeStream.outputMode(self.mode)
         writer = writer.option("checkpointLocation", self.progress)
@@ -76,6 +83,24 @@ class StreamJob:
             self.sink(batch, rows)
 
 
+def attach_jobs(
+    records: DataFrame, make_jobs: Callable[[DataFrame], Sequence[StreamJob]], from_latest: bool
+) -> Sequence[StreamJob]:
+    """Make jobs over a stream. With ``from_latest``, new ones skip all that has arrived so far.
+
+    Later starts resume from the saved progress, so nothing that comes during a stop is missed.
+    """
+    spark = records.sparkSession
+    if from_latest:
+        # The same jobs, blind to every row, note the backlog as done and leave their state empty.
+        new = [job for job in make_jobs(records.where(F.lit(False))) if not job.has_begun()]
+        run_together(*new, availableNow=True)
+        for job in new:
+            # An empty backlog commits no batch, so the first start needs a mark of its own.
+            files.make_folder(spark, f"{job.progress}/attached")
+    return make_jobs(records)
+
+
 def run_together(*jobs: StreamJob, **trigger) -> None:
     """Run jobs side by side until all have ended. If one fails, stop the others and raise."""
     queries = []
