@@ -4,7 +4,6 @@ import random
 from hashlib import sha256
 from itertools import product
 
-import pytest
 import tiktoken
 from pyspark.sql import functions as F
 

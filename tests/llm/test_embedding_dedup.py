@@ -56,7 +56,8 @@ def test_pairs_equal_brute_force(spark):
     vectors = np.unique(cloud(60, 8), axis=0)
     close = np.triu(units(vectors) @ units(vectors).T >= 0.9, 1)
     table = spark.createDataFrame(enumerate(vectors.tolist()), VECTORS)
-    assert rows_of(EmbeddingDedup(cell_size=70).pairs(table)) == list(map(tuple, np.argwhere(close)))
+    pairs = EmbeddingDedup(cell_size=70).pairs(table)
+    assert rows_of(pairs) == list(map(tuple, np.argwhere(close)))
 
 
 def test_unusable_vectors_link_with_nothing(spark):

@@ -34,7 +34,7 @@ def test_entropy_alone_removes_a_template_from_its_own_host(spark, request, limi
     request.getfixturevalue(limits)
     stories = [[prose(n, 20), "A line that all stories share.", prose(-n, 9)] for n in range(1, 13)]
     stories += stories[:1] * 30
-    pages = [(f"https://Shop.example:80/{n}", unmarked(n, story)) for n, story in enumerate(stories)]
+    pages = [(f"https://Shop.example:80/{n}", unmarked(n, text)) for n, text in enumerate(stories)]
     *found, alone = extracted(spark, [*pages, ("http://other.example/", unmarked(0, ["Story"]))])
     assert found == ["\n".join(story) for story in stories]
     assert alone == "Welcome, visitor 0\nStory\nOur shop is open.\nCall us today."
@@ -45,6 +45,8 @@ def test_markup_removes_what_entropy_cannot_see(spark):
         "<header>Site</header><main><article><h1>T</h1><div class='inline-ad'>Buy</div><p>A <a "
         "href=x>b</a>.</article><div id=comments><article>Nice</article></div></main>": "T\nA b.",
         "<div class='has-sidebar'><p>Story</p><aside>More</aside></div>": "Story",
+        "<header>Site</header><form><h1>T</h1><p>The story</form>": "T\nThe story",
+        "<article class=tag-social><p>Story<article>A reply</article></article>end": "Story",
         "<ul><li><a href=/>Home</a><li><a href=/a>About</a></ul><p>Story<form>Join</form>": "Story",
         "<nav>Only a menu</nav><article></article><footer>End</footer>": "",
         "<div>" * 5000 + "deep " * 50_000: ("deep " * 50_000).strip(),

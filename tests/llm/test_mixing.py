@@ -54,7 +54,7 @@ def test_shards_are_even_disjoint_mixed_and_the_same_on_any_partitioning(spark,
 
 
 def test_repeated_rows_null_ids_and_unweighted_sources(spark):
-    rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "z"), (2, "a", ""), (3, "b", "w " * 10**5)]
+    rows = [*[(1, "a", "x y")] * 2, (None, "a", "z"), (2, "a", ""), (3, "b", "w " * 10**5)]
     weights = spark.createDataFrame([("a", 1.0), ("b", None), ("absent", 9.0)], WEIGHTS)
     mix = Mixer().mix(spark.createDataFrame(rows, DOCS), weights)
     assert rows_of(mix, "document.doc_id") == [(None,)] * 3 + [(1,)] * 6

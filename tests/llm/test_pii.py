@@ -92,7 +92,7 @@ def test_masking_leaves_clean_texts_alone(spark, tagger):
     clean = [*ODD_TEXTS, *ODD_TEXTS, "a" * 5000, "On 2024-03-01, version 2.0 cost $1,299.00."]
     long = prose(3, 40_000)
     cases = {
-        "Call (415) 555-0134 or write to jo@example.com now": "Call [PHONE] or write to [EMAIL] now",
+        "Call (415) 555-0134 or mail jo@example.com now": "Call [PHONE] or mail [EMAIL] now",
         f"{long} 1234567812345678": f"{long} [CARD]",
     }
     docs = documents(spark, [*clean, *cases]).withColumn("pii", F.lit("clash"))

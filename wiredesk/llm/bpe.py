@@ -2,7 +2,8 @@
 
 Texts are never shuffled. A task cuts them into words, and merges each distinct word once: its
 bytes become token-position rows, which a recursive query contracts until no pair has a rank.
-The ids equal those of tiktoken for the same rank file, without special tokens.
+The ids equal those of tiktoken for the same rank file, without special tokens. Only letters and
+digits too new for one of the two regular-expression engines may be cut into words differently.
 """
 
 import base64
@@ -54,7 +55,8 @@ WITH RECURSIVE state AS (
                if(stop = start + width, merged, token),
                if(stop = start, merged, follower),
                merged IS NULL
-        FROM open LEFT JOIN (SELECT picks.*, width FROM picks JOIN tokens ON id = merged) USING (word)
+        FROM open
+        LEFT JOIN (SELECT picks.*, width FROM picks JOIN tokens ON id = merged) USING (word)
         WHERE pos IS DISTINCT FROM start
     )
 )
@@ -80,7 +82,8 @@ WITH RECURSIVE state AS (
         picks AS (
             SELECT pos AS start, pos + width AS finish, merged
             FROM tied JOIN tokens ON id = merged
-            QUALIFY (place - max(if(starts_run, place, 0)) OVER (PARTITION BY word ORDER BY pos)) % 2 = 0
+            WINDOW by_pos AS (PARTITION BY word ORDER BY pos)
+            QUALIFY (place - max(if(starts_run, place, 0)) OVER by_pos) % 2 = 0
                 AND (settled OR place = 1)
         )
         SELECT word, coalesce(own.start, pos), stop, coalesce(own.merged, token),
@@ -189,7 +192,7 @@ class _Codec:
         self._db.from_arrow(merges).create("merges")
         columns = "id, hex(bytes) AS hex, octet_length(bytes)::INT AS width"
         self._db.from_arrow(tokens).project(columns).create("tokens")
-        # The queries name the small side of each join last, and estimates inside a recursion are poor.
+        # Estimates inside a recursion are poor, so each join names its small side last.
         self._db.execute("SET disabled_optimizers = 'join_order,build_side_probe_side'")
         self._forget()
 

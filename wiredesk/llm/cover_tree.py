@@ -90,7 +90,8 @@ def linked_nodes(
     pending = [(root, root)]
     while pending:
         ours, theirs = pending.pop()
-        for a, b, cosine in _in_reach(left, left.children(ours), right, right.children(theirs), limit):
+        ours, theirs = left.children(ours), right.children(theirs)
+        for a, b, cosine in _in_reach(left, ours, right, theirs, limit):
             are_points = (left.size[a] == 1) & (right.size[b] == 1)
             is_close = (cosine >= threshold) | ((left is right) & (a == b))
             is_inside = chord(cosine) + left.radius[a] + right.radius[b] <= limit
@@ -98,9 +99,11 @@ def linked_nodes(
             if accepted.any():
                 yield a[accepted], b[accepted]
             is_open = ~accepted & ~are_points
-            by_left = left.size[a] >= right.size[b]
-            pending += _grouped(a[is_open & by_left], b[is_open & by_left])
-            pending += (pair[::-1] for pair in _grouped(b[is_open & ~by_left], a[is_open & ~by_left]))
+            # Open pairs are grouped by their larger node, which keeps the matrix products large.
+            by_left = is_open & (left.size[a] >= right.size[b])
+            by_right = is_open & ~by_left
+            pending += _grouped(a[by_left], b[by_left])
+            pending += (pair[::-1] for pair in _grouped(b[by_right], a[by_right]))
 
 
 def _cover(points: np.ndarray, radius: float) -> np.ndarray:

@@ -47,7 +47,7 @@ class EmbeddingDedup:
     vector_col: str = "embedding"
 
     def groups(self, vectors: DataFrame) -> DataFrame:
-        """Each row's id, ``n_links``, ``component_id`` (the smallest id it reaches) and ``kept``."""
+        """Each row's id, ``n_links``, ``component_id`` (the least id it reaches) and ``kept``."""
         rows, classes = self._classes(vectors)
         count = partial(_count_links, threshold=self.threshold)
         found = self._tree_pairs(classes).mapInArrow(count, "node long, near long, root long")
@@ -84,7 +84,7 @@ class EmbeddingDedup:
         return rows.drop("unit"), materialise(numbered, "directions")
 
     def _tree_pairs(self, classes: DataFrame) -> DataFrame:
-        """The ``left`` and ``right`` trees to traverse; ``right`` is null for a tree with itself."""
+        """The ``left`` and ``right`` trees to traverse; a null ``right`` is the same tree."""
         members, pairs = self._cells(classes)
         tasks = parallelism(classes.sparkSession)
         cells = members.repartition(tasks, "cell").groupBy("cell")

@@ -64,7 +64,7 @@ class StyleTrees:
             .groupBy("host", "content")
             .agg(F.min("features").alias("features"))
         )
-        nodes = materialise(_entropies(distinct.select("host", F.inline("features"))), "style-nodes")
+        nodes = materialise(_entropies(distinct.select("host", F.inline("features"))), "nodes")
         hosts = nodes.where("parent IS NULL").select("host", F.col("pages").alias("host_pages"))
         is_supported = F.col("pages") >= self.min_support * F.col("host_pages")
         trees = (
@@ -102,7 +102,7 @@ class StyleTrees:
         return F.regexp_extract(F.lower(text_or_empty(self.url_col)), _HOST, 1)
 
     def _template(self, nodes: list[dict]) -> list[int]:
-        """Combine importance from the leaves up, and name the nodes with nothing important below."""
+        """Combine importance from the leaves up, and name the wholly unimportant branches."""
         children = defaultdict(list)
         for node in sorted(nodes, key=lambda node: node["node"]):
             children[node["parent"]].append(node)
@@ -188,16 +188,15 @@ def _main_text(outline: Outline, template: set[int]) -> str:
 
 
 def _without_furniture(outline: Outline) -> list[Block]:
-    """Drop announced furniture, unless it merely wraps the page as in ``class="has-sidebar"``."""
+    """Drop announced furniture, unless it wraps the article as some sites' forms do."""
     prose = _subtree_sums(outline, [(b.element, len(b.text) - b.linked) for b in outline.blocks])
-    first_article = next((e for e in outline.elements if e.is_article), None)
-    wraps = _subtree_sums(outline, [(first_article, 1)] if first_article else [])
-    whole = prose[outline.elements[0]]
+    landmarks = [e for e in outline.elements if e.tag in ("h1", "main")]
+    landmarks += [e for e in outline.elements if e.is_article and not e.is_furniture][:1]
+    holds = _subtree_sums(outline, [(landmark, 1) for landmark in landmarks])
 
     def is_wrapper(element: Element) -> bool:
         may_wrap = element.tag in ("div", "form", "section", "article", "main")
-        holds_page = prose[element] == whole and len(element.style) > 1
-        return may_wrap and (holds_page or (wraps[element] and 2 * prose[first_article] > whole))
+        return may_wrap and holds[element] > 0 and 2 * prose[element] > prose[outline.elements[0]]
 
     furniture = {e for e in outline.elements if e.is_furniture and not is_wrapper(e)}
     removed = _descendants(outline, furniture)
@@ -205,7 +204,7 @@ def _without_furniture(outline: Outline) -> list[Block]:
 
 
 def _article(outline: Outline, blocks: list[Block]) -> Element | None:
-    """The innermost element marked as the article that holds all text so marked, if there is one."""
+    """The innermost element marked as the article that holds all text so marked, if any."""
     marked = [element for element in outline.elements if element.is_article]
     inside = _descendants(outline, set(marked))
     sizes = _subtree_sums(outline, [(b.element, 1) for b in blocks if b.element in inside])
@@ -215,7 +214,7 @@ def _article(outline: Outline, blocks: list[Block]) -> Element | None:
 
 def _without_menus(outline: Outline, blocks: list[Block]) -> list[Block]:
     """Drop blocks that are mostly links, unless they are paragraphs or headings amid prose."""
-    excess = [(block.element, block.linked - _MENU_LINK_SHARE * len(block.text)) for block in blocks]
+    excess = [(b.element, b.linked - _MENU_LINK_SHARE * len(b.text)) for b in blocks]
     around = _subtree_sums(outline, excess)
     return [
         block

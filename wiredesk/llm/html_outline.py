@@ -17,6 +17,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _DIGITS = re.compile("[0-9]+")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Class names such as has-sidebar or tag-social describe an element without saying what it is.
+_DESCRIPTIVE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
@@ -159,12 +161,13 @@ class Outline:
         parent.style.append(look)
         # Paragraphs and items that look alike are one node. Containers are told apart by position.
         parent.seen[look] = min(parent.seen.get(look, 0) + (tag in _CONTAINERS), _DISTINCT_SIBLINGS)
-        parts = {part.lower() for part in _NAME_PART.findall(names)}
+        parts = {part.lower() for part in _NAME_PART.findall(_DESCRIPTIVE.sub("", names))}
+        is_comment = tag == "article" and self._open_tags[tag] > 0
         self._open = Element(
             tag,
             digest(f"{parent.node} {look} {parent.seen[look]}"),
             parent,
-            is_furniture=tag in _FURNITURE or not parts.isdisjoint(_FURNITURE_NAMES),
+            is_furniture=is_comment or tag in _FURNITURE or not parts.isdisjoint(_FURNITURE_NAMES),
             is_article=tag in ("article", "main") or attributes.get("role") == "main",
         )
         self._open_tags[tag] += 1

@@ -44,7 +44,7 @@ def scan_licenses(
 
 
 def _constant(value: object, schema: str) -> Column:
-    """A nested literal. Catalyst folds the parsing, and the plan holds one node and not thousands."""
+    """A nested literal as one node of the plan. Catalyst folds the parsing."""
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 

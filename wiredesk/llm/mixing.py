@@ -104,7 +104,8 @@ class Mixer:
         """Raise the words per unit of weight until the sources that aren't full take the rest."""
         weights = weights.groupBy(_stream(F.col("source"))).sum("weight").toDF("stream", "weight")
         sources = sizes.groupBy("stream").agg(F.sum("size").alias("source_size"))
-        sources = materialise(sources.join(weights.where("weight > 0"), "stream", "left"), "sources")
+        sources = sources.join(weights.where("weight > 0"), "stream", "left")
+        sources = materialise(sources, "sources")
         weight, cap = F.col("weight").cast("double"), F.col("source_size") * float(self.max_epochs)
         level = 0.0
         while True:
@@ -121,12 +122,12 @@ class Mixer:
         range_bits = (4 * parallelism(sizes.sparkSession)).bit_length()
         order = F.xxhash64(F.lit(self.seed), "key")
         ranged = sizes.where("size > 0").withColumn("range", F.shiftright(order, 64 - range_bits))
-        earlier = F.sum("words").over(Window.partitionBy("stream").orderBy("range")) - F.col("words")
+        running = F.sum("words").over(Window.partitionBy("stream").orderBy("range"))
         ranges = (
             ranged.groupBy("stream", "range")
             .agg(F.sum("size").alias("words"))
             .join(targets, "stream")
-            .withColumn("earlier", earlier)
+            .withColumn("earlier", running - F.col("words"))
         )
         within = F.sum("size").over(Window.partitionBy("stream", "range").orderBy(order, "key"))
         middle = F.col("middle") + F.col("epoch") * F.col("source_size")
@@ -144,7 +145,7 @@ class Mixer:
         quotas = targets.select("stream", blocks).where("blocks > 0")
         total = quotas.agg(F.sum("blocks")).first()[0] or 0
         if total >= _MAX_BLOCKS:
-            raise ValueError(f"The mix has {total} blocks; raise block_words to get under a billion.")
+            raise ValueError(f"{total} blocks are too many for one mix; raise block_words.")
         shards = max(1, math.ceil(total / self.shard_blocks))
         nodes = quotas.selectExpr(
             "0L AS first", f"{shards}L AS shards", "stream", "0L AS start", "blocks AS quota"
@@ -152,7 +153,7 @@ class Mixer:
         for _ in range(math.ceil(math.log2(shards) / _LEVELS_PER_SHUFFLE)):
             nodes = nodes.groupBy("first").applyInArrow(lambda n: _split_node(n, self.seed), _NODES)
         draw = F.explode(F.sequence("start", F.col("start") + F.col("quota") - 1))
-        draws = lookup(materialise(nodes, "shard-quotas"), quotas, "stream").withColumn("draw", draw)
+        draws = lookup(materialise(nodes, "quotas"), quotas, "stream").withColumn("draw", draw)
         permute = F.arrow_udf(_permuted, "long")
         block = permute("draw", "blocks", F.xxhash64(F.lit(self.seed), "stream"))
         return draws.select("stream", block.alias("block"), F.col("first").alias("shard"))

@@ -144,7 +144,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("pii", lambda span: span.by_pattern)
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long")

@@ -165,7 +165,7 @@ def _word_references(texts: DataFrame, size: int) -> DataFrame:
     listed = (
         texts.select("language", words_of(F.col("text")).alias("words"))
         .withColumn("once", F.array_distinct("words"))
-        .select("language", F.size("once").alias("first_use"), F.concat("once", "words").alias("all"))
+        .withColumns({"first_use": F.size("once"), "all": F.concat("once", "words")})
         .select("language", "first_use", F.posexplode_outer("all").alias("place", "word"))
     )
     is_use = F.col("place") >= F.col("first_use")

@@ -70,7 +70,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
 
 
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """Each node's path ``length`` and ``total`` score, and per k its ancestor 2^k steps ``above``."""
+    """Each node's path ``length`` and ``total`` score, and per k the node 2^k steps ``above``."""
     state = nodes.select("node", "above", F.lit(1).alias("length"), F.col("score").alias("total"))
     finished, jumps, earlier = [], [], None
     while True:

@@ -107,9 +107,10 @@ class SimHash:
         )
         later = F.explode(F.sequence("chunk", F.col("chunks") - 1))
         earlier = F.explode(F.sequence(F.lit(0), "chunk"))
-        left = chunks.select("bucket", "chunk", later, "prints").toDF("bucket", "i", "j", "left")
-        right = chunks.select("bucket", earlier, "chunk", "prints").toDF("bucket", "i", "j", "right")
-        met = left.join(right, ["bucket", "i", "j"]).select("left", "right")
+        tile = ["bucket", "low_chunk", "high_chunk"]
+        left = chunks.select("bucket", "chunk", later, "prints").toDF(*tile, "left")
+        right = chunks.select("bucket", earlier, "chunk", "prints").toDF(*tile, "right")
+        met = left.join(right, tile).select("left", "right")
         return met.mapInArrow(partial(_verify, max_distance=self.max_distance), "a long, b long")
 
 
