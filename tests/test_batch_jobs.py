@@ -91,7 +91,8 @@ def test_lost_events_are_added_to_a_topic_that_holds_records(spark, tmp_path):
     spark.createDataFrame([record(0, body(1))], schemas.TOPIC_RECORD).write.parquet(topic.path)
     assert rows_of(republish_lost(posted(spark, 1, 2), topic), "id") == [(uuid(2),)]
     assert republish_lost(posted(spark, 1, 2), topic).isEmpty()
-    assert rows_of(decode_records(topic.read()), "record_offset", "id") == [(0, uuid(1)), (1, uuid(2))]
+    events = decode_records(topic.read())
+    assert rows_of(events, "record_offset", "id") == [(0, uuid(1)), (1, uuid(2))]
 
 
 def test_known_ids_accept_the_same_requests_only_once(spark, odd_dir, history, tmp_path):

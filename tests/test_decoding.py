@@ -143,7 +143,8 @@ def test_first_valid_request_claims_an_id_in_any_spelling(spark):
     checked = admission.validate(posted(spark, bodies))
     duplicates = admission.duplicate_requests(checked, admission.winning_requests(checked, known))
     replies = admission.replies(admission.with_outcome(checked, duplicates))
-    assert rows_of(replies, "status_code", "details") == [(200, None)] * 3 + [(422, "headline:invalid")]
+    codes = rows_of(replies, "status_code", "details")
+    assert codes == [(200, None)] * 3 + [(422, "headline:invalid")]
     assert rows_of(replies.drop("status_code", "details")) == [
         (0, None, "invalid", "rejected", "Validation error"),
         (1, uuid(1), "accepted", "accepted", f"Event with id {uuid(1)} accepted and stored."),

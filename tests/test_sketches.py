@@ -80,6 +80,14 @@ def test_lag_percentiles_are_real_lags_at_the_right_rank(spark, any_dir):
             assert first - slack <= share * count <= last + slack
 
 
+def test_a_lag_of_centuries_is_not_rounded(spark):
+    lag = 2**53 + 2**52 + 1
+    bronze = spark.range(1).selectExpr(
+        "string(NULL) source", f"timestamp_micros({-lag}) timestamp", "timestamp(0) ingested_at"
+    )
+    assert rows_of(sketches.lag_percentiles(bronze)) == [(None, 1, lag, lag, lag)]
+
+
 def test_screen_misses_no_known_id(spark, any_dir):
     truth = exact(
         any_dir,

@@ -2,7 +2,6 @@
 
 from contextlib import nullcontext
 from dataclasses import replace
-from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -271,7 +270,7 @@ def test_archive_files_are_loaded_once(spark, tmp_path):
 def test_requests_are_judged_once_the_topic_has_passed_their_deadline(spark, tmp_path):
     requests = Inbox(spark, f"{tmp_path}/requests", schemas.REQUEST)
     records = Inbox(spark, f"{tmp_path}/records", schemas.TOPIC_RECORD)
-    match = DeliveryMatch(requests.stream, records.stream, [0], str(tmp_path), timedelta(minutes=10))
+    match = DeliveryMatch(requests.stream, records.stream, [0], str(tmp_path))
 
     def arrive(posted, carried):
         sent = [(n, at(minutes), "a", body(n)) for n, minutes in posted]

@@ -138,7 +138,8 @@ def _takedown(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.store == "archive":
         return withdraw_from_archive(spark, args.path, args.outlet).orderBy("unit")
     open_table = dated_bronze if args.store == "bronze" else silver.silver_table
-    return withdraw_from_table(open_table(spark, args.path, args.format), args.outlet).orderBy("unit")
+    table = open_table(spark, args.path, args.format)
+    return withdraw_from_table(table, args.outlet).orderBy("unit")
 
 
 def _profile(spark: SparkSession, args: Namespace) -> None:
@@ -228,7 +229,7 @@ def _parser() -> ArgumentParser:
     add("live-gateway", _live_gateway, "requests state", topic, output, stream)
     add("archive", _archive, "out", topic, stream)
     add("bronze", _bronze, "bronze progress", topic, stream, start, table).add_argument(
-        "--added-fields", metavar="DDL", help="further payload fields to land, such as 'lang string'"
+        "--added-fields", metavar="DDL", help="more payload fields, such as 'lang string'"
     )
     add("load-archive", _load_archive, "archive out", stream)
     sentiment = add("sentiment", _sentiment, "out", topic, stream, start)

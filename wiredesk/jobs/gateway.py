@@ -42,7 +42,8 @@ class Ledger:
 
     def replies(self) -> DataFrame:
         """The reply to every request so far."""
-        decided = self._checked.read_numbered().where(F.col("batch") < self._duplicates.next_batch())
+        is_decided = F.col("batch") < self._duplicates.next_batch()
+        decided = self._checked.read_numbered().where(is_decided)
         return admission.replies(admission.with_outcome(decided, self._duplicates.read()))
 
     def rejects(self) -> DataFrame:

@@ -58,5 +58,5 @@ def _counted(rows: DataFrame, is_theirs: Column, unit: Column, *more: Column) ->
 
 
 def _account(found: DataFrame, remaining: DataFrame) -> DataFrame:
-    both = found.join(remaining.groupBy("unit").count(), "unit", "left")
-    return both.select(F.col("unit").cast("string"), "removed", F.zeroifnull("count").alias("remaining"))
+    both = found.join(remaining.groupBy("unit").count(), "unit", "left").fillna({"count": 0})
+    return both.select(F.col("unit").cast("string"), "removed", F.col("count").alias("remaining"))

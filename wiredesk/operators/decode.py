@@ -63,7 +63,8 @@ def with_fields(rows: DataFrame, text: Column, fields: StructType, prefix: str =
     for field in fields:
         name, value = prefix + field.name, posted_text(text, field.name)
         if field.dataType != StringType():
-            value = F.when(~json_text.was_string(text, field.name, F.col("posted")[field.name]), value)
+            is_string = json_text.was_string(text, field.name, F.col("posted")[field.name])
+            value = F.when(~is_string, value)
         rows = with_posted(rows, text, ("id", *{field.name} - {"id"})).withColumn(name, value)
         if isinstance(field.dataType, StructType):
             rows = with_fields(rows, F.col(name), field.dataType, f"{name}_").drop(name)

@@ -115,7 +115,8 @@ class OrderedGroups:
             # Hot rows are stored, so that the slices' summaries don't read the whole input again.
             is_hot = group.isin(sorted({hot for hot, _ in cuts}))
             sliced = _with_slice(self._rows.where(is_hot), place, [cut for _, cut in cuts])
-            self._rows = self._rows.where(~is_hot).unionByName(materialise(sliced, "hot-rows"), True)
+            stored = materialise(sliced, "hot-rows")
+            self._rows = self._rows.where(~is_hot).unionByName(stored, allowMissingColumns=True)
 
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""

@@ -123,7 +123,8 @@ def profile(events: DataFrame, top_keywords: int = 10) -> DataFrame:
 def ordered_profile(events: DataFrame) -> DataFrame:
     """``profile`` with each row's ``position`` in its report: hours ascend, and counts descend."""
     rank = F.when(F.col("report") == "hour", F.col("item").cast("int")).otherwise(-F.col("count"))
-    reports = OrderedGroups(materialise(profile(events), "profile"), ["report"], [rank, F.col("item")])
+    counted = materialise(profile(events), "profile")
+    reports = OrderedGroups(counted, ["report"], [rank, F.col("item")])
     numbered = reports.scan(position=sum_before(F.lit(1))).rows()
     return numbered.withColumn("position", F.col("position") + 1)
 

@@ -122,7 +122,7 @@ def bronze_compaction(
 def bronze_retention(
     spark: SparkSession, data_dir: str, cutoff: datetime = RETENTION_CUTOFF
 ) -> DataFrame:
-    """Expire old bronze rows; return the table, with the old rows ``held`` until silver has them."""
+    """Expire old bronze rows; return the rest, with old ones ``held`` until silver has them."""
     folder = new_workspace(spark, "retention")
     bronze = _store_bronze(read_table(spark, data_dir, "bronze_news"), folder)
     expire(bronze, read_table(spark, data_dir, "silver_history"), f"{folder}/quarantine", cutoff)

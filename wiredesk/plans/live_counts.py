@@ -47,7 +47,8 @@ def stream_counts_from_latest(
         by_tone = sentiment_by_source(records, scorer, f"{folder}/sentiment")
         return [*counts.source_and_window_counts(decode_records(records), folder), by_tone]
 
-    for arrived in cut_at(read_table(spark, data_dir, "topic_records"), "broker_time", [joins, stops]):
+    stored = read_table(spark, data_dir, "topic_records")
+    for arrived in cut_at(stored, "broker_time", [joins, stops]):
         topic.deliver(arrived)
         sources, windows, sentiment = attach_jobs(topic.stream, make_jobs, from_latest=True)
         run_together(sources, windows, sentiment, availableNow=True)
@@ -99,7 +100,8 @@ def stream_dedup_bounded(
 def _reports(**jobs: StreamJob) -> DataFrame:
     """The jobs' results in one table, with each job's name as ``report``."""
     named = [job.result().select(F.lit(name).alias("report"), "*") for name, job in jobs.items()]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named).drop("window_end")
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+    return together.drop("window_end")
 
 
 def _play(

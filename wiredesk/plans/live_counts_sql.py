@@ -16,14 +16,14 @@ SELECT 'sources', NULL, source, count(*) FROM records GROUP BY source"""
 STREAM_COUNTS_FROM_LATEST = f"""
 WITH {RECORDS},
 seen AS (
-    SELECT *, broker_time < '2025-03-20' AS early, date_trunc('hour', timestamp) AS hour_start
+    SELECT *, broker_time < '2025-03-20' AS early, date_trunc('hour', timestamp) AS hour_start,
+        hour_start + INTERVAL 1 HOUR AS hour_end
     FROM records WHERE broker_time >= '2025-03-18')
 SELECT 'windows' AS report, hour_start AS window_start, source, NULL::VARCHAR AS sentiment,
     count(*) AS count
 FROM seen
-WHERE hour_start + INTERVAL 1 HOUR <= (SELECT {_WATERMARK} FROM seen)
-    AND (early
-        OR (hour_start + INTERVAL 1 HOUR <= (SELECT {_WATERMARK} FROM seen WHERE early)) IS NOT TRUE)
+WHERE hour_end <= (SELECT {_WATERMARK} FROM seen)
+    AND (early OR (hour_end <= (SELECT {_WATERMARK} FROM seen WHERE early)) IS NOT TRUE)
 GROUP BY hour_start, source
 UNION ALL
 SELECT 'sources', NULL, source, NULL, count(*) FROM seen GROUP BY source

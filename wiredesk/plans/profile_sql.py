@@ -18,7 +18,8 @@ TOPIC_TO_PROFILE = f"""
 WITH {RECORDS},
 lines AS (
     SELECT * FROM records WHERE readable
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY broker_time, partition_id, record_offset) = 1)
+    QUALIFY row_number()
+        OVER (PARTITION BY id ORDER BY broker_time, partition_id, record_offset) = 1)
 SELECT *, row_number() OVER (
     PARTITION BY report
     ORDER BY if(report = 'hour', TRY_CAST(item AS INT), -count) NULLS FIRST, item NULLS FIRST

@@ -102,7 +102,7 @@ def stream_start_from_latest(
     paths = f"{folder}/bronze", f"{folder}/progress"
     backlog, *later = cut_at(records, "broker_time", [joins, stops, resumes])
     topic.deliver(backlog)
-    (job,) = attach_jobs(topic.stream, lambda stream: [land_topic(stream, *paths)], from_latest=True)
+    (job,) = attach_jobs(topic.stream, lambda rows: [land_topic(rows, *paths)], from_latest=True)
     landed = topic.play(later, job).select("partition_id", "record_offset")
     both = landed.unionByName(records.select("partition_id"), allowMissingColumns=True)
     return both.groupBy("partition_id").agg(

@@ -10,7 +10,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -149,10 +149,11 @@ class KeyedTable:
         stored = self._batches.read_numbered(_since_full_copy(batch))
         both = stored.unionByName(amounts.select(*self._keys, *self._values), True)
         is_added = F.isnull("batch")
-        totals = [
-            (F.zeroifnull(F.max_by(name, "batch")) + F.sum(F.when(is_added, F.col(name)))).alias(name)
-            for name in self._values
-        ]
+
+        def total(name: str) -> Column:
+            return F.zeroifnull(F.max_by(name, "batch")) + F.sum(F.when(is_added, F.col(name)))
+
+        totals = [total(name).alias(name) for name in self._values]
         summed = both.groupBy(*self._keys).agg(*totals, F.bool_or(is_added).alias("changed"))
         self.upsert(batch, summed.where("changed"))
 

@@ -10,6 +10,8 @@ from wiredesk.session import cached
 from wiredesk.sinks.batches import BatchTable
 from wiredesk.sinks.table import no_rows
 
+_INDEX = "day bigint, first_day bigint, version int"
+
 
 class DailyTable:
     """Rows stored under the UTC date of ``until``. They may be periods that begin at ``since``.
@@ -24,7 +26,7 @@ class DailyTable:
     ):
         self._schema, self._until, self._since = schema, until, since or until
         self._rows = BatchTable(spark, f"{path}/rows", f"{schema}, day bigint", ("day",))
-        self._index = BatchTable(spark, f"{path}/index", "day bigint, first_day bigint, version int")
+        self._index = BatchTable(spark, f"{path}/index", _INDEX)
 
     def read(self) -> DataFrame:
         """The current rows."""

@@ -25,8 +25,8 @@ class LiveGateway(Ledger):
     def __init__(self, requests: DataFrame, output: Publisher, folder: str):
         super().__init__(requests.sparkSession, f"{folder}/live", output)
         checked = admission.without_valid_bodies(admission.validate(requests))
-        progress = f"{folder}/live/progress"
-        self.job = first_seen_job(checked, admission.is_valid(), self._answer, progress, self.replies)
+        claims, progress = admission.is_valid(), f"{folder}/live/progress"
+        self.job = first_seen_job(checked, claims, self._answer, progress, self.replies)
 
     def _answer(self, number: int, batch: Batch) -> None:
         with cached(batch.mixed):

@@ -50,7 +50,8 @@ def coverage_episodes(
     A late row may join stored episodes, which the merged one then replaces. A batch opens only the
     dates with episodes that come within ``quiet`` of its own dates.
     """
-    table = DailyTable(events.sparkSession, f"{folder}/episodes", _EPISODE, "last_time", "first_time")
+    spark = events.sparkSession
+    table = DailyTable(spark, f"{folder}/episodes", _EPISODE, "last_time", "first_time")
     reach = F.sequence(
         floor_div(F.unix_micros("first_time") - micros(quiet), micros(DAY)),
         floor_div(F.unix_micros("last_time") + micros(quiet), micros(DAY)),
