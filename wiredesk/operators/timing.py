@@ -15,7 +15,7 @@ from wiredesk.functions.times import (
     micros_between,
     period_index,
 )
-from wiredesk.operators.ordered import OrderedGroups, first_before, max_before
+from wiredesk.operators.ordered import OrderedGroups, first_before, max_before, sum_before
 from wiredesk.sources.files import materialise
 
 _TICK = 15 * SECOND
@@ -74,28 +74,24 @@ def _peak_ids(firsts: DataFrame, minutes: Sequence[int]) -> DataFrame:
     ]
     flows = firsts.groupBy("arrived").count().select("*", F.inline(F.array(*moves)))
     tick = F.col("arrived") + floor_div(F.col("delay"), micros(_TICK))
-    horizon = Window.partitionBy("horizon_minutes")
-    so_far = horizon.orderBy("tick")
-    flow = F.col("step") * F.col("count")
-    bounded = flows.withColumn("tick", tick).withColumns(
-        {
-            "opening": F.sum(flow).over(so_far.rangeBetween(Window.unboundedPreceding, -1)),
-            "rise": F.max(flow).over(so_far.rangeBetween(0, 0)),
-            "closing": F.sum(flow).over(so_far),
-        }
-    )
-    ranked = bounded.fillna({"opening": 0}).withColumn("best", F.max("closing").over(horizon))
-    candidates = materialise(ranked.where("rise > 0 AND opening + rise >= best"), "ticks")
+    flows = materialise(flows.withColumn("tick", tick), "flows")
+    flow, one_tick = F.col("step") * F.col("count"), ["horizon_minutes", "tick"]
+    ticks = flows.groupBy(*one_tick).agg(F.sum(flow).alias("net"), F.max(flow).alias("rise"))
+    timeline = OrderedGroups(ticks, ["horizon_minutes"], [F.col("tick")])
+    opened = timeline.scan(opening=sum_before("net")).rows()
+    best = opened.groupBy("horizon_minutes").agg(F.expr("max(opening + net) AS best"))
+    promising = opened.join(best, "horizon_minutes").where("rise > 0 AND opening + rise >= best")
+    candidates = materialise(promising.join(flows, one_tick), "ticks")
 
-    one_tick = ["horizon_minutes", "tick", "opening"]
     changes = (
         firsts.join(candidates, "arrived")
-        .groupBy(*one_tick, (F.col("at") + F.col("delay")).alias("instant"))
+        .groupBy(*one_tick, "opening", (F.col("at") + F.col("delay")).alias("instant"))
         .agg(F.sum("step").alias("change"))
     )
-    held = F.col("opening") + F.sum("change").over(Window.partitionBy(*one_tick).orderBy("instant"))
-    replayed = changes.withColumn("held", held)
-    return replayed.groupBy("horizon_minutes").agg(F.max("held").alias("peak_ids"))
+    replay = OrderedGroups(materialise(changes, "changes"), one_tick, [F.col("instant")])
+    held = F.col("opening") + F.col("earlier") + F.col("change")
+    replayed = replay.scan(earlier=sum_before("change")).rows()
+    return replayed.groupBy("horizon_minutes").agg(F.max(held).alias("peak_ids"))
 
 
 def silences(events: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
