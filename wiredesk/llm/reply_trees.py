@@ -52,18 +52,11 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         role=F.col("role"),
         text=F.col("text"),
     )
-    unique = messages.groupBy(node.alias("node")).agg(F.max(content).alias("content"))
-    nodes = materialise(unique.select("node", "content.*"), "messages")
+    unique = messages.groupBy("tree_id", "message_id").agg(F.max(content).alias("content"))
+    nodes = materialise(unique.select(node.alias("node"), "content.*"), "messages")
     rooted, jumps = _climb(nodes)
-    steps = _ranked_leaves(nodes, rooted).where(F.col("branch") <= branches)
-    for level, jump in enumerate(jumps):
-        here = record(node=F.col("node"), position=F.col("position"))
-        higher = record(node=F.col("above"), position=F.col("position") - 2**level)
-        steps = (
-            steps.join(jump, "node", "left")
-            .select("branch", "branch_score", F.inline(F.array(here, higher)))
-            .where("position >= 0")
-        )
+    leaves = _ranked_leaves(nodes, rooted).where(F.col("branch") <= branches)
+    steps = _paths_to(materialise(leaves, "leaves"), jumps)
     return steps.join(nodes, "node").select(
         F.col("node.tree").alias("tree_id"), "branch", "branch_score", "position", "role", "text"
     )
@@ -72,24 +65,33 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Each node's path ``length`` and ``total`` score, and per k the node 2^k steps ``above``."""
     state = nodes.select("node", "above", F.lit(1).alias("length"), F.col("score").alias("total"))
-    finished, jumps, earlier = [], [], None
+    jumps, earlier = [], None
     while True:
-        finished.append(state.where("above IS NULL"))
-        climbing = state.where("above IS NOT NULL")
+        finished, climbing = state.where("above IS NULL"), state.where("above IS NOT NULL")
         remaining = climbing.count()
         # In a tree, every step brings some node to its root. If none arrives, only cycles are left.
         if remaining in (0, earlier):
-            return reduce(DataFrame.union, finished), jumps
+            return finished, jumps
         earlier = remaining
         jumps.append(climbing.select("node", "above"))
-        known = reduce(DataFrame.union, finished, climbing).toDF("above", "next", "steps", "gain")
+        known = state.toDF("above", "next", "steps", "gain")
         climbed = lookup(climbing, known, "above", "left").select(
             "node",
             F.col("next").alias("above"),
             (F.col("length") + F.zeroifnull("steps")).alias("length"),
             (F.col("total") + F.zeroifnull("gain")).alias("total"),
         )
-        state = materialise(climbed, "ancestors")
+        state = materialise(finished.union(climbed), "ancestors")
+
+
+def _paths_to(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """Fill in each leaf's ancestors. Long jumps go first, so rows multiply only at the end."""
+    steps = leaves
+    for level, jump in reversed(list(enumerate(jumps))):
+        higher = steps.where(F.col("position") >= 2**level).join(jump, "node")
+        moved = higher.select("branch", "branch_score", "above", F.col("position") - 2**level)
+        steps = materialise(steps.union(moved), "paths")
+    return steps
 
 
 def _ranked_leaves(nodes: DataFrame, rooted: DataFrame) -> DataFrame:
