@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from wiredesk import schemas
 from wiredesk.operators.decode import decode_events
 from wiredesk.sinks.batches import BatchTable
+from wiredesk.sinks.table import no_rows
 from wiredesk.sources import files
 
 
@@ -44,6 +45,8 @@ def lay_out_archive(lines: DataFrame, folder: str) -> None:
 
 def read_laid_out(spark: SparkSession, folder: str) -> DataFrame:
     """Every line that ``lay_out_archive`` wrote, with a ``line_no`` that sorts them as stored."""
+    if not _is_laid_out(spark, folder):
+        return no_rows(spark, "file_name string, line_no struct<part string>, line string")
     text = spark.read.schema("value string, file_name string").text(folder, lineSep="\n")
     place = F.struct(
         F.col("_metadata.file_path").alias("part"),
@@ -68,10 +71,14 @@ def stream_archive(spark: SparkSession, folder: str, **options: str) -> DataFram
     return _decode_lines(spark, spark.readStream.options(**options), folder)
 
 
+def _is_laid_out(spark: SparkSession, folder: str) -> bool:
+    return files.any_match(spark, f"{folder}/file_name=*/*")
+
+
 def _decode_lines(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
 ) -> DataFrame:
-    if files.any_match(spark, f"{folder}/file_name=*"):
+    if _is_laid_out(spark, folder):
         text = reader.schema("value string, file_name string").text(folder, lineSep="\n")
         # Spark reads the folder of an empty name back as null.
         name = F.nvl("file_name", F.lit(""))
