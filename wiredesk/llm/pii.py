@@ -100,10 +100,13 @@ class PiiTagger:
         """Train without human labels, on a passage from each of a bounded sample of the texts."""
         text = text_or_empty(text_col)
         start = 1 + F.pmod(F.hash(text), F.greatest(F.length(text) - _PASSAGE_CHARS, F.lit(1)))
-        passages = docs.select(F.xxhash64(text), F.substring(text, start, _PASSAGE_CHARS))
-        sample = passages.toDF("draw", "passage").orderBy("draw").take(training.sample_rows)
-        distinct = list(dict.fromkeys(row.passage for row in sample))
-        return cls.fit(labelled_examples(distinct, training.examples, training.seed), training)
+        # The hash admits about twice the sample, so that tasks don't each send a full one.
+        share = 2 * training.sample_rows / max(docs.count(), 1)
+        admitted = docs.where(F.xxhash64(text) / 2.0**64 + 0.5 <= share)
+        passages = admitted.select(F.substring(text, start, _PASSAGE_CHARS).alias("passage"))
+        sample = passages.distinct().orderBy(F.xxhash64("passage")).take(training.sample_rows)
+        prose = [row.passage for row in sample]
+        return cls.fit(labelled_examples(prose, training.examples, training.seed), training)
 
     def find(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``pii``, the spans in code points, ordered by start and then kind.
