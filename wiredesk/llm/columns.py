@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java this is everything but the blank and the characters from tab to carriage return.
+WORD = r"\S+"
 
 
 def text_or_empty(name: str) -> Column:

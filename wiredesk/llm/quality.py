@@ -4,8 +4,8 @@ Everything is a Spark SQL expression. Texts are never shuffled; only word counts
 """
 
 import math
+import string
 from dataclasses import dataclass
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,9 +14,11 @@ from wiredesk.llm.columns import WORD, attach, let, record, text_or_empty, words
 from wiredesk.operators.skew import lookup
 from wiredesk.sources.files import materialise
 
-_SYMBOLS = "[#*$%&|<>]+"
+_SYMBOLS = "[#*$%&|<>]"
 # Letters without case count as lower case. Two more classes are blanks and everything else.
-_LOWER_OR_BLANK = r"[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# Java tests listed characters in a table, which is far quicker than ranges and categories.
+_ASCII_LOWER_OR_BLANK = f"[{string.ascii_lowercase} ]+"
+_OTHER_LOWER = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _RARER_CLASSES = (
     r"[\p{Lu}\p{Lt}]+",
     r"\p{N}+",
@@ -82,43 +84,41 @@ class QualityRules:
             references = self.references(docs, text_col, lang_col)
         packed = docs.select(_language(lang_col), text_or_empty(text_col), F.struct("*"))
         rows = lookup(packed.toDF("language", "text", "row"), references, "language", "left")
-        verdict = let(F.col("text"), lambda text: let(words_of(text), self._verdict(text)))
-        return attach(rows, verdict, unpack="row")
+        worded = _with_windows(rows.withColumn("words", words_of(F.col("text"))), self.window_words)
+        return attach(attach(worded, self._measurements()), self._verdict(), unpack="row")
 
     def keep(self, docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
         """The rows that ``judge`` keeps, with their own columns unchanged."""
         packed = docs.select(text_col, lang_col, F.struct("*")).toDF("text", "lang", "original")
         return self.judge(packed).where("kept").select("original.*")
 
-    def _verdict(self, text: Column):
-        def measure(words: Column) -> Column:
-            n_words = F.size(words).cast("long")
-            chars = let(_class_counts(text), lambda counts: js_distance(counts, F.col("classes")))
-            common = _common_word_counts(words, F.col("common"))
-            usage = let(common, lambda counts: js_distance(counts, F.col("usage")))
-            measured = record(
-                n_words=n_words,
-                word_chars=F.length(F.array_join(words, "")).cast("long"),
-                n_symbols=_matched_chars(text, _SYMBOLS).cast("long"),
-                n_dup_lines=_duplicate_lines(text).cast("long"),
-                n_repeat_words=_repeated_words(words, self.window_words).cast("long"),
-                char_distance=F.when(F.length(text) >= self.min_chars_tested, chars),
-                word_distance=F.when(n_words >= self.min_words_tested, usage),
-            )
-            return let(measured, decide)
-
-        def decide(found: Column) -> Column:
-            failed = (found.n_words < self.min_words) | (
-                100 * found.n_repeat_words > self.max_repeat_percent * found.n_words
-            )
-            # The characters of one word aren't independent, so words are the sample in both tests.
-            char_limit = _with_noise(self.max_char_distance, _CLASS_COUNT, found.n_words)
-            word_limit = _with_noise(self.max_word_distance, self.common_words + 1, found.n_words)
-            diverges = (found.char_distance > char_limit) | (found.word_distance > word_limit)
-            kept = ~failed & ~F.coalesce(diverges, F.lit(False))
-            return found.withField("base_failed", failed).withField("kept", kept)
-
-        return measure
+    def _measurements(self) -> Column:
+        text, words = F.col("text"), F.col("words")
+        chars = let(_class_counts(text), lambda counts: js_distance(counts, F.col("classes")))
+        common = _common_word_counts(words, F.col("common"))
+        usage = let(common, lambda counts: js_distance(counts, F.col("usage")))
+        measured = record(
+            n_words=F.size(words).cast("long"),
+            word_chars=F.length(F.array_join(words, "")).cast("long"),
+            n_symbols=F.regexp_count(text, F.lit(_SYMBOLS)).cast("long"),
+            n_dup_lines=_duplicate_lines(text).cast("long"),
+            n_repeat_words=_repeated_words(F.col("ordered"), self.window_words).cast("long"),
+            char_distance=F.when(F.length(text) >= self.min_chars_tested, chars),
+            word_distance=F.when(F.size(words) >= self.min_words_tested, usage),
+        )
+        return record(measured=measured)
+
+    def _verdict(self) -> Column:
+        found = F.col("measured")
+        failed = (found.n_words < self.min_words) | (
+            100 * found.n_repeat_words > self.max_repeat_percent * found.n_words
+        )
+        # The characters of one word aren't independent, so words are the sample in both tests.
+        char_limit = _with_noise(self.max_char_distance, _CLASS_COUNT, found.n_words)
+        word_limit = _with_noise(self.max_word_distance, self.common_words + 1, found.n_words)
+        diverges = (found.char_distance > char_limit) | (found.word_distance > word_limit)
+        kept = ~failed & ~F.coalesce(diverges, F.lit(False))
+        return found.withField("base_failed", failed).withField("kept", kept)
 
 
 def js_distance(counts: Column, reference: Column) -> Column:
@@ -200,7 +200,8 @@ def _class_counts(text: Column) -> Column:
         rarer = F.array(*(_matched_chars(rest, pattern) for pattern in _RARER_CLASSES))
         return let(rarer, lambda n: F.concat(large, n, F.array(F.length(rest) - _total(n))))
 
-    return let(F.regexp_replace(text, _LOWER_OR_BLANK, ""), count)
+    shorter = F.regexp_replace(text, _ASCII_LOWER_OR_BLANK, "")
+    return let(F.regexp_replace(shorter, _OTHER_LOWER, ""), count)
 
 
 def _common_word_counts(words: Column, common: Column) -> Column:
@@ -208,7 +209,9 @@ def _common_word_counts(words: Column, common: Column) -> Column:
         each = F.transform(common, lambda _, i: F.size(hits) - F.size(F.array_remove(hits, i + 1)))
         return F.concat(each, F.array(F.size(words) - F.size(hits)))
 
-    places = F.transform(words, lambda word: F.array_position(common, word).cast("int"))
+    longest = F.array_max(F.transform(common, F.octet_length))
+    short = let(longest, lambda size: F.filter(words, lambda word: F.octet_length(word) <= size))
+    places = F.transform(short, lambda word: F.array_position(common, word).cast("int"))
     return let(F.array_remove(places, 0), count)
 
 
@@ -217,41 +220,27 @@ def _duplicate_lines(text: Column) -> Column:
     return let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _repeated_words(words: Column, width: int) -> Column:
-    """The number of words inside windows that occur more than once.
+def _with_windows(rows: DataFrame, width: int) -> DataFrame:
+    """Add ``ordered``: each ``window`` of ``words`` with its ``start``, or null if all differ.
 
-    Hashes single out the windows that may repeat, and only those are spelled out and compared.
+    These steps use no lambda, which Spark would interpret word by word instead of compiling it.
     """
+    count = F.size("words") - width + 1
+    shifted = [F.slice("words", step + 1, count) for step in range(width)]
+    spelled = F.when(count > 1, F.arrays_zip(*shifted).cast("array<string>"))
+    numbered = F.arrays_zip("window", F.sequence(F.lit(1), count).alias("start"))
+    ordered = F.when(F.size(F.array_distinct("window")) < F.size("window"), F.sort_array(numbered))
+    return rows.withColumn("window", spelled).withColumn("ordered", ordered)
 
-    def window_hashes(hashes: Column) -> Column:
-        shifted = [F.slice(hashes, step + 1, F.size(hashes) - width + 1) for step in range(width)]
-        return reduce(partial(F.zip_with, f=lambda a, b: F.shiftleft(a, 5).bitwiseXOR(b)), shifted)
 
-    def spelled(start: Column) -> Column:
-        text = F.concat_ws(" ", *(words[start + step] for step in range(width)))
-        return record(window=text, start=start)
+def _repeated_words(ordered: Column, width: int) -> Column:
+    """The number of words inside windows that occur more than once."""
+
+    def has_twin(entry: Column, i: Column) -> Column:
+        return entry.window.isin(F.get(ordered, i - 1).window, F.get(ordered, i + 1).window)
 
     def covered(starts: Column) -> Column:
         steps = F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(width)))
         return _total(steps)
 
-    def count(hashes: Column) -> Column:
-        suspects = _starts_of_twins(F.transform(hashes, lambda h, i: record(window=h, start=i)))
-        repeated = F.sort_array(_starts_of_twins(F.transform(suspects, spelled)))
-        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
-        return F.when(all_differ, 0).otherwise(let(repeated, covered))
-
-    hashes = let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
-    return F.when(F.size(words) > width, let(hashes, count)).otherwise(0)
-
-
-def _starts_of_twins(entries: Column) -> Column:
-    """The ``start`` of each entry whose ``window`` another entry has too."""
-
-    def twins(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return entry.window.isin(F.get(ordered, i - 1).window, F.get(ordered, i + 1).window)
-
-        return F.filter(ordered, has_twin).start
-
-    return let(F.sort_array(entries), twins)
+    return F.coalesce(let(F.sort_array(F.filter(ordered, has_twin).start), covered), F.lit(0))
