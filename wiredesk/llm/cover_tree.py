@@ -67,9 +67,15 @@ class CoverTree:
         np.savez(buffer, **vars(self))
         return buffer.getvalue()
 
-    def children(self, nodes: np.ndarray) -> np.ndarray:
-        """The children of all the nodes."""
-        return ranges(self.child[nodes], self.fan[nodes])
+    def opened(self, nodes: np.ndarray, limit: float) -> np.ndarray:
+        """The nodes' children. One with few points and a radius over the limit is opened as well,
+        because its bound would prune less than it costs.
+        """
+        children = ranges(self.child[nodes], self.fan[nodes])
+        is_loose = (self.size[children] <= _LEAF_POINTS) & (self.radius[children] > limit)
+        if not is_loose.any():
+            return children
+        return np.concatenate([children[~is_loose], self.opened(children[is_loose], limit)])
 
 
 def chord(cosine: float | np.ndarray) -> float | np.ndarray:
@@ -90,7 +96,7 @@ def linked_nodes(
     pending = [(root, root)]
     while pending:
         ours, theirs = pending.pop()
-        ours, theirs = left.children(ours), right.children(theirs)
+        ours, theirs = left.opened(ours, limit), right.opened(theirs, limit)
         for a, b, cosine in _in_reach(left, ours, right, theirs, limit):
             are_points = (left.size[a] == 1) & (right.size[b] == 1)
             is_close = (cosine >= threshold) | ((left is right) & (a == b))
