@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiredesk.llm.columns import record, text_or_empty
+from wiredesk.llm.columns import text_or_empty
 from wiredesk.llm.groups import forest_links, with_component_ids
 from wiredesk.operators.graph import merge_roots
 from wiredesk.operators.skew import lookup
@@ -74,8 +74,10 @@ class SimHash:
         self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ) -> DataFrame:
         """Keep one row of each group, with all its columns: the smallest id, null first."""
-        # The text's hash tells apart rows that share an id.
-        key = record(id=F.col(id_col), version=F.xxhash64(text_col))
+        # The text's hash tells apart rows that share an id. The key gets the type that it has when
+        # read back from Parquet, so that the join and the folding of repeats share one shuffle.
+        id_type = docs.schema[id_col].dataType.simpleString()
+        key = F.struct(id_col, F.xxhash64(text_col)).cast(f"struct<id {id_type}, version long>")
         keyed = docs.select(key, text_col, F.struct("*")).toDF("key", "text", "row")
         firsts = self.groups(keyed, "key").where("key = component_id").select("key")
         return keyed.join(firsts, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
