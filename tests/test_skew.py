@@ -81,6 +81,14 @@ def test_a_hot_key_is_joined_by_many_tasks(spark):
         assert joined.exceptAll(rows.join(table, "key", "left")).isEmpty()
 
 
+def test_a_salted_join_keeps_columns_of_any_name_and_type(spark, tiny_limits):
+    rows = [(0, {"n": n}, n, "own") for n in range(40)]
+    frame = spark.createDataFrame(rows, "key long, tags map<string, int>, `a.b` int, _salt string")
+    joined = lookup(frame, spark.range(5).toDF("key"), "key")
+    assert joined.columns == frame.columns
+    assert sorted(joined.collect(), key=lambda row: row["a.b"]) == rows
+
+
 def test_broadcasts_are_bounded_in_rows_and_bytes(spark):
     with overridden(spark, {BROADCAST_ROWS.key: "5", BROADCAST_BYTES.key: "1000"}):
         assert fits_in_every_task(spark.range(5))

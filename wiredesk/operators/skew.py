@@ -4,6 +4,7 @@ A sample finds the hot keys. It only decides which task handles a row: every row
 and the results are exact whatever the sample holds.
 """
 
+import uuid
 from collections.abc import Sequence
 from itertools import groupby
 
@@ -30,10 +31,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     hot = sorted({value for value, _ in sample_cuts(rows, group, F.struct(group))})
     if not hot:
         return rows.join(table, key, how)
-    salts = F.when(group.isin(hot), _SLICES_PER_TASK * parallelism(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    is_hot, salt = group.isin(hot), f"salt_{uuid.uuid4().hex}"
+    salts = _SLICES_PER_TASK * parallelism(rows.sparkSession)
+    # A salt that follows from the row is the same when a lost task is run again. The row is hashed
+    # as text, because maps have no hash of their own.
+    drawn = F.pmod(F.hash(F.struct("*").cast("string")), F.lit(salts))
+    salted = rows.withColumn(salt, F.when(is_hot, drawn).otherwise(0))
+    last = F.when(is_hot, salts - 1).otherwise(0)
+    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), last)))
+    return salted.join(repeated, [key, salt], how).drop(salt)
 
 
 def fits_in_every_task(table: DataFrame) -> bool:
