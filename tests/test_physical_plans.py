@@ -91,3 +91,8 @@ def test_only_a_file_that_tasks_cannot_share_is_spread(
     spread = read_spread(spark, str(tmp_path), "ingest_requests")
     assert shuffles(explained(spread)) == shuffle_count
     assert spread.count() == len(requests)
+
+
+def test_merged_rows_are_flagged_in_one_scan(spark, odd_dir):
+    plan = explained(all_plans()["silver_incremental_merge"](spark, odd_dir))
+    assert "Join" not in plan and shuffles(plan) == 0

@@ -67,11 +67,9 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = read_table(spark, data_dir, "bronze_news")
     target = _store_silver(read_table(spark, data_dir, "silver_history"), folder)
     silver.quarantine(bronze, f"{folder}/quarantine")
-    file = F.col("_metadata.file_path").alias("file")
-    old_files = target.read().select(file, F.lit(False).alias("inserted")).distinct()
+    inserted = target.added_later()
     silver.append_new_events(bronze, target)
-    merged = target.read().select("*", file).join(old_files, "file", "left")
-    return merged.fillna({"inserted": True}).drop("file")
+    return target.read().withColumn("inserted", inserted)
 
 
 def silver_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

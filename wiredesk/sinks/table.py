@@ -1,11 +1,12 @@
 """A plain table in a folder, readable by any Spark job."""
 
+import re
 import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +15,9 @@ from wiredesk.operators.dedup import without_keys, without_rows
 from wiredesk.sinks import swap
 from wiredesk.sources import files
 
+# Spark puts one UUID into the names of all files of a write. Files named otherwise have none.
+_WRITE_ID = r"part-\d+-([0-9a-f-]{36})[^/]*$"
+
 
 def as_struct(schema: str | StructType) -> StructType:
     """The schema as a StructType."""
@@ -64,6 +68,11 @@ class Table:
         new = reader.load([f"{ready}/{name}" for name in waiting], basePath=ready)
         return rows.where(~is_replaced).unionByName(new)
 
+    def added_later(self) -> Column:
+        """A flag for later reads: whether a row's file was written after this call."""
+        writes = {"".join(re.findall(_WRITE_ID, path)) for path in self.read().inputFiles()}
+        return ~F.regexp_extract("_metadata.file_name", _WRITE_ID, 1).isin(sorted(writes))
+
     def create(self, rows: DataFrame) -> None:
         """Write the first rows; fails if the folder already exists."""
         self._writer(self._arranged(rows)).save(self.path)
