@@ -58,3 +58,18 @@ def test_repeated_rows_null_ids_and_unweighted_sources(spark):
     weights = spark.createDataFrame([("a", 1.0), ("b", None), ("absent", 9.0)], WEIGHTS)
     mix = Mixer().mix(spark.createDataFrame(rows, DOCS), weights)
     assert rows_of(mix, "document.doc_id") == [(None,)] * 3 + [(1,)] * 6
+
+
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_texts_that_share_an_id_are_drawn_one_by_one(spark, shared_id):
+    rows = [(shared_id, "ab"[n % 2], f"text {n}") for n in range(200)]
+    weights = spark.createDataFrame([("a", 3.0), ("b", 1.0)], WEIGHTS)
+    mix = Mixer().mix(spark.createDataFrame(rows, DOCS), weights)
+    assert rows_of(mix.groupBy("document.source").count()) == [("a", 150), ("b", 50)]
+
+
+def test_the_report_has_every_row_with_its_own_size(spark):
+    rows = [*[(1, "a", "x y")] * 2, (1, "a", "z"), (2, "a", None)]
+    weights = spark.createDataFrame([("a", 1.0)], WEIGHTS)
+    report = Mixer(budget=2.0).plan(spark.createDataFrame(rows, DOCS), weights).report()
+    assert rows_of(report, "id", "size", "taken") == [(1, 1, 2), (1, 2, 4), (1, 2, 4), (2, 0, 0)]

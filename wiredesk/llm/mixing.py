@@ -31,9 +31,9 @@ _MAX_BLOCKS = 10**9
 
 @dataclass(frozen=True)
 class MixPlan:
-    """``sizes`` per document, ``targets`` per source, and one row of ``draws`` per copy taken.
+    """``sizes`` per row, ``targets`` per source, and one row of ``draws`` per copy taken.
 
-    A document's ``key`` is a struct of its id and source.
+    A document's ``key`` is a struct of its id, its source and a hash of its text.
     """
 
     sizes: DataFrame
@@ -41,7 +41,7 @@ class MixPlan:
     draws: DataFrame
 
     def report(self) -> DataFrame:
-        """Per document: ``id``, ``size``, ``source_size``, ``target`` and the words ``taken``."""
+        """Per row: ``id``, ``size``, ``source_size``, ``target`` and the words ``taken``."""
         copies = self.draws.groupBy("key").agg(F.count("*").alias("copies"))
         sized = lookup(self.sizes, self.targets, "stream").join(copies, "key", "left")
         taken = (F.zeroifnull("copies") * F.col("size")).alias("taken")
@@ -71,16 +71,17 @@ class Mixer:
         """Decide which documents go where. ``weights`` has ``source`` and ``weight``.
 
         Null is a source and an id like any other. A source without a positive weight, and a
-        document without words (null text too), is never taken. Rows with the same id and source
-        are one document of their summed size, and a source's repeated weights add up. Other
-        columns are ignored, and an empty table gives an empty plan.
+        document without words (null text too), is never taken. Different texts under one id are
+        separate documents. Rows equal in id, source and text are taken together, as one document
+        of their summed size, and a source's repeated weights add up. Other columns are ignored,
+        and an empty table gives an empty plan.
         """
         size = F.regexp_count(text_or_empty(self.text_col), F.lit(WORD))
-        sizes = docs.select(self._key(), size).toDF("key", "size").groupBy("key").sum("size")
-        sizes = sizes.toDF("key", "size").withColumn("stream", _stream(F.col("key.source")))
-        sizes = materialise(sizes, "sizes")
+        sizes = docs.select(self._key(), size.cast("long"), _stream(F.col(self.source_col)))
+        sizes = materialise(sizes.toDF("key", "size", "stream"), "sizes")
         targets = self._targets(sizes, weights)
-        draws = self._blocks(sizes, targets).join(self._shards(targets), ["stream", "block"])
+        folded = sizes.groupBy("key", "stream").agg(F.sum("size").alias("size"))
+        draws = self._blocks(folded, targets).join(self._shards(targets), ["stream", "block"])
         return MixPlan(sizes, targets, draws.select("key", "epoch", "shard"))
 
     def mix(self, docs: DataFrame, weights: DataFrame) -> DataFrame:
@@ -98,7 +99,8 @@ class Mixer:
         )
 
     def _key(self) -> Column:
-        return record(id=F.col(self.id_col), source=F.col(self.source_col))
+        version = F.xxhash64(text_or_empty(self.text_col))
+        return record(id=F.col(self.id_col), source=F.col(self.source_col), version=version)
 
     def _targets(self, sizes: DataFrame, weights: DataFrame) -> DataFrame:
         """Raise the words per unit of weight until the sources that aren't full take the rest."""
