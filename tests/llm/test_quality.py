@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, PYTHON_STEP, by_id, documents, prose, words_of
 from tests.support import explained
-from wiredesk.llm import plans
+from wiredesk.llm import plans, quality
 from wiredesk.llm.quality import QualityRules, js_distance
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -44,6 +44,14 @@ def test_counts_equal_plain_python(spark):
         assert row.kept is False or (row.kept is True and not row.base_failed)
 
 
+def test_common_words_count_only_as_whole_words(spark):
+    words = "the the then he é, t heé, the x".split()
+    rows = [(words, ["the", "é,", "unused"]), ([], ["the"]), (words, None)]
+    frame = spark.createDataFrame(rows, "words array<string>, common array<string>")
+    counts = frame.select(quality._common_word_counts(F.col("words"), F.col("common")))
+    assert [row[0] for row in counts.collect()] == [[3, 1, 0, 5], [0, 0], None]
+
+
 def test_distance_of_known_histograms(spark):
     rows = [([1, 0], [0, 5]), ([2, 2], [7, 7]), ([1, 0], [1, 1]), ([0, 0], [1, 1]), ([1], None)]
     frame = spark.createDataFrame(rows, "p array<int>, q array<int>")

@@ -6,6 +6,7 @@ Everything is a Spark SQL expression. Texts are never shuffled; only word counts
 import math
 import string
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ _RARER_CLASSES = (
 _CLASS_COUNT = len(_RARER_CLASSES) + 3
 # Shares are rounded to this many steps, which bounds the state of an exact median.
 _SHARE_STEPS = 2000
+# Enough for any place in an array.
+_PLACE_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -205,14 +208,25 @@ def _class_counts(text: Column) -> Column:
 
 
 def _common_word_counts(words: Column, common: Column) -> Column:
-    def count(hits: Column) -> Column:
-        each = F.transform(common, lambda _, i: F.size(hits) - F.size(F.array_remove(hits, i + 1)))
-        return F.concat(each, F.array(F.size(words) - F.size(hits)))
+    """The uses of each common word, and then those of all other words together.
 
-    longest = F.array_max(F.transform(common, F.octet_length))
-    short = let(longest, lambda size: F.filter(words, lambda word: F.octet_length(word) <= size))
-    places = F.transform(short, lambda word: F.array_position(common, word).cast("int"))
-    return let(F.array_remove(places, 0), count)
+    The words that may be common are joined, each between blanks of its own, because Spark searches
+    a string far more quickly than an array of strings.
+    """
+
+    def padded(word: Column) -> Column:
+        return F.concat(F.lit(" "), word, F.lit(" "))
+
+    def uses(joined: Column, word: Column) -> Column:
+        removed = F.octet_length(joined) - F.octet_length(F.replace(joined, padded(word)))
+        return removed / F.octet_length(padded(word))
+
+    def found_in(known: Column) -> Column:
+        return F.filter(words, lambda word: known.contains(word))
+
+    joined = padded(F.array_join(let(F.array_join(common, ""), found_in), "  "))
+    each = let(joined, lambda joined: F.transform(common, lambda word: uses(joined, word)))
+    return let(each, lambda each: F.concat(each, F.array(F.size(words) - _total(each))))
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -221,16 +235,55 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _with_windows(rows: DataFrame, width: int) -> DataFrame:
-    """Add ``ordered``: each ``window`` of ``words`` with its ``start``, or null if all differ.
+    """Add ``ordered``: each ``window`` of ``words`` that may repeat, with its ``start``.
 
-    These steps use no lambda, which Spark would interpret word by word instead of compiling it.
+    Only windows whose hash occurs twice are spelled out. They are then compared as text, so a
+    collision costs time and changes no count. The column is null if all hashes differ.
     """
-    count = F.size("words") - width + 1
-    shifted = [F.slice("words", step + 1, count) for step in range(width)]
-    spelled = F.when(count > 1, F.arrays_zip(*shifted).cast("array<string>"))
-    numbered = F.arrays_zip("window", F.sequence(F.lit(1), count).alias("start"))
-    ordered = F.when(F.size(F.array_distinct("window")) < F.size("window"), F.sort_array(numbered))
-    return rows.withColumn("window", spelled).withColumn("ordered", ordered)
+
+    def spelled(start: Column) -> Column:
+        return record(window=F.array_join(_words_from(start, width), " "), start=start)
+
+    ordered = F.sort_array(F.transform(_places_of_repeats(F.col("hashes")), spelled))
+    may_repeat = F.size(F.array_distinct("hashes")) < F.size("hashes")
+    hashed = rows.withColumn("hashes", _window_hashes(F.col("words"), width))
+    return hashed.withColumn("ordered", F.when(may_repeat, ordered))
+
+
+def _words_from(start: Column, width: int) -> Column:
+    """One window. Inside a lambda, ``slice`` would copy all words of the text each time."""
+    return F.array(*(F.col("words")[start + step] for step in range(width)))
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of every window, from those of runs that double in length."""
+
+    def widened(runs: Column, step: int) -> Column:
+        later = F.slice(runs, step + 1, F.size(runs))
+        return F.zip_with(runs, later, lambda first, second: F.xxhash64(first, second))
+
+    runs, length = words, 1
+    while length < width:
+        step = min(length, width - length)
+        runs, length = let(runs, partial(widened, step=step)), length + step
+    return F.slice(runs, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
+
+
+def _places_of_repeats(values: Column) -> Column:
+    """The places, from 0, of all values that occur more than once, and by chance of a few more."""
+
+    def with_place(value: Column, place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(value), _PLACE_BITS) + place
+
+    def repeats(ordered: Column) -> Column:
+        def has_twin(entry: Column, i: Column) -> Column:
+            differences = [entry.bitwiseXOR(F.get(ordered, i + step)) for step in (-1, 1)]
+            return F.least(*(F.shiftrightunsigned(bits, _PLACE_BITS) for bits in differences)) == 0
+
+        return F.filter(ordered, has_twin)
+
+    found = let(F.sort_array(F.transform(values, with_place)), repeats)
+    return F.transform(found, lambda entry: entry.bitwiseAND(2**_PLACE_BITS - 1).cast("int"))
 
 
 def _repeated_words(ordered: Column, width: int) -> Column:
