@@ -21,9 +21,14 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def words_of(text: Column, word: str = WORD) -> Column:
+def words_of(text: Column, word: str | None = None) -> Column:
     """All matches of ``word``, by default the runs between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(word), 0)
+    if word:
+        return F.regexp_extract_all(text, F.lit(word), 0)
+    # Java splits at a single character without its regular-expression engine.
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def record(**fields: Column) -> Column:
