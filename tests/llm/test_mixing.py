@@ -53,6 +53,14 @@ def test_shards_are_even_disjoint_mixed_and_the_same_on_any_partitioning(spark,
     assert sorted(again, key=lambda row: row.shard) == sorted(mix, key=lambda row: row.shard)
 
 
+@pytest.mark.parametrize("size", [1, 2, 7, 1000])
+def test_every_block_is_drawn_once_in_an_order_that_follows_the_key(spark, size):
+    orders = [mixing._permuted(F.col("id"), F.lit(size), F.lit(key)) for key in (1, 2)]
+    first, second = zip(*spark.range(size).select(*orders).collect())
+    assert sorted(first) == sorted(second) == list(range(size))
+    assert sum(a in (b, place) for place, (a, b) in enumerate(zip(first, second))) < 10
+
+
 def test_repeated_rows_null_ids_and_unweighted_sources(spark):
     rows = [*[(1, "a", "x y")] * 2, (None, "a", "z"), (2, "a", ""), (3, "b", "w " * 10**5)]
     weights = spark.createDataFrame([("a", 1.0), ("b", None), ("absent", 9.0)], WEIGHTS)

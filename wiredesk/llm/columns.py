@@ -26,9 +26,9 @@ def words_of(text: Column, word: str | None = None) -> Column:
     if word:
         return F.regexp_extract_all(text, F.lit(word), 0)
     # Java splits at a single character without its regular-expression engine.
-    for space in "\t\n\v\f\r":
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+    split = F.array_remove(F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " "), "")
+    has_other_spaces = F.greatest(*(text.contains(space) for space in "\t\v\f\r"))
+    return F.when(has_other_spaces, words_of(text, WORD)).otherwise(split)
 
 
 def record(**fields: Column) -> Column:

@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wiredesk.llm.columns import WORD, record, text_or_empty
+from wiredesk.llm.columns import record, text_or_empty, words_of
 from wiredesk.operators.skew import lookup
 from wiredesk.session import parallelism
 from wiredesk.sources.files import materialise
 
 _LEVELS_PER_SHUFFLE = 10
-_FEISTEL_ROUNDS = 4
+_SWAP_STEPS = 64
 _NODES = "first long, shards long, stream string, start long, quota long"
 # NumPy's hypergeometric sampler takes fewer items than this.
 _MAX_BLOCKS = 10**9
@@ -76,7 +76,7 @@ class Mixer:
         of their summed size, and a source's repeated weights add up. Other columns are ignored,
         and an empty table gives an empty plan.
         """
-        size = F.regexp_count(text_or_empty(self.text_col), F.lit(WORD))
+        size = F.size(words_of(text_or_empty(self.text_col)))
         sizes = docs.select(self._key(), size.cast("long"), _stream(F.col(self.source_col)))
         sizes = materialise(sizes.toDF("key", "size", "stream"), "sizes")
         targets = self._targets(sizes, weights)
@@ -156,8 +156,7 @@ class Mixer:
             nodes = nodes.groupBy("first").applyInArrow(lambda n: _split_node(n, self.seed), _NODES)
         draw = F.explode(F.sequence("start", F.col("start") + F.col("quota") - 1))
         draws = lookup(materialise(nodes, "quotas"), quotas, "stream").withColumn("draw", draw)
-        permute = F.arrow_udf(_permuted, "long")
-        block = permute("draw", "blocks", F.xxhash64(F.lit(self.seed), "stream"))
+        block = _permuted(F.col("draw"), F.col("blocks"), F.xxhash64(F.lit(self.seed), "stream"))
         return draws.select("stream", block.alias("block"), F.col("first").alias("shard"))
 
 
@@ -188,18 +187,15 @@ def _split_node(node: pa.Table, seed: int) -> pa.Table:
     return pa.concat_tables(descend(*place, *share, _LEVELS_PER_SHUFFLE))
 
 
-def _permuted(index: pa.Array, size: pa.Array, key: pa.Array) -> pa.Array:
-    """A keyed permutation of ``range(size)``: a Feistel network, repeated while out of range."""
-    values, size, key = (column.to_numpy().astype(np.uint64) for column in (index, size, key))
-    half_bits = (np.frexp(size)[1].astype(np.uint64) + 1) // 2
-    todo = np.arange(len(values))
-    while todo.size:
-        bits = half_bits[todo]
-        left, right = np.divmod(values[todo], 1 << bits)
-        for step in range(_FEISTEL_ROUNDS):
-            mixed = (right * _FEISTEL_ROUNDS + step + key[todo]) * 0x9E3779B97F4A7C15
-            mixed = (mixed ^ (mixed >> 32)) * 0xBF58476D1CE4E5B9
-            left, right = right, left ^ (mixed >> (64 - bits))
-        values[todo] = (left << bits) | right
-        todo = todo[values[todo] >= size[todo]]
-    return pa.array(values.astype(np.int64))
+def _permuted(index: Column, size: Column, key: Column) -> Column:
+    """A keyed permutation of ``range(size)``: swap-or-not (Hoang, Morris and Rogaway, 2012).
+
+    Each step pairs all places off, and both places of a pair toss the same coin to swap.
+    """
+
+    def swap_or_not(place: Column, step: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(key, step), size) - place, size)
+        coin = F.xxhash64(key, step, F.greatest(place, partner))
+        return F.when(coin < 0, partner).otherwise(place)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAP_STEPS)), index, swap_or_not)
