@@ -52,6 +52,16 @@ def test_common_words_count_only_as_whole_words(spark):
     assert [row[0] for row in counts.collect()] == [[3, 1, 0, 5], [0, 0], None]
 
 
+def test_word_references_equal_plain_python(spark):
+    texts = [*ODD_TEXTS, *(prose(seed, 60) for seed in range(20))]
+    spread = Counter(word for text in texts for word in set(words_of(text)))
+    uses = Counter(word for text in texts for word in words_of(text))
+    common = sorted(spread, key=lambda word: (-spread[word], word))[:24]
+    (reference,) = QualityRules().references(documents(spark, texts)).collect()
+    usage = [uses[word] for word in common]
+    assert (reference.common, reference.usage) == (common, [*usage, uses.total() - sum(usage)])
+
+
 def test_distance_of_known_histograms(spark):
     rows = [([1, 0], [0, 5]), ([2, 2], [7, 7]), ([1, 0], [1, 1]), ([0, 0], [1, 1]), ([1], None)]
     frame = spark.createDataFrame(rows, "p array<int>, q array<int>")

@@ -87,7 +87,8 @@ class QualityRules:
             references = self.references(docs, text_col, lang_col)
         packed = docs.select(_language(lang_col), text_or_empty(text_col), F.struct("*"))
         rows = lookup(packed.toDF("language", "text", "row"), references, "language", "left")
-        worded = _with_windows(rows.withColumn("words", words_of(F.col("text"))), self.window_words)
+        parts = {"words": words_of(F.col("text")), "unusual": _unusual_chars(F.col("text"))}
+        worded = _with_windows(rows.withColumns(parts), self.window_words)
         return attach(attach(worded, self._measurements()), self._verdict(), unpack="row")
 
     def keep(self, docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -96,14 +97,15 @@ class QualityRules:
         return self.judge(packed).where("kept").select("original.*")
 
     def _measurements(self) -> Column:
-        text, words = F.col("text"), F.col("words")
-        chars = let(_class_counts(text), lambda counts: js_distance(counts, F.col("classes")))
+        text, words, unusual = F.col("text"), F.col("words"), F.col("unusual")
+        classes = _class_counts(text, unusual)
+        chars = let(classes, lambda counts: js_distance(counts, F.col("classes")))
         common = _common_word_counts(words, F.col("common"))
         usage = let(common, lambda counts: js_distance(counts, F.col("usage")))
         measured = record(
             n_words=F.size(words).cast("long"),
             word_chars=F.length(F.array_join(words, "")).cast("long"),
-            n_symbols=F.regexp_count(text, F.lit(_SYMBOLS)).cast("long"),
+            n_symbols=F.regexp_count(unusual, F.lit(_SYMBOLS)).cast("long"),
             n_dup_lines=_duplicate_lines(text).cast("long"),
             n_repeat_words=_repeated_words(F.col("ordered"), self.window_words).cast("long"),
             char_distance=F.when(F.length(text) >= self.min_chars_tested, chars),
@@ -153,10 +155,10 @@ def _shares(counts: Column) -> Column:
 
 
 def _char_references(texts: DataFrame) -> DataFrame:
-    shares = let(F.col("text"), lambda text: let(_class_counts(text), _shares))
+    counts = let(F.col("text"), lambda text: _class_counts(text, _unusual_chars(text)))
     medians = [F.median(F.round(F.col("shares")[i] * _SHARE_STEPS)) for i in range(_CLASS_COUNT)]
     return (
-        attach(texts, record(shares=shares))
+        attach(texts, record(shares=let(counts, _shares)))
         .groupBy("language")
         .agg(F.count(F.col("shares")[0]).alias("documents"), F.array(*medians).alias("classes"))
     )
@@ -164,37 +166,43 @@ def _char_references(texts: DataFrame) -> DataFrame:
 
 def _word_references(texts: DataFrame, size: int) -> DataFrame:
     """Each language's ``common`` words, and the ``usage`` of each of them and of all others."""
-    # One pass counts both: a document lists each of its words once, and then all their uses.
+    # One pass counts everything. A document lists the empty word, which stands for all its words
+    # and always ranks first, then each of its words once, and then all their uses.
     listed = (
         texts.select("language", words_of(F.col("text")).alias("words"))
         .withColumn("once", F.array_distinct("words"))
-        .withColumns({"first_use": F.size("once"), "all": F.concat("once", "words")})
-        .select("language", "first_use", F.posexplode_outer("all").alias("place", "word"))
+        .withColumns({"length": F.size("words"), "different": F.size("once")})
+        .withColumn("all", F.concat(F.array(F.lit("")), "once", "words"))
+        .select("language", "length", "different", F.posexplode_outer("all").alias("place", "word"))
     )
-    is_use = F.col("place") >= F.col("first_use")
+    is_use = F.col("place") > F.col("different")
+    uses = F.when(F.col("place") == 0, F.col("length")).otherwise(is_use.cast("int"))
     counts = listed.groupBy("language", "word").agg(
-        F.count_if(~is_use).alias("spread"), F.count_if(is_use).alias("uses")
+        F.count_if(~is_use).alias("spread"), F.sum(uses).alias("uses")
     )
-    counts = materialise(counts.where("uses > 0"), "word-counts")
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("spread"), "word"))
     top = (
         counts.withColumn("rank", rank)
-        .where(F.col("rank") <= size)
+        .where(F.col("rank") <= size + 1)
         .groupBy("language")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "uses"))).alias("top"))
+        .where("size(top) > 1")
     )
-    totals = counts.groupBy("language").agg(F.sum("uses").alias("total"))
-    usage = F.concat("top.uses", F.array(F.col("total") - _total(F.col("top.uses"))))
-    return top.join(totals, "language").select(
-        "language", F.col("top.word").alias("common"), usage.alias("usage")
-    )
+    everything, common = F.col("top")[0], F.slice("top", 2, size)
+    usage = F.concat(common.uses, F.array(everything.uses - _total(common.uses)))
+    return top.select("language", common.word.alias("common"), usage.alias("usage"))
 
 
 def _matched_chars(text: Column, pattern: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
 
-def _class_counts(text: Column) -> Column:
+def _unusual_chars(text: Column) -> Column:
+    """The text without blanks and the letters a to z, which is short for most prose."""
+    return F.regexp_replace(text, _ASCII_LOWER_OR_BLANK, "")
+
+
+def _class_counts(text: Column, unusual: Column) -> Column:
     """Characters per class. The two large classes go first, which leaves little to search."""
     blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
 
@@ -203,8 +211,7 @@ def _class_counts(text: Column) -> Column:
         rarer = F.array(*(_matched_chars(rest, pattern) for pattern in _RARER_CLASSES))
         return let(rarer, lambda n: F.concat(large, n, F.array(F.length(rest) - _total(n))))
 
-    shorter = F.regexp_replace(text, _ASCII_LOWER_OR_BLANK, "")
-    return let(F.regexp_replace(shorter, _OTHER_LOWER, ""), count)
+    return let(F.regexp_replace(unusual, _OTHER_LOWER, ""), count)
 
 
 def _common_word_counts(words: Column, common: Column) -> Column:
