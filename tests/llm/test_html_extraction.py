@@ -40,6 +40,25 @@ def test_entropy_alone_removes_a_template_from_its_own_host(spark, request, limi
     assert alone == "Welcome, visitor 0\nStory\nOur shop is open.\nCall us today."
 
 
+@pytest.mark.parametrize("limits", ["spark", "tiny_limits"])
+def test_a_small_section_of_a_large_host_loses_its_template(spark, request, limits):
+    request.getfixturevalue(limits)
+    stories = [prose(n, 20) for n in range(403)]
+    closing = "<div>" * 300 + "Printed from our archive."
+    section = [f"<section><p>{story}</p></section>{closing}" for story in stories[:3]]
+    rest = [unmarked(n, [story]) for n, story in enumerate(stories[3:])]
+    assert extracted(spark, [("//big.example", page) for page in section + rest]) == stories
+
+
+def test_content_in_rare_branches_keeps_the_text_above_them(spark):
+    stories = [prose(n, 20) for n in range(16)]
+    pages = [
+        ("//a.example", f"<div>Filed today<p class={kind}>{story}</div><div>We are open.</div>")
+        for kind, story in zip("abcdefgh" * 2, stories)
+    ]
+    assert extracted(spark, pages) == [f"Filed today\n{story}" for story in stories]
+
+
 def test_markup_removes_what_entropy_cannot_see(spark):
     cases = {
         "<header>Site</header><main><article><h1>T</h1><div class='inline-ad'>Buy</div><p>A <a "

@@ -10,6 +10,7 @@ the template of a host with few pages. Markup that announces such parts removes
 
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from wiredesk.llm.columns import attach, record, text_or_empty
 from wiredesk.llm.html_outline import Block, Element, Outline, digest, without_numbers
 from wiredesk.operators.skew import lookup
+from wiredesk.session import BROADCAST_ROWS
 from wiredesk.sources.files import materialise
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
@@ -25,7 +27,12 @@ _FEATURE = pa.struct(
     {"node": pa.int64(), "parent": pa.int64(), "is_style": pa.bool_(), "value": pa.int64()}
 )
 _PAGE = pa.struct({"content": pa.int64(), "features": pa.list_(_FEATURE)})
+_VERDICT = pa.struct(
+    {"node": pa.int64(), "parent": pa.int64(), "weighted": pa.float64(), "is_template": pa.bool_()}
+)
 _MENU_LINK_SHARE = 0.7
+# Templates up to this size travel whole with each page. Larger ones are joined node by node.
+_CARRIED_NODES = 1000
 
 
 @dataclass(frozen=True)
@@ -33,19 +40,17 @@ class StyleTrees:
     """How templates are learned.
 
     A branch is template if no node in it has the importance (0 to 1) ``min_importance``.
-    ``attenuation`` is the weight of a node's children against its own layout. A node on less than
-    ``min_support`` of a host's pages is no part of the template and counts as fully important,
-    which bounds a host's tree by its mean page's nodes divided by that share.
+    ``attenuation`` is the weight of a node's children against its own layout. Every node on two
+    or more pages is judged. A node on one page repeats nothing and counts as fully important.
     """
 
     min_importance: float = 0.4
     attenuation: float = 0.9
-    min_support: float = 0.01
     url_col: str = "url"
     html_col: str = "html"
 
     def templates(self, pages: DataFrame) -> DataFrame:
-        """Each ``host`` with the nodes of its ``template``. Copies of a page count once."""
+        """One row per ``host`` and ``node`` of its template. Copies of a page count once."""
 
         @F.arrow_udf(
             "content long, "
@@ -54,26 +59,15 @@ class StyleTrees:
         def page_features(html: pa.Array) -> pa.Array:
             return pa.array([_features(Outline(page.as_py())) for page in html], _PAGE)
 
-        @F.arrow_udf("array<long>")
-        def template(trees: pa.Array) -> pa.Array:
-            return pa.array([self._template(tree.as_py()) for tree in trees], pa.list_(pa.int64()))
-
         hosted = pages.select(self._host(), text_or_empty(self.html_col)).toDF("host", "html")
         distinct = (
             attach(hosted.where("host != ''"), page_features("html"))
             .groupBy("host", "content")
             .agg(F.min("features").alias("features"))
         )
-        nodes = materialise(_entropies(distinct.select("host", F.inline("features"))), "nodes")
-        hosts = nodes.where("parent IS NULL").select("host", F.col("pages").alias("host_pages"))
-        is_supported = F.col("pages") >= self.min_support * F.col("host_pages")
-        trees = (
-            lookup(nodes, hosts, "host")
-            .where(is_supported)
-            .groupBy("host")
-            .agg(F.collect_list(F.struct(*nodes.drop("host").columns)).alias("tree"))
-        )
-        return materialise(trees.select("host", template("tree").alias("template")), "templates")
+        features = distinct.select("host", F.col("content").alias("page"), F.inline("features"))
+        verdicts = self._verdicts(materialise(_entropies(features), "nodes"))
+        return materialise(verdicts.where("is_template").select("host", "node"), "templates")
 
     def extract(self, pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
         """Add ``text``: the article's blocks in page order, one per line, with single blanks.
@@ -95,33 +89,97 @@ class StyleTrees:
         if templates is None:
             templates = self.templates(pages)
         rows = pages.select(self._host(), F.struct("*")).toDF("host", "row")
-        text = main_text(text_or_empty(f"row.{self.html_col}"), "template")
-        return attach(lookup(rows, templates, "host", "left"), record(text=text), unpack="row")
+        html = text_or_empty(f"row.{self.html_col}")
+        text = main_text(html, "template")
+        return attach(_with_templates(rows, html, templates), record(text=text), unpack="row")
 
     def _host(self) -> Column:
         return F.regexp_extract(F.lower(text_or_empty(self.url_col)), _HOST, 1)
 
-    def _template(self, nodes: list[dict]) -> list[int]:
-        """Combine importance from the leaves up, and name the wholly unimportant branches."""
-        children = defaultdict(list)
-        for node in sorted(nodes, key=lambda node: node["node"]):
-            children[node["parent"]].append(node)
-        top_down = list(children[None])
-        for node in top_down:
-            top_down += children[node["node"]]
-        importance, template = {}, set()
-        for node in reversed(top_down):
-            below = children[node["node"]]
-            rare = node["children"] - sum(child["pages"] for child in below)
-            parts = [(child["pages"], importance[child["node"]]) for child in below]
-            parts += [(rare, 1.0), (node["blocks"], node["content"])]
-            inner = sum(n * value for n, value in parts) / max(1, sum(n for n, _ in parts))
+    def _verdicts(self, nodes: DataFrame) -> DataFrame:
+        """Judge all nodes from the leaves up, in pieces that are no larger than one page.
+
+        A piece is the nodes with the same ``owner``, the page of least digest that has them. Each
+        pass judges all that wait for no other piece. Digests are as good as random, so the passes
+        grow with the logarithm of a host's pages, however wide or deep its tree is.
+        """
+
+        @F.arrow_udf("array<struct<node long, parent long, weighted double, is_template boolean>>")
+        def judge(pieces: pa.Array) -> pa.Array:
+            return pa.array([self._judge(piece.as_py()) for piece in pieces], pa.list_(_VERDICT))
+
+        fields = F.struct(*nodes.drop("host", "owner").columns)
+        passes = []
+        # A pass can only come out empty with nodes left if two of their digests collide.
+        while not (passes and (nodes.isEmpty() or passes[-1].isEmpty())):
+            pieces = nodes.groupBy("host", "owner").agg(F.collect_list(fields).alias("piece"))
+            passes.append(materialise(pieces.select("host", F.inline(judge("piece"))), "verdicts"))
+            nodes = materialise(_unjudged(nodes, passes[-1]), "nodes")
+        return reduce(DataFrame.union, passes)
+
+    def _judge(self, piece: list[dict]) -> list[tuple]:
+        """Combine importance as far up as the piece allows, and mark the unimportant branches."""
+        nodes = {node["node"]: node for node in piece}
+        ready = [nodes[key] for key in sorted(nodes) if not nodes[key]["waiting"]]
+        verdicts = []
+        for node in ready:
+            inner = node["below"] + node["blocks"] * node["content"]
+            inner /= max(1, node["children"] + node["blocks"])
             weight = self.attenuation ** node["styles"]
-            importance[node["node"]] = (1 - weight) * node["presentation"] + weight * inner
-            is_dull = max(importance[node["node"]], node["content"]) < self.min_importance
-            if is_dull and all(child["node"] in template for child in below):
-                template.add(node["node"])
-        return sorted(template)
+            importance = (1 - weight) * node["presentation"] + weight * inner
+            is_dull = max(importance, node["content"]) < self.min_importance
+            is_template = is_dull and not node["has_content_below"]
+            verdicts.append((node["node"], node["parent"], node["pages"] * importance, is_template))
+            if parent := nodes.get(node["parent"]):
+                parent["below"] += node["pages"] * importance
+                parent["has_content_below"] |= not is_template
+                parent["waiting"] -= 1
+                if not parent["waiting"]:
+                    ready.append(parent)
+        return verdicts
+
+
+def _unjudged(nodes: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The nodes without a verdict, with the verdicts on their children taken in."""
+    children = verdicts.groupBy("host", F.col("parent").alias("node")).agg(
+        F.count("*").alias("judged"),
+        F.sum("weighted").alias("weighted"),
+        F.count_if(~F.col("is_template")).alias("kept"),
+    )
+    taken_in = {
+        "waiting": F.col("waiting") - F.col("judged"),
+        "below": F.col("below") + F.col("weighted"),
+        "has_content_below": F.col("has_content_below") | (F.col("kept") > 0),
+    }
+    return (
+        nodes.join(verdicts, ["host", "node"], "left_anti")
+        .join(children, ["host", "node"], "left")
+        .fillna(0, ["judged", "weighted", "kept"])
+        .withColumns(taken_in)
+        .select(*nodes.columns)
+    )
+
+
+def _with_templates(rows: DataFrame, html: Column, templates: DataFrame) -> DataFrame:
+    """Add ``template``: the host's template nodes, or those of them that hold the page's text."""
+
+    @F.arrow_udf("array<long>")
+    def text_nodes(pages: pa.Array) -> pa.Array:
+        nodes = (list({b.element.node for b in Outline(page.as_py()).blocks}) for page in pages)
+        return pa.array(nodes, pa.list_(pa.int64()))
+
+    carried = min(_CARRIED_NODES, BROADCAST_ROWS.get(rows.sparkSession))
+    if templates.groupBy("host").count().where(F.col("count") > carried).isEmpty():
+        per_host = templates.groupBy("host").agg(F.collect_list("node").alias("template"))
+        return lookup(rows, materialise(per_host, "host-templates"), "host", "left")
+
+    place = F.struct("host", "node").alias("place")
+    rows = rows.withColumn("page", F.sha2(F.concat_ws(" ", "host", html), 256))
+    nodes = rows.select("page", "host", F.explode(text_nodes(html)).alias("node"))
+    places = materialise(nodes.select("page", place).distinct(), "page-nodes")
+    found = lookup(places, templates.select(place), "place")
+    per_page = found.groupBy("page").agg(F.collect_list("place.node").alias("template"))
+    return lookup(rows, materialise(per_page, "page-templates"), "page", "left")
 
 
 def _features(outline: Outline) -> tuple[int, list[tuple]]:
@@ -144,10 +202,14 @@ def _entropies(features: DataFrame) -> DataFrame:
 
     The first is the entropy of its layouts. The second is 1 less the mean entropy with which its
     blocks spread over pages. The base is one more than its pages, so few pages prove little.
+    A node is ``waiting`` for its children on several pages, and has the others ``below`` it.
     """
     n, is_style = F.col("count"), F.col("is_style")
-    counts = features.groupBy("host", "node", "parent", "is_style", "value").count()
+    counts = features.groupBy("host", "node", "parent", "is_style", "value").agg(
+        F.count("*").alias("count"), F.min("page").alias("owner")
+    )
     sums = counts.groupBy("host", "node", "parent").agg(
+        F.min("owner").alias("owner"),
         F.count_if(is_style).alias("styles"),
         F.sum(F.when(is_style, n)).alias("pages"),
         F.sum(F.when(is_style, n * F.ln(n))).alias("style_logs"),
@@ -155,7 +217,11 @@ def _entropies(features: DataFrame) -> DataFrame:
         F.sum(F.when(~is_style, n * F.ln(n))).alias("block_logs"),
     )
     sums = materialise(sums, "node-counts")
-    children = sums.groupBy("host", "parent").sum("pages").toDF("host", "node", "children")
+    children = sums.groupBy("host", F.col("parent").alias("node")).agg(
+        F.sum("pages").alias("children"),
+        F.count_if(F.col("pages") > 1).alias("waiting"),
+        F.count_if(F.col("pages") == 1).cast("double").alias("below"),
+    )
     base = F.log1p("pages")
     presentation = (F.ln("pages") - F.col("style_logs") / F.col("pages")) / base
     content = 1 - F.col("block_logs") / F.col("blocks") / base
@@ -163,7 +229,8 @@ def _entropies(features: DataFrame) -> DataFrame:
         sums.where("pages > 1")
         .join(children, ["host", "node"], "left")
         .withColumns({"presentation": presentation, "content": content})
-        .fillna(0, ["blocks", "content", "children"])
+        .withColumn("has_content_below", F.lit(False))
+        .fillna(0, ["blocks", "content", "children", "waiting", "below"])
         .drop("style_logs", "block_logs")
     )
 
