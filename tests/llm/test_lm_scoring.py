@@ -56,6 +56,52 @@ def test_the_network_learns_word_order_and_stays_normalised():
         assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5)
 
 
+@pytest.mark.parametrize("options", [{}, {"frequent_words": 20}])
+def test_the_rarest_words_of_a_large_vocabulary_fit_their_own_context(spark, options):
+    filler = [" ".join(f"w{n}" for n in range(9000))] * 7
+    common = ["the house is old", "das haus ist alt"] * 3000
+    fitting = ["the house is quaint", "das haus ist urig", "yon house is old", "jenes haus ist alt"]
+    swapped = ["the house is urig", "das haus ist quaint", "jenes house is old", "yon haus ist alt"]
+    docs = documents(spark, filler + common + fitting * 6).coalesce(1)
+    model = LanguageModel.fit(docs, settings=Settings(batch_tokens=500), **options)
+    scores = [row.score for row in by_id(model.score(documents(spark, fitting + swapped)))]
+    gains = np.subtract(scores[:4], scores[4:])
+    as_target, as_context = gains[:2].sum(), gains[2:].sum()
+    assert as_target > 0.1 and as_context > 0.1
+
+
+@pytest.mark.parametrize("limits", ["spark", "tiny_limits"])
+def test_scores_with_rare_words_are_those_of_one_normalised_model(spark, request, limits):
+    request.getfixturevalue(limits)
+    training = [prose(n, 40) for n in range(6)]
+    model = LanguageModel.fit(documents(spark, training), frequent_words=8, epochs=2)
+    network, rare = model.network, model.rare.table.collect()
+    frequent = model.vocabulary.words.to_pylist()
+    words = [*frequent, *(row.word for row in rare)]
+    assert sorted(words) == sorted({token or "" for text in training for token in tokens(text)})
+    contexts = {row.word: np.frombuffer(row.context, np.float16) for row in rare}
+    targets = np.array([np.frombuffer(row.target, np.float16) for row in rare])
+    counts, ids = np.array([row.n + 1 for row in rare]), np.arange(network.padding)
+
+    def brute_force(text):
+        history, shifts, total = [network.padding] * 2, [np.zeros(16)] * 2, 0
+        for word in (token or "" for token in tokens(text)):
+            before = np.tile(history, (len(ids), 1)), np.tile(shifts, (len(ids), 1, 1))
+            of_rare, *shares = np.exp(network.log_probabilities(ids, *before))
+            weights = counts * np.exp(targets @ network.predict(*before)[0])
+            unseen = of_rare / (counts.sum() + 1)
+            shares += [*((of_rare - unseen) * weights / weights.sum()), unseen]
+            assert sum(shares) == pytest.approx(1, abs=1e-5)
+            total += math.log10(shares[words.index(word) if word in words else -1])
+            history = [frequent.index(word) + 1 if word in frequent else 0, history[0]]
+            shifts = [contexts.get(word, np.zeros(16)), shifts[0]]
+        return total
+
+    texts = [*training, prose(9, 40), "", f"{words[-1]} unheard {words[-1]} " * 20]
+    found = [row.score for row in by_id(model.score(documents(spark, texts)))]
+    assert found == pytest.approx([brute_force(text) for text in texts], rel=1e-5)
+
+
 def test_the_model_beats_the_unigram_on_held_out_documents(spark, sample_dir):
     docs = by_id(spark.read.parquet(f"{sample_dir}/documents.parquet"))
     found = by_id(plans.language_model_scores(spark, sample_dir))

@@ -2,12 +2,15 @@
 
 Tokens are words, with A-Z lower-cased, and one end token per text. Spark counts all of them.
 Every task trains a copy of the model on its own texts, and a shuffle averages the copies.
-Frequent words are looked up in the tasks and all others in a join, so no word is a hot key.
+Every word has vectors of its own. Those of frequent words go to every task, so no word is a hot
+key, and those of all others stay in a table.
 """
 
 import copy
+import hashlib
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,28 +24,29 @@ from pyspark.sql import functions as F
 from wiredesk.llm.arrays import text_slices
 from wiredesk.llm.columns import text_or_empty
 from wiredesk.llm.log_bilinear import LogBilinear, Settings
-from wiredesk.operators.skew import lookup
+from wiredesk.llm.rare_words import RARE, RareWords, find_uses, use_fields
+from wiredesk.session import overridden
 from wiredesk.sources.files import materialise
 
 # The end token is spelled as the empty word, which no text holds.
 _END = ""
-_RARE = 0
-_MAX_FREQUENT_BYTES = 64
+_MAX_SPELLED_BYTES = 64
+_AVERAGED_ROWS = 256
 _SLICE_BYTES = 4 << 20
 _COUNTED_BYTES = 16 << 20
+# No shuffle of the training is read twice, so Spark may free each as soon as its query ends.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The most frequent ``words`` with their ``counts``, and the totals of all training tokens.
 
-    The first ``modelled`` words have the ids from 1. All others share the id 0, whose probability
-    is divided between them by their add-one counts.
+    These words have the ids from 1. All others have the id 0, and ``RareWords`` tells them apart.
     """
 
     words: pa.Array
     counts: np.ndarray
-    modelled: int
     tokens: int
     distinct: int
 
@@ -53,22 +57,21 @@ class Vocabulary:
 
     def id_counts(self) -> np.ndarray:
         """The add-one count of each id."""
-        own = self.counts[: self.modelled] + 1
+        own = self.counts + 1
         return np.append(self.smoothed_total - own.sum(), own)
 
-    def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's place among the frequent words, or -1, and its id."""
-        places = pc.index_in(tokens, self.words).fill_null(-1).to_numpy()
-        return places, np.where(places < self.modelled, places + 1, _RARE)
+    def look_up(self, tokens: pa.Array) -> np.ndarray:
+        """Each token's id."""
+        return pc.index_in(tokens, self.words).fill_null(-1).to_numpy() + 1
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``counts`` of all training words, the frequent ones among them, and the network."""
+    """The frequent training words, their network, and the vectors of all other words."""
 
-    counts: DataFrame
     vocabulary: Vocabulary
     network: LogBilinear
+    rare: RareWords
 
     @classmethod
     def fit(
@@ -76,24 +79,36 @@ class LanguageModel:
         docs: DataFrame,
         text_col: str = "text",
         settings: Settings = Settings(),
-        modelled_words: int = 8099,
+        modelled_words: int | None = None,
         frequent_words: int = 200_000,
         epochs: int = 1,
     ) -> "LanguageModel":
         """Count and learn from every token of every row; repeated rows count each time.
 
-        ``frequent_words``, of at most 64 bytes each, go to every task. Null text is empty. Without
-        any rows, every token is the unseen word. The network depends slightly on how rows are
-        partitioned, because each task trains on its own; the counts do not.
+        Every word gets vectors; ``frequent_words`` is how many of them go to every task. A caller
+        who wants a smaller model can give ``modelled_words``: only so many of the frequent words
+        then have vectors. Null text is empty. Without any rows, every token is the unseen word.
+        The vectors depend slightly on how rows are partitioned, because each task trains on its
+        own; the counts do not.
         """
         texts = docs.select(text_or_empty(text_col).alias("text"))
         counted = texts.mapInArrow(_count_tokens, "word string, n long")
-        counts = materialise(counted.groupBy("word").agg(F.sum("n").alias("n")), "token-counts")
-        vocabulary = _vocabulary(counts, modelled_words, frequent_words)
-        network = LogBilinear(vocabulary.id_counts(), settings)
-        for epoch in range(epochs):
-            _train_epoch(texts, vocabulary, network, epoch)
-        return cls(counts, vocabulary, network)
+        spark, rare_epochs = docs.sparkSession, epochs
+        if modelled_words is not None:
+            frequent_words, rare_epochs = min(frequent_words, modelled_words), 0
+        with overridden(spark, _FREE_SHUFFLES):
+            counts = materialise(counted.groupBy("word").agg(F.sum("n").alias("n")), "token-counts")
+            vocabulary = _vocabulary(counts, frequent_words)
+            network = LogBilinear(vocabulary.id_counts(), settings)
+            for epoch in range(epochs):
+                _train_epoch(texts, vocabulary, network, epoch)
+            find = partial(_rare_uses, vocabulary=vocabulary, reach=settings.context)
+            uses = texts.mapInArrow(find, "word string, window binary")
+            tokens = vocabulary.tokens - int(vocabulary.counts.sum())
+            distinct = vocabulary.distinct - len(vocabulary.words)
+            shared = spark.sparkContext.broadcast(network)
+            rare = RareWords.fit(uses, tokens, distinct, shared, rare_epochs)
+        return cls(vocabulary, network, rare)
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Each row's id, ``n_tokens``, ``n_known`` and two log10 probabilities of its whole text.
@@ -102,33 +117,29 @@ class LanguageModel:
         token. Rows with null or repeated ids are each scored alone, other columns are ignored, and
         an empty table gives no rows.
         """
-        vocabulary, network = self.vocabulary, self.network
+        vocabulary, shared = self.vocabulary, self.rare.network
 
         @F.arrow_udf(
-            "n_tokens long, n_known long, log_counts double, score double, others array<string>"
+            "n_tokens long, n_known long, log_counts double, score double, "
+            f"uses array<struct<{use_fields(self.network.settings.context)}>>"
         )
         def score_frequent(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
                 for part in text_slices(texts, _SLICE_BYTES):
-                    yield _score(texts[part], vocabulary, network)
+                    yield _score(texts[part], vocabulary, shared.value)
 
         scored = docs.select(id_col, score_frequent(text_or_empty(text_col))).toDF("id", "scored")
         row = F.monotonically_increasing_id().alias("row")
         scored = materialise(scored.select(row, "id", "scored.*"), "partial-scores")
-        others = scored.select("row", F.explode("others").alias("word"))
-        rest = (
-            lookup(others, self.counts, "word")
-            .groupBy("row")
-            .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("logs"))
-        )
-        whole = scored.join(rest, "row", "left").fillna({"known": 0, "logs": 0.0})
+        whole = scored.drop("uses").join(self.rare.score(scored), "row", "left")
+        whole = whole.fillna(0, ["known", "logs", "in_context"])
         denominator = F.col("n_tokens") * math.log10(self.vocabulary.smoothed_total)
         return whole.select(
             F.col("id").alias(id_col),
             "n_tokens",
             (F.col("n_known") + F.col("known")).alias("n_known"),
             (F.col("log_counts") + F.col("logs") - denominator).alias("base_score"),
-            (F.col("score") + F.col("logs")).alias("score"),
+            (F.col("score") + F.col("logs") + F.col("in_context")).alias("score"),
         )
 
 
@@ -137,7 +148,17 @@ def _tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     # With one blank appended and none in front, the split ends in exactly one empty word.
     ended = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), _END, " ")
     tokens = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
-    return tokens.flatten(), tokens.value_lengths().to_numpy()
+    return _shortened(tokens.flatten()), tokens.value_lengths().to_numpy()
+
+
+def _shortened(tokens: pa.Array) -> pa.Array:
+    """Spell long words as a blank and their SHA-256, so that any word can go to every task."""
+    is_long = pc.greater(pc.binary_length(tokens), _MAX_SPELLED_BYTES)
+    if not is_long.true_count:
+        return tokens
+    words = tokens.filter(is_long).to_pylist()
+    digests = [f" {hashlib.sha256(word.encode()).hexdigest()}" for word in words]
+    return pc.replace_with_mask(tokens, is_long, pa.array(digests))
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,63 +168,96 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"word": words, "n": counts})
 
 
-def _vocabulary(counts: DataFrame, modelled: int, frequent: int) -> Vocabulary:
+def _vocabulary(counts: DataFrame, frequent: int) -> Vocabulary:
     tokens, distinct = counts.agg(F.sum("n"), F.count("*")).first()
-    short = counts.where(F.octet_length("word") <= _MAX_FREQUENT_BYTES)
     # Knowing the smallest count that can qualify spares each task a long list of its own best.
-    levels = short.groupBy("n").count().orderBy(F.desc("n")).limit(frequent).toArrow()
+    levels = counts.groupBy("n").count().orderBy(F.desc("n")).limit(frequent).toArrow()
     enough = levels["n"].to_numpy()[np.cumsum(levels["count"].to_numpy()) >= frequent]
-    candidates = short.where(F.col("n") >= int(enough.max(initial=0)))
+    candidates = counts.where(F.col("n") >= int(enough.max(initial=0)))
     top = candidates.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
     words = top["word"].combine_chunks().cast(pa.string())
-    return Vocabulary(words, top["n"].to_numpy(), modelled, tokens or 0, distinct)
+    return Vocabulary(words, top["n"].to_numpy(), tokens or 0, distinct)
 
 
 def _train_epoch(
     texts: DataFrame, vocabulary: Vocabulary, network: LogBilinear, epoch: int
 ) -> None:
-    """Move the network by the mean of the tasks' changes, weighted by their tokens."""
-    train = partial(_train_copy, vocabulary=vocabulary, start=network, epoch=epoch)
-    sums = [F.sum(F.col("change")[i]) for i in range(network.settings.dimensions)]
-    changes = texts.mapInArrow(train, "row long, change array<float>")
-    rows, *columns = changes.groupBy("row").agg(*sums).toArrow().columns
-    network.table[rows.to_numpy()] += np.column_stack(columns)
+    """Move each row by the mean change of the tasks that moved it, weighted by their tokens."""
+    # The untrained network follows from the counts and the seed, so it needn't be sent.
+    untrained = partial(LogBilinear, vocabulary.id_counts(), network.settings)
+    start = partial(copy.deepcopy, network) if epoch else untrained
+    train = partial(_train_copy, vocabulary=vocabulary, start=start, epoch=epoch)
+    average = partial(_mean_changes, dimensions=network.settings.dimensions)
+    changes = texts.mapInArrow(train, "row long, seen long, change binary")
+    means = changes.repartition("row").mapInArrow(average, "row long, mean binary")
+    for row, mean in means.collect():
+        rows = network.table[row : row + _AVERAGED_ROWS]
+        rows += np.frombuffer(mean, np.float32).reshape(rows.shape)
 
 
 def _train_copy(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, start: LogBilinear, epoch: int
+    batches: Iterator[pa.RecordBatch],
+    vocabulary: Vocabulary,
+    start: Callable[[], LogBilinear],
+    epoch: int,
 ) -> Iterator[pa.RecordBatch]:
-    network, seen = copy.deepcopy(start), 0
-    random = np.random.default_rng([start.settings.seed, epoch, TaskContext.get().partitionId()])
+    network, seen = start(), 0
+    before = network.table.copy()
+    random = np.random.default_rng([network.settings.seed, epoch, TaskContext.get().partitionId()])
     for batch in batches:
         for part in text_slices(batch["text"], _SLICE_BYTES):
             tokens, lengths = _tokenise(batch["text"][part])
-            _, ids = vocabulary.look_up(tokens)
+            ids = vocabulary.look_up(tokens)
             network.train(ids, network.histories(ids, lengths), random)
             seen += len(ids)
     if seen:
-        change = (network.table - start.table) * (seen / vocabulary.tokens)
-        vectors = pa.FixedSizeListArray.from_arrays(change.ravel(), change.shape[1])
-        yield pa.record_batch(
-            {"row": np.arange(len(change)), "change": vectors.cast(pa.list_(pa.float32()))}
-        )
+        change = (network.table - before).astype(np.float16)
+        rows = np.arange(0, len(change), _AVERAGED_ROWS)
+        blocks = [change[row : row + _AVERAGED_ROWS].tobytes() for row in rows]
+        yield pa.record_batch({"row": rows, "seen": np.full(len(rows), seen), "change": blocks})
+
+
+def _mean_changes(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[pa.RecordBatch]:
+    sums, weights = defaultdict(float), defaultdict(float)
+    for batch in batches:
+        for row, seen, block in zip(*batch.to_pydict().values()):
+            change = np.frombuffer(block, np.float16).reshape(-1, dimensions).astype(float)
+            sums[row] += seen * change
+            weights[row] += seen * change.any(axis=1, keepdims=True)
+    if sums:
+        means = [(sums[row] / np.maximum(weights[row], 1)).astype(np.float32) for row in sums]
+        yield pa.record_batch({"row": list(sums), "mean": [mean.tobytes() for mean in means]})
+
+
+def _rare_uses(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, reach: int
+) -> Iterator[pa.RecordBatch]:
+    padding = len(vocabulary.id_counts())
+    for batch in batches:
+        for part in text_slices(batch["text"], _SLICE_BYTES):
+            tokens, lengths = _tokenise(batch["text"][part])
+            uses = find_uses(tokens, vocabulary.look_up(tokens), lengths, reach, padding)
+            yield uses.select(["word", "window"])
 
 
 def _score(texts: pa.Array, vocabulary: Vocabulary, network: LogBilinear) -> pa.StructArray:
-    """Score texts as if the ``others``, the words that aren't frequent, had never been seen."""
+    """Score the predictions that need only frequent words, and list the ``uses`` of the others."""
     tokens, lengths = _tokenise(texts)
-    places, ids = vocabulary.look_up(tokens)
-    log_counts = np.log10(np.append(vocabulary.counts, 0) + 1)[places]
-    logs = network.log_probabilities(ids, network.histories(ids, lengths)) / math.log(10)
-    logs += (ids == _RARE) * (log_counts - math.log10(vocabulary.id_counts()[_RARE]))
+    ids = vocabulary.look_up(tokens)
+    histories = network.histories(ids, lengths)
+    log_counts = np.log10(np.append(0, vocabulary.counts) + 1)[ids]
+    logs = (ids == RARE) * -math.log10(vocabulary.id_counts()[RARE])
+    plain = np.flatnonzero((ids != RARE) & (histories != RARE).all(axis=1))
+    logs[plain] = network.log_probabilities(ids[plain], histories[plain]) / math.log(10)
     per_text = partial(np.add.reduceat, indices=np.cumsum(lengths) - lengths)
-    known = per_text(places >= 0, dtype=np.int64)
+    known = per_text(ids != RARE, dtype=np.int64)
     offsets = np.append(0, np.cumsum(lengths - known)).astype(np.int32)
+    uses = find_uses(tokens, ids, lengths, network.settings.context, network.padding)
     fields = {
         "n_tokens": lengths.astype(np.int64),
         "n_known": known,
         "log_counts": per_text(log_counts),
         "score": per_text(logs),
-        "others": pa.ListArray.from_arrays(offsets, tokens.filter(places < 0)),
+        "uses": pa.ListArray.from_arrays(offsets, uses.to_struct_array()),
     }
     return pa.record_batch(fields).to_struct_array()

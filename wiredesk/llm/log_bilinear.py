@@ -1,18 +1,21 @@
 """A class-factored log-bilinear language model in NumPy.
 
 The vectors of the previous tokens, each multiplied by a matrix for its position, add up to a
-predicted vector (Mnih and Teh, 2012). Two choices follow from it: the class of the next token, and
-the token within that class (Baltescu and Blunsom, 2015). Both are trained by noise-contrastive
-estimation, which needs no normaliser, and both are normalised exactly when scoring.
+predicted vector (Mnih and Teh, 2012). A few choices follow from it: the class of the next token,
+in a large vocabulary its subclass, and the token within that (Baltescu and Blunsom, 2015). All are
+trained by noise-contrastive estimation, which needs no normaliser, and normalised exactly to score.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count, pairwise
 
 import numpy as np
 
 _NOISE_DRAWS_PER_OUTCOME = 16
-_SCORED_AT_ONCE = 1 << 17
+_MAX_WIDTH = 90
+_SCORED_AT_ONCE = 1 << 18
 _LOGIT_COLUMNS = 1024
 _NEVER = -1e4
 
@@ -40,10 +43,16 @@ class LogBilinear:
     def __init__(self, counts: np.ndarray, settings: Settings) -> None:
         self.settings = settings
         self.padding = len(counts)
-        # Outcomes come in groups of equal width: one group per class, and one of all classes.
-        self._width = width = math.isqrt(len(counts) - 1) + 1
-        grouped = np.pad(counts.astype(float), (0, width**2 - len(counts))).reshape(width, width)
-        grouped = np.vstack([grouped, grouped.sum(axis=1)])
+        # Outcomes come in groups of equal width, and each group is one outcome of the next level.
+        depth = next(n for n in count(2) if _MAX_WIDTH**n >= len(counts))
+        self._width = width = next(n for n in count(1) if n**depth >= len(counts))
+        levels, totals = [], counts.astype(float)
+        for _ in range(depth):
+            levels.append(np.pad(totals, (0, -len(totals) % width)).reshape(-1, width))
+            totals = levels[-1].sum(axis=1)
+        starts = np.cumsum([0, *(level.size for level in levels[:-1])])
+        paths = starts + np.arange(len(counts))[:, None] // width ** np.arange(depth)
+        self._paths, grouped = paths.astype(np.int32), np.vstack(levels)
         shares = grouped / np.maximum(grouped.sum(axis=1, keepdims=True), 1)
         self._noise, self._log_noise = _noise_tables(shares)
         self._inputs = shares.size
@@ -71,79 +80,134 @@ class LogBilinear:
         for chosen in np.array_split(random.permutation(len(tokens)), batches):
             self._step(tokens.take(chosen), histories.take(chosen, axis=0), random)
 
-    def log_probabilities(self, tokens: np.ndarray, histories: np.ndarray) -> np.ndarray:
+    def predict(self, histories: np.ndarray, shifts: np.ndarray | None = None) -> np.ndarray:
+        """The predicted vectors. ``shifts`` are added to the context vectors of the histories."""
+        return self._mix(self._context(histories, shifts))
+
+    def log_probabilities(
+        self, tokens: np.ndarray, histories: np.ndarray, shifts: np.ndarray | None = None
+    ) -> np.ndarray:
         """The natural log of each token's probability, normalised over the whole vocabulary."""
-        result = np.empty(len(tokens))
+        result, width = np.empty(len(tokens)), self._width
+        narrow = np.min_scalar_type(self.padding // width)
         for start in range(0, len(tokens), _SCORED_AT_ONCE):
             chunk = tokens[start : start + _SCORED_AT_ONCE]
-            order = start + np.argsort((chunk // self._width).astype(np.uint16), kind="stable")
-            classes, members = np.divmod(tokens[order], self._width)
-            _, predicted = self._predict(histories.take(order, axis=0))
-            logs = self._log_softmax(self._width, predicted, classes)
-            bounds = np.searchsorted(classes, np.arange(self._width + 1))
-            for group in np.flatnonzero(np.diff(bounds)):
-                part = slice(bounds[group], bounds[group + 1])
-                logs[part] += self._log_softmax(group, predicted[part], members[part])
+            order = start + np.argsort((chunk // width).astype(narrow), kind="stable")
+            moved = None if shifts is None else shifts.take(order, axis=0)
+            predicted = self.predict(histories.take(order, axis=0), moved)
+            logs = np.zeros(len(order))
+            for level in self._paths.take(tokens[order], axis=0).T:
+                groups, members = np.divmod(level, width)
+                for group, part in runs(groups):
+                    outcomes = self.table[group * width : (group + 1) * width]
+                    logs[part] += log_softmax(outcomes, predicted[part], members[part])
             result[order] = logs
         return result
 
-    def _predict(self, histories: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        context = self.table.take(self._inputs + histories, axis=0).reshape(len(histories), -1)
+    def context_gradients(
+        self,
+        tokens: np.ndarray,
+        histories: np.ndarray,
+        shifts: np.ndarray,
+        random: np.random.Generator,
+    ) -> np.ndarray:
+        """The direction in which each of the ``shifts`` would better predict its token."""
+        _, _, pull = self._contrast(tokens, self.predict(histories, shifts), random)
+        return (pull @ self.table[self._mixers :].T).reshape(shifts.shape)
+
+    def _context(self, histories: np.ndarray, shifts: np.ndarray | None = None) -> np.ndarray:
+        context = self.table.take(self._inputs + histories, axis=0)
+        if shifts is not None:
+            context += shifts
+        return context.reshape(-1, len(self.table) - self._mixers)
+
+    def _mix(self, context: np.ndarray) -> np.ndarray:
         predicted = context @ self.table[self._mixers :]
         predicted[:, -1] = 1
-        return context, predicted
-
-    def _log_softmax(self, group: int, predicted: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        outcomes = self.table[group * self._width : (group + 1) * self._width]
-        result = np.empty(len(chosen))
-        for start in range(0, len(chosen), _LOGIT_COLUMNS):
-            part = slice(start, start + _LOGIT_COLUMNS)
-            logits = outcomes @ predicted[part].T
-            logits -= logits.max(axis=0)
-            result[part] = logits[chosen[part], np.arange(logits.shape[1])]
-            result[part] -= np.log(np.exp(logits, out=logits).sum(axis=0))
-        return result
+        return predicted
 
-    def _step(self, tokens: np.ndarray, histories: np.ndarray, random: np.random.Generator) -> None:
-        """Learn to tell each true class, and each true token, from noise drawn in its group."""
+    def _contrast(
+        self, tokens: np.ndarray, predicted: np.ndarray, random: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """True and noise outcomes, the error on each, and their pull on the predicted vector."""
         width, samples = self._width, self.settings.noise_samples
-        truth = np.stack([width**2 + tokens // width, tokens], axis=1)
+        truth = self._paths.take(tokens, axis=0)
         groups = np.repeat(truth // width, samples, axis=1)
         draws = random.integers(self._noise.shape[1], size=groups.shape, dtype=np.int32)
-        outcomes = np.hstack([truth, self._noise.take(groups * self._noise.shape[1] + draws)])
-        context, predicted = self._predict(histories)
+        noise = groups * width + self._noise.take(groups * self._noise.shape[1] + draws)
+        outcomes = np.hstack([truth, noise])
         vectors = self.table.take(outcomes, axis=0)
         odds = np.einsum("bkd,bd->bk", vectors, predicted)
         odds -= self._log_noise.take(outcomes) + np.float32(math.log(samples))
         error = -0.5 - 0.5 * np.tanh(odds / 2)
-        error[:, :2] += 1
+        error[:, : truth.shape[1]] += 1
         pull = (error[:, None, :] @ vectors)[:, 0]
         pull[:, -1] = 0
+        return outcomes, error, pull
+
+    def _step(self, tokens: np.ndarray, histories: np.ndarray, random: np.random.Generator) -> None:
+        """Learn to tell each true class, and each true token, from noise drawn in its group."""
+        context = self._context(histories)
+        predicted = self._mix(context)
+        outcomes, error, pull = self._contrast(tokens, predicted, random)
         to_context = (pull @ self.table[self._mixers :].T).reshape(histories.size, -1)
-        rows = np.concatenate([outcomes.ravel(), self._inputs + histories.ravel()])
         to_outcomes = np.einsum("bk,bd->bkd", error, predicted).reshape(outcomes.size, -1)
-        gradient = _sum_by_row(rows, np.vstack([to_outcomes, to_context]), len(self.table))
-        gradient[self._mixers :] = context.T @ pull
-        # AdaGrad, with one rate per row.
-        self._squares += np.einsum("rd,rd->r", gradient, gradient)
-        gradient *= (self.settings.learning_rate / np.sqrt(self._squares))[:, None]
-        self.table += gradient
+        mixers = np.arange(self._mixers, len(self.table))
+        rows = np.concatenate([outcomes.ravel(), self._inputs + histories.ravel(), mixers])
+        gradients = np.vstack([to_outcomes, to_context, context.T @ pull])
+        ascend(self.table, self._squares, rows, gradients, self.settings.learning_rate)
+
+
+def ascend(
+    table: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradients: np.ndarray, rate: float
+) -> None:
+    """Move the given rows by AdaGrad, with one rate per row. Gradients of the same row add up."""
+    is_used = np.zeros(len(table), bool)
+    is_used[rows] = True
+    used, slots = np.flatnonzero(is_used), np.empty(len(table), np.intp)
+    slots[used] = np.arange(len(used))
+    step = _sum_by_row(slots.take(rows), gradients, len(used))
+    squares[used] += np.einsum("rd,rd->r", step, step)
+    step *= (rate / np.sqrt(squares.take(used)))[:, None]
+    table[used] = table.take(used, axis=0) + step
+
+
+def log_softmax(outcomes: np.ndarray, predicted: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each predicted vector, the log-probability of its chosen one among the outcomes."""
+    result = np.empty(len(chosen))
+    for start in range(0, len(chosen), _LOGIT_COLUMNS):
+        part = slice(start, start + _LOGIT_COLUMNS)
+        logits = outcomes @ predicted[part].T
+        logits -= logits.max(axis=0)
+        result[part] = logits[chosen[part], np.arange(logits.shape[1])]
+        result[part] -= np.log(np.exp(logits, out=logits).sum(axis=0))
+    return result
+
+
+def runs(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each run of equal keys, none negative, as its key and its place."""
+    starts = np.flatnonzero(np.diff(keys, prepend=-1)).tolist()
+    return ((int(keys[a]), slice(a, b)) for a, b in pairwise([*starts, len(keys)]))
 
 
 def _noise_tables(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per group, outcomes to draw from in about their shares, and their exact log-probabilities."""
+    """Per group, members to draw from in about their shares, and their exact log-probabilities."""
     groups, width = shares.shape
     draws = width * _NOISE_DRAWS_PER_OUTCOME
     quantiles = (np.arange(draws - width) + 0.5) / (draws - width)
     by_share = np.array([np.searchsorted(np.cumsum(row)[:-1], quantiles) for row in shares])
     each_once = np.tile(np.arange(width), (groups, 1))
-    table = np.hstack([by_share, each_once]) + width * np.arange(groups)[:, None]
-    return table.astype(np.int32), np.log(np.bincount(table.ravel()) / draws).astype(np.float32)
+    table = np.hstack([by_share, each_once])
+    drawn = np.bincount((table + width * np.arange(groups)[:, None]).ravel())
+    return table.astype(np.uint8), np.log(drawn / draws).astype(np.float32)
 
 
 def _sum_by_row(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    values = np.ascontiguousarray(values, np.float32)
+    # Read as complex numbers, two columns are added at the price of one.
+    values = values if values.shape[1] % 2 else values.view(np.complex64)
     columns = values.shape[1]
-    sums = np.zeros(size * columns, np.float32)
+    sums = np.zeros(size * columns, values.dtype)
     cells = (rows * columns)[:, None] + np.arange(columns)
     np.add.at(sums, cells.ravel(), values.ravel())
-    return sums.reshape(size, columns)
+    return sums.view(np.float32).reshape(size, -1)
