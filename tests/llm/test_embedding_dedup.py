@@ -4,12 +4,15 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, smallest_reachable
+from tests.llm.disk import working_files
 from tests.support import rows_of
 from wiredesk.llm.cover_tree import CoverTree, linked_nodes
 from wiredesk.llm.embedding_dedup import EmbeddingDedup
+from wiredesk.session import BROADCAST_ROWS, WAVE_BYTES, overridden
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -52,6 +55,50 @@ def test_groups_equal_brute_force(spark, dimensions, cell_size):
     assert all(row.kept == (row.vec_id == row.component_id) for row in found)
 
 
+def test_disk_space_follows_the_vectors_when_no_pair_of_cells_is_pruned(spark, monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(3000, 256)).astype(np.float32)
+    vectors[1500:] = vectors[:1500] + 0.48 * vectors[1500:]
+    close = units(vectors.astype(float)) @ units(vectors.astype(float)).T >= 0.9
+    table = spark.createDataFrame(enumerate(vectors.tolist()), VECTORS.replace("double", "float"))
+    write, used = DataFrameWriter.parquet, []
+
+    def write_and_measure(*arguments):
+        write(*arguments)
+        used.append(sum(size for path, size in working_files(spark).items() if path not in older))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_measure)
+    with overridden(spark, {WAVE_BYTES.key: "1"}):
+        older = working_files(spark)
+        found = by_id(EmbeddingDedup(cell_size=400).groups(table), "vec_id")
+    assert [row.n_links for row in found] == list(close.sum(axis=1) - 1)
+    assert [row.component_id for row in found] == list(close.argmax(axis=1))
+    assert max(used) < 4 * vectors.nbytes
+
+
+def test_cells_cut_by_hash_lose_no_link(spark):
+    vectors = cloud(150, 4)
+    close = units(vectors) @ units(vectors).T >= 0.9
+    table = spark.createDataFrame(enumerate(vectors.tolist()), VECTORS)
+    with overridden(spark, {BROADCAST_ROWS.key: "16"}):
+        found = by_id(EmbeddingDedup(cell_size=10).groups(table), "vec_id")
+    assert [row.n_links for row in found] == list(close.sum(axis=1) - 1)
+    assert [row.component_id for row in found] == smallest_reachable(len(close), np.argwhere(close))
+
+
+def test_cosines_next_to_the_threshold_are_decided_in_double_precision():
+    random = np.random.default_rng(0)
+    one, across = np.linalg.qr(random.normal(size=(400, 20, 2)))[0].transpose(2, 0, 1)
+    cosines = 0.9 + np.resize([1e-12, -1e-12], (400, 1))
+    other = cosines * one + np.sqrt(1 - cosines**2) * across
+    left, right = (
+        CoverTree.build(np.pad(points, [(0, 0), (0, 44)]), np.arange(400), np.ones(400, int))
+        for points in (one, other)
+    )
+    a, b = np.hstack(list(linked_nodes(left, right, 0.9)))
+    found = sorted(zip(left.ids[left.start[a]], right.ids[right.start[b]]))
+    assert found == [(n, n) for n in range(0, 400, 2)]
+
+
 def test_pairs_equal_brute_force(spark):
     vectors = np.unique(cloud(60, 8), axis=0)
     close = np.triu(units(vectors) @ units(vectors).T >= 0.9, 1)

@@ -7,7 +7,8 @@ and its centre is also its first child's (Beygelzimer, Kakade and Langford, 2006
 import io
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import cached_property
 
 import numpy as np
 
@@ -17,6 +18,9 @@ from wiredesk.llm.arrays import ranges
 SLACK = 1e-6
 _LEAF_POINTS = 16
 _COMPARED_AT_ONCE = 1 << 18
+_OUTLINED_SHARE = 0.36
+# One cosine on its own costs about as much as this many in a matrix product.
+_LONE_COST = 64
 
 
 @dataclass(frozen=True)
@@ -64,9 +68,18 @@ class CoverTree:
     def to_bytes(self) -> bytes:
         """The tree as an ``.npz`` archive."""
         buffer = io.BytesIO()
-        np.savez(buffer, **vars(self))
+        np.savez(buffer, **{field.name: getattr(self, field.name) for field in fields(self)})
         return buffer.getvalue()
 
+    @cached_property
+    def outlines(self) -> np.ndarray:
+        """Each point's first components and the length of the rest, in single precision.
+
+        By the Cauchy-Schwarz inequality, the product of two outlines is at least the cosine.
+        """
+        head, tail = np.hsplit(self.points, [int(self.points.shape[1] * _OUTLINED_SHARE)])
+        return np.column_stack([head, np.linalg.norm(tail, axis=1)]).astype(np.float32)
+
     def opened(self, nodes: np.ndarray, limit: float) -> np.ndarray:
         """The nodes' children. One with few points and a radius over the limit is opened as well,
         because its bound would prune less than it costs.
@@ -127,22 +140,44 @@ def _in_reach(
     left: CoverTree, ours: np.ndarray, right: CoverTree, theirs: np.ndarray, limit: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The node pairs whose centres are within the limit plus both radii, with their cosines."""
-    centres, reach = right.points[right.start[theirs]].T, right.radius[theirs] + limit + SLACK
+    reach, columns = right.radius[theirs] + limit + SLACK, right.start[theirs]
+    outlines, centres = np.ascontiguousarray(right.outlines[columns].T), None
+    rounding = (len(outlines) + 4) * float(np.finfo(np.float32).eps)
     step = max(1, _COMPARED_AT_ONCE // len(theirs))
     found = []
     for first in range(0, len(ours), step):
         some = ours[first : first + step]
-        cosines = left.points[left.start[some]] @ centres
-        is_near = cosines >= 1 - reach**2 / 2
-        wide = np.flatnonzero(left.radius[some])
-        is_near[wide] = cosines[wide] >= 1 - (left.radius[some[wide], None] + reach) ** 2 / 2
-        cells = np.flatnonzero(is_near)
-        found.append((some[cells // len(theirs)], theirs[cells % len(theirs)], cosines.take(cells)))
+        rows, radii = left.start[some], left.radius[some]
+        # Outlines rule pairs out cheaply. Where they leave too many, whole points take over.
+        if centres is None:
+            cells = _within(left.outlines[rows] @ outlines, radii, reach, rounding)
+            if len(cells) * _LONE_COST > len(some) * len(theirs):
+                centres = right.points[columns].T
+        if centres is None:
+            a, b = np.divmod(cells, len(theirs))
+            cosines = np.einsum("pd,pd->p", left.points[rows[a]], right.points[columns[b]])
+            is_near = cosines >= 1 - (radii[a] + reach[b]) ** 2 / 2
+            found.append((some[a[is_near]], theirs[b[is_near]], cosines[is_near]))
+        else:
+            cosines = left.points[rows] @ centres
+            a, b = np.divmod(_within(cosines, radii, reach), len(theirs))
+            found.append((some[a], theirs[b], cosines[a, b]))
         if first + step >= len(ours) or sum(len(a) for a, _, _ in found) >= _COMPARED_AT_ONCE:
             yield tuple(map(np.concatenate, zip(*found)))
             found = []
 
 
+def _within(
+    cosines: np.ndarray, radii: np.ndarray, reach: np.ndarray, rounding: float = 0.0
+) -> np.ndarray:
+    """The flat places at which the distance is within the row's radius plus the column's reach."""
+    is_near = cosines >= (1 - rounding - reach**2 / 2).astype(cosines.dtype)
+    wide = np.flatnonzero(radii)
+    if wide.size:
+        is_near[wide] = cosines[wide] >= 1 - rounding - (radii[wide, None] + reach) ** 2 / 2
+    return np.flatnonzero(is_near)
+
+
 def _grouped(nodes: np.ndarray, partners: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each distinct node, as an array of one, with all its partners."""
     if not nodes.size:

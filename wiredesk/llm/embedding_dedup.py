@@ -1,16 +1,20 @@
 """Exact near-duplicate vectors by cosine, through a dual traversal of cover trees.
 
-The top of the tree is a table: cells with too many vectors are split around pivots until each fits
-in a task, and joins descend over pairs of cells, pruning by covering radii. Below that, each cell
-is a cover tree, and tasks traverse the pairs of trees that remain.
+At the top of the tree, cells with too many vectors are split around pivots until each fits in a
+task, and joins descend over pairs of cells, pruning by covering radii. Below that, each cell is a
+cover tree, and tasks traverse the pairs of trees that remain.
 
 The result is exact, so the work depends on the data. It is close to linear for vectors of low
-intrinsic dimension, and quadratic, though evenly spread, for vectors that fill their space.
+intrinsic dimension, and quadratic, though evenly spread, for vectors that fill their space. Disk
+space is linear in both cases: vectors are stored and shuffled in the precision they came in, and
+become unit vectors in double precision only inside tasks.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
+import hashlib
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,23 +22,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiredesk.llm.arrays import ranges, slices
-from wiredesk.llm.columns import let, record
+from wiredesk.llm.columns import let
 from wiredesk.llm.cover_tree import SLACK, CoverTree, chord, linked_nodes
 from wiredesk.llm.groups import forest_links, with_component_ids
+from wiredesk.llm.tiles import apply_to_pairs
 from wiredesk.operators.graph import merge_roots
 from wiredesk.operators.skew import lookup
-from wiredesk.session import parallelism
+from wiredesk.session import BROADCAST_BYTES, BROADCAST_ROWS, freeing_shuffles, parallelism
 from wiredesk.sources.files import materialise
 
 _MAX_PIVOTS = 16
 _PAIRS_AT_ONCE = 1 << 20
 
+# For each cell that was split, the nodes and the unit vectors of its pivots.
+type _Pivots = dict[str, tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class EmbeddingDedup:
     """Links vectors whose cosine, in double precision, is at least ``threshold``.
 
-    A task holds two trees of at most ``cell_size`` vectors; the result doesn't depend on it.
+    A tree has at most ``cell_size`` vectors; the result doesn't depend on it.
     Vectors that are null, empty or zero, or have a null or non-finite component, link with nothing,
     and nor do vectors of different lengths. Repeated rows are separate vectors that link with each
     other, and a null id names a group only if it has no other. Other columns are ignored, and an
@@ -48,13 +56,13 @@ class EmbeddingDedup:
 
     def groups(self, vectors: DataFrame) -> DataFrame:
         """Each row's id, ``n_links``, ``component_id`` (the least id it reaches) and ``kept``."""
-        rows, classes = self._classes(vectors)
-        count = partial(_count_links, threshold=self.threshold)
-        found = self._tree_pairs(classes).mapInArrow(count, "node long, near long, root long")
-        found = materialise(found, "vector-links")
-        near = found.groupBy("node").agg(F.sum("near").alias("near"))
-        links = found.where("root IS NOT NULL").select("node", "root").toDF("a", "b")
-        named = with_component_ids(classes.drop("unit").join(near, "node"), links)
+        with freeing_shuffles(vectors.sparkSession):
+            digested = self._digested(vectors)
+            rows, classes = materialise(digested.drop("vector"), "digests"), _classes(digested)
+            found = self._traverse(classes, _count_links, "node long, near long, root long")
+            near = found.groupBy("node").agg(F.sum("near").alias("near"))
+            links = found.where("root IS NOT NULL").select("node", "root").toDF("a", "b")
+            named = with_component_ids(classes.drop("vector").join(near, "node"), links)
         component_id = F.nvl("component_id", "id")
         return lookup(rows, named, "digest", "left").select(
             F.col("id").alias(self.id_col),
@@ -65,86 +73,61 @@ class EmbeddingDedup:
 
     def pairs(self, vectors: DataFrame) -> DataFrame:
         """Every link ``a < b`` between different directions, each named by its smallest id."""
-        _, classes = self._classes(vectors)
-        listed = partial(_list_links, threshold=self.threshold)
-        pairs = materialise(self._tree_pairs(classes).mapInArrow(listed, "a long, b long"), "pairs")
+        with freeing_shuffles(vectors.sparkSession):
+            classes = _classes(self._digested(vectors))
+            pairs = self._traverse(classes, _list_links, "a long, b long")
         for end in "ab":
             pairs = lookup(pairs, classes.select("node", "first_id").toDF(end, f"id_{end}"), end)
         return pairs.select(F.least("id_a", "id_b"), F.greatest("id_a", "id_b")).toDF("a", "b")
 
-    def _classes(self, vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Each row's ``digest``, and one weighted ``node`` for all rows with the same direction."""
-        units = vectors.select(self.id_col, _unit(F.col(self.vector_col))).toDF("id", "unit")
-        digest = F.unhex(F.sha2(F.col("unit").cast("string"), 256))
-        rows = materialise(units.withColumn("digest", digest), "unit-vectors")
-        classes = rows.dropna(subset="digest").groupBy("digest")
-        classes = classes.agg(F.first("unit"), F.min("id"), F.count("*"))
-        classes = classes.toDF("digest", "unit", "first_id", "weight")
-        numbered = classes.withColumn("node", F.monotonically_increasing_id())
-        return rows.drop("unit"), materialise(numbered, "directions")
-
-    def _tree_pairs(self, classes: DataFrame) -> DataFrame:
-        """The ``left`` and ``right`` trees to traverse; a null ``right`` is the same tree."""
+    def _digested(self, vectors: DataFrame) -> DataFrame:
+        """Each row's ``id``, ``vector`` and the ``digest`` of its direction, if it has one."""
+        rows = vectors.select(self.id_col, self.vector_col).toDF("id", "vector")
+        if dict(rows.dtypes)["vector"] != "array<float>":
+            rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
+        return rows.withColumn("digest", F.arrow_udf(_digests, "binary")("vector"))
+
+    def _traverse(self, classes: DataFrame, visit: Callable, schema: str) -> DataFrame:
+        """Build each cell's tree, and ``visit`` the pairs of trees that may link."""
         members, pairs = self._cells(classes)
-        tasks = parallelism(classes.sparkSession)
-        cells = members.repartition(tasks, "cell").groupBy("cell")
-        trees = materialise(cells.applyInArrow(_build_tree, "cell string, tree binary"), "trees")
-        return (
-            pairs.join(trees.toDF("a", "left").hint("shuffle_merge"), "a")
-            .join(trees.toDF("b", "right").hint("shuffle_merge"), "b")
-            .select("left", F.when(F.col("a") != F.col("b"), F.col("right")).alias("right"))
-        )
+        members = members.select("cell", "node", "vector", "weight", "distance")
+        cells = members.repartition(parallelism(classes.sparkSession), "cell").groupBy("cell")
+        trees = cells.applyInArrow(_build_tree, "cell string, value binary")
+        return apply_to_pairs(trees, pairs, partial(visit, threshold=self.threshold), schema)
 
     def _cells(self, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Each vector's final ``cell``, and the pairs of cells ``a`` and ``b`` that may link."""
-        cell = F.size("unit").cast("string").alias("cell")
-        members = classes.select("node", "unit", "weight", cell, F.lit(0.0).alias("distance"))
-        pairs = members.select("cell", "cell").toDF("a", "b").distinct()
-        placed, resting = [], []
-        while True:
+        """Each vector's final ``cell``, and the pairs of cells ``a`` and ``b`` that may link.
+
+        The pivots go to every task, which finds a vector's cell anew instead of storing the vector
+        at each level. Once they reach the broadcast limits, crowded cells are cut by hash.
+        """
+        is_crowded = F.col("population") > self.cell_size
+        parts = F.when(is_crowded, F.ceil(2 * F.col("population") / self.cell_size)).otherwise(1)
+        pivots: _Pivots = {}
+        for depth in count():
+            members = _routed(classes, pivots)
             cells = members.groupBy("cell").agg(
-                F.min_by("unit", "distance").alias("centre"),
+                F.min_by("vector", "distance").alias("centre"),
                 F.max("distance").alias("radius"),
                 F.count("*").alias("population"),
             )
+            cells = cells.withColumns({"centre": _unit(F.col("centre")), "parts": parts})
             cells = materialise(cells, "cells")
-            if placed:
-                parent = F.regexp_replace("cell", "/[0-9]+$", "")
-                nodes = reduce(DataFrame.union, resting, cells.withColumn("parent", parent))
+            if depth:
+                nodes = cells.withColumn("parent", F.substring_index("cell", "/", depth))
                 pairs = materialise(self._descend(pairs, nodes), "cell-pairs")
-            fits = F.col("population") <= self.cell_size
-            sized = lookup(members, cells.select("cell", "population"), "cell")
-            placed.append(sized.where(fits))
-            resting.append(cells.where(fits).withColumn("parent", F.col("cell")))
-            if cells.where(~fits).isEmpty():
-                # Either direction of a pair will do. Choosing by hash gives all cells equal work.
-                once = F.xxhash64("a", "b") <= F.xxhash64("b", "a")
-                return reduce(DataFrame.union, placed), pairs.where(once)
-            members = materialise(self._split(sized.where(~fits)), "cell-members")
-
-    def _split(self, members: DataFrame) -> DataFrame:
-        """Move each vector to a child cell, that of the nearest of a few pivots from its cell."""
-        draw = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("unit"), "node"))
-        wanted = F.ceil(2 * F.col("population") / self.cell_size)
-        pivots = (
-            members.withColumn("draw", draw)
-            .where((F.col("draw") <= _MAX_PIVOTS) & (F.col("draw") <= wanted))
-            .groupBy("cell")
-            .agg(F.collect_list(F.struct("draw", "node", "unit")).alias("pivots"))
-        )
-
-        def offer(pivot: Column) -> Column:
-            return record(
-                is_other=pivot.node != F.col("node"),
-                distance=_distance(pivot.unit, F.col("unit")),
-                tie=F.xxhash64(pivot.node, "node"),
-                draw=pivot.draw,
-            )
-
-        offered = lookup(members, materialise(pivots, "pivots"), "cell")
-        moved = offered.withColumn("nearest", F.array_min(F.transform("pivots", offer)))
-        cell = F.concat_ws("/", "cell", "nearest.draw").alias("cell")
-        return moved.select("node", "unit", "weight", cell, "nearest.distance")
+            else:
+                pairs = cells.select("cell", "cell").toDF("a", "b")
+            if cells.where(is_crowded).isEmpty():
+                break
+            sized = lookup(members, cells.select("cell", "parts"), "cell")
+            if not _has_room(pivots, cells.where(is_crowded)):
+                members, nodes = _cut(sized, cells)
+                pairs = materialise(self._descend(pairs, nodes), "cell-pairs")
+                break
+            pivots = pivots | _draw_pivots(sized.where("parts > 1"))
+        # Either direction of a pair will do. Choosing by hash gives all cells equal work.
+        return members, pairs.where(F.xxhash64("a", "b") <= F.xxhash64("b", "a"))
 
     def _descend(self, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
         """Replace pairs of cells by the pairs of their children that are within reach."""
@@ -157,6 +140,61 @@ class EmbeddingDedup:
         return near.select(a.cell, b.cell).toDF("a", "b")
 
 
+def _classes(rows: DataFrame) -> DataFrame:
+    """One weighted ``node`` for all rows with the same direction."""
+    classes = rows.groupBy("digest").agg(F.first("vector"), F.min("id"), F.count("*"))
+    classes = classes.toDF("digest", "vector", "first_id", "weight")
+    numbered = classes.withColumn("node", F.monotonically_increasing_id())
+    return materialise(numbered, "directions").dropna(subset="digest")
+
+
+def _routed(classes: DataFrame, pivots: _Pivots) -> DataFrame:
+    """Add each vector's ``cell``, a path from its length, and its ``distance`` to the pivot."""
+    if not pivots:
+        root = F.size("vector").cast("string")
+        return classes.withColumns({"cell": root, "distance": F.lit(0.0)})
+    shared = classes.sparkSession.sparkContext.broadcast(pivots)
+
+    @F.arrow_udf("cell string, distance double")
+    def route(vectors: pa.Array, nodes: pa.Array, ties: pa.Array) -> pa.Array:
+        return _route(vectors, nodes.to_numpy(), ties.to_numpy(), shared.value)
+
+    # Declared so only to keep Spark from routing every vector again for each filter on its cell.
+    place = route.asNondeterministic()("vector", "node", F.hash("digest"))
+    return classes.withColumn("place", place).select(*classes.columns, "place.*")
+
+
+def _has_room(pivots: _Pivots, crowded: DataFrame) -> bool:
+    """Whether the pivots stay within the broadcast limits if these cells are split as well."""
+    spark, wanted = crowded.sparkSession, F.least("parts", F.lit(_MAX_PIVOTS))
+    rows, size = crowded.agg(F.sum(wanted), F.sum(wanted * F.size("centre") * 8)).first()
+    rows += sum(len(units) for _, units in pivots.values())
+    size += sum(units.nbytes for _, units in pivots.values())
+    return rows <= BROADCAST_ROWS.get(spark) and size <= BROADCAST_BYTES.get(spark)
+
+
+def _draw_pivots(members: DataFrame) -> _Pivots:
+    """A few of each cell's vectors, drawn by their digests."""
+    draw = F.row_number().over(Window.partitionBy("cell").orderBy("digest"))
+    drawn = (
+        members.withColumn("draw", draw)
+        .where((F.col("draw") <= _MAX_PIVOTS) & (F.col("draw") <= F.col("parts")))
+        .groupBy("cell")
+        .agg(F.sort_array(F.collect_list(F.struct("draw", "node", "vector"))).alias("pivots"))
+        .select("cell", "pivots.node", "pivots.vector")
+    )
+    return {cell: (np.array(nodes), _units(np.array(raw))) for cell, nodes, raw in drawn.collect()}
+
+
+def _cut(members: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal each cell's members into its ``parts``, which keep the cell's centre and radius."""
+    child = F.concat_ws("/", "cell", "part")
+    members = members.withColumn("part", F.pmod(F.xxhash64("digest"), "parts"))
+    cells = cells.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    nodes = cells.withColumns({"parent": F.col("cell"), "cell": child})
+    return members.withColumn("cell", child), nodes
+
+
 def _sum_of_squares(vector: Column) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x)
 
@@ -181,51 +219,123 @@ def _unit(vector: Column) -> Column:
     return let(vector.cast("array<double>"), scale)
 
 
-def _build_tree(cell: pa.Table) -> pa.Table:
-    cell = cell.sort_by([("distance", "ascending"), ("node", "ascending")])
-    points = cell["unit"].combine_chunks().flatten().to_numpy().reshape(len(cell), -1)
-    tree = CoverTree.build(points, cell["node"].to_numpy(), cell["weight"].to_numpy())
-    return pa.table({"cell": cell["cell"][:1], "tree": [tree.to_bytes()]})
-
-
-def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[CoverTree, CoverTree]]:
-    for batch in batches:
-        for one, other in zip(batch["left"], batch["right"]):
-            left = CoverTree.from_bytes(one.as_py())
-            yield left, CoverTree.from_bytes(other.as_py()) if other.is_valid else left
+def _units(vectors: np.ndarray) -> np.ndarray:
+    """``_unit`` for the rows of a matrix. Those without a direction have NaN."""
+    vectors = vectors.astype(float)
+    with np.errstate(invalid="ignore"):
+        vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    vectors /= np.sqrt(np.square(vectors).sum(axis=1, keepdims=True))
+    return vectors
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def _units_by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length but zero, the places of its vectors and their unit vectors."""
+    lengths = vectors.value_lengths().fill_null(0).to_numpy()
+    for length in np.unique(lengths[lengths > 0]):
+        rows = np.flatnonzero(lengths == length)
+        yield rows, _units(_matrix(vectors.take(rows)))
+
+
+def _digests(vectors: pa.Array) -> pa.Array:
+    digests = [None] * len(vectors)
+    for rows, units in _units_by_length(vectors):
+        is_usable = ~np.isnan(units).any(axis=1)
+        for row, unit in zip(rows[is_usable].tolist(), units[is_usable]):
+            digests[row] = hashlib.blake2b(unit, digest_size=16).digest()
+    return pa.array(digests, pa.binary())
+
+
+def _route(vectors: pa.Array, nodes: np.ndarray, ties: np.ndarray, pivots: _Pivots) -> pa.Array:
+    """Follow the nearest pivots down to a cell that has none. ``ties`` choose among equals."""
+    cells, distances = np.empty(len(vectors), object), np.zeros(len(vectors))
+    pending = [(str(units.shape[1]), rows, units) for rows, units in _units_by_length(vectors)]
+    while pending:
+        cell, rows, units = pending.pop()
+        if cell not in pivots:
+            cells[rows] = cell
+            continue
+        owners, centres = pivots[cell]
+        # A matrix product's rounding depends on the batch, and each pass must find the same cells.
+        squares = np.stack([np.square(units - centre).sum(axis=1) for centre in centres], axis=1)
+        squares[nodes[rows, None] == owners] = -1
+        least = squares.min(axis=1)
+        equals = np.cumsum(squares == least[:, None], axis=1)
+        nearest = (equals > (ties[rows] % equals[:, -1])[:, None]).argmax(axis=1)
+        distances[rows] = np.sqrt(least.clip(0))
+        for child in np.unique(nearest):
+            pending.append((f"{cell}/{child}", rows[nearest == child], units[nearest == child]))
+    fields = {"cell": pa.array(cells, pa.string()), "distance": distances}
+    return pa.record_batch(fields).to_struct_array()
 
 
-def _count_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Emit the weight ``near`` each vector, itself included, and a spanning forest of the links.
+def _build_tree(cell: pa.Table) -> pa.Table:
+    """The cell's tree, with the vectors as they came in place of its points."""
+    cell = cell.sort_by([("distance", "ascending"), ("node", "ascending")])
+    vectors = _matrix(cell["vector"].combine_chunks())
+    tree = CoverTree.build(_units(vectors), np.arange(len(cell)), cell["weight"].to_numpy())
+    tree = replace(tree, points=vectors[tree.ids], ids=cell["node"].to_numpy()[tree.ids])
+    return pa.table({"cell": cell["cell"][:1], "value": [tree.to_bytes()]})
+
+
+def _trees(tile: Iterator[pa.RecordBatch]) -> tuple[list[CoverTree], list[tuple[int, int]]]:
+    """A tile's trees, and the pairs of them to traverse."""
+    trees, places, pairs = [], {}, []
+    for batch in tile:
+        for cell, value, partners in zip(batch["cell"], batch["value"], batch["partners"]):
+            places[cell.as_py()] = len(trees)
+            pairs += ((len(trees), partner) for partner in partners.as_py())
+            tree = CoverTree.from_bytes(value.as_py())
+            trees.append(replace(tree, points=_units(tree.points)))
+    return trees, [(place, places[partner]) for place, partner in pairs]
+
+
+def _count_links(tile: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Emit the weight ``near`` each vector, itself included, and a spanning forest of the links."""
+    trees, pairs = _trees(tile)
+    ids = np.concatenate([tree.ids for tree in trees])
+    near, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    places = np.split(np.arange(len(ids)), np.cumsum([len(tree.ids) for tree in trees]))
+    for a, b in pairs:
+        both = places[a] if a == b else np.concatenate([places[a], places[b]])
+        weights, tops = _near(trees[a], trees[b], threshold)
+        if weights.any():
+            near[both] += weights
+            roots = merge_roots(roots, forest_links(both, tops))
+    root = pa.array(ids[roots], mask=ids[roots] == ids)
+    yield pa.record_batch({"node": ids, "near": near, "root": root}).filter(near > 0)
+
+
+def _near(left: CoverTree, right: CoverTree, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """For the points of both trees, the weight linked to each and the first point it reaches.
 
     Accepted nodes are never expanded into pairs, so a tight group of copies takes linear time.
     """
-    for left, right in _trees(batches):
-        both = [left] if left is right else [left, right]
-        ids = np.concatenate([tree.ids for tree in both])
-        before = np.cumsum(np.concatenate([[0], *(tree.weights for tree in both)]))
-        # Both arrays hold differences, so that a whole run of points is updated at its two ends.
-        near, chained = np.zeros((2, len(ids) + 1), np.int64)
-        roots = np.arange(len(ids))
-        for a, b in linked_nodes(left, right, threshold):
-            starts = np.stack([left.start[a], right.start[b] + len(ids) - len(right.ids)])
-            ends = starts + np.stack([left.size[a], right.size[b]])
-            gains = (before[ends] - before[starts])[::-1][: len(both)]
-            np.add.at(near, starts[: len(both)], gains)
-            np.add.at(near, ends[: len(both)], -gains)
-            np.add.at(chained, starts, 1)
-            np.add.at(chained, ends - 1, -1)
-            roots = merge_roots(roots, starts)
-        to_next = np.flatnonzero(np.cumsum(chained))
-        nodes, tops = forest_links(ids, merge_roots(roots, np.stack([to_next, to_next + 1])))
-        yield pa.record_batch({"node": nodes, "near": np.zeros_like(nodes), "root": tops})
-        totals = np.cumsum(near)[:-1]
-        counts = {"node": ids, "near": totals, "root": pa.nulls(len(ids), pa.int64())}
-        yield pa.record_batch(counts).filter(totals > 0)
-
-
-def _list_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    for left, right in _trees(batches):
+    both = [left] if left is right else [left, right]
+    before = np.cumsum(np.concatenate([[0], *(tree.weights for tree in both)]))
+    points = len(before) - 1
+    # Both arrays hold differences, so that a whole run of points is updated at its two ends.
+    near, chained = np.zeros((2, points + 1), np.int64)
+    roots = np.arange(points)
+    for a, b in linked_nodes(left, right, threshold):
+        starts = np.stack([left.start[a], right.start[b] + points - len(right.ids)])
+        ends = starts + np.stack([left.size[a], right.size[b]])
+        gains = (before[ends] - before[starts])[::-1][: len(both)]
+        np.add.at(near, starts[: len(both)], gains)
+        np.add.at(near, ends[: len(both)], -gains)
+        np.add.at(chained, starts, 1)
+        np.add.at(chained, ends - 1, -1)
+        roots = merge_roots(roots, starts)
+    to_next = np.flatnonzero(np.cumsum(chained))
+    return np.cumsum(near)[:-1], merge_roots(roots, np.stack([to_next, to_next + 1]))
+
+
+def _list_links(tile: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    trees, tree_pairs = _trees(tile)
+    for left, right in ((trees[one], trees[other]) for one, other in tree_pairs):
         for a, b in linked_nodes(left, right, threshold):
             points, nodes = ranges(left.start[a], left.size[a]), np.repeat(b, left.size[a])
             for part in slices(right.size[nodes], _PAIRS_AT_ONCE):

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -35,6 +35,8 @@ BROADCAST_BYTES = Limit("spark.wiredesk.maxBroadcastBytes", 16 << 20)
 SLICE_ROWS = Limit("spark.wiredesk.minSliceRows", 100_000)
 # The most graph edges that one task holds in memory.
 TASK_EDGES = Limit("spark.wiredesk.maxTaskEdges", 500_000)
+# A shuffle of fewer bytes than this is never split into waves.
+WAVE_BYTES = Limit("spark.wiredesk.minWaveBytes", 32 << 20)
 
 
 def build_session(
@@ -67,6 +69,11 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark frees each query's shuffle files as soon as the query ends."""
+    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 @contextmanager
 def cached(rows: DataFrame, fill: bool = False) -> Iterator[DataFrame]:
     """Keep rows for several uses inside the block. Lost blocks are computed again.
