@@ -1,6 +1,7 @@
 """Exact unigram counts, normalised model probabilities and held-out gains."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -9,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_ascii, prose, words_of
+from tests.llm.disk import working_files
 from wiredesk.llm import plans
 from wiredesk.llm.lm_scoring import LanguageModel
 from wiredesk.llm.log_bilinear import LogBilinear, Settings
+from wiredesk.session import BROADCAST_ROWS, overridden
 
 
 def tokens(text):
@@ -56,6 +59,33 @@ def test_the_network_learns_word_order_and_stays_normalised():
         assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_a_training_step_needs_little_working_memory():
+    random = np.random.default_rng(0)
+    network = LogBilinear(np.ones(9000, int), Settings())
+    ids = random.integers(500, size=network.settings.batch_tokens)
+    histories = network.histories(ids, np.array([len(ids)]))
+    tracemalloc.start()
+    try:
+        network.train(ids, histories, random)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 << 20
+
+
+def test_a_use_after_one_rare_word_is_shuffled_only_to_that_word_and_to_its_class(spark):
+    random = np.random.default_rng(0)
+    pairs = [f"x {random.bytes(32).hex()} a a" for _ in range(10_000)]
+    docs = documents(spark, [" ".join(pairs[n::10]) for n in range(10)])
+    model = LanguageModel.fit(documents(spark, ["a a a x", "a"]), frequent_words=2)
+    with overridden(spark, {BROADCAST_ROWS.key: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scored = model.score(docs)
+        older = working_files(spark)
+        assert [row.n_known for row in scored.collect()] == [3001] * 10
+    shuffled = sum(size for path, size in working_files(spark).items() if path not in older)
+    assert 2 * 64 < shuffled / len(pairs) < 3 * 64
+
+
 @pytest.mark.parametrize("options", [{}, {"frequent_words": 20}])
 def test_the_rarest_words_of_a_large_vocabulary_fit_their_own_context(spark, options):
     filler = [" ".join(f"w{n}" for n in range(9000))] * 7

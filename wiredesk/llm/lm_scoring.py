@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from wiredesk.llm.arrays import text_slices
 from wiredesk.llm.columns import text_or_empty
 from wiredesk.llm.log_bilinear import LogBilinear, Settings
-from wiredesk.llm.rare_words import RARE, RareWords, find_uses, use_fields
-from wiredesk.session import overridden
+from wiredesk.llm.rare_words import RARE, USE_LISTS, RareWords, find_uses, list_uses
+from wiredesk.session import freeing_shuffles
 from wiredesk.sources.files import materialise
 
 # The end token is spelled as the empty word, which no text holds.
@@ -34,8 +35,7 @@ _MAX_SPELLED_BYTES = 64
 _AVERAGED_ROWS = 256
 _SLICE_BYTES = 4 << 20
 _COUNTED_BYTES = 16 << 20
-# No shuffle of the training is read twice, so Spark may free each as soon as its query ends.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SLICES_PER_LOOKUP = 4
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ class Vocabulary:
         own = self.counts + 1
         return np.append(self.smoothed_total - own.sum(), own)
 
-    def look_up(self, tokens: pa.Array) -> np.ndarray:
+    def look_up(self, tokens: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """Each token's id."""
         return pc.index_in(tokens, self.words).fill_null(-1).to_numpy() + 1
 
@@ -96,7 +96,7 @@ class LanguageModel:
         spark, rare_epochs = docs.sparkSession, epochs
         if modelled_words is not None:
             frequent_words, rare_epochs = min(frequent_words, modelled_words), 0
-        with overridden(spark, _FREE_SHUFFLES):
+        with freeing_shuffles(spark):
             counts = materialise(counted.groupBy("word").agg(F.sum("n").alias("n")), "token-counts")
             vocabulary = _vocabulary(counts, frequent_words)
             network = LogBilinear(vocabulary.id_counts(), settings)
@@ -119,19 +119,16 @@ class LanguageModel:
         """
         vocabulary, shared = self.vocabulary, self.rare.network
 
-        @F.arrow_udf(
-            "n_tokens long, n_known long, log_counts double, score double, "
-            f"uses array<struct<{use_fields(self.network.settings.context)}>>"
-        )
+        @F.arrow_udf(f"n_tokens long, n_known long, log_counts double, score double, {USE_LISTS}")
         def score_frequent(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                for part in text_slices(texts, _SLICE_BYTES):
-                    yield _score(texts[part], vocabulary, shared.value)
+                for encoded in _encoded(texts, vocabulary):
+                    yield _score(*encoded, vocabulary, shared.value)
 
         scored = docs.select(id_col, score_frequent(text_or_empty(text_col))).toDF("id", "scored")
         row = F.monotonically_increasing_id().alias("row")
         scored = materialise(scored.select(row, "id", "scored.*"), "partial-scores")
-        whole = scored.drop("uses").join(self.rare.score(scored), "row", "left")
+        whole = scored.join(self.rare.score(scored), "row", "left")
         whole = whole.fillna(0, ["known", "logs", "in_context"])
         denominator = F.col("n_tokens") * math.log10(self.vocabulary.smoothed_total)
         return whole.select(
@@ -161,6 +158,17 @@ def _shortened(tokens: pa.Array) -> pa.Array:
     return pc.replace_with_mask(tokens, is_long, pa.array(digests))
 
 
+def _encoded(
+    texts: pa.Array, vocabulary: Vocabulary
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Slice by slice, the texts' tokens, their ids and how many each text has."""
+    # Arrow hashes the whole vocabulary for each lookup, so several slices share one.
+    for parts in batched(text_slices(texts, _SLICE_BYTES), _SLICES_PER_LOOKUP):
+        tokens, lengths = zip(*(_tokenise(texts[part]) for part in parts))
+        ids = vocabulary.look_up(pa.chunked_array(tokens))
+        yield from zip(tokens, np.split(ids, np.cumsum([len(some) for some in tokens])), lengths)
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"], _COUNTED_BYTES):
@@ -205,9 +213,7 @@ def _train_copy(
     before = network.table.copy()
     random = np.random.default_rng([network.settings.seed, epoch, TaskContext.get().partitionId()])
     for batch in batches:
-        for part in text_slices(batch["text"], _SLICE_BYTES):
-            tokens, lengths = _tokenise(batch["text"][part])
-            ids = vocabulary.look_up(tokens)
+        for _, ids, lengths in _encoded(batch["text"], vocabulary):
             network.train(ids, network.histories(ids, lengths), random)
             seen += len(ids)
     if seen:
@@ -234,30 +240,30 @@ def _rare_uses(
 ) -> Iterator[pa.RecordBatch]:
     padding = len(vocabulary.id_counts())
     for batch in batches:
-        for part in text_slices(batch["text"], _SLICE_BYTES):
-            tokens, lengths = _tokenise(batch["text"][part])
-            uses = find_uses(tokens, vocabulary.look_up(tokens), lengths, reach, padding)
-            yield uses.select(["word", "window"])
+        for encoded in _encoded(batch["text"], vocabulary):
+            yield find_uses(*encoded, reach, padding)
 
 
-def _score(texts: pa.Array, vocabulary: Vocabulary, network: LogBilinear) -> pa.StructArray:
-    """Score the predictions that need only frequent words, and list the ``uses`` of the others."""
-    tokens, lengths = _tokenise(texts)
-    ids = vocabulary.look_up(tokens)
+def _score(
+    tokens: pa.Array,
+    ids: np.ndarray,
+    lengths: np.ndarray,
+    vocabulary: Vocabulary,
+    network: LogBilinear,
+) -> pa.StructArray:
+    """Score the predictions that need only frequent words, and list the uses of the others."""
     histories = network.histories(ids, lengths)
     log_counts = np.log10(np.append(0, vocabulary.counts) + 1)[ids]
     logs = (ids == RARE) * -math.log10(vocabulary.id_counts()[RARE])
-    plain = np.flatnonzero((ids != RARE) & (histories != RARE).all(axis=1))
-    logs[plain] = network.log_probabilities(ids[plain], histories[plain]) / math.log(10)
+    plain = np.flatnonzero((ids != RARE) & np.all([step != RARE for step in histories.T], axis=0))
+    natural = network.log_probabilities(ids.take(plain), histories.take(plain, axis=0))
+    logs[plain] = natural / math.log(10)
     per_text = partial(np.add.reduceat, indices=np.cumsum(lengths) - lengths)
-    known = per_text(ids != RARE, dtype=np.int64)
-    offsets = np.append(0, np.cumsum(lengths - known)).astype(np.int32)
-    uses = find_uses(tokens, ids, lengths, network.settings.context, network.padding)
     fields = {
         "n_tokens": lengths.astype(np.int64),
-        "n_known": known,
+        "n_known": per_text(ids != RARE, dtype=np.int64),
         "log_counts": per_text(log_counts),
         "score": per_text(logs),
-        "uses": pa.ListArray.from_arrays(offsets, uses.to_struct_array()),
     }
-    return pa.record_batch(fields).to_struct_array()
+    uses = list_uses(tokens, ids, lengths, network.settings.context, network.padding)
+    return pa.record_batch(fields | uses).to_struct_array()

@@ -9,14 +9,17 @@ trained by noise-contrastive estimation, which needs no normaliser, and normalis
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
 
 _NOISE_DRAWS_PER_OUTCOME = 16
 _MAX_WIDTH = 90
-_SCORED_AT_ONCE = 1 << 18
-_LOGIT_COLUMNS = 1024
+_SCORED_AT_ONCE = 1 << 20
+# So many tokens' vectors, or logits, stay in the processor's cache from one operation to the next.
+_CONTRASTED_AT_ONCE = 512
+_SUMMED_AT_ONCE = 2048
+_LOGIT_COLUMNS = 1008
 _NEVER = -1e4
 
 
@@ -90,18 +93,18 @@ class LogBilinear:
         """The natural log of each token's probability, normalised over the whole vocabulary."""
         result, width = np.empty(len(tokens)), self._width
         narrow = np.min_scalar_type(self.padding // width)
+        histories = np.ascontiguousarray(histories)
+        shifts = None if shifts is None else np.ascontiguousarray(shifts)
         for start in range(0, len(tokens), _SCORED_AT_ONCE):
             chunk = tokens[start : start + _SCORED_AT_ONCE]
             order = start + np.argsort((chunk // width).astype(narrow), kind="stable")
-            moved = None if shifts is None else shifts.take(order, axis=0)
-            predicted = self.predict(histories.take(order, axis=0), moved)
-            logs = np.zeros(len(order))
-            for level in self._paths.take(tokens[order], axis=0).T:
-                groups, members = np.divmod(level, width)
-                for group, part in runs(groups):
-                    outcomes = self.table[group * width : (group + 1) * width]
-                    logs[part] += log_softmax(outcomes, predicted[part], members[part])
-            result[order] = logs
+            for first in range(0, len(order), _LOGIT_COLUMNS):
+                some = order[first : first + _LOGIT_COLUMNS]
+                moved = None if shifts is None else shifts.take(some, axis=0)
+                predicted = self.predict(histories.take(some, axis=0), moved)
+                levels = self._paths.take(tokens.take(some), axis=0).T
+                logs = [self._log_choices(level, predicted) for level in levels]
+                result[some] = np.sum(logs, axis=0, dtype=float)
         return result
 
     def context_gradients(
@@ -112,7 +115,8 @@ class LogBilinear:
         random: np.random.Generator,
     ) -> np.ndarray:
         """The direction in which each of the ``shifts`` would better predict its token."""
-        _, _, pull = self._contrast(tokens, self.predict(histories, shifts), random)
+        outcomes, predicted = self._draw(tokens, random), self.predict(histories, shifts)
+        _, pull = self._contrast(self.table, self._log_noise, outcomes, predicted)
         return (pull @ self.table[self._mixers :].T).reshape(shifts.shape)
 
     def _context(self, histories: np.ndarray, shifts: np.ndarray | None = None) -> np.ndarray:
@@ -126,50 +130,106 @@ class LogBilinear:
         predicted[:, -1] = 1
         return predicted
 
-    def _contrast(
-        self, tokens: np.ndarray, predicted: np.ndarray, random: np.random.Generator
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """True and noise outcomes, the error on each, and their pull on the predicted vector."""
-        width, samples = self._width, self.settings.noise_samples
+    def _log_choices(self, outcomes: np.ndarray, predicted: np.ndarray) -> np.ndarray:
+        """The log-probability of each outcome in its group. Equal groups should be adjacent."""
+        width = self._width
+        groups, members = np.divmod(outcomes, width)
+        logits = np.empty((width, len(outcomes)), np.float32)
+        for group, part in runs(groups):
+            vectors = self.table[group * width : (group + 1) * width]
+            np.matmul(vectors, predicted[part].T, out=logits[:, part])
+        return _log_shares(logits, members)
+
+    def _draw(self, tokens: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """Each token's true outcomes, followed by noise from their groups."""
         truth = self._paths.take(tokens, axis=0)
-        groups = np.repeat(truth // width, samples, axis=1)
+        groups = np.repeat(truth // self._width, self.settings.noise_samples, axis=1)
         draws = random.integers(self._noise.shape[1], size=groups.shape, dtype=np.int32)
-        noise = groups * width + self._noise.take(groups * self._noise.shape[1] + draws)
-        outcomes = np.hstack([truth, noise])
-        vectors = self.table.take(outcomes, axis=0)
-        odds = np.einsum("bkd,bd->bk", vectors, predicted)
-        odds -= self._log_noise.take(outcomes) + np.float32(math.log(samples))
-        error = -0.5 - 0.5 * np.tanh(odds / 2)
-        error[:, : truth.shape[1]] += 1
-        pull = (error[:, None, :] @ vectors)[:, 0]
+        noise = groups * self._width + self._noise.take(groups * self._noise.shape[1] + draws)
+        return np.hstack([truth, noise])
+
+    def _contrast(
+        self, table: np.ndarray, log_noise: np.ndarray, outcomes: np.ndarray, predicted: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The error on each outcome, a row of both tables, and their pull on the prediction."""
+        errors, pull = np.empty(outcomes.shape, np.float32), np.empty_like(predicted)
+        log_samples = np.float32(math.log(self.settings.noise_samples))
+        for start in range(0, len(outcomes), _CONTRASTED_AT_ONCE):
+            part = slice(start, start + _CONTRASTED_AT_ONCE)
+            vectors = table.take(outcomes[part], axis=0)
+            odds = np.einsum("bkd,bd->bk", vectors, predicted[part])
+            odds -= log_noise.take(outcomes[part]) + log_samples
+            errors[part] = -0.5 - 0.5 * np.tanh(odds / 2)
+            errors[part, : self._paths.shape[1]] += 1
+            np.matmul(errors[part, None], vectors, out=pull[part, None])
         pull[:, -1] = 0
-        return outcomes, error, pull
+        return errors, pull
 
     def _step(self, tokens: np.ndarray, histories: np.ndarray, random: np.random.Generator) -> None:
         """Learn to tell each true class, and each true token, from noise drawn in its group."""
-        context = self._context(histories)
-        predicted = self._mix(context)
-        outcomes, error, pull = self._contrast(tokens, predicted, random)
-        to_context = (pull @ self.table[self._mixers :].T).reshape(histories.size, -1)
-        to_outcomes = np.einsum("bk,bd->bkd", error, predicted).reshape(outcomes.size, -1)
-        mixers = np.arange(self._mixers, len(self.table))
-        rows = np.concatenate([outcomes.ravel(), self._inputs + histories.ravel(), mixers])
-        gradients = np.vstack([to_outcomes, to_context, context.T @ pull])
-        ascend(self.table, self._squares, rows, gradients, self.settings.learning_rate)
+        rate, mixers = self.settings.learning_rate, np.arange(self._mixers, len(self.table))
+        mixing = _Update(self.table, mixers)
+        inputs = _Update(self.table, self._inputs + histories)
+        outputs = _Update(self.table, self._draw(tokens, random))
+        context = inputs.vectors.take(inputs.slots, axis=0).reshape(len(tokens), -1)
+        predicted, log_noise = self._mix(context), self._log_noise.take(outputs.rows)
+        errors, pull = self._contrast(outputs.vectors, log_noise, outputs.slots, predicted)
+        outputs.add_products(errors, predicted)
+        inputs.add(pull @ mixing.vectors.T)
+        mixing.add(context.T @ pull)
+        for update in (outputs, inputs, mixing):
+            update.apply(self._squares, rate)
+
+
+class _Update:
+    """One step for some rows of a table, gathered on a compact copy of the distinct ones.
+
+    ``vectors`` is that copy, ``rows`` names its rows, and ``slots`` finds the given rows in it.
+    """
+
+    def __init__(self, table: np.ndarray, rows: np.ndarray) -> None:
+        given, places = rows.ravel().astype(np.intp), np.arange(rows.size, dtype=np.int32)
+        slots = np.empty(given.max() + 1, np.int32)
+        slots[given] = places
+        self.rows = given.compress(slots.take(given) == places)
+        slots[self.rows] = places[: len(self.rows)]
+        self.slots = slots.take(given).astype(np.intp).reshape(rows.shape)
+        self.vectors = table.take(self.rows, axis=0)
+        self._table = table
+        # Read as complex numbers, two columns are added at the price of one.
+        columns = self.vectors.view(np.float32 if table.shape[1] % 2 else np.complex64).T
+        self._sums = np.zeros(columns.shape, columns.dtype)
+
+    def add(self, gradients: np.ndarray, part: slice = slice(None)) -> None:
+        """Add one gradient for each of the given rows, or for each in a ``part`` of them."""
+        slots = self.slots[part].ravel()
+        gradients = np.ascontiguousarray(gradients, np.float32).reshape(len(slots), -1)
+        for sums, column in zip(self._sums, gradients.view(self._sums.dtype).T):
+            np.add.at(sums, slots, column)
+
+    def add_products(self, factors: np.ndarray, vectors: np.ndarray) -> None:
+        """Add ``factors[b, k] * vectors[b]`` for the given row ``[b, k]``."""
+        for start in range(0, len(vectors), _SUMMED_AT_ONCE):
+            part = slice(start, start + _SUMMED_AT_ONCE)
+            self.add(np.einsum("bk,bd->bkd", factors[part], vectors[part]), part)
+
+    def apply(self, squares: np.ndarray, rate: float) -> None:
+        """Move the table's rows by AdaGrad, with one rate per row."""
+        step = np.ascontiguousarray(self._sums.T).view(np.float32)
+        squares[self.rows] = total = squares.take(self.rows) + np.einsum("rd,rd->r", step, step)
+        step *= (rate / np.sqrt(total))[:, None]
+        step += self.vectors
+        whole_row = f"V{step[0].nbytes}"
+        self._table.view(whole_row).put(self.rows, step.view(whole_row))
 
 
 def ascend(
     table: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradients: np.ndarray, rate: float
 ) -> None:
     """Move the given rows by AdaGrad, with one rate per row. Gradients of the same row add up."""
-    is_used = np.zeros(len(table), bool)
-    is_used[rows] = True
-    used, slots = np.flatnonzero(is_used), np.empty(len(table), np.intp)
-    slots[used] = np.arange(len(used))
-    step = _sum_by_row(slots.take(rows), gradients, len(used))
-    squares[used] += np.einsum("rd,rd->r", step, step)
-    step *= (rate / np.sqrt(squares.take(used)))[:, None]
-    table[used] = table.take(used, axis=0) + step
+    update = _Update(table, rows)
+    update.add(gradients)
+    update.apply(squares, rate)
 
 
 def log_softmax(outcomes: np.ndarray, predicted: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -177,17 +237,21 @@ def log_softmax(outcomes: np.ndarray, predicted: np.ndarray, chosen: np.ndarray)
     result = np.empty(len(chosen))
     for start in range(0, len(chosen), _LOGIT_COLUMNS):
         part = slice(start, start + _LOGIT_COLUMNS)
-        logits = outcomes @ predicted[part].T
-        logits -= logits.max(axis=0)
-        result[part] = logits[chosen[part], np.arange(logits.shape[1])]
-        result[part] -= np.log(np.exp(logits, out=logits).sum(axis=0))
+        result[part] = _log_shares(outcomes @ predicted[part].T, chosen[part])
     return result
 
 
+def _log_shares(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Each column's log-softmax at its chosen row. The logits are overwritten."""
+    logits -= logits.max(axis=0)
+    own = logits.take(chosen * len(chosen) + np.arange(len(chosen))).astype(float)
+    return own - np.log(np.exp(logits, out=logits).sum(axis=0))
+
+
 def runs(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each run of equal keys, none negative, as its key and its place."""
-    starts = np.flatnonzero(np.diff(keys, prepend=-1)).tolist()
-    return ((int(keys[a]), slice(a, b)) for a, b in pairwise([*starts, len(keys)]))
+    """Each run of equal keys, as its key and its place."""
+    starts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()][: len(keys)]
+    return zip(keys[starts].tolist(), map(slice, starts, [*starts[1:], len(keys)]))
 
 
 def _noise_tables(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -200,14 +264,3 @@ def _noise_tables(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     table = np.hstack([by_share, each_once])
     drawn = np.bincount((table + width * np.arange(groups)[:, None]).ravel())
     return table.astype(np.uint8), np.log(drawn / draws).astype(np.float32)
-
-
-def _sum_by_row(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    values = np.ascontiguousarray(values, np.float32)
-    # Read as complex numbers, two columns are added at the price of one.
-    values = values if values.shape[1] % 2 else values.view(np.complex64)
-    columns = values.shape[1]
-    sums = np.zeros(size * columns, values.dtype)
-    cells = (rows * columns)[:, None] + np.arange(columns)
-    np.add.at(sums, cells.ravel(), values.ravel())
-    return sums.view(np.float32).reshape(size, -1)

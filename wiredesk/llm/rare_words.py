@@ -26,6 +26,10 @@ from wiredesk.session import parallelism
 from wiredesk.sources.files import materialise
 
 RARE = 0
+USE_LISTS = (
+    "alone array<struct<word string, window binary>>, preceded array<struct<"
+    "word string, window binary, pos int, place int, earlier string, several boolean>>"
+)
 _CLASS_WORDS = 256
 _USES_AT_ONCE = 200_000
 
@@ -53,17 +57,20 @@ class RareWords:
         return cls(materialise(table, "word-vectors"), classes, network)
 
     def score(self, texts: DataFrame) -> DataFrame:
-        """Per ``row`` with ``uses``: how many are ``known``, and two sums of log10.
+        """Per ``row`` with the columns of ``list_uses``: its ``known`` uses and two sums of log10.
 
         ``logs`` is that of their add-one counts. ``in_context`` is that of the network's
         predictions from or of a rare word, and of what the context changes inside the class.
         """
-        uses = texts.select("row", F.posexplode("uses")).select("row", "pos", "col.*")
+        alone = texts.select("row", F.posexplode("alone")).select("row", "pos", "col.*")
+        preceded = texts.select("row", F.inline("preceded"))
+        uses = texts.select(F.explode(F.concat("alone.word", "preceded.word")).alias("word"))
         word_class = F.pmod(F.xxhash64("word"), F.lit(self.classes))
         hot = sorted({value for value, _ in sample_cuts(uses, word_class, F.struct(word_class))})
         # The uses of a hot class are dealt over many tasks, which each get all of its words.
         salts = F.when(word_class.isin(hot), parallelism(texts.sparkSession)).otherwise(1)
-        salted = self._with_contexts(uses).withColumn("salt", F.pmod(F.hash("row", "pos"), salts))
+        uses = self._with_contexts(preceded).unionByName(alone, allowMissingColumns=True)
+        salted = uses.withColumn("salt", F.pmod(F.hash("row", "pos"), salts))
         words = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         score = partial(_score_classes, shared=self.network)
         return (
@@ -76,43 +83,59 @@ class RareWords:
             .agg(*(F.sum(name).alias(name) for name in ("known", "logs", "in_context")))
         )
 
-    def _with_contexts(self, uses: DataFrame) -> DataFrame:
-        """Replace the rare words before each use by their context vectors."""
-        names, own = _before(self.network.value.settings.context), ["row", "pos", "word", "window"]
-        is_alone = F.coalesce(*names).isNull()
-        earlier = F.posexplode(F.array(*names)).alias("step", "earlier")
-        needs = uses.where(~is_alone).select(*own, earlier).where("earlier IS NOT NULL")
+    def _with_contexts(self, preceded: DataFrame) -> DataFrame:
+        """One row per use, with the context vectors of the rare words ``before`` it, end to end."""
+        own = ["row", "pos", "word", "window"]
+        unseen = np.zeros(self.network.value.settings.dimensions, np.float16).tobytes()
         contexts = self.table.select(F.col("word").alias("earlier"), "context")
-        vectors = [
-            F.max(F.when(F.col("step") == step, F.col("context"))).alias(name)
-            for step, name in enumerate(names)
-        ]
-        found = lookup(needs, contexts, "earlier", "left").groupBy(*own).agg(*vectors)
-        return found.unionByName(uses.where(is_alone).select(*own), allowMissingColumns=True)
-
-
-def use_fields(reach: int) -> str:
-    """The schema of ``find_uses``."""
-    return ", ".join(["word string, window binary", *(f"{n} string" for n in _before(reach))])
+        found = lookup(preceded, contexts, "earlier", "left")
+        found = found.withColumn("before", F.nvl("context", F.lit(unseen)))
+        # Most uses follow just one rare word, and need no shuffle to gather their vectors.
+        in_order = F.sort_array(F.collect_list(F.struct("place", "before")))
+        joined = F.aggregate(in_order, F.lit(b""), lambda done, word: F.concat(done, word.before))
+        gathered = found.where("several").groupBy(*own).agg(joined.alias("before"))
+        return gathered.union(found.where("NOT several").select(*own, "before"))
 
 
 def find_uses(
     tokens: pa.Array, ids: np.ndarray, lengths: np.ndarray, reach: int, padding: int
 ) -> pa.RecordBatch:
-    """For texts laid end to end, each rare word, its window and the rare words just before it."""
+    """For texts laid end to end, each rare ``word`` and its ``window``."""
     at, ends = np.flatnonzero(ids == RARE), np.cumsum(lengths)
     text = np.searchsorted(ends, at, side="right")
-    around = at[:, None] + np.arange(-reach, reach + 1)
+    around = at[:, None] + np.delete(np.arange(-reach, reach + 1), reach)
     is_inside = (around >= (ends - lengths)[text, None]) & (around < ends[text, None])
     windows = np.where(is_inside, ids.take(around, mode="clip"), padding).astype(np.int32)
-    fields = {"word": tokens.take(at), "window": _packed(np.delete(windows, reach, axis=1))}
-    for step, name in enumerate(_before(reach), 1):
-        fields[name] = tokens.take(pa.array(at - step, mask=windows[:, reach - step] != RARE))
-    return pa.record_batch(fields)
+    return pa.record_batch({"word": tokens.take(at), "window": _packed(windows)})
+
 
+def list_uses(
+    tokens: pa.Array, ids: np.ndarray, lengths: np.ndarray, reach: int, padding: int
+) -> dict[str, pa.Array]:
+    """Each text's uses as ``USE_LISTS``.
+
+    A use is ``alone``, or is listed as ``preceded`` once for each ``earlier`` rare word in reach.
+    """
+    at, bounds = np.flatnonzero(ids == RARE), np.append(0, np.cumsum(lengths))
+    uses = find_uses(tokens, ids, lengths, reach, padding)
+    later, place = np.nonzero(_windows(uses, reach)[:, :reach] == RARE)
+    neighbours = np.bincount(later, minlength=len(at))
+    alone, pos = np.flatnonzero(neighbours == 0), at[later]
+    fields = {name: uses[name].take(later) for name in uses.column_names} | {
+        "pos": pos.astype(np.int32),
+        "place": place.astype(np.int32),
+        "earlier": tokens.take(pos - reach + place),
+        "several": neighbours[later] > 1,
+    }
 
-def _before(reach: int) -> list[str]:
-    return [f"before_{step + 1}" for step in range(reach)]
+    def per_text(rows: pa.RecordBatch, places: np.ndarray) -> pa.Array:
+        offsets = np.searchsorted(places, bounds).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, rows.to_struct_array())
+
+    return {
+        "alone": per_text(uses.take(alone), at[alone]),
+        "preceded": per_text(pa.record_batch(fields), pos),
+    }
 
 
 def _packed(rows: np.ndarray) -> pa.Array:
@@ -121,11 +144,10 @@ def _packed(rows: np.ndarray) -> pa.Array:
 
 
 def _unpacked(rows: pa.Array, dtype: type, width: int) -> np.ndarray:
-    """The reverse of ``_packed``, with zeros for null."""
-    size = width * np.dtype(dtype).itemsize
-    fixed = rows.fill_null(bytes(size)).cast(pa.binary(size))
-    values = np.frombuffer(fixed.buffers()[1] or b"", dtype, len(rows) * width, fixed.offset * size)
-    return values.reshape(-1, width)
+    """The reverse of ``_packed``, where a value may hold several rows, or none if it is null."""
+    rows = rows.drop_null().cast(pa.binary())
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(rows)], rows), b"")
+    return np.frombuffer(joined[0].as_py(), dtype).reshape(-1, width)
 
 
 def _windows(uses: pa.RecordBatch, reach: int) -> np.ndarray:
@@ -156,10 +178,12 @@ def _train_words(
     for _ in range(epochs):
         for chosen in np.array_split(random.permutation(len(codes)), steps):
             rows = codes[chosen]
-            pull = _context_gradients(contexts[rows], windows[chosen], network, random)
+            around = windows.take(chosen, axis=0)
+            pull = _context_gradients(contexts.take(rows, axis=0), around, network, random)
             ascend(contexts, squares[0], rows, pull, settings.learning_rate)
             noise = random.integers(len(codes), size=(len(rows), settings.noise_samples))
-            pull = _target_gradients(targets[rows], predicted[np.column_stack([chosen, noise])])
+            offered = predicted.take(np.column_stack([chosen, noise]), axis=0)
+            pull = _target_gradients(targets.take(rows, axis=0), offered)
             ascend(targets, squares[1], rows, pull, settings.learning_rate)
     columns = [words.dictionary, np.bincount(codes), *map(_packed, vectors.astype(np.float16))]
     yield pa.record_batch(columns, ["word", "n", "context", "target"])
@@ -222,8 +246,7 @@ def _score_uses(
     known, windows = np.flatnonzero(places >= 0), _windows(uses, reach)
     shifts = np.zeros((*windows.shape, dimensions), np.float32)
     shifts[known, reach] = vectors(words["context"])[places[known]]
-    for step, name in enumerate(_before(reach), 1):
-        shifts[:, reach - step] = vectors(uses[name])
+    shifts[:, :reach][windows[:, :reach] == RARE] = vectors(uses["before"])
 
     # A prediction is scored once, by the last rare word that takes part in it.
     logs, own = np.zeros(len(uses)), np.arange(len(uses))
