@@ -1,21 +1,26 @@
 """Exact unigram counts, normalised model probabilities and held-out gains."""
 
 import math
+import re
 import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_ascii, prose, words_of
 from tests.llm.disk import working_files
-from wiredesk.llm import plans
+from tests.support import explained
+from wiredesk.llm import lm_scoring, plans, rare_words
 from wiredesk.llm.lm_scoring import LanguageModel
 from wiredesk.llm.log_bilinear import LogBilinear, Settings
 from wiredesk.session import BROADCAST_ROWS, overridden
 
+NO_BROADCASTS = {BROADCAST_ROWS.key: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def tokens(text):
     return [*words_of(lower_ascii(text)), None]
@@ -86,6 +91,55 @@ def test_a_use_after_one_rare_word_is_shuffled_only_to_that_word_and_to_its_clas
     assert 2 * 64 < shuffled / len(pairs) < 3 * 64
 
 
+def shuffle_keys(frame):
+    return Counter(re.findall(r"Arguments: hashpartitioning\((\w+)", explained(frame)))
+
+
+def test_word_vectors_are_joined_in_place_unless_the_uses_need_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(rare_words, "_USES_AT_ONCE", 2000 // spark.sparkContext.defaultParallelism)
+    training = [*ODD_TEXTS, prose(1, 2000), prose(2, 2000)]
+    model = LanguageModel.fit(documents(spark, training), frequent_words=8)
+    assert spark.catalog.listTables(pattern="wiredesk_*") == []
+    texts = [prose(1), prose(3), *ODD_TEXTS]
+    null_or_repeated = F.nullif(F.col("doc_id") % len(texts), F.lit(0))
+    docs = documents(spark, texts * 2).withColumn("doc_id", null_or_repeated)
+    broadcast = model.score(docs)
+    with overridden(spark, NO_BROADCASTS):
+        in_place = model.score(docs)
+        monkeypatch.setattr(rare_words, "_USES_AT_ONCE", 1)
+        shuffled = model.score(docs)
+        assert shuffle_keys(in_place) == {"earlier": 1, "pmod": 1, "row": 2}
+        assert shuffle_keys(shuffled) == {"earlier": 2, "pmod": 1, "row": 2}
+        expected, *others = (
+            sorted(scored.collect(), key=lambda row: (str(row.doc_id), row.n_tokens))
+            for scored in (broadcast, in_place, shuffled)
+        )
+    rows = sorted(docs.collect(), key=lambda row: (str(row.doc_id), len(tokens(row.text))))
+    assert_unigram(expected, [row.text for row in rows], training)
+    for found in others:
+        assert list(map(tuple, found)) == [pytest.approx(tuple(row)) for row in expected]
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 5])
+def test_no_batch_ends_between_the_entries_of_one_use(monkeypatch, size):
+    monkeypatch.setattr(rare_words, "_USES_AT_ONCE", 4)
+    use = [None, None, b"ids"]
+    rows = pa.table({"n": [1] + [None] * 30, "window": [None] + use * 10})
+    batches = list(rare_words._enlarged(iter(rows.to_batches(size))))
+    assert pa.Table.from_batches(batches) == rows
+    assert all(batch["window"][-1].is_valid for batch in batches)
+    assert max(map(len, batches)) < 4 + max(size, len(use))
+
+
+def test_words_of_one_length_are_shuffled_side_by_side():
+    texts = pa.record_batch({"text": ["three a to three be é I", ""]})
+    (counted,) = lm_scoring._count_tokens(iter([texts]))
+    assert counted.to_pydict() == {
+        "word": ["", "a", "i", "to", "be", "é", "three"],
+        "n": [2, 1, 1, 1, 1, 1, 2],
+    }
+
+
 @pytest.mark.parametrize("options", [{}, {"frequent_words": 20}])
 def test_the_rarest_words_of_a_large_vocabulary_fit_their_own_context(spark, options):
     filler = [" ".join(f"w{n}" for n in range(9000))] * 7

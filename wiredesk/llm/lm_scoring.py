@@ -103,7 +103,7 @@ class LanguageModel:
             for epoch in range(epochs):
                 _train_epoch(texts, vocabulary, network, epoch)
             find = partial(_rare_uses, vocabulary=vocabulary, reach=settings.context)
-            uses = texts.mapInArrow(find, "word string, window binary")
+            uses = texts.mapInArrow(find, "window binary, word string")
             tokens = vocabulary.tokens - int(vocabulary.counts.sum())
             distinct = vocabulary.distinct - len(vocabulary.words)
             shared = spark.sparkContext.broadcast(network)
@@ -169,11 +169,16 @@ def _encoded(
         yield from zip(tokens, np.split(ids, np.cumsum([len(some) for some in tokens])), lengths)
 
 
+def _by_word_length(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Order rows for a shuffle, which compresses far better when neighbours have the same size."""
+    return rows.take(pc.sort_indices(pc.binary_length(rows["word"])))
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"], _COUNTED_BYTES):
             words, counts = pc.value_counts(_tokenise(batch["text"][part])[0]).flatten()
-            yield pa.record_batch({"word": words, "n": counts})
+            yield _by_word_length(pa.record_batch({"word": words, "n": counts}))
 
 
 def _vocabulary(counts: DataFrame, frequent: int) -> Vocabulary:
@@ -241,7 +246,7 @@ def _rare_uses(
     padding = len(vocabulary.id_counts())
     for batch in batches:
         for encoded in _encoded(batch["text"], vocabulary):
-            yield find_uses(*encoded, reach, padding)
+            yield _by_word_length(find_uses(*encoded, reach, padding))
 
 
 def _score(

@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from wiredesk.llm.log_bilinear import LogBilinear, ascend, log_softmax, runs
 from wiredesk.operators.skew import lookup, sample_cuts
 from wiredesk.session import parallelism
-from wiredesk.sources.files import materialise
+from wiredesk.sources.files import BucketedRows, materialise_in_buckets
 
 RARE = 0
 USE_LISTS = (
-    "alone array<struct<word string, window binary>>, preceded array<struct<"
-    "word string, window binary, pos int, place int, earlier string, several boolean>>"
+    "alone array<struct<window binary, word string>>, "
+    "preceded array<struct<entry int, window binary, word string, pos int, earlier string>>"
 )
 _CLASS_WORDS = 256
 _USES_AT_ONCE = 200_000
@@ -38,10 +38,15 @@ _USES_AT_ONCE = 200_000
 class RareWords:
     """A ``table`` of each ``word`` with its count ``n`` and its two vectors."""
 
-    table: DataFrame
+    stored: BucketedRows
     classes: int
     network: Broadcast
 
+    @property
+    def table(self) -> DataFrame:
+        """One row per word."""
+        return self.stored.rows
+
     @classmethod
     def fit(
         cls, uses: DataFrame, tokens: int, distinct: int, network: Broadcast, epochs: int
@@ -50,11 +55,12 @@ class RareWords:
 
         One task has all uses of a word. Rare neighbours stand there with their shared vector.
         """
-        dealt = uses.repartition(max(1, math.ceil(tokens / _USES_AT_ONCE)), "word")
+        tasks = max(1, math.ceil(tokens / _USES_AT_ONCE))
+        dealt = uses.repartition(tasks, "word")
         train = partial(_train_words, shared=network, epochs=epochs)
         table = dealt.mapInArrow(train, "word string, n long, context binary, target binary")
         classes = max(1, math.ceil(distinct / _CLASS_WORDS))
-        return cls(materialise(table, "word-vectors"), classes, network)
+        return cls(materialise_in_buckets(table, "word-vectors", "word", tasks), classes, network)
 
     def score(self, texts: DataFrame) -> DataFrame:
         """Per ``row`` with the columns of ``list_uses``: its ``known`` uses and two sums of log10.
@@ -69,32 +75,35 @@ class RareWords:
         hot = sorted({value for value, _ in sample_cuts(uses, word_class, F.struct(word_class))})
         # The uses of a hot class are dealt over many tasks, which each get all of its words.
         salts = F.when(word_class.isin(hot), parallelism(texts.sparkSession)).otherwise(1)
+        salt = F.pmod(F.hash("row", "pos"), salts)
+        alone, preceded = (some.withColumn("salt", salt).drop("pos") for some in (alone, preceded))
         uses = self._with_contexts(preceded).unionByName(alone, allowMissingColumns=True)
-        salted = uses.withColumn("salt", F.pmod(F.hash("row", "pos"), salts))
         words = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         score = partial(_score_classes, shared=self.network)
         return (
-            words.unionByName(salted.drop("pos"), allowMissingColumns=True)
+            words.unionByName(uses, allowMissingColumns=True)
+            # The columns that are mostly empty compress as one run when they stand together.
+            .select("n", "context", "target", "salt", "entry", "window", "word", "row")
             .repartition(word_class, "salt")
+            .drop("salt")
             .withColumn("class", word_class)
-            .sortWithinPartitions(2 * F.col("class") + F.isnull("n").cast("long"))
+            .sortWithinPartitions(2 * F.col("class") + F.isnull("n").cast("long"), "row", "entry")
+            .drop("entry")
             .mapInArrow(score, "row long, known long, logs double, in_context double")
             .groupBy("row")
             .agg(*(F.sum(name).alias(name) for name in ("known", "logs", "in_context")))
         )
 
     def _with_contexts(self, preceded: DataFrame) -> DataFrame:
-        """One row per use, with the context vectors of the rare words ``before`` it, end to end."""
-        own = ["row", "pos", "word", "window"]
+        """Replace each ``earlier`` word by its ``context`` vector."""
         unseen = np.zeros(self.network.value.settings.dimensions, np.float16).tobytes()
-        contexts = self.table.select(F.col("word").alias("earlier"), "context")
+        # The vectors stay where they are if one task per bucket is enough for the cores and uses.
+        tasks, cores = self.stored.buckets, preceded.sparkSession.sparkContext.defaultParallelism
+        are_enough = tasks >= cores and tasks * _USES_AT_ONCE >= preceded.count()
+        table = self.stored.in_place if are_enough else self.table
+        contexts = table.select(F.col("word").alias("earlier"), "context")
         found = lookup(preceded, contexts, "earlier", "left")
-        found = found.withColumn("before", F.nvl("context", F.lit(unseen)))
-        # Most uses follow just one rare word, and need no shuffle to gather their vectors.
-        in_order = F.sort_array(F.collect_list(F.struct("place", "before")))
-        joined = F.aggregate(in_order, F.lit(b""), lambda done, word: F.concat(done, word.before))
-        gathered = found.where("several").groupBy(*own).agg(joined.alias("before"))
-        return gathered.union(found.where("NOT several").select(*own, "before"))
+        return found.withColumn("context", F.nvl("context", F.lit(unseen))).drop("earlier")
 
 
 def find_uses(
@@ -106,7 +115,7 @@ def find_uses(
     around = at[:, None] + np.delete(np.arange(-reach, reach + 1), reach)
     is_inside = (around >= (ends - lengths)[text, None]) & (around < ends[text, None])
     windows = np.where(is_inside, ids.take(around, mode="clip"), padding).astype(np.int32)
-    return pa.record_batch({"word": tokens.take(at), "window": _packed(windows)})
+    return pa.record_batch({"window": _packed(windows), "word": tokens.take(at)})
 
 
 def list_uses(
@@ -115,17 +124,20 @@ def list_uses(
     """Each text's uses as ``USE_LISTS``.
 
     A use is ``alone``, or is listed as ``preceded`` once for each ``earlier`` rare word in reach.
+    If it is listed several times, ``entry`` gives their order and only the last has the window.
     """
     at, bounds = np.flatnonzero(ids == RARE), np.append(0, np.cumsum(lengths))
     uses = find_uses(tokens, ids, lengths, reach, padding)
     later, place = np.nonzero(_windows(uses, reach)[:, :reach] == RARE)
     neighbours = np.bincount(later, minlength=len(at))
     alone, pos = np.flatnonzero(neighbours == 0), at[later]
-    fields = {name: uses[name].take(later) for name in uses.column_names} | {
+    continues = np.diff(later, append=-1) == 0
+    fields = {
+        "entry": pa.array(np.arange(len(later), dtype=np.int32), mask=neighbours[later] == 1),
+        "window": uses["window"].take(pa.array(later, mask=continues)),
+        "word": uses["word"].take(later),
         "pos": pos.astype(np.int32),
-        "place": place.astype(np.int32),
         "earlier": tokens.take(pos - reach + place),
-        "several": neighbours[later] > 1,
     }
 
     def per_text(rows: pa.RecordBatch, places: np.ndarray) -> pa.Array:
@@ -223,30 +235,35 @@ def _score_classes(
 
 
 def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Larger batches, which each end with a word or with the last entry of a use."""
     held, rows = [], 0
     for batch in batches:
+        can_end = pc.or_(batch["n"].is_valid(), batch["window"].is_valid())
+        if rows + len(batch) >= _USES_AT_ONCE and can_end.true_count:
+            end = pc.indices_nonzero(can_end)[-1].as_py() + 1
+            whole = pa.concat_batches([*held, batch[:end]])
+            held, rows, batch = [], 0, batch[end:]
+            yield whole
         held.append(batch)
         rows += len(batch)
-        if rows >= _USES_AT_ONCE:
-            yield pa.concat_batches(held)
-            held, rows = [], 0
     if rows:
         yield pa.concat_batches(held)
 
 
 def _score_uses(
-    uses: pa.RecordBatch, words: pa.RecordBatch, network: LogBilinear
+    entries: pa.RecordBatch, words: pa.RecordBatch, network: LogBilinear
 ) -> pa.RecordBatch:
     reach, dimensions = network.settings.context, network.settings.dimensions
 
     def vectors(column: pa.Array) -> np.ndarray:
         return _unpacked(column, np.float16, dimensions).astype(np.float32)
 
+    uses = entries.select(["row", "word", "window"]).filter(entries["window"].is_valid())
     places = pc.index_in(uses["word"], words["word"]).fill_null(-1).to_numpy()
     known, windows = np.flatnonzero(places >= 0), _windows(uses, reach)
     shifts = np.zeros((*windows.shape, dimensions), np.float32)
     shifts[known, reach] = vectors(words["context"])[places[known]]
-    shifts[:, :reach][windows[:, :reach] == RARE] = vectors(uses["before"])
+    shifts[:, :reach][windows[:, :reach] == RARE] = vectors(entries["context"])
 
     # A prediction is scored once, by the last rare word that takes part in it.
     logs, own = np.zeros(len(uses)), np.arange(len(uses))

@@ -7,9 +7,12 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from contextlib import closing
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wiredesk.session import overridden
+
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
 
@@ -111,3 +114,30 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     path = new_workspace(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@dataclass(frozen=True)
+class BucketedRows:
+    """Two ways to read the same files, which hold rows in ``buckets`` by the hash of a key.
+
+    A join on that key reads ``in_place`` without a shuffle, but has just one task per bucket.
+    It shuffles ``rows`` like any other table.
+    """
+
+    rows: DataFrame
+    in_place: DataFrame
+    buckets: int
+
+
+def materialise_in_buckets(rows: DataFrame, label: str, key: str, buckets: int) -> BucketedRows:
+    """``materialise`` by key. After ``repartition(buckets, key)``, each task writes one file."""
+    spark = rows.sparkSession
+    path, name = new_workspace(spark, label), f"wiredesk_{uuid.uuid4().hex}"
+    with overridden(spark, {"spark.sql.sources.bucketing.maxBuckets": str(buckets)}):
+        rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=path)
+        try:
+            in_place = spark.table(name)
+        finally:
+            # Spark knows buckets only through its catalog. The table is external: its files stay.
+            spark.sql(f"DROP TABLE {name}")
+    return BucketedRows(spark.read.schema(rows.schema).parquet(path), in_place, buckets)
