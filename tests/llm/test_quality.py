@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, PYTHON_STEP, by_id, documents, prose, words_of
+from tests.llm.disk import working_files
 from tests.support import explained
 from wiredesk.llm import plans, quality
 from wiredesk.llm.quality import QualityRules, js_distance
@@ -62,6 +63,45 @@ def test_word_references_equal_plain_python(spark):
     assert (reference.common, reference.usage) == (common, [*usage, uses.total() - sum(usage)])
 
 
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"_WORD_BUCKETS": 16}, {"_MAX_CANDIDATE_BUCKETS": 4}, {"_MAX_SCREENED_LANGUAGES": 1}],
+)
+def test_ruling_words_out_changes_no_reference(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(quality, name, value)
+    corpus = {
+        "odd": [*ODD_TEXTS, *ODD_TEXTS, *(prose(seed, 30) for seed in range(20))],
+        "long words lead": ["everywhere always a b c"] * 3 + ["everywhere always " + "z " * 99],
+        "tied at the bar": ["x y z aardvark"] * 2 + ["x y q"],
+        "no short words": ["alpha beta gamma delta", "delta omega"],
+        "no words": [None, "", " "],
+        None: ["a b c d"],
+    }
+    rows = [(text, lang) for lang, texts in corpus.items() for text in texts]
+    docs = spark.createDataFrame(rows, "text string, lang string").coalesce(2)
+    expected = dict.fromkeys(["", "no words"], (None, None))
+    for lang in corpus.keys() - {"no words", None}:
+        spread = Counter(word for text in corpus[lang] for word in set(words_of(text)))
+        uses = Counter(word for text in corpus[lang] for word in words_of(text))
+        common = sorted(spread, key=lambda word: (-spread[word], word))[:3]
+        usage = [uses[word] for word in common]
+        expected[lang] = (common, [*usage, uses.total() - sum(usage)])
+    found = QualityRules(common_words=3, min_reference_docs=1).references(docs).collect()
+    assert {row.language: (row.common, row.usage) for row in found} == expected
+
+
+def test_words_that_cannot_be_common_are_not_shuffled(spark):
+    chance = random.Random(0)
+    unique = [" ".join(chance.randbytes(50).hex() for _ in range(100)) for _ in range(200)]
+    docs = documents(spark, [f"the of and {words}" for words in unique])
+    older = working_files(spark)
+    (reference,) = QualityRules(common_words=3).references(docs).collect()
+    written = sum(size for path, size in working_files(spark).items() if path not in older)
+    assert (reference.common, reference.usage) == (["and", "of", "the"], [200, 200, 200, 20_000])
+    assert written < sum(map(len, unique)) / 4
+
+
 def test_distance_of_known_histograms(spark):
     rows = [([1, 0], [0, 5]), ([2, 2], [7, 7]), ([1, 0], [1, 1]), ([0, 0], [1, 1]), ([1], None)]
     frame = spark.createDataFrame(rows, "p array<int>, q array<int>")

@@ -1,6 +1,7 @@
 """Quality rules: repetition, and how far a text's histograms are from those of its language.
 
-Everything is a Spark SQL expression. Texts are never shuffled; only word counts are.
+Everything is a Spark SQL expression. Texts are never shuffled; only counts are, of buckets of words
+and of the few words that may be common.
 """
 
 import math
@@ -32,6 +33,13 @@ _CLASS_COUNT = len(_RARER_CLASSES) + 3
 _SHARE_STEPS = 2000
 # Enough for any place in an array.
 _PLACE_BITS = 31
+# These decide how many words are ruled out before they are counted, and never change a result.
+# The buckets far outnumber a document's words, so that rare words alone can't fill one.
+_WORD_BUCKETS = 8192
+_SHORT_WORD_CHARS = 3
+# Together these keep the candidates that go to every task at about 2 MB at most.
+_MAX_CANDIDATE_BUCKETS = 512
+_MAX_SCREENED_LANGUAGES = 1000
 
 
 @dataclass(frozen=True)
@@ -164,16 +172,55 @@ def _char_references(texts: DataFrame) -> DataFrame:
     )
 
 
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(_WORD_BUCKETS))
+
+
+def _candidate_buckets(texts: DataFrame, size: int) -> DataFrame:
+    """Per language, ``buckets`` that are sure to hold the ``size`` words in the most documents.
+
+    Short words are few, and many of them are common, so each is counted, and ``size`` of them set a
+    bar that every common word reaches. The longer words of a bucket are counted together: if their
+    sum is below the bar, so is each of them. A language has no row if this rules out too little.
+    """
+    word = F.col("word")
+    short = F.when(F.length(word) <= _SHORT_WORD_CHARS, word).otherwise("")
+    bounds = (
+        texts.select("language", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word"))
+        .groupBy("language", _bucket(word).alias("bucket"), short.alias("short"))
+        .agg(F.count("*").alias("spread"))
+        .withColumn("exact", F.when(F.col("short") != "", F.col("spread")))
+        .groupBy("language", "bucket")
+        .agg(F.max("exact").alias("at_least"), F.max("spread").alias("at_most"))
+    )
+    best_first = Window.partitionBy("language").orderBy(F.desc("at_least"))
+    whole = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        bounds.withColumn("bar", F.nth_value("at_least", max(size, 1)).over(whole))
+        .where("at_most >= bar")
+        .groupBy("language", "bar")
+        .agg(F.collect_list("bucket").alias("buckets"))
+        .where(F.size("buckets") <= _MAX_CANDIDATE_BUCKETS)
+        .orderBy(F.desc("bar"), "language")
+        .limit(_MAX_SCREENED_LANGUAGES)
+        .drop("bar")
+    )
+
+
 def _word_references(texts: DataFrame, size: int) -> DataFrame:
     """Each language's ``common`` words, and the ``usage`` of each of them and of all others."""
-    # One pass counts everything. A document lists the empty word, which stands for all its words
-    # and always ranks first, then each of its words once, and then all their uses.
+    # A document lists the empty word, which stands for all its words and always ranks first, then
+    # each of its words once, and then all their uses. Without buckets, every word is a candidate.
+    each = F.posexplode_outer("all").alias("place", "word")
+    is_candidate = F.isnull("buckets") | F.array_contains("buckets", _bucket(F.col("word")))
     listed = (
-        texts.select("language", words_of(F.col("text")).alias("words"))
+        texts.join(F.broadcast(_candidate_buckets(texts, size)), "language", "left")
+        .withColumn("words", words_of(F.col("text")))
         .withColumn("once", F.array_distinct("words"))
         .withColumns({"length": F.size("words"), "different": F.size("once")})
         .withColumn("all", F.concat(F.array(F.lit("")), "once", "words"))
-        .select("language", "length", "different", F.posexplode_outer("all").alias("place", "word"))
+        .select("language", "buckets", "length", "different", each)
+        .where((F.col("place") == 0) | is_candidate)
     )
     is_use = F.col("place") > F.col("different")
     uses = F.when(F.col("place") == 0, F.col("length")).otherwise(is_use.cast("int"))
