@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
-from wiredesk.llm import plans
+from wiredesk.llm import pii, plans
 from wiredesk.llm.lstm_crf import LstmCrf
 from wiredesk.llm.pii import PiiTagger
 from wiredesk.llm.pii_examples import labelled_examples
@@ -88,6 +88,41 @@ def test_a_span_is_whole_wherever_the_windows_meet(tagger):
     assert tagger.spans(texts) == [[("secret", start, start + 40, False)] for start in starts]
 
 
+class CapitalsAreSecret:
+    """Stands for a network. It tags capitals and telling characters, and counts its windows."""
+
+    windows = 0
+
+    def decode(self, symbols):
+        self.windows += symbols.shape[1]
+        return np.isin(symbols, pii._symbols("A0@(")) * (1 + pii.KINDS.index("secret"))
+
+
+def spans_from_every_window(network, texts):
+    cut = [pii._windows(text) for text in texts]
+    cores = network.decode(np.concatenate(cut).T.copy())[pii._MARGIN : -pii._MARGIN].T
+    own = np.split(cores, np.cumsum([len(some) for some in cut]))
+    return [pii._reconciled(text, tags.ravel()[: len(text)]) for text, tags in zip(texts, own)]
+
+
+def test_spans_are_those_of_tagging_every_window(tagger):
+    chance = random.Random(4)
+    bits = [*"7@([", "A" * 20, "A" * 1000, KEY, "(415) 555-0134", "é📰 ", prose(1, 40), prose(2)]
+    texts = ["".join(chance.choices(bits, k=chance.randrange(8))) for _ in range(200)]
+    runs = ["1AAAAAAA", "AAAAAAA1"]
+    texts += [f"{prose(1)[:start]}{run} {prose(2)}" for start in range(438, 450) for run in runs]
+    texts += [text or "" for text in ODD_TEXTS] * 2
+    for network in (tagger.network, CapitalsAreSecret()):
+        assert PiiTagger(network).spans(texts) == spans_from_every_window(network, texts)
+
+
+def test_windows_that_can_hold_no_span_are_not_decoded():
+    network, clean = CapitalsAreSecret(), prose(1, 5000).lower()
+    assert PiiTagger(network).spans([clean, ""]) == [[], []]
+    found = PiiTagger(network).spans([clean, f"{clean[:1000]}ABCDEF12{clean}"])
+    assert (found, network.windows) == ([[], [("secret", 1000, 1008, False)]], 1)
+
+
 def test_masking_leaves_clean_texts_alone(spark, tagger):
     clean = [*ODD_TEXTS, *ODD_TEXTS, "a" * 5000, "On 2024-03-01, version 2.0 cost $1,299.00."]
     long = prose(3, 40_000)

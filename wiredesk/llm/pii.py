@@ -1,11 +1,11 @@
 """Finding and masking personal data with a character-level BiLSTM-CRF and checked patterns.
 
-The tagger reads every character of every text, in overlapping windows. Each character takes its
-tag from the window in which it has the most context, and spans are then formed over the whole
-text, so that they cross the windows' seams. Texts are never shuffled.
+The tagger reads texts in overlapping windows. Each character takes its tag from the window in
+which it has the most context, and spans are then formed over the whole text, so that they cross
+the windows' seams. A window is left out only if none of its tags could become part of a span, so
+the spans are those of tagging every character. Texts are never shuffled.
 """
 
-import re
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -51,7 +51,7 @@ _WINDOWS_AT_ONCE = 768
 _SLICE_BYTES = 4 << 20
 # Shorter runs of tags, and runs without any of these characters, identify nobody.
 _MIN_SPAN_CHARS = 7
-_TELLING = re.compile(r"[0-9@(\[]")
+_TELLING = f"{string.digits}@(["
 _PASSAGE_CHARS = 1000
 
 
@@ -138,19 +138,41 @@ class PiiTagger:
 
     def spans(self, texts: Sequence[str]) -> list[list[tuple[str, int, int, bool]]]:
         """Each text's spans as (kind, start, end, by_pattern)."""
-        return [_reconciled(text, tags) for text, tags in zip(texts, self._tag(texts))]
+        telling = {n: text for n, text in enumerate(texts) if _is_telling(text)}
+        tags = dict(zip(telling, self._tag(list(telling.values())))) if telling else {}
+        return [_reconciled(text, tags.get(n)) for n, text in enumerate(texts)]
 
     def _tag(self, texts: Sequence[str]) -> list[np.ndarray]:
-        """Each character's tag. Windows never span texts, so neighbours have no influence."""
+        """Each character's tag, though runs of tags without a telling character may be missing.
+
+        Windows never span texts, so neighbours have no influence.
+        """
         cut = [_windows(text) for text in texts]
         windows = np.concatenate(cut)
-        cores = np.empty((len(windows), _CORE), np.uint8)
-        for start in range(0, len(windows), _WINDOWS_AT_ONCE):
-            part = slice(start, start + _WINDOWS_AT_ONCE)
-            cores[part] = self.network.decode(windows[part].T.copy())[_MARGIN:-_MARGIN].T
+        owners = np.repeat(np.arange(len(texts)), [len(some) for some in cut])
+        cores = np.zeros((len(windows), _CORE), np.uint8)
+        is_telling = np.isin(np.arange(_SYMBOLS.max() + 1), _symbols(_TELLING))
+        first = is_telling[windows[:, _MARGIN:-_MARGIN]].any(axis=1)
+        self._decode(windows, first, cores)
+        # A run that reaches a window without tags may go on for any length, so the rest of its
+        # text is tagged too.
+        runs_on = (cores[:-1, -1] > 0) & ~first[1:] | (cores[1:, 0] > 0) & ~first[:-1]
+        unfinished = owners[1:][runs_on & (owners[1:] == owners[:-1])]
+        self._decode(windows, np.isin(owners, unfinished) & ~first, cores)
         own = np.split(cores, np.cumsum([len(some) for some in cut]))
         return [tags.ravel()[: len(text)] for text, tags in zip(texts, own)]
 
+    def _decode(self, windows: np.ndarray, is_chosen: np.ndarray, cores: np.ndarray) -> None:
+        """Write the tags of the chosen windows, without their margins, into ``cores``."""
+        chosen = np.flatnonzero(is_chosen)
+        for start in range(0, len(chosen), _WINDOWS_AT_ONCE):
+            part = chosen[start : start + _WINDOWS_AT_ONCE]
+            cores[part] = self.network.decode(windows[part].T.copy())[_MARGIN:-_MARGIN].T
+
+
+def _is_telling(text: str) -> bool:
+    return any(char in text for char in _TELLING)
+
 
 def _in_slices(batches: Iterator[pa.Array]) -> Iterator[list[str]]:
     for texts in batches:
@@ -176,10 +198,10 @@ def _windows(text: str) -> np.ndarray:
     return sliding_window_view(padded, _WINDOW)[::_CORE]
 
 
-def _reconciled(text: str, tags: np.ndarray) -> list[tuple[str, int, int, bool]]:
+def _reconciled(text: str, tags: np.ndarray | None) -> list[tuple[str, int, int, bool]]:
     """The pattern matches, and each run of tagged characters under its most frequent kind."""
     spans = [(*span, True) for span in pattern_spans(text)]
-    if tags.any():
+    if tags is not None and tags.any():
         matched = np.zeros(len(text), bool)
         for _, start, end, _ in spans:
             matched[start:end] = True
@@ -188,7 +210,7 @@ def _reconciled(text: str, tags: np.ndarray) -> list[tuple[str, int, int, bool]]
             (KINDS[np.bincount(tags[start:end]).argmax() - 1], start, end, False)
             for start, end in edges.reshape(-1, 2).tolist()
             if np.count_nonzero(~matched[start:end]) >= _MIN_SPAN_CHARS
-            and _TELLING.search(text, start, end)
+            and _is_telling(text[start:end])
         ]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 

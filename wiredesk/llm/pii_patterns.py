personal_data_report: decode only the windows that can hold a span

Symptom: Finding personal data took 470 CPU seconds a GB, nearly all of them in Python.
Evidence: On 0.51 GB the tagging stage took 229 task seconds, only 8 of them in the JVM. The BiLSTM-CRF decoded every window, though a run of tags is dropped afterwards unless it holds a digit, @, ( or [.
Fix: Look for those characters first, by plain substring search. The network decodes the windows that have one, and the rest of a text if a run of tags reaches a window left out, so every span stays the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 498 -> 186 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 36 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3751 -> 630 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 85 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 277 -> 149 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,6 +1,7 @@
 """Personal data that has a fixed form: patterns with checks, all linear in the text's length."""
 
 import re
+import string
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -26,7 +27,7 @@ def pattern_spans(text: str) -> list[Span]:
     rules = []
     if "@" in text:
         rules.append(("email", _EMAIL, lambda found: "@" in found))
-    if _DIGIT.search(text):
+    if any(digit in text for digit in string.digits):
         rules += [("ip", _IP, _is_address), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)]
     return [
         Span(kind, *found.span())
